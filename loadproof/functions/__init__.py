@@ -1,6 +1,6 @@
 """Column expressions shared by the operators. All are Spark built-ins, so they stay in the JVM."""
 
-from loadproof.functions.logic import all_of, all_set, any_of, first_case, or_zero
+from loadproof.functions.logic import all_of, all_set, any_of, first_case, named, or_zero
 from loadproof.functions.sketches import distinct_sketch, merged_estimate
 from loadproof.functions.text import fold, fold_literal, is_digits, joined_names, strung_together
 
@@ -15,6 +15,7 @@ __all__ = [
     "is_digits",
     "joined_names",
     "merged_estimate",
+    "named",
     "or_zero",
     "strung_together",
 ]

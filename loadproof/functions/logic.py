@@ -1,7 +1,7 @@
-"""Conditions and null handling over any number of columns."""
+"""Conditions, names and null handling over any number of columns."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
 
@@ -33,6 +33,11 @@ def first_case(cases: Iterable[tuple[Column, Any]], otherwise: Any = None) -> Co
     return chain.otherwise(otherwise)
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns, each under its name."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def or_zero(number: Column | str) -> Column:
     """The number, with null read as 0. The narrow literal leaves a decimal's precision as it is."""
     return F.ifnull(number, F.expr("0Y"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadproof.errors import StorageError
+from loadproof.functions import named
 from loadproof.land.rules import LAND_RULES, LESSOR_AND_COMPANY, SINGLE_LINE_CHECKS
 from loadproof.operators.findings import COUNTED_SCHEMA
 from loadproof.session import in_parallel
@@ -69,5 +70,4 @@ class InterestLineAudit:
 
 def _role_counts(staging: Staging) -> DataFrame:
     lines = staging["tract_doi"]
-    counts = LESSOR_AND_COMPANY.role_counts(lines)
-    return lines.rows.groupBy(_TRACT).agg(*(count.alias(name) for name, count in counts.items()))
+    return lines.rows.groupBy(_TRACT).agg(*named(LESSOR_AND_COMPANY.role_counts(lines)))

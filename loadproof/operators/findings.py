@@ -66,8 +66,8 @@ def fail_when(bad: Column, message: Column | str, silent_pass: bool = False) ->
 
 def findings_of(table: Table, verdict: Verdict) -> DataFrame:
     """One finding per row of the table, followed by the columns that it carries."""
-    judged = table.rows.select(table.record_id, *verdict.columns(), *map(table.col, table.carry))
-    return judged.toDF("record_id", "status", "message", "copies", *table.carry)
+    values = zip([table.record_id, *verdict.columns()], ["record_id", "status", "message", "copies"])
+    return table.rows.select(*(value.alias(name) for value, name in values), *map(table.col, table.carry))
 
 
 def failures(findings: DataFrame) -> DataFrame:

@@ -19,14 +19,17 @@ from loadproof.operators.graph_blocks import connect_block, relax_block
 from loadproof.operators.joins import lookup
 from loadproof.sources.storage import materialize
 
-BLOCK_EDGES = 250_000
+BLOCK_EDGES = 500_000
+
+# While cores would be idle, blocks shrink down to this share of their full size.
+_SMALLEST_BLOCK = 0.1
 
 # What a label's ``found_in`` holds if not a block: it has been spread already, or is a source's own.
 _SPREAD, _GIVEN = -2, -1
 
 
 class _Edges(NamedTuple):
-    """Stored edges without repeats, and the number of blocks that they fill."""
+    """Stored edges without repeats, and the number of blocks to cut them into."""
 
     rows: DataFrame
     blocks: int
@@ -38,16 +41,15 @@ class _Edges(NamedTuple):
 
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Each ``node`` with its ``component``, which is named after an arbitrary member."""
-    return _ancestry(_stored(edges, block_edges), block_edges).select("node", "component")
+    return _contract(_stored(edges, block_edges), block_edges).select("node", "component")
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Each ``node`` that a source reaches, with the fewest ``hops`` to one and that ``source``.
 
-    ``sources`` has a ``node``, which need not have edges, and a long ``source``; the lowest wins ties.
-    A step is needed only where a shortest path passes from one block to another. To make that rare, nodes
-    are ordered by the clusters that `connected_components` merges them into, which keeps stretches of a
-    chain, and all of a small component, in one block.
+    ``sources`` has a unique ``node``, which need not have edges, and a long ``source``; the lowest wins
+    ties. One step settles every component that fits in a block. Further steps are needed only where a
+    shortest path passes from one block to another.
     """
     graph = _stored(edges, block_edges)
     arcs = materialize(_arcs_in_blocks(graph, block_edges), "arcs")
@@ -55,58 +57,66 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, block_edges: int = BLO
     labels = sources.select("node", F.lit(0).alias("hops"), "source", F.lit(_GIVEN).alias("found_in"))
     schema = f"node {graph.node_type}, hops int, source bigint, found_in int"
     while True:
-        known = lookup(members, labels, "node", "inner")
-        news = known.where(f"found_in NOT IN ({_SPREAD}, block)").select("block").distinct()
-        # One number per block, as many as there are tasks; as a filter they also skip idle blocks' files.
-        busy = [row.block for row in news.collect()]
+        is_news = F.expr(f"found_in NOT IN ({_SPREAD}, block)")
+        known = lookup(members, labels, "node", "inner").withColumn("news", is_news)
+        # One number per task of the next step. As a filter, they also skip the files of idle blocks.
+        busy = [row.block for row in known.where("news").select("block").distinct().collect()]
         if not busy:
             return labels.drop("found_in")
-        arcs_by_block, labels_by_block = (r.where(F.col("block").isin(busy)).groupBy("block") for r in (arcs, known))
-        offers = arcs_by_block.cogroup(labels_by_block).applyInPandas(relax_block, schema)
+        in_busy_block = F.col("block").isin(busy)
+        blocks = arcs.where(in_busy_block).groupBy("block").cogroup(known.where(in_busy_block).groupBy("block"))
+        offers = blocks.applyInPandas(relax_block, schema)
         candidates = labels.withColumn("found_in", F.lit(_SPREAD)).unionByName(offers)
         best = candidates.groupBy("node").agg(F.min(F.struct("hops", "source", "found_in")).alias("best"))
         labels = materialize(best.select("node", "best.*"), "labels")
 
 
 def _stored(edges: DataFrame, block_edges: int) -> _Edges:
-    rows = materialize(edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct(), "edges")
-    return _Edges(rows, math.ceil(rows.count() / block_edges))
+    ordered = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+    rows = materialize(ordered.distinct(), "edges")
+    full_blocks = rows.count() / block_edges
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    return _Edges(rows, math.ceil(max(1, full_blocks, min(cores, full_blocks / _SMALLEST_BLOCK))))
 
 
-def _ancestry(graph: _Edges, block_edges: int, level: int = 0) -> DataFrame:
-    """Each ``node`` with its ``component`` and the ``path`` of clusters it was merged into, largest first.
+def _contract(graph: _Edges, block_edges: int, level: int = 0) -> DataFrame:
+    """Each ``node`` with its ``component``, and a ``path`` by which neighbours in it sort close together.
 
     Every node merges into the lowest-ranked node that one block connects it to, which is at least as
     low as all its neighbours. With ranks drawn anew at each level, that shrinks any graph by a constant
-    factor (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020). The clusters
-    are the nodes of the next level.
+    factor (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020). The merged
+    clusters are the nodes of the next level. A path lists a node's depth-first place at each level.
     """
-    ranked = graph.rows.select("*", *(F.xxhash64(F.lit(level), end).alias(f"{end}_rank") for end in ("src", "dst")))
-    blocks = ranked.repartitionByRange(max(graph.blocks, 1), "src", "dst")
-    schema = f"node {graph.node_type}, root {graph.node_type}, rank bigint"
-    roots = materialize(blocks.mapInPandas(connect_block, schema), "roots")
-    if graph.blocks <= 1:
-        return roots.selectExpr("node", "root AS component", "array(hash(root)) AS path")
-
-    lowest = F.min(F.struct("rank", "root")).getField("root")
-    leaders = materialize(roots.groupBy("node").agg(lowest.alias("leader")), "leaders")
-    # A block's findings connect the same nodes as its edges did, so they stand in for them.
+    ranks = {f"{end}_rank": F.xxhash64(F.lit(level), end) for end in ("src", "dst")}
+    blocks = graph.rows.withColumns(ranks).repartitionByRange(graph.blocks, "src", "dst")
+    visits = blocks.mapInPandas(connect_block, f"node {graph.node_type}, root {graph.node_type}, rank bigint")
+    roots = materialize(visits.withColumn("place", F.monotonically_increasing_id()), "roots")
+    if graph.blocks == 1:
+        return roots.selectExpr("node", "root AS component", "array(place) AS path")
+
+    lowest = roots.groupBy("node").agg(F.min(F.struct("rank", "root", "place")).alias("lowest"))
+    leaders = materialize(lowest.selectExpr("node", "lowest.root AS leader", "lowest.place"), "leaders")
+    # What is left to connect is each root's leader with the leaders of the nodes under that root.
     halfway = lookup(roots, leaders, "node", "inner").selectExpr("leader AS src", "root AS node").distinct()
     between = lookup(halfway, leaders, "node", "inner").selectExpr("src", "leader AS dst").where("src != dst")
-    above = _ancestry(_stored(between, block_edges), block_edges, level + 1).withColumnRenamed("node", "leader")
-    merged = lookup(leaders, above, "leader").selectExpr(
-        "node",
-        "coalesce(component, leader) AS component",
-        "array_append(coalesce(path, array()), hash(leader)) AS path",
+    above = _contract(_stored(between, block_edges), block_edges, level + 1)
+    merged = lookup(leaders, above.withColumnRenamed("node", "leader"), "leader").selectExpr(
+        "node", "ifnull(component, leader) AS component", "array_append(ifnull(path, array()), place) AS path"
     )
-    return materialize(merged, "ancestry")
+    return materialize(merged, "components")
 
 
 def _arcs_in_blocks(graph: _Edges, block_edges: int) -> DataFrame:
-    """Both directions of every edge, each in the ``block`` that holds the neighbourhood of its ``src``."""
+    """Both directions of every edge, each with its ``block``.
+
+    A component that fits in a block is not cut. A larger one is cut in the order of its nodes' paths, which
+    keeps long stretches of a chain together.
+    """
     arcs = graph.rows.where("src != dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-    if graph.blocks <= 1:
+    if graph.blocks == 1:
         return arcs.withColumn("block", F.lit(0))
-    paths = _ancestry(graph, block_edges).selectExpr("node AS src", "path")
-    ordered = lookup(arcs, paths, "src", "inner").repartitionByRange(graph.blocks, "path", "src", "dst")
+    placed = lookup(arcs, _contract(graph, block_edges).withColumnRenamed("node", "src"), "src", "inner")
+    oversized = placed.groupBy("component").count().where(F.col("count") > block_edges)
+    cut_order = F.when(F.isnotnull("count"), F.struct("path", "dst"))
+    ordered = lookup(placed, oversized, "component").repartitionByRange(graph.blocks, "component", cut_order)
     return ordered.select("src", "dst", F.spark_partition_id().alias("block"))

@@ -2,7 +2,6 @@
 
 import heapq
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,46 +12,50 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _adjacency(src: np.ndarray, dst: np.ndarray, node_count: int) -> tuple[list[int], list[int]]:
+    """The targets of node n are ``targets[starts[n]:starts[n + 1]]``."""
+    order = np.argsort(src, kind="stable")
+    return np.searchsorted(src[order], np.arange(node_count + 1)).tolist(), dst[order].tolist()
+
+
 def connect_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Map each node to the ``root`` of lowest ``rank`` that this block's edges connect it to."""
+    """List the nodes in depth-first order, each with the ``root`` of lowest ``rank`` that it is connected to."""
     frames = list(batches)
     if not frames:
         return
     edges = pd.concat(frames)
-    codes, nodes = pd.factorize(pd.concat([edges["src"], edges["dst"]]))
+    ends, nodes = pd.factorize(pd.concat([edges["src"], edges["dst"]]))
     ranks = np.empty(len(nodes), dtype=np.int64)
-    ranks[codes] = np.concatenate([edges["src_rank"], edges["dst_rank"]])
-    by_rank = np.argsort(ranks)
-    nodes, ranks = nodes[by_rank], ranks[by_rank]
-    src, dst = np.split(np.argsort(by_rank)[codes], 2)
+    ranks[ends] = np.concatenate([edges["src_rank"], edges["dst_rank"]])
+    starts, targets = _adjacency(ends, np.roll(ends, len(edges)), len(nodes))
 
-    root = np.arange(len(nodes))
-    while (apart := src != dst).any():
-        src, dst = src[apart], dst[apart]
-        np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
-        while not np.array_equal(root, further := root[root]):
-            root = further
-        src, dst = root[src], root[dst]
-    yield pd.DataFrame({"node": nodes, "root": nodes[root], "rank": ranks[root]})
+    root_of: dict[int, int] = {}
+    for root in np.argsort(ranks).tolist():
+        stack = [root]
+        while stack:
+            if (node := stack.pop()) not in root_of:
+                root_of[node] = root
+                stack += targets[starts[node] : starts[node + 1]]
+    roots = list(root_of.values())
+    yield pd.DataFrame({"node": nodes[list(root_of)], "root": nodes[roots], "rank": ranks[roots]})
 
 
 def relax_block(key: tuple[int], arcs: pd.DataFrame, labels: pd.DataFrame) -> pd.DataFrame:
-    """Spread ``(hops, source)`` labels along this block's arcs, and return those that got better."""
-    targets = defaultdict(list)
-    for src, dst in zip(arcs["src"], arcs["dst"]):
-        targets[src].append(dst)
-    best = dict(zip(labels["node"], zip(labels["hops"], labels["source"])))
-    queue = sorted((label, node) for node, label in best.items())
-    improved = set()
+    """Spread the ``(hops, source)`` labels that are ``news`` to this block, and return those that got better."""
+    codes, nodes = pd.factorize(pd.concat([arcs["src"], arcs["dst"], labels["node"]]))
+    src, dst, labelled = np.split(codes, [len(arcs), 2 * len(arcs)])
+    starts, targets = _adjacency(src, dst, len(nodes))
+
+    best = dict(zip(labelled.tolist(), zip(labels["hops"].tolist(), labels["source"].tolist())))
+    queue = sorted((best[node], node) for node in labelled[labels["news"]].tolist())
+    improved: dict[int, tuple[int, int]] = {}
     while queue:
         label, node = heapq.heappop(queue)
-        if label > best[node]:
-            continue
-        offer = (label[0] + 1, label[1])
-        for target in targets[node]:
-            if target not in best or offer < best[target]:
-                best[target] = offer
-                improved.add(target)
-                heapq.heappush(queue, (offer, target))
-    rows = [(node, *best[node], key[0]) for node in improved]
-    return pd.DataFrame(rows, columns=["node", "hops", "source", "found_in"])
+        if label == best[node]:
+            offer = (label[0] + 1, label[1])
+            for target in targets[starts[node] : starts[node + 1]]:
+                if target not in best or offer < best[target]:
+                    best[target] = improved[target] = offer
+                    heapq.heappush(queue, (offer, target))
+    offers = pd.DataFrame(list(improved.values()), columns=["hops", "source"], dtype="int64")
+    return offers.assign(node=nodes[list(improved)], found_in=key[0])

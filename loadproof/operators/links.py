@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadproof.functions import all_set
+from loadproof.functions import all_set, named
 from loadproof.operators.findings import FAIL, Check, Verdict, findings_of
 from loadproof.operators.joins import lookup
 from loadproof.operators.table import Inputs, Table
@@ -35,7 +35,7 @@ class Reciprocal(Check):
         """
         ends = [table.keys(end, [self.sentinels.get(name) for name in end]) for end in (self.source, self.target)]
         complete = all_set(key for end in ends for key in end.values())
-        source, target = (F.struct(*(key.alias(name) for name, key in end.items())) for end in ends)
+        source, target = (F.struct(*named(end)) for end in ends)
         located = table.rows.withColumns({"_source": source, "_target": target, "_complete": complete})
         paired = located.selectExpr(
             "*",

@@ -6,19 +6,18 @@ shared by a large part of both sides, and comparing those one by one would take
 crowded keys the same findings are worked out from counts; see `_compare_by_counting`.
 """
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadproof.functions import all_set, any_of, strung_together
+from loadproof.functions import all_set, any_of, named, strung_together
 from loadproof.operators.findings import FAIL, PASS, Check, Verdict, findings_of
 from loadproof.operators.joins import lookup, union_all, with_common_types
 from loadproof.operators.table import Inputs, JoinColumns, Table, column_pairs
+from loadproof.sources.storage import materialize
 
 MIN_CROWD = 32
 
@@ -60,16 +59,15 @@ class Reconcile(Check):
         if largest is None and self.skip_if_empty:
             records = records.limit(0)
 
-        versions = feed.distinct()
-        outcomes = [self._feed_only(versions, records)]
+        outcomes = [self._feed_only(feed, records)]
         # Counting costs a row per subset of the columns, so it pays only beyond that many feed rows.
         crowd = max(MIN_CROWD, 2 ** len(self.compare))
         if largest is not None and largest > crowd:
-            crowded = sizes.where(F.col("_rows") > crowd).select("_key")
-            many = [lookup(side, crowded, "_key", "semi") for side in (records, versions)]
+            crowded = materialize(sizes.where(F.col("_rows") > crowd).select("_key"), "crowded-keys")
+            many = [lookup(side, crowded, "_key", "semi") for side in (records, feed)]
             outcomes.append(_compare_by_counting(*many, width=len(self.compare)))
-            records, versions = (lookup(side, crowded, "_key", "anti") for side in (records, versions))
-        outcomes.append(self._compare_one_by_one(records, versions))
+            records, feed = (lookup(side, crowded, "_key", "anti") for side in (records, feed))
+        outcomes.append(self._compare_one_by_one(records, feed))
 
         judged = replace(table, rows=union_all(outcomes), id_column="_id")
         return findings_of(judged, self._verdict()).distinct()
@@ -89,12 +87,12 @@ class Reconcile(Check):
 
     def _key_and_values(self, side: Table, key: Sequence[str], values: Sequence[str]) -> list[Column]:
         parts = side.keys(key)
-        whole_key = F.when(all_set(parts.values()), F.struct(*(v.alias(name) for name, v in parts.items())))
+        whole_key = F.when(all_set(parts.values()), F.struct(*named(parts)))
         compared = F.struct(*(side.key(name, self.null_as).alias(f"v{i}") for i, name in enumerate(values)))
         return [whole_key.alias("_key"), compared.alias("_values")]
 
-    def _compare_one_by_one(self, records: DataFrame, versions: DataFrame) -> DataFrame:
-        paired = lookup(records, versions.withColumnRenamed("_values", "_feed_values"), "_key")
+    def _compare_one_by_one(self, records: DataFrame, feed: DataFrame) -> DataFrame:
+        paired = lookup(records, feed.withColumnRenamed("_values", "_feed_values"), "_key")
         absent = F.lit(self.null_as)
         differences = {
             f"_differs{i}": F.col(f"_values.v{i}") != F.ifnull(f"_feed_values.v{i}", absent)
@@ -103,8 +101,8 @@ class Reconcile(Check):
         sides = {"_no_feed": F.isnull("_feed_values"), "_no_record": F.isnull("_key")}
         return paired.withColumns(sides | differences).drop("_key", "_values", "_feed_values")
 
-    def _feed_only(self, versions: DataFrame, records: DataFrame) -> DataFrame:
-        unmatched = lookup(versions, records.select("_key").distinct(), "_key", "anti")
+    def _feed_only(self, feed: DataFrame, records: DataFrame) -> DataFrame:
+        unmatched = lookup(feed, records.select("_key").distinct(), "_key", "anti")
         absent = F.lit(self.null_as)
         differences = {f"_differs{i}": F.col(f"_values.v{i}") != absent for i in range(len(self.compare))}
         sides = {"_no_feed": F.isnull("_key"), "_no_record": F.lit(True)}
@@ -118,7 +116,7 @@ class Reconcile(Check):
         return Verdict(F.when(bad, FAIL).otherwise(PASS), F.when(bad, strung_together(problems)).when(~bad, PASS))
 
 
-def _compare_by_counting(records: DataFrame, versions: DataFrame, width: int) -> DataFrame:
+def _compare_by_counting(records: DataFrame, feed: DataFrame, width: int) -> DataFrame:
     """Find the ways in which a key's feed rows differ from each record, without pairing them.
 
     A set of columns is a bit mask. For every set, one aggregation and one join tell how many feed rows
@@ -126,36 +124,34 @@ def _compare_by_counting(records: DataFrame, versions: DataFrame, width: int) ->
     on exactly those; each set with a positive count is one outcome. Feed rows are counted apart by which
     of their values are null, because those comparisons are undecided.
     """
-    nulls = reduce(
-        operator.add, (F.isnull(f"_values.v{i}").cast("long") * 2**i for i in range(width)), F.lit(0)
-    )
+    nulls = sum((F.isnull(f"_values.v{i}").cast("long") * 2**i for i in range(width)), F.lit(0))
     agreeing = (
-        _per_column_set(versions, width)
+        _per_column_set(feed, width)
         .groupBy("_key", "_set", "_shown", nulls.alias("_feed_nulls"))
         .agg(F.count("*").alias("_rows"))
     )
-    counted = (
-        lookup(_per_column_set(records.distinct(), width), agreeing, ["_key", "_set", "_shown"], "inner")
-        .groupBy(*records.columns, "_feed_nulls")
-        .agg(F.collect_list(F.struct("_set", "_rows")).alias("_at_least"))
-    )
     exact_sets = """
         filter(_at_least._set, exact -> 0 < aggregate(
             filter(_at_least, wider -> wider._set & exact = exact), 0L,
             (total, wider) -> total + wider._rows * if(bit_count(wider._set ^ exact) & 1 = 0, 1, -1)))
     """
-    outcomes = counted.withColumn("_agreed", F.explode(F.expr(exact_sets)))
-    undecided = nulls.bitwiseOR(F.col("_feed_nulls"))
-    differences = {
-        f"_differs{i}": F.when(~_has_bit(undecided, i), ~_has_bit(F.col("_agreed"), i)) for i in range(width)
-    }
+    outcomes = (
+        lookup(_per_column_set(records, width), agreeing, ["_key", "_set", "_shown"], "inner")
+        .groupBy("_key", "_values", "_feed_nulls")
+        .agg(F.collect_list(F.struct("_set", "_rows")).alias("_at_least"))
+        .withColumn("_agreed", F.explode(F.expr(exact_sets)))
+    )
+    undecided, agreed = nulls.bitwiseOR(F.col("_feed_nulls")), F.col("_agreed")
+    differences = {f"_differs{i}": F.when(~_has_bit(undecided, i), ~_has_bit(agreed, i)) for i in range(width)}
     sides = {"_no_feed": F.lit(False), "_no_record": F.lit(False)}
-    return outcomes.withColumns(sides | differences).drop("_key", "_values", "_feed_nulls", "_at_least", "_agreed")
+    per_values = outcomes.select("_key", "_values", *named(sides | differences))
+    return lookup(records, per_values, ["_key", "_values"], "inner").drop("_key", "_values")
 
 
 def _per_column_set(rows: DataFrame, width: int) -> DataFrame:
-    """Repeat each row for every ``_set`` of columns, with only that set's values ``_shown``."""
-    sets = rows.withColumn("_set", F.expr(f"explode(sequence(0L, {2**width - 1}L))"))
+    """Each distinct key and values once per ``_set`` of columns, with only that set's values ``_shown``."""
+    every_set = F.expr(f"explode(sequence(0L, {2**width - 1}L))")
+    sets = rows.select("_key", "_values").distinct().withColumn("_set", every_set)
     shown = (F.when(_has_bit(F.col("_set"), i), F.col(f"_values.v{i}")).alias(f"v{i}") for i in range(width))
     return sets.withColumn("_shown", F.struct(*shown))
 

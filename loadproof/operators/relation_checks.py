@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadproof.functions import any_of, first_case, or_zero
+from loadproof.functions import any_of, first_case, named, or_zero
 from loadproof.operators.findings import Check, fail_when, findings_of
 from loadproof.operators.joins import lookup
 from loadproof.operators.table import Condition, Inputs, JoinColumns, Table, column_pairs
@@ -35,11 +35,7 @@ def with_summary(
     stand_ins = [(null_as or {}).get(name) for name in pairs]
     own_keys = table.keys(list(pairs), stand_ins)
     names = list(own_keys)
-    summary = (
-        other.rows.withColumns(other.keys(list(pairs.values()), stand_ins))
-        .groupBy(names)
-        .agg(*(value.alias(name) for name, value in aggregates.items()))
-    )
+    summary = other.rows.groupBy(named(other.keys(list(pairs.values()), stand_ins))).agg(*named(aggregates))
     keyed = table.rows.withColumns(own_keys)
     if table.is_unique_on(list(pairs)):
         # Neither side has a hot key, so the join may reuse the summary's shuffle.
@@ -147,8 +143,7 @@ class HasChildRoles(Check):
 
     def judge(self, table: Table, inputs: Inputs) -> DataFrame:
         children = inputs[self.other]
-        in_a_role = children.rows.where(any_of(children.meets(role.when) for role in self.roles))
-        counted = with_summary(table, children.with_rows(in_a_role), self.on, self.role_counts(children))
+        counted = with_summary(table, children, self.on, self.role_counts(children))
         return self.judge_counts(table.with_rows(counted))
 
 

@@ -45,27 +45,28 @@ def example_ids(log: DataFrame, limit: int = EXAMPLES) -> DataFrame:
 
 
 def message_digest(log: DataFrame, limit: int = EXAMPLES) -> DataFrame:
-    """Per checklist, 'PASS' if that is its only message, or else its longest other messages, one per line.
+    """Per checklist with messages other than 'PASS': the longest of those, one per line.
 
-    Status plays no part. A null message counts as empty text, and an empty digest is null.
+    Status plays no part, and a null message counts as empty text.
     """
-    messages = log.select("checklist", F.ifnull("message", F.lit("")).alias("message")).distinct()
     message = F.col("message")
-    longest = _leading(messages, [message == PASS, F.length(F.rtrim(message)).desc(), message], message, limit)
-    others = F.array_remove("leading", PASS)
-    digest = F.when(F.size(others) == 0, PASS).otherwise(F.nullif(F.array_join(others, "\n"), F.lit("")))
-    return longest.select("checklist", digest.alias("message_digest"))
+    remarks = log.select("checklist", F.ifnull(message, F.lit("")).alias("message")).where(message != PASS)
+    longest = _leading(remarks.distinct(), [F.length(F.rtrim(message)).desc(), message], message, limit)
+    return longest.select("checklist", F.array_join("leading", "\n").alias("message_digest"))
 
 
 def review_report(log: DataFrame, limit: int = EXAMPLES) -> DataFrame:
     """One row per area and checklist, in no order, with message digest, failure count and example ids.
 
-    A checklist that spans areas shows the same pooled figures in each. The log is read three times,
-    for different columns, so it should be a stored one.
+    A checklist that spans areas shows the same pooled figures in each. The digest is 'PASS' if that is
+    the only message, and null if it would be empty. The log is read three times, for different columns
+    and rows, so it should be a stored one.
     """
+    digest = F.nullif(F.ifnull("message_digest", F.lit(PASS)), F.lit(""))
     return (
         failed_counts(log)
-        .join(message_digest(log, limit), "checklist")
+        .join(message_digest(log, limit), "checklist", "left")
         .join(example_ids(log, limit), "checklist", "left")
+        .withColumn("message_digest", digest)
         .select(*REPORT_KEY, *REPORT_METRICS)
     )

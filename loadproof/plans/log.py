@@ -36,6 +36,15 @@ LOG_TYPES = {
 }
 SIGN_OFF_COLUMNS = ("reviewed", "reviewer_initials", "analyst_comments")
 
+# The ids run nearly in sequence. Delta encoding them makes the files about a tenth of the size.
+_PARQUET_OPTIONS = {
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#log_id": "false",
+    "parquet.enable.dictionary#record_id": "false",
+    "parquet.column.statistics.enabled#guidance": "false",
+    "parquet.column.statistics.enabled#message": "false",
+}
+
 
 def current_time() -> datetime:
     """Now, in UTC, without a time zone."""
@@ -94,7 +103,7 @@ class AuditLog:
 
         def write_area(area: str) -> None:
             rows = _area_rows(pack, staging, area, run_at).drop("area")
-            rows.write.mode("overwrite").parquet(self._area_folder(area))
+            rows.write.mode("overwrite").options(**_PARQUET_OPTIONS).parquet(self._area_folder(area))
 
         in_parallel(self.spark, write_area, [area for area in pending if area not in written])
         if self._written_areas() >= set(pack.areas):
@@ -103,9 +112,12 @@ class AuditLog:
     def _start(self, pack: RulePack, staging: Staging, area: str, identity: str) -> None:
         """Write a new run's first area in place of the whole previous log, without marking the table done."""
         run_at = current_time()
-        writer = _area_rows(pack, staging, area, run_at).write.partitionBy("area").mode("overwrite")
-        options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-        writer.options(**options).parquet(self.location)
+        (
+            _area_rows(pack, staging, area, run_at)
+            .write.options(**_PARQUET_OPTIONS, partitionOverwriteMode="static")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            .parquet(self.location, mode="overwrite", partitionBy="area")
+        )
         write_text(self.spark, child(self._area_folder(area), SUCCESS_MARKER), "")
         write_text(self.spark, self._run_file, json.dumps({"identity": identity, "run_at": run_at.isoformat()}))
 

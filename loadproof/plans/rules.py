@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadproof.errors import RuleError
+from loadproof.functions import named
 from loadproof.operators.findings import (
     COUNTED_SCHEMA,
     FINDING_COLUMNS,
@@ -38,7 +39,7 @@ class Parent:
         """Join the columns to the table. A row repeats if it matches parents with different values."""
         parent, pairs = staging[self.input], column_pairs(self.on)
         keys = parent.keys(list(pairs.values()))
-        offered = parent.rows.withColumns(keys).select(*keys, *map(parent.col, self.columns))
+        offered = parent.rows.select(*named(keys), *map(parent.col, self.columns))
         if not parent.is_unique_on(list(pairs.values())):
             offered, table = offered.distinct(), replace(table, unique_ids=False)
         keyed = table.rows.withColumns(table.keys(list(pairs)))

@@ -25,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every expression doubles the time to build a rule pack.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One audit compiles several hundred classes, and the default cache of 100 would keep none for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
