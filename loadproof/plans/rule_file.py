@@ -82,13 +82,15 @@ def read_toml(path: str | Path, sections: set[str]) -> dict[str, Any]:
 
 
 def from_options(kind: type[Built], options: Mapping[str, Any]) -> Built:
-    """Build a dataclass from the keys of a configuration entry, naming any that is unknown or missing."""
+    """Build a dataclass from the keys of a configuration entry, naming any that is unknown, missing or empty."""
     fields = dataclasses.fields(kind)
     needed = {f.name for f in fields if f.default is f.default_factory is dataclasses.MISSING}
     if unknown := sorted(set(options) - {f.name for f in fields}):
         raise RuleError(f"unknown option: {', '.join(unknown)}")
     if missing := sorted(needed - set(options)):
         raise RuleError(f"missing option: {', '.join(missing)}")
+    if empty := sorted(name for name in needed if options[name] in ("", [], {})):
+        raise RuleError(f"option '{empty[0]}' is empty")
     lists = {
         name: [from_options(record, entry) for entry in options[name]]
         for name, record in _LIST_OPTIONS.items()
@@ -120,9 +122,10 @@ def validate_rules(spark: SparkSession, layout: Layout, pack: RulePack) -> None:
 
 @contextmanager
 def _blaming(entry: str) -> Iterator[None]:
+    """Name the entry that caused an error. An option of the wrong shape surfaces as one of Python's own."""
     try:
         yield
-    except (RuleError, AnalysisException) as error:
+    except (RuleError, AnalysisException, AttributeError, TypeError, ValueError) as error:
         raise RuleError(f"{entry}: {str(error).splitlines()[0]}") from error
 
 
