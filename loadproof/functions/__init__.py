@@ -2,7 +2,7 @@
 
 from loadproof.functions.logic import all_of, all_set, any_of, first_case, named, or_zero
 from loadproof.functions.sketches import distinct_sketch, merged_estimate
-from loadproof.functions.text import fold, fold_literal, is_digits, joined_names, strung_together
+from loadproof.functions.text import fold, fold_literal, is_digits, joined_names, restored_digits, strung_together
 
 __all__ = [
     "all_of",
@@ -17,5 +17,6 @@ __all__ = [
     "merged_estimate",
     "named",
     "or_zero",
+    "restored_digits",
     "strung_together",
 ]

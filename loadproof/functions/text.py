@@ -26,6 +26,17 @@ def is_digits(text: Column | str, count: int) -> Column:
     return F.rtrim(text).rlike(rf"\A[0-9]{{{count}}}\z")
 
 
+def restored_digits(text: Column | str, count: int) -> Column:
+    """The ``count`` digits that a mangled whole number stands for, or null if it is not plainly one.
+
+    Undoes lost or surplus leading zeros, a '.0' ending, white space around it and full-width digits.
+    """
+    narrow = F.translate(text, "０１２３４５６７８９", "0123456789")
+    space = r"[ \t\r\n\xa0]*"
+    digits = F.regexp_extract(narrow, rf"\A{space}0*([0-9]{{1,{count}}})(?:\.0+)?{space}\z", 1)
+    return F.lpad(F.nullif(digits, F.lit("")), count, "0")
+
+
 def strung_together(fragments: Iterable[tuple[Column, str]]) -> Column:
     """The fragments whose condition holds, in order and without a separator."""
     return F.concat_ws("", *(F.when(condition, text) for condition, text in fragments))

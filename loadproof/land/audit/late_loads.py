@@ -7,8 +7,8 @@ from loadproof.errors import StorageError
 from loadproof.functions import named
 from loadproof.land.rules import LAND_RULES, LESSOR_AND_COMPANY, SINGLE_LINE_CHECKS
 from loadproof.operators.findings import COUNTED_SCHEMA
-from loadproof.session import in_parallel
-from loadproof.sources.batches import BatchTable
+from loadproof.session import together
+from loadproof.sources.batches import BatchTable, newest_rows
 from loadproof.sources.staging import Staging
 from loadproof.sources.storage import child
 
@@ -44,17 +44,17 @@ class InterestLineAudit:
             raise StorageError(f"load {load} cannot follow load {applied[-1]}")
         earlier = [number for number in applied if number < load]
         staging = self._staging.replacing(tract_doi=lines)
-        writes = [
+        together(
+            staging.spark,
             lambda: self._line_findings.write(_LINE_RULES.findings(staging), load),
             lambda: self._role_counts.write(_role_counts(staging), load),
-        ]
-        in_parallel(staging.spark, lambda write: write(), writes)
+        )
         self._tract_findings.write(self._rejudged_tracts(earlier, load), load)
 
     def findings(self) -> DataFrame:
         """The counted findings after the loads applied so far."""
         lines = self._line_findings.read(self.loads())
-        return lines.unionByName(self._tract_findings.latest(["record_id"]))
+        return lines.unionByName(newest_rows(self._tract_findings.read_numbered(), ["record_id"]))
 
     def _rejudged_tracts(self, earlier: list[int], load: int) -> DataFrame:
         """The findings of the tracts that gained lines; at the first load, of all tracts."""

@@ -2,9 +2,9 @@
 
 from loadproof.land.audit import jobs, overview
 from loadproof.land.estimates import profiles, suggestions
-from loadproof.land.repair import accounting, defaults, interest_lines, links, promotion
+from loadproof.land.repair import accounting, defaults, interest_lines, links, promotion, tract_numbers
 from loadproof.land.streams import watches
-from loadproof.land.triage import blind_spots, causes, linked, owners, rollups
+from loadproof.land.triage import blind_spots, causes, linked, owners, plausibility, rollups
 
 # Jobs that only read: functions of (spark, source).
 REPORTS = {
@@ -23,6 +23,10 @@ REPORTS = {
         blind_spots.orphan_records,
         blind_spots.dangling_links,
         blind_spots.unenforced_checklist_rules,
+        plausibility.implausible_values,
+        plausibility.reloaded_records,
+        plausibility.oversubscribed_tracts,
+        plausibility.well_header_differences,
         causes.invalid_code_combinations,
         causes.landgrid_gaps_by_county,
         causes.payee_imbalances,
@@ -49,6 +53,7 @@ REPAIRS = {
         interest_lines.quarantine_interest_lines,
         links.fix_one_way_links,
         links.fix_asset_tract_duplicates,
+        tract_numbers.fix_tract_numbers,
         accounting.merge_well_interests,
         accounting.upsert_owners,
         suggestions.suggest_jib_category,

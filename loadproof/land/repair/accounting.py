@@ -15,7 +15,8 @@ from loadproof.sources.storage import scratch_folder
 def current_owners(staging: Staging) -> DataFrame:
     """Accounting's latest ``owner_name`` and ``extracted_at`` per ``number``; the greatest name wins ties."""
     feed = staging["owner_feed"]
-    return latest_per_key(feed.rows.withColumn("number", feed.key("owner_number")), "number", ["extracted_at", "owner_name"])
+    sent = feed.rows.withColumn("number", feed.key("owner_number"))
+    return latest_per_key(sent, "number", ["extracted_at", "owner_name"])
 
 
 def merge_well_interests(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

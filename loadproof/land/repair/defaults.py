@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from loadproof.functions import all_set
 from loadproof.land.layout import Source, open_staging
 from loadproof.operators.merge import changes_since
-from loadproof.session import in_parallel
-from loadproof.sources.staging import Staging, table_location
+from loadproof.sources.staging import Staging
 from loadproof.sources.storage import scratch_folder
 
 DEFAULT_CONVEYED_DECIMAL = 1
@@ -36,8 +35,7 @@ def apply_defaults(staging: Staging, output: str) -> Staging:
         "tract_doi": staging.table("tract_doi").withColumns(_line_defaults()),
         "land_area": staging.table("land_area").withColumn("tracts", F.transform("tracts", _with_allocation)),
     }
-    in_parallel(staging.spark, lambda name: staging.write_copy(name, fixed[name], output), fixed)
-    return staging.replacing(**{name: table_location(output, name) for name in fixed})
+    return staging.write_copies(fixed, output)
 
 
 def fix_doi_defaults(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

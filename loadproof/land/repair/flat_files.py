@@ -30,6 +30,5 @@ def load_flat_files(
     quarantine = table_location(child(output, "quarantine"), table)
     loaded, quarantined = load_csv(spark, files, schema, table_location(output, table), quarantine)
     values = [name for name in schema.names if name != key]
-    return union_all(
-        [loaded.select(key, F.lit(True).alias("loaded"), *values), quarantined.select(key, F.lit(False).alias("loaded"))]
-    )
+    held = quarantined.select(key, F.lit(False).alias("loaded"))
+    return union_all([loaded.select(key, F.lit(True).alias("loaded"), *values), held])

@@ -52,6 +52,5 @@ def quarantine_interest_lines(spark: SparkSession, source: Source, output: str |
 
     held = staging.write_copy("tract_doi", failing, child(output, "quarantine"))
     clean = staging.write_copy("tract_doi", lines.join(held, "doi_id", "anti"), child(output, "clean"))
-    return union_all(
-        [held.selectExpr("doi_id", "true AS quarantined", "reasons"), clean.selectExpr("doi_id", "false AS quarantined")]
-    )
+    stored = union_all([held.withColumn("quarantined", F.lit(True)), clean.withColumn("quarantined", F.lit(False))])
+    return stored.select("doi_id", "quarantined", "reasons")

@@ -8,7 +8,6 @@ from loadproof.land.layout import WELL_END, Source, open_staging
 from loadproof.land.rules import DUPLICATE_WELL_TRACTS, LINKS_BOTH_WAYS
 from loadproof.operators.joins import lookup
 from loadproof.operators.merge import update_where, with_new_ids
-from loadproof.session import in_parallel
 from loadproof.sources.storage import materialize, scratch_folder
 
 
@@ -20,7 +19,7 @@ def fix_one_way_links(spark: SparkSession, source: Source, output: str | None =
     """
     staging = open_staging(spark, source)
     links = staging["cross_reference"]
-    reverses = materialize(LINKS_BOTH_WAYS.missing_reverses(links).select("source_id", *links.rows.columns[1:]), "reverses")
+    reverses = materialize(LINKS_BOTH_WAYS.missing_reverses(links), "reverses")
     inserted = with_new_ids(reverses, "source_id", links.rows, "cross_reference_id").drop("source_id")
     staging.write_copy("cross_reference", links.rows.unionByName(inserted), output or scratch_folder(spark, "repair"))
     return reverses
@@ -50,7 +49,7 @@ def fix_asset_tract_duplicates(spark: SparkSession, source: Source, output: str
         "asset_tract": staging.table("asset_tract").join(removed, "asset_tract_id", "anti"),
         "cross_reference": update_where(links.rows, any_of(map(F.isnotnull, well_tract_at.values())), move_ends),
     }
-    in_parallel(spark, lambda name: staging.write_copy(name, fixed[name], output), fixed)
+    staging.write_copies(fixed, output)
 
     ends = links.rows.select(F.explode(F.array(*well_tract_at.values())).alias("asset_tract_id"))
     counted = removed.join(ends.groupBy("asset_tract_id").count(), "asset_tract_id", "left")

@@ -38,8 +38,11 @@ from loadproof.plans.rules import Parent, Rule, RulePack, rules_on
 PAYMENT_TYPES = "BN COMPROY DBN DRILL EXT MIN MR P1 RA RN ROWPAY ROY SI SPF SUR SURPAY SURPAYWELL MSPT".split()
 PAYMENTS = {"provision_type_code": PAYMENT_TYPES}
 
-# Interest lines that hold the client's own share.
+# Interest lines that hold the client's own share, and those of the landowners who lease the tract out.
 COMPANY_LINES = {"company_int": 1}
+LESSOR_LINES = {"interest_type_code": "LESSOR"}
+
+TRACT_NUMBER_DIGITS = 4
 
 # Owner names on interest lines that state a rate and have no owner.
 OWNERLESS_NAMES = ["ROYALTY RATE", "OVERRIDE BURDEN"]
@@ -127,7 +130,7 @@ LESSOR_AND_COMPANY = HasChildRoles(
     "tract_doi",
     on="agreement_tract_id",
     roles=[
-        Role({"interest_type_code": "LESSOR"}, "No LESSOR entry for this AgreementTract"),
+        Role(LESSOR_LINES, "No LESSOR entry for this AgreementTract"),
         Role(COMPANY_LINES, "No CompanyInt entry for this AgreementTract"),
     ],
     fan_out=True,
@@ -136,7 +139,7 @@ LESSOR_AND_COMPANY = HasChildRoles(
 
 def _four_digit_number(area: str) -> FixedDigits:
     message = f"{area}Number is not exactly four digits or contains non-numeric characters"
-    return FixedDigits("tract_number", 4, message)
+    return FixedDigits("tract_number", TRACT_NUMBER_DIGITS, message)
 
 
 def _setup_rules() -> list[Rule]:

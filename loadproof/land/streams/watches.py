@@ -8,7 +8,7 @@ been started. Results depend neither on the order of arrival nor on how the file
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadproof.functions import first_case
+from loadproof.functions import first_case, named
 from loadproof.land.repair.accounting import current_owners
 from loadproof.land.rules import (
     DUPLICATE_WELL_TRACTS,
@@ -18,11 +18,10 @@ from loadproof.land.rules import (
     SINGLE_LINE_CHECKS,
 )
 from loadproof.operators.findings import FAIL, PASS, count_status
-from loadproof.operators.relation_checks import with_summary
-from loadproof.operators.table import Table
+from loadproof.operators.joins import rows_matching
 from loadproof.sources.staging import Staging
 from loadproof.streaming.open_links import OpenLinks
-from loadproof.streaming.stored_stream import Landing, StoredStream
+from loadproof.streaming.stored_stream import Landing, StoredStream, upsert_on
 
 
 def watch_interest_lines(staging: Staging, landing: Landing, output: str) -> StoredStream:
@@ -44,28 +43,28 @@ def watch_daily_failure_rates(staging: Staging, landing: Landing, output: str) -
         count_status(FAIL).alias("failed_count"),
         (count_status(FAIL) / F.count("*")).alias("failed_share"),
     )
-    return StoredStream(rates, output, key=["extract_day", "checklist"])
+    return StoredStream(rates, output, merge=upsert_on(["extract_day", "checklist"]))
 
 
 def watch_owner_feed(staging: Staging, landing: Landing, output: str) -> StoredStream:
     """Keep accounting's latest record per owner number, and say whether the loaded owners agree with it."""
     owners = staging["land_owner"]
-    loaded_name = owners.key("owner_name")
+    name = owners.key("owner_name")
+    loaded = owners.rows.select(owners.key("owner_number").alias("owner_number"), name.alias("name"))
     # Some owner's name differs from the feed's exactly if the least or the greatest does.
-    summary = {"owners": F.count("*"), "least_name": F.min(loaded_name), "greatest_name": F.max(loaded_name)}
+    summary = {"owners": F.count("*"), "least_name": F.min("name"), "greatest_name": F.max("name")}
+    differs = (name != F.col("least_name")) | (name != F.col("greatest_name"))
+    outcome = first_case([(F.isnull("owners"), "not_loaded"), (differs, "name_differs")], "agrees")
 
     def compare(changed: DataFrame) -> DataFrame:
-        sent = Table("owner_feed", changed, "owner_number", unique_ids=True, fold_text=staging.fold_text)
-        name = sent.key("owner_name")
-        differs = (name != F.col("least_name")) | (name != F.col("greatest_name"))
-        outcome = first_case([(F.isnull("owners"), "not_loaded"), (differs, "name_differs")], "agrees")
-        return with_summary(sent, owners, "owner_number", summary).withColumn("outcome", outcome)
+        concerned = rows_matching(loaded, changed, "owner_number").groupBy("owner_number").agg(*named(summary))
+        return changed.join(concerned, "owner_number", "left").withColumn("outcome", outcome)
 
     return StoredStream(
         current_owners(landing.into(staging, "acctg_feed")).withColumnRenamed("number", "owner_number"),
         output,
         schema="owner_number string, owner_name string, extracted_at timestamp_ntz, outcome string",
-        key=["owner_number"],
+        merge=upsert_on(["owner_number"]),
         finish=compare,
     )
 
@@ -87,7 +86,7 @@ def watch_payee_totals(staging: Staging, landing: Landing, output: str) -> Store
         totals,
         output,
         schema="provision_id bigint, payee_count bigint, payee_total decimal(28,2), status string",
-        key=["provision_id"],
+        merge=upsert_on(["provision_id"]),
         finish=lambda changed: changed.join(amounts, "provision_id").withColumn("status", status),
     )
 
@@ -98,4 +97,4 @@ def watch_well_tract_duplicates(staging: Staging, landing: Landing, output: str)
     repeated = groups.where("row_count > 1").selectExpr(
         "lowest_id AS record_id", "highest_id", "row_count AS copies", "group AS _group"
     )
-    return StoredStream(repeated, output, key=["_group"])
+    return StoredStream(repeated, output, merge=upsert_on(["_group"]))

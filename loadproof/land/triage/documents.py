@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loadproof.functions import first_case
 from loadproof.operators.findings import CHECK, FAIL, PASS
 from loadproof.sources.file_probe import file_size
+from loadproof.sources.storage import qualified
 
 # The extensions of files that the application offers for download but cannot preview.
 DOWNLOAD_ONLY = ["xls", "xlsx", "tif", "tiff"]
@@ -19,17 +20,20 @@ def audit_document_files(register: DataFrame, root: str) -> DataFrame:
     Args:
         register: ``document_id``, ``folder`` and ``file_name``. Folders lie under ``root`` and may be
             written with backslashes.
-        root: the absolute path or URI of the document store.
+        root: the location of the document store.
     """
+    store = qualified(register.sparkSession, root)
 
     def size_of(name: Column) -> Column:
         path = F.regexp_replace(F.concat("folder", F.lit("/"), name), r"[\\/]+", "/")
-        return file_size(root, F.ltrim(path, F.lit("/")))
+        return file_size(store, F.ltrim(path, F.lit("/")))
 
-    # Asking for a file takes far longer than reading its row, so a small register is spread out as well.
-    probed = register.repartition(register.sparkSession.sparkContext.defaultParallelism, "document_id")
-    probed = probed.withColumn("size", size_of(F.concat(F.col("document_id").cast("string"), F.lit("_"), "file_name")))
-    probed = probed.withColumn("size_without_id", size_of(F.when(F.isnull("size"), F.col("file_name"))))
+    # Asking for a file takes far longer than reading its row, so the rows are spread over more tasks first.
+    probed = (
+        register.repartition("document_id")
+        .withColumn("size", size_of(F.concat(F.col("document_id").cast("string"), F.lit("_"), "file_name")))
+        .withColumn("size_without_id", size_of(F.when(F.isnull("size"), F.col("file_name"))))
+    )
 
     extension = F.lower(F.regexp_extract("file_name", r"\.(\w+)\z", 1))
     outcomes = [

@@ -99,10 +99,10 @@ def owner_exposure(spark: SparkSession, source: Source) -> DataFrame:
     staging = open_staging(spark, source)
     number, one = fold("owner_number").alias("owner_number"), F.lit(1)
     # Grouping by tract first counts the distinct tracts, and spreads the client's own numbers over all tasks.
-    per_tract = staging.table("tract_doi").groupBy(number, "agreement_tract_id").agg(F.count("*").alias("lines"))
+    per_tract = staging.table("tract_doi").groupBy(number, F.col("agreement_tract_id").alias("tract")).count()
     bad_lines = _failing_records(LAND_RULES.select(*SINGLE_LINE_CHECKS), staging, "owner_number")
     parts = [
-        per_tract.selectExpr("owner_number", "lines AS interest_lines", "int(agreement_tract_id IS NOT NULL) AS tracts"),
+        per_tract.selectExpr("owner_number", "count AS interest_lines", "int(tract IS NOT NULL) AS tracts"),
         bad_lines.select(number, one.alias("failing_lines")),
         staging.table("payee").select(number, one.alias("payees"), F.col("payee_amount").alias("payee_total")),
         staging.table("land_owner").select(number, one.alias("loaded")),

@@ -11,7 +11,9 @@ Learner = Callable[[DataFrame, list[str]], DataFrame]
 """Given training rows with a ``cell`` column, and their level: a ``prediction`` per cell that it can judge."""
 
 
-def predict_with_backoff(rows: DataFrame, training: DataFrame, levels: Sequence[list[str]], learn: Learner) -> DataFrame:
+def predict_with_backoff(
+    rows: DataFrame, training: DataFrame, levels: Sequence[list[str]], learn: Learner
+) -> DataFrame:
     """Add to each row the ``prediction`` of the first level that has one for it, or null.
 
     A level is a list of columns, and the rows that agree on them form a cell; null agrees with null.

@@ -24,8 +24,8 @@ class Reciprocal(Check):
 
     source: Sequence[str]
     target: Sequence[str]
-    source_message: str = "The link's source is never its target's target"
-    target_message: str = "The link's target never links back"
+    source_message: str = "No link leads back to this link's source"
+    target_message: str = "This link's target does not link back"
     sentinels: Mapping[str, Any] = field(default_factory=dict)
 
     def with_pairs(self, table: Table) -> DataFrame:

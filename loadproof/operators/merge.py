@@ -5,7 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadproof.errors import StagingError
+
 _ID_LANES = 4096
+_LAST_SAFE_ID = 2**63 - 2**40
 
 
 def latest_per_key(rows: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:
@@ -19,15 +22,18 @@ def latest_per_key(rows: DataFrame, key: str, precedence: Sequence[str]) -> Data
 
 
 def with_new_ids(rows: DataFrame, key: str, existing: DataFrame, id_column: str) -> DataFrame:
-    """Give rows with a unique ``key`` ids above all those of the ``existing`` table.
+    """Give rows with a unique ``key`` ids above those of the ``existing`` table, or below if there is no room.
 
     The rows are dealt into lanes by hash and numbered within each, and the lanes take turns in the id
     space. So no task sees all rows, and a task that runs again gives the same ids.
     """
-    highest = existing.agg(F.max(id_column)).first()[0] or 0
+    lowest, highest = (bound or 0 for bound in existing.agg(F.min(id_column), F.max(id_column)).first())
+    if highest > _LAST_SAFE_ID and lowest < -_LAST_SAFE_ID:
+        raise StagingError(f"{id_column} spans all 64 bits, so there is no room for new ids")
     lane = F.pmod(F.xxhash64(key), F.lit(_ID_LANES))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(key)).cast("long") - 1
-    return rows.withColumn(id_column, turn * _ID_LANES + lane + 1 + highest)
+    step = turn * _ID_LANES + lane + 1
+    return rows.withColumn(id_column, step + highest if highest <= _LAST_SAFE_ID else lowest - step)
 
 
 def update_where(rows: DataFrame, condition: Column, update: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -108,7 +108,8 @@ def compare_runs(before: DataFrame, after: DataFrame) -> DataFrame:
     )
     totals = [or_zero(F.sum(name)).alias(name) for name in ("failed_before", "failed_after")]
     cleared = F.count_if(F.expr("record_id IS NOT NULL AND failed_after = 0")).alias("cleared_records")
-    return both.groupBy("area", "checklist", "record_id").agg(*totals).groupBy("area", "checklist").agg(*totals, cleared)
+    per_record = both.groupBy("area", "checklist", "record_id").agg(*totals)
+    return per_record.groupBy("area", "checklist").agg(*totals, cleared)
 
 
 def compare_messages(before: DataFrame, after: DataFrame) -> DataFrame:

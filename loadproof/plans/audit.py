@@ -10,7 +10,7 @@ from loadproof.operators.report import REPORT_KEY, REPORT_METRICS, review_report
 from loadproof.plans.log import LOG_TYPES, AuditLog, stamp
 from loadproof.plans.rule_file import read_rule_file, validate_rules
 from loadproof.plans.rules import RulePack
-from loadproof.session import in_parallel
+from loadproof.session import together
 from loadproof.sources.csv_files import read_csv, write_csv
 from loadproof.sources.staging import Staging
 from loadproof.sources.storage import child, write_table
@@ -38,11 +38,11 @@ def run_audit(pack: RulePack, staging: Staging, output: str) -> DataFrame:
     for location in (log.location, side_location, child(output, "report")):
         staging.require_apart(location)
     staging.validate()
-    writes = [
+    together(
+        spark,
         lambda: log.write(pack, staging),
         lambda: write_table(pack.side_checks().log_rows(staging), side_location),
-    ]
-    in_parallel(spark, lambda write: write(), writes)
+    )
     return write_report(spark, pack, output)
 
 

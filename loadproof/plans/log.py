@@ -19,7 +19,16 @@ from loadproof.functions import first_case
 from loadproof.plans.rules import RulePack
 from loadproof.session import in_parallel
 from loadproof.sources.staging import Staging
-from loadproof.sources.storage import SUCCESS_MARKER, child, committed_folders, exists, read_text, write_text
+from loadproof.sources.storage import (
+    MARK_SUCCESS,
+    SUCCESS_MARKER,
+    child,
+    committed_folders,
+    exists,
+    read_text,
+    write_folder,
+    write_text,
+)
 
 LOG_TYPES = {
     "log_id": "bigint",
@@ -103,7 +112,7 @@ class AuditLog:
 
         def write_area(area: str) -> None:
             rows = _area_rows(pack, staging, area, run_at).drop("area")
-            rows.write.mode("overwrite").options(**_PARQUET_OPTIONS).parquet(self._area_folder(area))
+            write_folder(rows, self._area_folder(area), _PARQUET_OPTIONS)
 
         in_parallel(self.spark, write_area, [area for area in pending if area not in written])
         if self._written_areas() >= set(pack.areas):
@@ -115,7 +124,7 @@ class AuditLog:
         (
             _area_rows(pack, staging, area, run_at)
             .write.options(**_PARQUET_OPTIONS, partitionOverwriteMode="static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            .option(MARK_SUCCESS, "false")
             .parquet(self.location, mode="overwrite", partitionBy="area")
         )
         write_text(self.spark, child(self._area_folder(area), SUCCESS_MARKER), "")

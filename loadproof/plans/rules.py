@@ -138,6 +138,8 @@ class RulePack:
         Columns named in ``carry`` are copied from the checked record, or are null where a finding has
         no single record with such a column.
         """
+        if taken := sorted({*FINDING_COLUMNS, "copies"} & set(carry)):
+            raise RuleError(f"findings have a column '{taken[0]}' of their own, so they cannot carry one")
         findings = self._over_scans(staging, lambda rules: _judge(rules, staging, carry))
         return findings.select(*FINDING_COLUMNS, "copies", *carry)
 

@@ -49,3 +49,8 @@ def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """`in_parallel` for unlike actions."""
+    return in_parallel(spark, lambda action: action(), actions)

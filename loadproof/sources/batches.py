@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from loadproof.sources.storage import child, committed_folders, empty_table
+from loadproof.sources.storage import child, committed_folders, empty_table, write_folder
 
-_BATCH = "batch"
+BATCH = "batch"
 
 
 class BatchTable:
@@ -16,7 +16,7 @@ class BatchTable:
 
     Writing a batch again replaces it, and readers see only batches that were committed. A job that
     repeats a batch after a failure therefore neither loses nor doubles rows. An update costs only the
-    rows that change: they go into a new batch, and `latest` prefers them to older ones.
+    rows that change: they go into a new batch, and `newest_rows` prefers them to older ones.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType | str) -> None:
@@ -27,27 +27,29 @@ class BatchTable:
     def batches(self) -> list[int]:
         """The numbers of the committed batches, ascending."""
         names = committed_folders(self.spark, self.location)
-        return sorted(int(name.removeprefix(f"{_BATCH}=")) for name in names)
+        return sorted(int(name.removeprefix(f"{BATCH}=")) for name in names)
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store the rows as the given batch."""
-        rows.select(self.schema.names).write.mode("overwrite").parquet(self._folder(batch))
+        write_folder(rows.select(self.schema.names), self._folder(batch))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
-        return self._with_batch_numbers(self.batches() if batches is None else batches).drop(_BATCH)
+        return self.read_numbered(batches).drop(BATCH)
 
-    def latest(self, key: Sequence[str]) -> DataFrame:
-        """For each key, its row in the last batch that has one. A batch must not repeat a key."""
-        newest = F.max_by(F.struct(*self.schema.names), _BATCH).alias("newest")
-        return self._with_batch_numbers(self.batches()).groupBy(*key).agg(newest).select("newest.*")
+    def read_numbered(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """Like `read`, with each row's ``batch``."""
+        schema = StructType([*self.schema, StructField(BATCH, LongType())])
+        folders = [self._folder(batch) for batch in (self.batches() if batches is None else batches)]
+        if not folders:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.location).parquet(*folders)
 
     def _folder(self, batch: int) -> str:
-        return child(self.location, f"{_BATCH}={batch}")
+        return child(self.location, f"{BATCH}={batch}")
 
-    def _with_batch_numbers(self, batches: Sequence[int]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(_BATCH, LongType())])
-        if not batches:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.location)
-        return reader.parquet(*map(self._folder, batches))
+
+def newest_rows(numbered: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each key, its row in the last batch that has one. No batch may repeat a key."""
+    row = F.struct(*(name for name in numbered.columns if name != BATCH))
+    return numbered.groupBy(*key).agg(F.max_by(row, BATCH).alias("newest")).select("newest.*")

@@ -21,7 +21,7 @@ _MAX_NAME_BYTES = 255
 
 
 def file_size(root: str, relative_path: Column) -> Column:
-    """The size in bytes of the file at a path under ``root``, or null if there is none.
+    """The size in bytes of the file at a path under the URI ``root``, or null if there is none.
 
     A path that would leave ``root`` names no file.
     """

@@ -17,6 +17,8 @@ from loadproof.operators.table import Condition, Table
 from loadproof.session import in_parallel
 from loadproof.sources.storage import child, empty_table, overlap, version_of, write_table
 
+Sources = Mapping[str, str | DataFrame]
+
 
 @dataclass(frozen=True)
 class Input:
@@ -97,7 +99,7 @@ class Staging(Mapping[str, Table]):
         layout: Layout,
         folder: str | None = None,
         *,
-        sources: Mapping[str, str | DataFrame] | None = None,
+        sources: Sources | None = None,
         absent: Collection[str] = (),
         fold_text: bool = True,
     ) -> None:
@@ -171,6 +173,11 @@ class Staging(Mapping[str, Table]):
         self.require_apart(location)
         return write_table(rows, location)
 
+    def write_copies(self, tables: Mapping[str, DataFrame], folder: str) -> Self:
+        """`write_copy` for several tables. Returns this staging area with the copies in their place."""
+        in_parallel(self.spark, lambda name: self.write_copy(name, tables[name], folder), tables)
+        return self.replacing(**{name: table_location(folder, name) for name in tables})
+
     def require_apart(self, location: str) -> None:
         """Refuse a location at which a write would touch one of this area's tables."""
         for name, source in self._sources.items():
@@ -184,7 +191,7 @@ class Staging(Mapping[str, Table]):
             return None
         return repr([self.layout, self.fold_text, [version_of(self.spark, source) for source in stored]])
 
-    def _variant(self, sources: Mapping[str, str | DataFrame], absent: Collection[str], changed: Collection[str]) -> Self:
+    def _variant(self, sources: Sources, absent: Collection[str], changed: Collection[str]) -> Self:
         variant = type(self)(self.spark, self.layout, sources=sources, absent=absent, fold_text=self.fold_text)
         variant._tables = {name: rows for name, rows in self._tables.items() if name not in changed}
         return variant

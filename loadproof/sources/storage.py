@@ -5,6 +5,8 @@ Locations are paths or URIs of any file system that Spark is set up for.
 
 import tempfile
 import uuid
+from collections.abc import Mapping
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from pyspark.sql.types import StructType
 from loadproof.errors import StorageError
 
 SUCCESS_MARKER = "_SUCCESS"
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def child(location: str, *names: str) -> str:
@@ -36,9 +39,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared, f"loadproof-{context.applicationId}", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def write_folder(rows: DataFrame, location: str, options: Mapping[str, str] | None = None) -> None:
+    """Store the rows as Parquet files in place of earlier ones, and mark the folder once they are committed."""
+    rows.write.options(**options or {}).option(MARK_SUCCESS, "true").parquet(location, mode="overwrite")
+
+
 def write_table(rows: DataFrame, location: str) -> DataFrame:
-    """Store the rows as a Parquet table, in place of an earlier one, and return the stored rows."""
-    rows.write.mode("overwrite").parquet(location)
+    """`write_folder`, returning the stored rows."""
+    write_folder(rows, location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
@@ -98,8 +106,13 @@ def version_of(spark: SparkSession, location: str) -> str:
     return f"{status.getPath()} {status.getModificationTime()} {content.getFileCount()} {content.getLength()}"
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as a full URI, which means the same on every machine."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two locations are the same, or one lies inside the other."""
-    resolved = (_resolve(spark, location) for location in (first, second))
-    shorter, longer = sorted((child(system.makeQualified(path).toString(), "") for system, path in resolved), key=len)
-    return longer.startswith(shorter)
+    one, other = (PurePosixPath(qualified(spark, location)) for location in (first, second))
+    return one.is_relative_to(other) or other.is_relative_to(one)

@@ -20,22 +20,26 @@ class OpenLinks(StoredStream):
     def __init__(self, check: Reciprocal, links: Table, output: str) -> None:
         paired = check.with_pairs(links)
         arrivals = paired.select("_pair", F.struct(*links.rows.columns).alias("link"))
-        changes = union_all([arrivals, pair_states(paired)])
-        super().__init__(changes, output, arrivals.schema)
+        super().__init__(
+            union_all([arrivals, pair_states(paired)]),
+            output,
+            finish=_openings_and_withdrawals,
+            schema=arrivals.schema,
+            merge=_not_withdrawn,
+        )
 
     def read(self) -> DataFrame:
-        entries = self._table.read()
-        withdrawn = entries.where("link IS NULL").select("_pair").distinct()
-        return lookup(entries.where("link IS NOT NULL"), withdrawn, "_pair", "anti").select("link.*")
-
-    def _store(self, batch: DataFrame, number: int) -> None:
-        # The batch is used several times, and computing it updates the state.
-        batch.persist()
-        try:
-            arrivals = batch.where("link IS NOT NULL").select("_pair", "link")
-            closed = batch.where("_closed").select("_pair", "_links")
-            seen_before = closed.join(arrivals.groupBy("_pair").count(), "_pair").where("_links > count")
-            still_open = lookup(arrivals, closed, "_pair", "anti")
-            super()._store(union_all([still_open, seen_before.select("_pair")]), number)
-        finally:
-            batch.unpersist()
+        return super().read().select("link.*")
+
+
+def _openings_and_withdrawals(batch: DataFrame) -> DataFrame:
+    """From a batch's arrivals and pair states: its open links, and a row without a link per withdrawal."""
+    arrivals = batch.where("link IS NOT NULL").select("_pair", "link")
+    closed = batch.where("_closed").select("_pair", "_links")
+    seen_before = closed.join(arrivals.groupBy("_pair").count(), "_pair").where("_links > count")
+    return union_all([lookup(arrivals, closed, "_pair", "anti"), seen_before.select("_pair")])
+
+
+def _not_withdrawn(entries: DataFrame) -> DataFrame:
+    withdrawn = entries.where("link IS NULL").select("_pair").distinct()
+    return lookup(entries.where("link IS NOT NULL"), withdrawn, "_pair", "anti")

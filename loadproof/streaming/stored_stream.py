@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from loadproof.sources.batches import BatchTable
+from loadproof.sources.batches import BATCH, BatchTable, newest_rows
 from loadproof.sources.staging import Staging
-from loadproof.sources.storage import child
+from loadproof.sources.storage import child, write_folder
+
+Transform = Callable[[DataFrame], DataFrame]
+
+BATCHES_PER_SNAPSHOT = 50
 
 
 @dataclass(frozen=True)
@@ -28,38 +32,46 @@ class Landing:
         return staging.replacing(**{table: reader.parquet(self.folder)})
 
 
+def upsert_on(key: Sequence[str]) -> Transform:
+    """A ``merge`` for `StoredStream` by which a row replaces earlier ones with the same key."""
+    return lambda changes: newest_rows(changes, key)
+
+
 class StoredStream:
     """A stream and the table that it keeps in the folder ``output``.
 
-    Spark's checkpoint records which files each batch read and holds the state of any aggregation. A
-    batch that is repeated after a stop replaces its own partition of the table, so nothing is lost or
-    doubled. There is no watermark: a load is finite, and a row counts however late it comes.
+    Spark's checkpoint records which files each batch read and holds the state of any aggregation. Each
+    batch stores only what it changes, and if it is repeated after a stop it replaces just that, so
+    nothing is lost or doubled. There is no watermark: a load is finite, and a row counts however late.
 
     Args:
         changes: the stream. An aggregation emits the groups that a batch has changed.
-        schema: the columns of the stored table, if they are not those of ``changes``. Names that start
-            with ``_`` are bookkeeping, which `read` leaves out.
-        key: if given, a stored row replaces earlier ones with the same key; otherwise rows add up.
         finish: turns one batch of ``changes`` into the rows to store, with ordinary batch operations.
+        schema: the stored columns, if not those of ``changes``. `read` leaves out names starting with ``_``.
+        merge: reduces the stored changes, each with its ``batch``, to the current rows; without it they
+            add up. Its result is stored as a snapshot now and then, so reading never gets slower.
     """
 
     def __init__(
         self,
         changes: DataFrame,
         output: str,
+        *,
+        finish: Transform | None = None,
         schema: StructType | str | None = None,
-        key: Sequence[str] = (),
-        finish: Callable[[DataFrame], DataFrame] | None = None,
+        merge: Transform | None = None,
     ) -> None:
-        self._changes = changes
-        self._checkpoint = child(output, "checkpoint")
-        self._table = BatchTable(changes.sparkSession, child(output, "table"), schema or changes.schema)
-        self._key = key
+        self._stream = changes
         self._finish = finish
+        self._merge = merge
+        self._checkpoint = child(output, "checkpoint")
+        self._pending = child(output, "pending")
+        self._changes = BatchTable(changes.sparkSession, child(output, "changes"), schema or changes.schema)
+        self._snapshots = BatchTable(changes.sparkSession, child(output, "snapshots"), self._changes.schema)
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume the query. The arguments are those of ``DataStreamWriter.trigger``."""
-        writer = self._changes.writeStream.outputMode("update").option("checkpointLocation", self._checkpoint)
+        writer = self._stream.writeStream.outputMode("update").option("checkpointLocation", self._checkpoint)
         return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self._store).start()
 
     def catch_up(self) -> None:
@@ -68,8 +80,27 @@ class StoredStream:
 
     def read(self) -> DataFrame:
         """The stored table as of the last committed batch."""
-        rows = self._table.latest(self._key) if self._key else self._table.read()
+        rows = self._current()
         return rows.select([name for name in rows.columns if not name.startswith("_")])
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        self._table.write(self._finish(batch) if self._finish else batch, number)
+        if self._finish and self._merge:
+            # A stateful stream's session has no adaptive execution, and its batches have no known size. Read
+            # back by the outer session, a small batch is broadcast and a hot key is split as in any other job.
+            write_folder(batch, self._pending)
+            batch = self._stream.sparkSession.read.schema(batch.schema).parquet(self._pending)
+        self._changes.write(self._finish(batch) if self._finish else batch, number)
+        if self._merge and len(self._since_snapshot()[1]) >= BATCHES_PER_SNAPSHOT:
+            self._snapshots.write(self._current(), number)
+
+    def _since_snapshot(self) -> tuple[list[int], list[int]]:
+        """The latest snapshot, if there is one, and the batches that it does not cover."""
+        snapshot = self._snapshots.batches()[-1:]
+        return snapshot, [number for number in self._changes.batches() if number > max(snapshot, default=-1)]
+
+    def _current(self) -> DataFrame:
+        if not self._merge:
+            return self._changes.read()
+        snapshot, later = self._since_snapshot()
+        stored = self._snapshots.read_numbered(snapshot).union(self._changes.read_numbered(later))
+        return self._merge(stored).drop(BATCH)

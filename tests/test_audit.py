@@ -70,7 +70,8 @@ class TestLandAudit:
 
     def test_log_and_report_are_stamped_alike(self, audit):
         report, log, _ = audit
-        expected = [(c, LAND_RULES.guidance.get(c), log.run_at, None, None, None) for c in LAND_RULES.logged().checklists]
+        pack, run_at = LAND_RULES.logged(), log.run_at
+        expected = [(name, pack.guidance.get(name), run_at, None, None, None) for name in pack.checklists]
         for rows in (log.read(), report):
             assert_rows(rows.select("checklist", "guidance", "reviewed_at", *SIGN_OFF_COLUMNS).distinct(), expected)
 

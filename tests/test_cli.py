@@ -44,8 +44,8 @@ def test_waived_failures_do_not_fail_a_check(sample_folder):
 
 def test_a_report_can_read_a_repaired_table(spark, sample_folder, output):
     assert main(["repair", "upsert_owners", "--input", sample_folder, "--output", output]) == OK
-    repaired = ["--table", "land_owner", f"{output}/land_owner.parquet"]
-    assert main(["report", "accounting_unmatched_numbers", "--input", sample_folder, *repaired, "--output", output]) == OK
+    repaired = ["--input", sample_folder, "--table", "land_owner", f"{output}/land_owner.parquet"]
+    assert main(["report", "accounting_unmatched_numbers", *repaired, "--output", output]) == OK
     unmatched = spark.read.parquet(f"{output}/accounting_unmatched_numbers").where("feed_name = 'OWNER'")
     assert_rows(unmatched.select("found_in").distinct(), [["staging"]])
 

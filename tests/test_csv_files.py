@@ -11,7 +11,8 @@ from loadproof.sources.csv_files import read_csv, write_csv
 from tests.support import assert_rows, frame
 
 # Texts made up to trip a CSV writer or reader.
-AWKWARD = [None, "", " ", " x ", "NULL", "\\N", '"', '""', 'a,"b"', "a\nb", "a\r\nb", "\r", "\\", '\\"', "#x", "é０😀\xa0"]
+AWKWARD = [None, "", " ", " x ", "NULL", "\\N", "#x", "é０😀\xa0"]
+AWKWARD += ['"', '""', 'a,"b"', "a\nb", "a\r\nb", "\r", "\\", '\\"']
 TRACT_COLUMNS = ["agreement_tract_id", "tract_number", "gross_acres"]
 
 

@@ -80,8 +80,8 @@ def test_imbalance_quantiles_are_real_gaps_near_their_rank(spark, folder):
 
 
 def test_suggested_categories_beat_the_commonest_category_of_the_type(spark, medium_folder, output):
-    rows, types = suggestions.suggest_jib_category(spark, medium_folder, output).collect(), provision_types(medium_folder)
-    seen = defaultdict(Counter)
+    rows = suggestions.suggest_jib_category(spark, medium_folder, output).collect()
+    types, seen = provision_types(medium_folder), defaultdict(Counter)
     for row in rows:
         if row.row_use == "train":
             seen[types[row.provision_id]][row.known_code] += 1

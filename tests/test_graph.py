@@ -47,9 +47,8 @@ def test_nearest_sources_take_few_steps_however_long_the_chain(spark, monkeypatc
     edges, sources = tangled_edges(2), [5, 3, 500, 777, *range(-300, -1, 40)]
     expected = flood(edges, sources)
 
-    found = graph.nearest_sources(
-        frame(spark, "src long, dst long", edges), frame(spark, "node long, source long", zip(sources, sources)), block_edges
-    )
+    labelled = frame(spark, "node long, source long", zip(sources, sources))
+    found = graph.nearest_sources(frame(spark, "src long, dst long", edges), labelled, block_edges)
     assert_rows(found, [(node, *label) for node, label in expected.items()])
     assert max(hops for hops, _ in expected.values()) > 400
     assert steps.count("labels") < 25

@@ -58,7 +58,7 @@ def test_row_checks_share_one_scan_of_only_their_columns(spark, sample_folder):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(by_subject.check_doi_fields(spark, sample_folder))
     (read,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
-    assert re.findall(r"(\w+):", read) == ["doi_id", "owner_number", "owner_name", "billing_decimal", "conveyed_decimal"]
+    assert re.findall(r"(\w+):", read) == "doi_id owner_number owner_name billing_decimal conveyed_decimal".split()
     assert "Exchange" not in plan
 
 

@@ -18,7 +18,9 @@ from loadproof.operators.table_checks import ManualItem, NotEmpty, no_input
 from tests.support import assert_rows, records, verdicts
 
 PASSED = ("PASS", "PASS")
-BOTH_WAYS = Reciprocal(["a", "a_part"], ["b", "b_part"], "from {a} {a_part}", "to {b} {b_part}", {"a_part": 0, "b_part": 0})
+BOTH_WAYS = Reciprocal(
+    ["a", "a_part"], ["b", "b_part"], "from {a} {a_part}", "to {b} {b_part}", sentinels={"a_part": 0, "b_part": 0}
+)
 LINK = "a string, a_part int, b string, b_part int"
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadproof.land.checks import by_subject
 from loadproof.land.layout import RECORD_TABLES, open_staging
-from loadproof.land.repair import accounting, defaults, interest_lines, links, promotion
+from loadproof.land.repair import accounting, defaults, interest_lines, links, promotion, tract_numbers
 from loadproof.operators.findings import failures
 from loadproof.operators.merge import with_new_ids
 from loadproof.sources.staging import table_location
@@ -72,7 +72,8 @@ def test_inserted_reverses_close_every_complete_link(spark, staging, output):
     stored = fixed.table("cross_reference")
 
     assert_unique_ids(stored)
-    assert_rows(stored.exceptAll(staging.table("cross_reference")).drop("cross_reference_id"), inserted.drop("source_id"))
+    added = stored.exceptAll(staging.table("cross_reference"))
+    assert_rows(added.drop("cross_reference_id"), inserted.drop("source_id"))
     incomplete = stored.where("concat(parent_type_code, parent_id, child_type_code, child_id) IS NULL")
     still_failing = by_subject.check_cross_references(spark, fixed).select("record_id").distinct()
     assert_rows(still_failing, incomplete.select("cross_reference_id"))
@@ -90,6 +91,16 @@ def test_removing_repeated_well_tracts_moves_only_well_ends(spark, land, output)
     assert_rows(fixed.table("cross_reference"), [(1, "ast ", 5, 7, "AST", None, 7), *rows[1:]])
 
 
+def test_after_restoring_tract_numbers_only_the_manual_ones_fail(spark, staging, output):
+    account = tract_numbers.fix_tract_numbers(spark, staging, output)
+    restored = dict(rows_of(account.select("old_number", "new_number")))
+    assert [restored[number] for number in ("12", "1.0", "００１２", "12A4", "")] == ["0012", "0001", "0012", None, None]
+
+    fixed = after(staging, output, "agreement_tract", "asset_tract", "land_area")
+    still_failing = failures(by_subject.check_tract_numbers(spark, fixed)).select("area", "record_id")
+    assert_rows(still_failing, account.where("outcome = 'manual'").select("area", "record_id").distinct())
+
+
 def test_merging_well_interests_keeps_other_columns_and_is_idempotent(spark, staging, output):
     interests = accounting.merge_well_interests(spark, staging, output).columns[1:]
     merged = after(staging, output, "asset")
@@ -114,6 +125,12 @@ def test_new_ids_do_not_depend_on_partitioning(spark):
     assert_rows(first.agg(F.count_distinct("new_id"), F.min("new_id") > 2**40), [(9000, True)])
 
 
+def test_new_ids_go_below_the_existing_ones_if_there_is_no_room_above(spark):
+    existing = frame(spark, "new_id bigint", [[2**63 - 1], [-3]])
+    numbered = with_new_ids(spark.range(50), "id", existing, "new_id")
+    assert_rows(numbered.agg(F.count_distinct("new_id"), F.max("new_id") < -3), [(50, True)])
+
+
 def test_a_promotion_copies_records_unchanged_and_replaces_the_last(spark, data_dir, output):
     source = open_staging(spark, str(data_dir / "sf0.01"))
     source.write_copy("payee", source.table("payee"), output)

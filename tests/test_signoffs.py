@@ -15,8 +15,9 @@ def test_sign_offs_survive_only_where_the_figures_are_unchanged(spark, output):
     # The initials are made up for the test.
     signed.sign("AB", ["same", "worse", "gone"], "fine")
 
-    rerun = frame(spark, FIGURES, [same, unsigned, new, ("A", "worse", "x", 1, "2")])
-    expected = [(*same, "Y", "AB", "fine"), (*unsigned, *UNSIGNED), (*new, *UNSIGNED), ("A", "worse", "x", 1, "2", *UNSIGNED)]
+    others = [unsigned, new, ("A", "worse", "x", 1, "2")]
+    rerun = frame(spark, FIGURES, [same, *others])
+    expected = [(*same, "Y", "AB", "fine"), *(row + UNSIGNED for row in others)]
     assert_rows(signed.merge(rerun), expected)
     assert_rows(SignedReport(spark, output).merge(rerun), expected)
 

@@ -6,7 +6,7 @@ import pytest
 
 from loadproof.errors import RuleError, StagingError, StorageError
 from loadproof.land.layout import LAND_LAYOUT, SCHEMAS, open_staging
-from loadproof.sources.batches import BatchTable
+from loadproof.sources.batches import BatchTable, newest_rows
 from loadproof.sources.staging import Input, Layout, Staging
 from loadproof.sources.storage import scratch_folder
 from tests.support import assert_rows, frame, write_tables
@@ -80,9 +80,9 @@ def test_scratch_tables_go_to_the_shared_folder_and_never_to_a_cluster_node(spar
 
 def test_a_batch_table_shows_committed_batches_once(spark, output):
     table = BatchTable(spark, output, "key string, value int")
-    assert_rows(table.latest(["key"]), [])
+    assert_rows(newest_rows(table.read_numbered(), ["key"]), [])
     for batch, rows in [(9, [("a", 1), (None, 1)]), (10, [("a", 0)]), (10, [("a", None)]), (11, [("a", 3)])]:
         table.write(frame(spark, "key string, value int", rows), batch)
     Path(output, "batch=11", "_SUCCESS").unlink()
     assert_rows(table.read(), [("a", 1), (None, 1), ("a", None)])
-    assert_rows(table.latest(["key"]), [("a", None), (None, 1)])
+    assert_rows(newest_rows(table.read_numbered(), ["key"]), [("a", None), (None, 1)])

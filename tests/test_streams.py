@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from loadproof.land.layout import SCHEMAS
 from loadproof.land.streams import watches
 from loadproof.sources.batches import BatchTable
+from loadproof.streaming import stored_stream
 from loadproof.streaming.stored_stream import Landing
 from tests.support import arrow_table, assert_rows, settings
 
@@ -30,7 +31,8 @@ def deliveries(spark, tmp_path, output):
 
         return deliver
 
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(stored_stream, "BATCHES_PER_SNAPSHOT", 2)
         yield to
 
 
