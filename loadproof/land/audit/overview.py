@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadproof.land.layout import Source, open_staging
 from loadproof.land.rules import LAND_RULES
 from loadproof.operators import summaries
+from loadproof.operators.sampling import stratified_sample
 from loadproof.sources.storage import materialize
 
 
@@ -39,4 +40,4 @@ def approx_failing_records(spark: SparkSession, source: Source) -> DataFrame:
 def review_sample(spark: SparkSession, source: Source, *, size: int = 25, seed: int = 0) -> DataFrame:
     """Draw a repeatable random sample of log rows per checklist and status, to be verified by hand."""
     findings = LAND_RULES.logged().merged_findings(open_staging(spark, source))
-    return summaries.stratified_sample(materialize(findings, "findings"), size, seed)
+    return stratified_sample(materialize(findings, "findings"), size, seed)

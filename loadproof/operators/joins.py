@@ -41,6 +41,14 @@ def with_common_types(left: DataFrame, right: DataFrame, columns: Sequence[str])
     return left.withColumns(casts), right.withColumns(casts)
 
 
+def spread_out(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows out by hash before a step that multiplies them.
+
+    The number of partitions is fixed, since adaptive execution would judge by the rows' present size.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Append one or more frames by column name, repeats kept. A column that a frame lacks is null."""
     first, *rest = frames = list(frames)

@@ -13,9 +13,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadproof.functions import all_set, any_of, named, strung_together
+from loadproof.functions import all_set, any_of, named, or_zero, strung_together
 from loadproof.operators.findings import FAIL, PASS, Check, Verdict, findings_of
-from loadproof.operators.joins import lookup, union_all, with_common_types
+from loadproof.operators.joins import lookup, spread_out, union_all, with_common_types
 from loadproof.operators.table import Inputs, JoinColumns, Table, column_pairs
 from loadproof.sources.storage import materialize
 
@@ -130,17 +130,13 @@ def _compare_by_counting(records: DataFrame, feed: DataFrame, width: int) -> Dat
         .groupBy("_key", "_set", "_shown", nulls.alias("_feed_nulls"))
         .agg(F.count("*").alias("_rows"))
     )
-    exact_sets = """
-        filter(_at_least._set, exact -> 0 < aggregate(
-            filter(_at_least, wider -> wider._set & exact = exact), 0L,
-            (total, wider) -> total + wider._rows * if(bit_count(wider._set ^ exact) & 1 = 0, 1, -1)))
-    """
-    outcomes = (
+    at_least = (
         lookup(_per_column_set(records, width), agreeing, ["_key", "_set", "_shown"], "inner")
         .groupBy("_key", "_values", "_feed_nulls")
-        .agg(F.collect_list(F.struct("_set", "_rows")).alias("_at_least"))
-        .withColumn("_agreed", F.explode(F.expr(exact_sets)))
+        .agg(F.map_from_entries(F.collect_list(F.struct("_set", "_rows"))).alias("_rows"))
     )
+    exactly = F.posexplode(_exact_counts(F.col("_rows"), width)).alias("_agreed", "_exactly")
+    outcomes = at_least.select("*", exactly).where("_exactly > 0")
     undecided, agreed = nulls.bitwiseOR(F.col("_feed_nulls")), F.col("_agreed")
     differences = {f"_differs{i}": F.when(~_has_bit(undecided, i), ~_has_bit(agreed, i)) for i in range(width)}
     sides = {"_no_feed": F.lit(False), "_no_record": F.lit(False)}
@@ -151,10 +147,21 @@ def _compare_by_counting(records: DataFrame, feed: DataFrame, width: int) -> Dat
 def _per_column_set(rows: DataFrame, width: int) -> DataFrame:
     """Each distinct key and values once per ``_set`` of columns, with only that set's values ``_shown``."""
     every_set = F.expr(f"explode(sequence(0L, {2**width - 1}L))")
-    sets = rows.select("_key", "_values").distinct().withColumn("_set", every_set)
+    sets = spread_out(rows.select("_key", "_values").distinct(), "_values", "_key").withColumn("_set", every_set)
     shown = (F.when(_has_bit(F.col("_set"), i), F.col(f"_values.v{i}")).alias(f"v{i}") for i in range(width))
     return sets.withColumn("_shown", F.struct(*shown))
 
 
+def _exact_counts(at_least: Column, width: int) -> Column:
+    """Turn a map of how many rows agree on at least each set into a list of how many agree on exactly it."""
+
+    def without_those_agreeing_on(counts: Column, bit: Column) -> Column:
+        return F.transform(counts, lambda n, s: F.when(s.bitwiseAND(bit) == 0, n - counts[s + bit]).otherwise(n))
+
+    every_set = F.sequence(F.lit(0), F.lit(2**width - 1))
+    listed = F.transform(every_set, lambda s: or_zero(F.try_element_at(at_least, s.cast("long"))))
+    return F.aggregate(F.lit([2**i for i in range(width)]), listed, without_those_agreeing_on)
+
+
 def _has_bit(mask: Column, position: int) -> Column:
     return F.getbit(mask, F.lit(position)) == 1

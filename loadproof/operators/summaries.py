@@ -1,19 +1,10 @@
 """Views of an audit's findings for deciding what to fix first. Each takes a stored log or counted findings."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadproof.functions import distinct_sketch, joined_names, merged_estimate, or_zero
-from loadproof.operators.findings import (
-    CHECK,
-    FAIL,
-    FINDING_COLUMNS,
-    OPEN_STATUSES,
-    PASS,
-    count_status,
-    with_copies,
-    with_status,
-)
+from loadproof.operators.findings import CHECK, FAIL, OPEN_STATUSES, PASS, count_status, with_copies, with_status
 from loadproof.operators.joins import union_all
 from loadproof.operators.ranking import with_row_numbers
 
@@ -117,30 +108,3 @@ def compare_messages(before: DataFrame, after: DataFrame) -> DataFrame:
     times = {"rows_before": before, "rows_after": after}
     both = union_all(with_copies(findings).withColumnRenamed("copies", name) for name, findings in times.items())
     return both.groupBy("checklist", "status", "message").agg(*(or_zero(F.sum(name)).alias(name) for name in times))
-
-
-def stratified_sample(findings: DataFrame, size: int, seed: int) -> DataFrame:
-    """Draw ``size`` findings per checklist and status, without replacement and with equal chances.
-
-    Equal findings must have been merged into one counted row, and they are read twice. The draw depends
-    on their values and the seed alone. In effect every copy gets an exponential waiting time from a
-    hash, and the earliest are taken. Only the first ``size`` times of a finding can matter, and they
-    are generated in order: while n copies are left, the next gap is a waiting time divided by n.
-    """
-    stratum = ["checklist", "status"]
-
-    def gap(turn: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64("_hash", turn), 11)
-        return -F.log((bits + 1) / 2.0**53) / (F.col("copies") - turn + 1)
-
-    arrival = F.aggregate(F.sequence(F.lit(1), "_turn"), F.lit(0.0), lambda time, turn: time + gap(turn))
-    earliest_first = Window.partitionBy(stratum).orderBy("_arrival", "area", "record_id", "message")
-    drawn = (
-        findings.withColumn("_hash", F.xxhash64(F.lit(seed), *FINDING_COLUMNS))
-        .withColumn("_turn", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
-        .withColumn("_arrival", arrival)
-        .withColumn("sample_no", F.row_number().over(earliest_first))
-        .where(F.col("sample_no") <= size)
-    )
-    sizes = findings.groupBy(stratum).agg(F.sum("copies").alias("stratum_size"))
-    return drawn.join(sizes, stratum).select(*stratum, "sample_no", "stratum_size", "area", "record_id", "message")

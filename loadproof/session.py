@@ -16,6 +16,10 @@ RECOMMENDED_SETTINGS = {
     # Joins leave broadcasting and the splitting of hot keys to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The rows of a hot key are narrow and alike, so very many of them compress into a modest partition.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     # Streams keep one state row per key of a whole load, which need not fit the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,6 +1,5 @@
 import math
 from collections import Counter, defaultdict
-from decimal import Decimal
 from statistics import median
 
 import pytest
@@ -8,7 +7,6 @@ from pyspark.sql import functions as F
 
 from loadproof.functions import fold_literal
 from loadproof.land.estimates import profiles, suggestions
-from loadproof.land.layout import open_staging
 from loadproof.operators.profile import frequent_values
 from loadproof.sql_forms import expand
 from tests.support import assert_rows, rows_of, run_sql

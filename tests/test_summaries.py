@@ -1,12 +1,14 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from loadproof.land.audit import overview
 from loadproof.operators import summaries
 from loadproof.operators.findings import COUNTED_SCHEMA
 from loadproof.operators.ranking import with_row_numbers
+from loadproof.operators.sampling import stratified_sample
 from loadproof.sql_forms import sql_form
 from tests.support import assert_rows, frame, rows_of, run_sql, settings
 
@@ -34,12 +36,14 @@ def test_comparing_runs_counts_a_record_as_cleared_only_if_no_failure_is_left(sp
     assert_rows(summaries.compare_runs(before, after), expected)
 
 
-def test_every_copy_has_the_same_chance_of_being_drawn(spark):
-    copies = {0: 1, 1: 1, 2: 2, 3: 6, 4: 10}
+@pytest.mark.parametrize("scale", [1, 10**9])
+def test_every_copy_has_the_same_chance_of_being_drawn(spark, scale):
+    copies = {record: n * scale for record, n in enumerate([1, 1, 2, 6, 10])}
     strata, size = 1500, 5
     rows = [("A", str(s), record, "PASS", None, n) for s in range(strata) for record, n in copies.items()]
-    drawn = summaries.stratified_sample(frame(spark, COUNTED_SCHEMA, rows), size, seed=1).collect()
+    drawn = stratified_sample(frame(spark, COUNTED_SCHEMA, rows), size, seed=1).collect()
 
+    assert len(drawn) == strata * size
     per_stratum = Counter((row.checklist, row.record_id) for row in drawn)
     assert all(times <= copies[record] for (_, record), times in per_stratum.items())
     for record, times in Counter(row.record_id for row in drawn).items():
@@ -51,7 +55,7 @@ def test_the_sample_depends_on_the_seed_but_not_on_row_order(spark):
     rows = [("A", "c", record, "PASS", "PASS", 1 + record % 3) for record in range(200)]
 
     def sample(findings, seed):
-        return sorted(rows_of(summaries.stratified_sample(findings, 25, seed)))
+        return sorted(rows_of(stratified_sample(findings, 25, seed)))
 
     first = sample(frame(spark, COUNTED_SCHEMA, rows), 1)
     assert first == sample(frame(spark, COUNTED_SCHEMA, rows[::-1]).repartition(3), 1)
