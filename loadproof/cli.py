@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
+import traceback
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,7 @@ def check(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def export(spark: SparkSession, args: argparse.Namespace) -> int:
     """Export rows of a stored log as CSV files."""
-    _show(export_log(AuditLog(spark, args.output).read(), args.output, args.statuses))
+    _show(export_log(AuditLog(spark, args.output).read(), args.output, args.statuses).groupBy("status").count())
     return OK
 
 
@@ -105,7 +106,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return args.run(SparkSession.getActiveSession() or build_session(), args)
     except LoadproofError as error:
         print(f"loadproof: {error}", file=sys.stderr)
-        return ERROR
+    except Exception:
+        # Left to Python, a crash would exit with the status that means 'failures found'.
+        traceback.print_exc()
+    return ERROR
 
 
 def _land_staging(spark: SparkSession, args: argparse.Namespace) -> Staging:

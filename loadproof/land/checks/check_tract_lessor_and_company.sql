@@ -6,8 +6,8 @@ WITH counts AS (
     GROUP BY ALL
 ), judged(area, checklist, record_id, problem) AS (
     SELECT 'AgreementTract', 'tract_lessor_and_company', agreement_tract_id,
-        'No ' || if(lessors = 0, 'LESSOR', if(companies = 0, 'CompanyInt', NULL))
-            || ' entry for this AgreementTract',
+        if(lessors = 0, 'No LESSOR entry for this AgreementTract',
+           if(companies = 0, 'No CompanyInt entry for this AgreementTract', NULL)),
         unnest(range(greatest(lessors, 1) * greatest(companies, 1)))
     FROM counts
 )

@@ -7,7 +7,9 @@ from loadproof.land.layout import RECORD_TABLES, Source, open_staging
 from loadproof.land.triage.rollups import agreement_readiness
 from loadproof.operators.joins import lookup, rows_matching, union_all
 from loadproof.session import in_parallel
-from loadproof.sources.storage import scratch_folder
+from loadproof.sources.storage import child, materialize, scratch_folder, write_text
+
+STATE_FILE = "_PROMOTION"
 
 # The tables below an agreement: its children, each with their own.
 _BRANCHES = [("agreement_tract", "tract_doi"), ("provision", "payee")]
@@ -16,23 +18,29 @@ _BRANCHES = [("agreement_tract", "tract_doi"), ("provision", "payee")]
 def promote_ready_agreements(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Copy each ready agreement with its tracts, lines, provisions and payees; hold the others back whole.
 
-    The five tables in ``output`` replace an earlier promotion. Returns every record that they hold.
+    The five tables in ``output`` replace an earlier promotion, and belong together only while the file
+    ``_PROMOTION`` there reads 'complete'. Returns every record that they hold.
     """
     staging, output = open_staging(spark, source), output or scratch_folder(spark, "production")
 
     def promote(table: str, parents: DataFrame, key: str) -> DataFrame:
         return staging.write_copy(table, rows_matching(staging.table(table), parents, key), output)
 
-    agreements = promote("agreement", agreement_readiness(spark, staging).where("ready"), "agreement_id")
-
     def promote_branch(tables: tuple[str, str]) -> DataFrame:
         upper, lower = tables
         key = RECORD_TABLES[upper]
-        children = promote(upper, agreements, "agreement_id")
+        children = promote(upper, ready, "agreement_id")
         grandchildren = lookup(promote(lower, children, key), children.select(key, "agreement_id"), key, "inner")
         return _listing(upper, children).unionByName(_listing(lower, grandchildren))
 
-    return union_all([_listing("agreement", agreements), *in_parallel(spark, promote_branch, _BRANCHES)])
+    # Settling what is ready comes first, so that a failure in the checks leaves the earlier promotion whole.
+    ready = materialize(agreement_readiness(spark, staging).where("ready").select("agreement_id"), "ready")
+    staging.require_apart(output)
+    write_text(spark, child(output, STATE_FILE), "incomplete")
+    agreements = promote("agreement", ready, "agreement_id")
+    branches = in_parallel(spark, promote_branch, _BRANCHES)
+    write_text(spark, child(output, STATE_FILE), "complete")
+    return union_all([_listing("agreement", agreements), *branches])
 
 
 def _listing(table: str, rows: DataFrame) -> DataFrame:

@@ -35,7 +35,10 @@ from loadproof.operators.table_checks import ManualItem, NotEmpty
 from loadproof.plans.rules import Parent, Rule, RulePack, rules_on
 
 # The provision types that oblige the company to pay.
-PAYMENT_TYPES = "BN COMPROY DBN DRILL EXT MIN MR P1 RA RN ROWPAY ROY SI SPF SUR SURPAY SURPAYWELL MSPT".split()
+PAYMENT_TYPES = [
+    "BN", "COMPROY", "DBN", "DRILL", "EXT", "MIN", "MR", "P1", "RA",
+    "RN", "ROWPAY", "ROY", "SI", "SPF", "SUR", "SURPAY", "SURPAYWELL", "MSPT",
+]
 PAYMENTS = {"provision_type_code": PAYMENT_TYPES}
 
 # Interest lines that hold the client's own share, and those of the landowners who lease the tract out.
@@ -99,7 +102,10 @@ WELL_TRACT_IDENTITY = {
 }
 
 # The shares on a well's interest line.
-INTEREST_SHARES = "wi orri ri nri_oil nri_gas apo_wi apo_nri_oil apo_nri_gas apo_ori apo_ri bcp_wi acp_wi".split()
+INTEREST_SHARES = [
+    "wi", "orri", "ri", "nri_oil", "nri_gas",
+    "apo_wi", "apo_nri_oil", "apo_nri_gas", "apo_ori", "apo_ri", "bcp_wi", "acp_wi",
+]
 
 # The columns of an agreement's primary term, with their labels.
 PRIMARY_TERM = {"term": "Term", "term_unit": "TermUnit", "expire_date_calc": "ExpireDateCalc"}

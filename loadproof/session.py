@@ -12,11 +12,12 @@ Result = TypeVar("Result")
 
 MAX_PARALLEL_JOBS = 8
 
+# Applied unless spark-submit or the cluster's defaults say otherwise.
 RECOMMENDED_SETTINGS = {
-    # Joins leave broadcasting and the splitting of hot keys to adaptive execution.
+    # Joins leave the splitting of hot keys to adaptive execution. The rows of a hot key are narrow and
+    # alike, so very many of them compress into a modest partition; hence the low thresholds.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The rows of a hot key are narrow and alike, so very many of them compress into a modest partition.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
@@ -27,9 +28,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # ICU takes seconds to load on each executor; the JVM's own case mapping serves as well.
     "spark.sql.icu.caseMappings.enabled": "false",
+}
+
+# These can only be set before the session starts.
+STARTUP_SETTINGS = {
     # Recording a Python call site for every expression doubles the time to build a rule pack.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # One audit compiles several hundred classes, and the default cache of 100 would keep none for the next.
+    # One audit compiles more classes than the default cache of 100 holds, so none would be left for the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -37,9 +42,12 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName("loadproof").config(map=RECOMMENDED_SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Return a session with the settings above, overridden by ``settings``."""
+    builder = SparkSession.builder.appName("loadproof").config(map=STARTUP_SETTINGS | dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key in RECOMMENDED_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, RECOMMENDED_SETTINGS[key])
+    return spark
 
 
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

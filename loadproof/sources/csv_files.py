@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from loadproof.sources.storage import materialize, write_table
+from loadproof.errors import StorageError
+from loadproof.sources.storage import materialize, overlap, qualified, write_table
 
 RAW_RECORD = "raw_record"
 
@@ -39,19 +40,20 @@ def write_csv(rows: DataFrame, location: str) -> None:
 
 def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read CSV files with a declared schema. A wrong header or a malformed record is an error."""
-    return _reader(spark, schema, "\n").csv(location, mode="FAILFAST")
+    return _reader(spark, schema).csv(location, mode="FAILFAST")
 
 
-def load_csv(
-    spark: SparkSession, location: str, schema: StructType, table: str, quarantine: str, line_end: str = "\n"
-) -> LoadResult:
+def load_csv(spark: SparkSession, location: str, schema: StructType, table: str, quarantine: str) -> LoadResult:
     """Load CSV files into the Parquet table at ``table``, and set malformed records aside.
 
     A record is malformed if it has too few or too many fields, or a value that does not fit its type.
     It goes to the table at ``quarantine`` with its ``raw_record`` text and the fields that did fit.
     """
+    for target in (table, quarantine):
+        if overlap(qualified(spark, location), qualified(spark, target)):
+            raise StorageError(f"writing to {target} would change the files in {location}")
     with_raw = StructType([*schema, StructField(RAW_RECORD, StringType())])
-    records = _reader(spark, with_raw, line_end).csv(location, columnNameOfCorruptRecord=RAW_RECORD)
+    records = _reader(spark, with_raw).csv(location, columnNameOfCorruptRecord=RAW_RECORD)
     # Spark parses only the columns that a query uses, so the verdicts are fixed by storing whole records.
     parsed = materialize(records, "parsed-records")
     return LoadResult(
@@ -60,9 +62,9 @@ def load_csv(
     )
 
 
-def _reader(spark: SparkSession, schema: StructType, line_end: str) -> DataFrameReader:
+def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
     # Spark reads an empty field as its nullValue, and then any text equal to that as null. With a value
     # that no file holds, only the empty fields become null.
     return spark.read.schema(schema).options(
-        **_DIALECT, lineSep=line_end, multiLine="true", enforceSchema="false", nullValue=uuid.uuid4().hex
+        **_DIALECT, multiLine="true", enforceSchema="false", nullValue=uuid.uuid4().hex
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from threading import Lock
 from typing import Any, Self
 
@@ -15,7 +16,7 @@ from loadproof.functions import or_zero
 from loadproof.operators.joins import union_all
 from loadproof.operators.table import Condition, Table
 from loadproof.session import in_parallel
-from loadproof.sources.storage import child, empty_table, overlap, version_of, write_table
+from loadproof.sources.storage import child, empty_table, overlap, qualified, version_of, write_table
 
 Sources = Mapping[str, str | DataFrame]
 
@@ -180,8 +181,9 @@ class Staging(Mapping[str, Table]):
 
     def require_apart(self, location: str) -> None:
         """Refuse a location at which a write would touch one of this area's tables."""
-        for name, source in self._sources.items():
-            if not isinstance(source, DataFrame) and overlap(self.spark, source, location):
+        target = qualified(self.spark, location)
+        for name, source in self._qualified_sources.items():
+            if overlap(source, target):
                 raise StorageError(f"writing to {location} would change the staging table '{name}'")
 
     def version(self) -> str | None:
@@ -191,6 +193,11 @@ class Staging(Mapping[str, Table]):
             return None
         return repr([self.layout, self.fold_text, [version_of(self.spark, source) for source in stored]])
 
+    @cached_property
+    def _qualified_sources(self) -> dict[str, str]:
+        stored = {name: source for name, source in self._sources.items() if not isinstance(source, DataFrame)}
+        return {name: qualified(self.spark, source) for name, source in stored.items()}
+
     def _variant(self, sources: Sources, absent: Collection[str], changed: Collection[str]) -> Self:
         variant = type(self)(self.spark, self.layout, sources=sources, absent=absent, fold_text=self.fold_text)
         variant._tables = {name: rows for name, rows in self._tables.items() if name not in changed}

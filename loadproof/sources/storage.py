@@ -63,7 +63,7 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects; PySpark has no file API of its own."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -112,7 +112,7 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
-def overlap(spark: SparkSession, first: str, second: str) -> bool:
-    """Whether two locations are the same, or one lies inside the other."""
-    one, other = (PurePosixPath(qualified(spark, location)) for location in (first, second))
+def overlap(first: str, second: str) -> bool:
+    """Whether two `qualified` locations are the same, or one lies inside the other."""
+    one, other = PurePosixPath(first), PurePosixPath(second)
     return one.is_relative_to(other) or other.is_relative_to(one)

@@ -67,3 +67,8 @@ def test_flat_files_load_as_a_staging_table(spark, tmp_path, output):
 def test_a_missing_table_is_reported_without_a_traceback(tmp_path, capsys):
     assert main(["report", "payee_imbalances", "--input", str(tmp_path)]) == ERROR
     assert "staging table 'payee' is missing" in capsys.readouterr().err
+
+
+def test_a_crash_is_not_mistaken_for_failed_checks(tmp_path, output, capsys):
+    assert main(["load", "payee", "--files", f"{tmp_path}/none.csv", "--output", output]) == ERROR
+    assert "Traceback" in capsys.readouterr().err

@@ -47,6 +47,12 @@ def test_malformed_records_are_quarantined_with_their_raw_text(spark, tmp_path,
     assert_rows(quarantine.select("raw_record"), [[line] for line in malformed])
 
 
+def test_a_spreadsheets_byte_order_mark_and_line_ends_are_accepted(spark, tmp_path, output):
+    Path(tmp_path, "tracts.csv").write_bytes(f"{','.join(TRACT_COLUMNS)}\r\n1,0001,40\r\n".encode("utf-8-sig"))
+    account = load_flat_files(spark, str(tmp_path / "tracts.csv"), "agreement_tract", output, TRACT_COLUMNS)
+    assert_rows(account, [(1, True, "0001", 40)])
+
+
 def test_files_with_their_columns_in_another_order_are_refused(spark, tmp_path, output):
     Path(tmp_path, "tracts.csv").write_text("agreement_tract_id,gross_acres,tract_number\n1,40,0001\n")
     with pytest.raises(Exception, match="header does not conform"):

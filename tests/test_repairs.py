@@ -1,6 +1,7 @@
 """What the repairs store. What they return is compared with SQL in test_jobs_against_sql."""
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -135,6 +136,7 @@ def test_a_promotion_copies_records_unchanged_and_replaces_the_last(spark, data_
     source = open_staging(spark, str(data_dir / "sf0.01"))
     source.write_copy("payee", source.table("payee"), output)
     promoted = promotion.promote_ready_agreements(spark, source, output).collect()
+    assert Path(output, promotion.STATE_FILE).read_text() == "complete"
     for table in ("agreement", "agreement_tract", "tract_doi", "provision", "payee"):
         ids = [row.record_id for row in promoted if row.table_name == table]
         expected = source.table(table).where(F.col(RECORD_TABLES[table]).isin(ids))
