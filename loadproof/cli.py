@@ -21,7 +21,7 @@ from loadproof.plans.log import AuditLog
 from loadproof.plans.rule_file import read_rule_file, validate_rules
 from loadproof.plans.rules import RulePack
 from loadproof.plans.signoffs import SignedReport
-from loadproof.plans.waivers import findings_with_waivers, read_waivers, waiver_counts
+from loadproof.plans.waivers import read_waivers, waiver_counts, with_waivers
 from loadproof.session import build_session
 from loadproof.sources.staging import Staging
 from loadproof.sources.storage import child, materialize, write_table
@@ -43,14 +43,14 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> int:
 def check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Count the passed, waived and failed findings of some or all checklist items, without storing a log."""
     pack, staging = _rules_and_staging(spark, args)
-    waivers = read_waivers(args.waivers, pack) if args.waivers else []
-    findings = findings_with_waivers(pack.select(*args.checklists or pack.checklists), staging, waivers)
+    findings = pack.select(*args.checklists or pack.checklists).findings(staging)
     return _show_verdict(materialize(waiver_counts(findings), "counts"))
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Export rows of a stored log as CSV files."""
-    _show(export_log(AuditLog(spark, args.output).read(), args.output, args.statuses).groupBy("status").count())
+    """Export rows of a stored log for review."""
+    exported = export_log(AuditLog(spark, args.output).read(), args.output, args.statuses, args.format)
+    _show(exported.groupBy("status").count())
     return OK
 
 
@@ -120,6 +120,8 @@ def _rules_and_staging(spark: SparkSession, args: argparse.Namespace) -> tuple[R
     layout, pack = read_rule_file(args.rules) if args.rules else (LAND_LAYOUT, LAND_RULES)
     if args.rules:
         validate_rules(spark, layout, pack)
+    if args.waivers:
+        pack = with_waivers(pack, read_waivers(args.waivers))
     options = {"sources": dict(args.table), "absent": args.without, "fold_text": not args.exact_text}
     return pack, Staging(spark, layout, args.input, **options)
 
@@ -139,7 +141,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(run: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__, parents=shared, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run, rules=None)
+        added.set_defaults(run=run, rules=None, waivers=None)
         return added
 
     reads = argparse.ArgumentParser(add_help=False)
@@ -153,16 +155,17 @@ def _parser() -> argparse.ArgumentParser:
     writes.add_argument("--output", required=True, help="the folder of the results")
     ruled = argparse.ArgumentParser(add_help=False)
     ruled.add_argument("--rules", help="a rule file to use instead of the land rules")
+    ruled.add_argument("--waivers", help="a client configuration that allows some failures")
 
     options = command(audit, reads, writes, ruled)
     options.add_argument("--all-checks", action="store_true", help="log the side checks too")
 
     options = command(check, reads, ruled)
     options.add_argument("checklists", nargs="*", help="the checklist items; all by default")
-    options.add_argument("--waivers", help="a client configuration with waivers")
 
     options = command(export, writes)
     options.add_argument("--statuses", nargs="+", choices=STATUSES, default=OPEN_STATUSES)
+    options.add_argument("--format", choices=["csv", "parquet"], default="csv")
 
     options = command(sign, writes)
     options.add_argument("checklists", nargs="+", help="the checklist items")

@@ -17,7 +17,7 @@ from loadproof.operators.findings import OPEN_STATUSES
 from loadproof.operators.summaries import compare_runs, failure_tally
 from loadproof.plans.audit import export_log, report_metrics, run_audit
 from loadproof.plans.log import AuditLog, current_time, stamp
-from loadproof.plans.waivers import findings_with_waivers, read_waivers, waiver_counts
+from loadproof.plans.waivers import read_waivers, waiver_counts, with_waivers
 from loadproof.sources.storage import child, materialize, scratch_folder
 
 EXAMPLE_CLIENT = Path(__file__).with_name("example_client.toml")
@@ -125,9 +125,8 @@ def audit_with_client_waivers(
     spark: SparkSession, source: Source, *, configuration: str | Path = EXAMPLE_CLIENT
 ) -> DataFrame:
     """Count the passed, waived and failed findings of provisions and payees under a client's waivers."""
-    waivers = read_waivers(configuration, LAND_RULES)
-    payments = LAND_RULES.in_areas("AgreementProvision", "AgreementPayee")
-    return waiver_counts(findings_with_waivers(payments, open_staging(spark, source), waivers))
+    pack = with_waivers(LAND_RULES, read_waivers(configuration))
+    return waiver_counts(pack.in_areas("AgreementProvision", "AgreementPayee").findings(open_staging(spark, source)))
 
 
 def export_open_findings(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadproof.functions import distinct_sketch, fold, merged_estimate
+from loadproof.functions import distinct_sketch, merged_estimate
 from loadproof.land.layout import RECORD_TABLES, Source, open_staging
 from loadproof.land.triage.causes import unbalanced_provisions
 from loadproof.operators.joins import lookup, union_all
@@ -38,13 +38,13 @@ def approx_owner_number_coverage(spark: SparkSession, source: Source) -> DataFra
     scanned once and nothing but its sketch is shuffled.
     """
     staging = open_staging(spark, source)
+    number = staging[_OWNER_TABLE].key("owner_number")
+    summary = [F.count(number).alias("filled_rows"), distinct_sketch(number).alias("numbers")]
 
     def sketch(table: str) -> DataFrame:
         # The owner table's sketch takes part in every row of the result.
         rows_of = _TABLES_WITH_OWNER_NUMBERS if table == _OWNER_TABLE else [table]
-        totals = staging.table(table).agg(
-            F.count("owner_number").alias("filled_rows"), distinct_sketch(fold("owner_number")).alias("numbers")
-        )
+        totals = staging.table(table).agg(*summary)
         return totals.select("*", F.lit(table).alias("origin"), F.explode(F.lit(rows_of)).alias("table_name"))
 
     own = F.col("origin") == F.col("table_name")
@@ -58,9 +58,10 @@ def approx_owner_number_coverage(spark: SparkSession, source: Source) -> DataFra
 
 def approx_imbalance_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate per provision type how large the payee imbalances are, to tell rounding from real errors."""
+    staging = open_staging(spark, source)
     # As a struct, the null type joins like any other.
-    kind = F.struct(fold("provision_type_code").alias("provision_type_code")).alias("kind")
-    gaps = unbalanced_provisions(open_staging(spark, source)).select(kind, F.abs("difference").alias("gap"))
+    kind = F.struct(staging["provision"].key("provision_type_code").alias("provision_type_code")).alias("kind")
+    gaps = unbalanced_provisions(staging).select(kind, F.abs("difference").alias("gap"))
     as_double = F.col("gap").cast("double")
     estimates = gaps.groupBy("kind").agg(F.percentile_approx(as_double, list(_QUANTILES.values())).alias("at"))
     # The sketch holds doubles, so a second pass picks the exact gap that each estimate stands for.

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadproof.functions import fold, or_zero
+from loadproof.functions import or_zero
 from loadproof.land.layout import Source, open_staging
 from loadproof.land.rules import COMBINATION_CODES, LAND_RULES, WELL_MEASURES
 from loadproof.operators.findings import FAIL, failures
@@ -19,10 +19,11 @@ _FEED_NUMBERS = {
 
 def invalid_code_combinations(spark: SparkSession, source: Source) -> DataFrame:
     """List the code combinations in use that the validation list lacks, so they can be mapped or added."""
-    findings = LAND_RULES.select("agreement_codes").findings(open_staging(spark, source), carry=COMBINATION_CODES)
+    staging = open_staging(spark, source)
+    findings = LAND_RULES.select("agreement_codes").findings(staging, carry=COMBINATION_CODES)
     return (
         failures(findings)
-        .groupBy(*(fold(code).alias(code) for code in COMBINATION_CODES))
+        .groupBy(*(staging["code_combination"].key(code).alias(code) for code in COMBINATION_CODES))
         .agg(
             F.count("*").alias("tract_count"),
             F.count_distinct("record_id").alias("agreement_count"),
@@ -33,10 +34,10 @@ def invalid_code_combinations(spark: SparkSession, source: Source) -> DataFrame:
 
 def landgrid_gaps_by_county(spark: SparkSession, source: Source) -> DataFrame:
     """Show in which counties tracts miss the land grid, a sign that the client keeps its own grid there."""
-    place = ["state_abbr", "county"]
-    tracts = LAND_RULES.select("tract_landgrid").findings(open_staging(spark, source), carry=[*place, "gross_acres"])
+    staging, place = open_staging(spark, source), ["state_abbr", "county"]
+    tracts = LAND_RULES.select("tract_landgrid").findings(staging, carry=[*place, "gross_acres"])
     unmatched = F.col("status") == FAIL
-    return tracts.groupBy(*(fold(name).alias(name) for name in place)).agg(
+    return tracts.groupBy(*(staging["agreement_tract"].key(name).alias(name) for name in place)).agg(
         F.count("*").alias("tract_count"),
         F.count_if(unmatched).alias("unmatched_count"),
         or_zero(F.sum(F.when(unmatched, F.col("gross_acres")))).alias("unmatched_acres"),

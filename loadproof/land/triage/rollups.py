@@ -7,7 +7,7 @@ counted per parent before any join.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadproof.functions import all_of, fold, or_zero
+from loadproof.functions import all_of, or_zero
 from loadproof.land.layout import Source, open_staging
 from loadproof.land.rules import LAND_RULES, SINGLE_LINE_CHECKS
 from loadproof.operators.findings import failures
@@ -97,7 +97,7 @@ def unit_worklist(spark: SparkSession, source: Source) -> DataFrame:
 def owner_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """Show per owner number its interest lines and payees, how many lines fail, and whether it was loaded."""
     staging = open_staging(spark, source)
-    number, one = fold("owner_number").alias("owner_number"), F.lit(1)
+    number, one = staging["land_owner"].key("owner_number").alias("owner_number"), F.lit(1)
     # Grouping by tract first counts the distinct tracts, and spreads the client's own numbers over all tasks.
     per_tract = staging.table("tract_doi").groupBy(number, F.col("agreement_tract_id").alias("tract")).count()
     bad_lines = _failing_records(LAND_RULES.select(*SINGLE_LINE_CHECKS), staging, "owner_number")

@@ -18,7 +18,8 @@ from loadproof.operators.table import Inputs, Table
 PASS = "PASS"
 FAIL = "FAIL"
 CHECK = "CHECK"
-STATUSES = (PASS, FAIL, CHECK)
+WAIVED = "WAIVED"
+STATUSES = (PASS, FAIL, CHECK, WAIVED)
 OPEN_STATUSES = (FAIL, CHECK)
 
 FINDING_COLUMNS = ("area", "checklist", "record_id", "status", "message")

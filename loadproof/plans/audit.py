@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from pathlib import Path
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,12 +68,19 @@ def report_metrics(report: DataFrame) -> DataFrame:
     return report.select(*REPORT_KEY, *REPORT_METRICS)
 
 
-def export_log(log: DataFrame, output: str, statuses: Sequence[str] = OPEN_STATUSES) -> DataFrame:
-    """Export the log rows with certain statuses as CSV files for review, and return what the files hold.
+def export_log(
+    log: DataFrame,
+    output: str,
+    statuses: Sequence[str] = OPEN_STATUSES,
+    file_format: Literal["csv", "parquet"] = "csv",
+) -> DataFrame:
+    """Export the log rows with certain statuses for review, and return what the files hold.
 
     The files go to the folder ``export`` in ``output``, in place of an earlier export.
     """
     rows = with_status(log, statuses).select([name for name in LOG_TYPES if name in log.columns])
     location = child(output, "export")
+    if file_format == "parquet":
+        return write_table(rows, location)
     write_csv(rows, location)
     return read_csv(log.sparkSession, location, rows.schema)

@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadproof.errors import RuleError
-from loadproof.functions import named
+from loadproof.functions import all_set, any_of, named
 from loadproof.operators.findings import (
     COUNTED_SCHEMA,
+    FAIL,
     FINDING_COLUMNS,
+    WAIVED,
     Check,
     merge_equal,
     spell_out,
@@ -57,6 +59,8 @@ class Rule:
         record_id: the column that identifies a finding's record, if it is not the input's id.
         distinct: report equal findings once.
         logged: false for a side check, whose findings are stored apart from the log and the report.
+        waived: the client allows the rule's failures, so their status is WAIVED.
+        waived_when_null: the same, but only for records in which one of these columns is null.
     """
 
     area: str
@@ -68,6 +72,8 @@ class Rule:
     record_id: str | None = None
     distinct: bool = False
     logged: bool = True
+    waived: bool = False
+    waived_when_null: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"\w+", self.area, re.ASCII):
@@ -76,6 +82,8 @@ class Rule:
             raise RuleError("only a manual item can do without an input")
         if self.distinct and self.check.fan_out:
             raise RuleError("a rule cannot both repeat its findings and report them once")
+        if self.waived_when_null and not self.check.per_record:
+            raise RuleError(f"'{self.checklist}' does not judge single records, so no column can waive it")
 
     def label(self, judged: DataFrame) -> DataFrame:
         """Put the rule's area and checklist on what its check has found."""
@@ -199,12 +207,25 @@ def _judge(rules: Sequence[Rule], staging: Staging, carry: Sequence[str] = ()) -
         table = parent.attach(table, staging)
     if first.record_id:
         table = replace(table, id_column=first.record_id, unique_ids=False)
-    if carry:
-        table = replace(table, carry=[name for name in carry if name in table.rows.columns])
+    carried = [name for name in carry if name in table.rows.columns]
+    for_waivers = sorted({name for rule in rules for name in rule.waived_when_null} - set(carried))
+    table = replace(table, carry=carried + for_waivers)
+
     findings = _judge_alone(first, table, staging) if len(rules) == 1 else _judge_together(rules, table)
+    if allowed := [_is_allowed(rule, table) for rule in rules if rule.waived or rule.waived_when_null]:
+        status = F.when((F.col("status") == FAIL) & any_of(allowed), WAIVED).otherwise(F.col("status"))
+        findings = findings.withColumn("status", status).drop(*for_waivers)
     return findings.distinct() if first.distinct else findings
 
 
+def _is_allowed(rule: Rule, table: Table) -> Column:
+    """Whether a finding falls under the rule's waiver."""
+    its_own = (F.col("area") == rule.area) & (F.col("checklist") == rule.checklist)
+    if rule.waived:
+        return its_own
+    return its_own & F.isnotnull("record_id") & ~all_set(map(table.col, rule.waived_when_null))
+
+
 def _judge_alone(rule: Rule, table: Table, staging: Staging) -> DataFrame:
     return rule.label(rule.check.judge(table.only(rule.only) if rule.only else table, staging))
 

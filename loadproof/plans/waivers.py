@@ -1,20 +1,14 @@
-"""Waivers: failures that a client's configuration allows."""
+"""Waivers: failures that a client's configuration allows. Such findings get the status WAIVED."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from loadproof.errors import RuleError
-from loadproof.functions import any_of
-from loadproof.operators.findings import FAIL, PASS, count_status
+from loadproof.operators.findings import FAIL, PASS, WAIVED, count_status, with_copies
 from loadproof.plans.rule_file import from_options, read_toml
-from loadproof.plans.rules import RulePack
-from loadproof.sources.staging import Staging
-
-WAIVED = "WAIVED"
+from loadproof.plans.rules import Rule, RulePack
 
 
 @dataclass(frozen=True)
@@ -24,40 +18,29 @@ class Waiver:
     checklist: str
     when_null: str | None = None
 
-    def covers(self) -> Column:
-        """Whether the waiver applies to a finding that carries the column ``when_null``."""
-        named = F.col("checklist") == self.checklist
-        return named & F.isnotnull("record_id") & F.isnull(self.when_null) if self.when_null else named
+
+def read_waivers(path: str | Path) -> list[Waiver]:
+    """The ``[[waivers]]`` of a client's TOML configuration."""
+    return [from_options(Waiver, entry) for entry in read_toml(path, {"waivers"}).get("waivers", [])]
 
 
-def read_waivers(path: str | Path, pack: RulePack) -> list[Waiver]:
-    """The ``[[waivers]]`` of a client's TOML configuration. Each must fit a checklist item of the pack."""
-    waivers = [from_options(Waiver, entry) for entry in read_toml(path, {"waivers"}).get("waivers", [])]
-    for waiver in waivers:
-        rules = pack.select(waiver.checklist).rules
-        if waiver.when_null and not all(rule.check.per_record for rule in rules):
-            raise RuleError(f"'{waiver.checklist}' does not judge single records, so it cannot use when_null")
-    return waivers
+def with_waivers(pack: RulePack, waivers: Sequence[Waiver]) -> RulePack:
+    """The pack as it applies to the client. A waiver of an unknown checklist item is rejected."""
+    waived = pack.select(*(waiver.checklist for waiver in waivers)).checklists
 
+    def relaxed(rule: Rule) -> Rule:
+        columns = [waiver.when_null for waiver in waivers if waiver.checklist == rule.checklist]
+        if None in columns:
+            return replace(rule, waived=True)
+        return replace(rule, waived_when_null=[*rule.waived_when_null, *columns])
 
-def findings_with_waivers(pack: RulePack, staging: Staging, waivers: Sequence[Waiver]) -> DataFrame:
-    """The pack's counted findings, with status WAIVED on the failures that a waiver covers."""
-    relevant = [waiver for waiver in waivers if waiver.checklist in pack.checklists]
-    if not relevant:
-        return pack.findings(staging)
-    conditional = [waiver for waiver in relevant if waiver.when_null]
-    for waiver in conditional:
-        for rule in pack.select(waiver.checklist).rules:
-            staging[rule.input].require(waiver.when_null)
-    columns = sorted({waiver.when_null for waiver in conditional})
-    waived = (F.col("status") == FAIL) & any_of(waiver.covers() for waiver in relevant)
-    findings = pack.findings(staging, carry=columns)
-    return findings.withColumn("status", F.when(waived, WAIVED).otherwise(F.col("status"))).drop(*columns)
+    return replace(pack, rules=[relaxed(rule) if rule.checklist in waived else rule for rule in pack.rules])
 
 
 def waiver_counts(findings: DataFrame) -> DataFrame:
     """Per area and checklist, how many findings passed, were waived and still fail."""
-    return findings.groupBy("area", "checklist").agg(
+    per_item = with_copies(findings).groupBy("area", "checklist")
+    return per_item.agg(
         count_status(PASS).alias("passed_count"),
         count_status(WAIVED).alias("waived_count"),
         count_status(FAIL).alias("failed_count"),

@@ -77,7 +77,7 @@ class TestLandAudit:
 
     def test_an_export_holds_the_chosen_rows_whole_and_replaces_the_last(self, audit):
         _, log, output = audit
-        export_log(log.read(), output, ["FAIL"])
+        assert_rows(export_log(log.read(), output, ["FAIL"], "parquet"), log.read().where("status = 'FAIL'"))
         assert_rows(export_log(log.read(), output, ["CHECK"]), log.read().where("status = 'CHECK'"))
 
 

@@ -4,7 +4,7 @@ from loadproof.errors import RuleError
 from loadproof.land.rules import LAND_RULES
 from loadproof.plans.audit import audit_with_rule_file
 from loadproof.plans.rule_file import OPERATORS, read_rule_file
-from loadproof.plans.waivers import Waiver, findings_with_waivers, read_waivers, waiver_counts
+from loadproof.plans.waivers import Waiver, read_waivers, waiver_counts, with_waivers
 from loadproof.sources.staging import Staging
 from tests.support import assert_rows, write_tables
 
@@ -94,14 +94,14 @@ def test_rules_can_have_a_scope_a_nested_input_or_no_input(spark, tmp_path):
 )
 def test_a_bad_waiver_is_rejected(tmp_path, text, complaint):
     with pytest.raises(RuleError, match=complaint):
-        read_waivers(configuration(tmp_path, text), LAND_RULES)
+        with_waivers(LAND_RULES, read_waivers(configuration(tmp_path, text)))
 
 
 def test_a_waiver_for_nulls_leaves_blank_and_unknown_values_failing(land):
     payees = [{"payee_id": i, "owner_number": number} for i, number in enumerate([None, "", "X", "A"])]
     staging = land(payee=payees, land_owner=[{"owner_id": 1, "owner_number": "A"}])
     pack = LAND_RULES.in_areas("AgreementPayee")
-    counts = waiver_counts(findings_with_waivers(pack, staging, [Waiver("payee_owner", "owner_number")]))
+    counts = waiver_counts(with_waivers(pack, [Waiver("payee_owner", "owner_number")]).log_rows(staging))
     assert_rows(counts.drop("area"), [("payee_owner", 1, 1, 2), ("payee_method", 0, 0, 4)])
     with pytest.raises(RuleError, match="no column 'number'"):
-        findings_with_waivers(pack, staging, [Waiver("payee_owner", "number")])
+        with_waivers(pack, [Waiver("payee_owner", "number")]).findings(staging)
