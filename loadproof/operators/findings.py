@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadproof.errors import RuleError
+from loadproof.operators.joins import spread_out
 from loadproof.operators.table import Inputs, Table
 
 PASS = "PASS"
@@ -106,6 +107,6 @@ def spell_out(findings: DataFrame, spread: bool = True, chunk: int = COPIES_PER_
     """
     chunks = findings.withColumn("_first", F.expr(f"explode(sequence(1L, copies, {chunk}L))"))
     if spread:
-        chunks = chunks.repartition("record_id", "_first")
+        chunks = spread_out(chunks, "record_id", "_first")
     repeated = chunks.withColumn("_copy", F.expr(f"explode(sequence(_first, least(copies, _first + {chunk - 1})))"))
     return repeated.drop("copies", "_first", "_copy")

@@ -3,7 +3,8 @@
 A record gets one finding for each distinct way in which the feed rows with its key differ from it.
 Usually a key has a few feed rows, and they are compared one by one. But a placeholder key can be
 shared by a large part of both sides, and comparing those one by one would take quadratic time. For such
-crowded keys the same findings are worked out from counts; see `_compare_by_counting`.
+crowded keys the same findings are worked out from counts; see `_compare_by_counting`. To know whether
+there are any, the feed's keys are counted as soon as the check is built.
 """
 
 from collections.abc import Sequence

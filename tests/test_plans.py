@@ -39,7 +39,7 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, how):
 
 def test_the_copies_of_one_finding_are_produced_by_many_tasks(spark):
     findings = frame(spark, COUNTED_SCHEMA, [("A", "c", 1, "PASS", None, 100_001), ("A", "c", 2, "PASS", None, 1)])
-    with settings(spark, AS_IF_HUGE):
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
         rows = spell_out(findings, chunk=500)
         assert_rows(rows.groupBy("record_id").count(), [(1, 100_001), (2, 1)])
         assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 10_000
