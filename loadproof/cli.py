@@ -93,7 +93,8 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load CSV files as a land staging table, and quarantine the malformed records."""
-    _show(load_flat_files(spark, args.files, args.table, args.output, args.columns).groupBy("loaded").count())
+    records = load_flat_files(spark, args.files, args.table, args.output, args.columns, "\r\n" if args.crlf else "\n")
+    _show(records.groupBy("loaded").count())
     return OK
 
 
@@ -186,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("table", choices=RECORD_TABLES)
     options.add_argument("--files", required=True, help="the CSV file, or a folder of them")
     options.add_argument("--columns", nargs="+", help="the files' columns, if not all of the table's")
+    options.add_argument("--crlf", action="store_true", help="records end as on Windows")
     return parser
 
 

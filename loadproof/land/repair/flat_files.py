@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadproof.errors import StagingError
 from loadproof.land.layout import RECORD_TABLES, SCHEMAS
 from loadproof.operators.joins import union_all
-from loadproof.sources.csv_files import load_csv
+from loadproof.sources.csv_files import LINE_END, load_csv
 from loadproof.sources.staging import table_location
 from loadproof.sources.storage import child
 
 
 def load_flat_files(
-    spark: SparkSession, files: str, table: str, output: str, columns: Sequence[str] | None = None
+    spark: SparkSession,
+    files: str,
+    table: str,
+    output: str,
+    columns: Sequence[str] | None = None,
+    line_end: str = LINE_END,
 ) -> DataFrame:
     """Load CSV files as a land table of the staging folder ``output``, with the table's declared types.
 
@@ -24,11 +30,14 @@ def load_flat_files(
 
     Args:
         columns: the columns that the files have, in order, if not all of the table's. The id is one.
+        line_end: what ends a record.
     """
     declared, key = StructType.fromDDL(SCHEMAS[table]), RECORD_TABLES[table]
+    if columns and not {key} <= set(columns) <= set(declared.names):
+        raise StagingError(f"the columns must include {key} and be among {', '.join(declared.names)}")
     schema = StructType([declared[name] for name in columns]) if columns else declared
     quarantine = table_location(child(output, "quarantine"), table)
-    loaded, quarantined = load_csv(spark, files, schema, table_location(output, table), quarantine)
+    loaded, quarantined = load_csv(spark, files, schema, table_location(output, table), quarantine, line_end)
     values = [name for name in schema.names if name != key]
     held = quarantined.select(key, F.lit(False).alias("loaded"))
     return union_all([loaded.select(key, F.lit(True).alias("loaded"), *values), held])

@@ -15,6 +15,7 @@ from loadproof.errors import StorageError
 from loadproof.sources.storage import materialize, overlap, qualified, write_table
 
 RAW_RECORD = "raw_record"
+LINE_END = "\n"
 
 _DIALECT = {
     "header": "true",
@@ -35,15 +36,17 @@ class LoadResult(NamedTuple):
 
 def write_csv(rows: DataFrame, location: str) -> None:
     """Write the rows as a folder of CSV files, in place of an earlier one."""
-    rows.write.mode("overwrite").options(**_DIALECT, lineSep="\n").csv(location)
+    rows.write.mode("overwrite").options(**_DIALECT, lineSep=LINE_END).csv(location)
 
 
 def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read CSV files with a declared schema. A wrong header or a malformed record is an error."""
-    return _reader(spark, schema).csv(location, mode="FAILFAST")
+    return _reader(spark, schema, LINE_END).csv(location, mode="FAILFAST")
 
 
-def load_csv(spark: SparkSession, location: str, schema: StructType, table: str, quarantine: str) -> LoadResult:
+def load_csv(
+    spark: SparkSession, location: str, schema: StructType, table: str, quarantine: str, line_end: str = LINE_END
+) -> LoadResult:
     """Load CSV files into the Parquet table at ``table``, and set malformed records aside.
 
     A record is malformed if it has too few or too many fields, or a value that does not fit its type.
@@ -53,7 +56,7 @@ def load_csv(spark: SparkSession, location: str, schema: StructType, table: str,
         if overlap(qualified(spark, location), qualified(spark, target)):
             raise StorageError(f"writing to {target} would change the files in {location}")
     with_raw = StructType([*schema, StructField(RAW_RECORD, StringType())])
-    records = _reader(spark, with_raw).csv(location, columnNameOfCorruptRecord=RAW_RECORD)
+    records = _reader(spark, with_raw, line_end).csv(location, columnNameOfCorruptRecord=RAW_RECORD)
     # Spark parses only the columns that a query uses, so the verdicts are fixed by storing whole records.
     parsed = materialize(records, "parsed-records")
     return LoadResult(
@@ -62,9 +65,15 @@ def load_csv(spark: SparkSession, location: str, schema: StructType, table: str,
     )
 
 
-def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
-    # Spark reads an empty field as its nullValue, and then any text equal to that as null. With a value
-    # that no file holds, only the empty fields become null.
+def _reader(spark: SparkSession, schema: StructType, line_end: str) -> DataFrameReader:
     return spark.read.schema(schema).options(
-        **_DIALECT, multiLine="true", enforceSchema="false", nullValue=uuid.uuid4().hex
+        **_DIALECT,
+        multiLine="true",
+        enforceSchema="false",
+        # Spark reads an empty field as its nullValue, and then any text equal to that as null. With a value
+        # that no file holds, only the empty fields become null.
+        nullValue=uuid.uuid4().hex,
+        # Without these two, the parser drops a NUL character that comes near a line end or a quote.
+        lineSep=line_end,
+        charToEscapeQuoteEscaping='"',
     )

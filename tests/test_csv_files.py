@@ -1,9 +1,10 @@
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from loadproof.land.repair.flat_files import load_flat_files
@@ -25,7 +26,15 @@ def test_awkward_values_survive_and_a_second_write_replaces_the_first(spark, out
     assert_rows(read_csv(spark, output, rows.schema), values)
 
 
-@settings(max_examples=5, deadline=None, database=None)
+def test_every_short_run_of_special_characters_survives(spark, output):
+    texts = ["".join(run) for length in range(5) for run in product('",\r\n \\x\0\ufeff', repeat=length)]
+    rows = frame(spark, "first string, last string", zip(texts, reversed(texts)))
+    write_csv(rows, output)
+    assert_rows(read_csv(spark, output, rows.schema), rows)
+
+
+# Each example is a Spark job, so a failing one is reported as it is instead of being shrunk.
+@settings(max_examples=5, deadline=None, database=None, phases=[Phase.generate])
 @given(st.lists(st.tuples(st.none() | st.text(), st.text(alphabet='",\r\n \\x')), min_size=50, max_size=100))
 def test_any_text_survives(spark, tmp_path_factory, values):
     rows, location = frame(spark, "a string, b string", values), str(tmp_path_factory.mktemp("csv") / "files")
@@ -49,7 +58,7 @@ def test_malformed_records_are_quarantined_with_their_raw_text(spark, tmp_path,
 
 def test_a_spreadsheets_byte_order_mark_and_line_ends_are_accepted(spark, tmp_path, output):
     Path(tmp_path, "tracts.csv").write_bytes(f"{','.join(TRACT_COLUMNS)}\r\n1,0001,40\r\n".encode("utf-8-sig"))
-    account = load_flat_files(spark, str(tmp_path / "tracts.csv"), "agreement_tract", output, TRACT_COLUMNS)
+    account = load_flat_files(spark, str(tmp_path / "tracts.csv"), "agreement_tract", output, TRACT_COLUMNS, "\r\n")
     assert_rows(account, [(1, True, "0001", 40)])
 
 
