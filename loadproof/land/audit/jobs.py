@@ -137,6 +137,7 @@ def export_open_findings(
     The passes, which are most of a log, are never stored. To export a log that is stored already, use
     `loadproof.plans.audit.export_log`.
     """
-    findings = LAND_RULES.logged().log_rows(open_staging(spark, source), statuses)
+    staging = open_staging(spark, source)
+    findings = LAND_RULES.logged().area_by_area(spark, lambda rules: rules.log_rows(staging, statuses))
     stamped = stamp(findings, LAND_RULES.guidance, current_time())
     return export_log(stamped, output or scratch_folder(spark, "audit"), statuses).select(findings.columns)

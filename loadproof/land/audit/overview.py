@@ -1,43 +1,55 @@
 """Summaries of the land audit, straight from the staging tables.
 
-None of them stores a log. To sum up a log that is stored already, pass it to the functions of
+None of them spells out a log. To sum up one that is stored already, pass it to the functions of
 `loadproof.operators.summaries`.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadproof.land.layout import Source, open_staging
 from loadproof.land.rules import LAND_RULES
 from loadproof.operators import summaries
+from loadproof.operators.findings import OPEN_STATUSES, with_status
 from loadproof.operators.sampling import stratified_sample
-from loadproof.sources.storage import materialize
+from loadproof.plans.rules import RulePack
+
+_LOGGED_RULES = LAND_RULES.logged()
+
+
+def _reduced(spark: SparkSession, source: Source, pack: RulePack, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``keep`` leaves of each area's findings."""
+    staging = open_staging(spark, source)
+    return pack.area_by_area(spark, lambda rules: keep(rules.findings(staging)))
 
 
-def _logged_findings(spark: SparkSession, source: Source) -> DataFrame:
-    return LAND_RULES.logged().findings(open_staging(spark, source))
+def _open(findings: DataFrame) -> DataFrame:
+    return with_status(findings, OPEN_STATUSES)
 
 
 def status_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Show per data area how much passes, fails or awaits a person, and whether go-live is blocked."""
-    return summaries.scorecard(_logged_findings(spark, source))
+    return summaries.scorecard(_reduced(spark, source, _LOGGED_RULES, summaries.status_counts))
 
 
 def failure_message_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Rank each checklist's messages by how often they occur, so that the commonest cause is fixed first."""
-    return summaries.message_counts(_logged_findings(spark, source))
+    return summaries.message_counts(_reduced(spark, source, _LOGGED_RULES, _open))
 
 
 def record_worklist(spark: SparkSession, source: Source) -> DataFrame:
     """List every record that needs work once, with all the checks it did not pass, side checks included."""
-    return summaries.worklist(LAND_RULES.findings(open_staging(spark, source)))
+    return summaries.worklist(_reduced(spark, source, LAND_RULES, _open))
 
 
 def approx_failing_records(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many distinct records were checked and fail per area; the report counts repeats too."""
-    return summaries.record_estimates(_logged_findings(spark, source))
+    return summaries.record_estimates(_reduced(spark, source, _LOGGED_RULES, summaries.record_sketches))
 
 
 def review_sample(spark: SparkSession, source: Source, *, size: int = 25, seed: int = 0) -> DataFrame:
     """Draw a repeatable random sample of log rows per checklist and status, to be verified by hand."""
-    findings = LAND_RULES.logged().merged_findings(open_staging(spark, source))
-    return stratified_sample(materialize(findings, "findings"), size, seed)
+    staging = open_staging(spark, source)
+    findings = _LOGGED_RULES.area_by_area(spark, lambda rules: rules.merged_findings(staging))
+    return stratified_sample(findings, size, seed)

@@ -1,4 +1,4 @@
-"""Views of an audit's findings for deciding what to fix first. Each takes a stored log or counted findings."""
+"""Views of an audit's findings for deciding what to fix first. They take a stored log or counted findings."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ def _area_or_all() -> Column:
     return F.ifnull("area", F.lit(ALL_AREAS))
 
 
+def status_counts(findings: DataFrame) -> DataFrame:
+    """All that `scorecard` needs of the findings: their copies per area, checklist and status."""
+    return with_copies(findings).groupBy("area", "checklist", "status").agg(F.sum("copies").alias("copies"))
+
+
 def scorecard(findings: DataFrame) -> DataFrame:
     """Per area and for ALL: findings by status, checklist items, and whether a failure blocks go-live."""
     counts = {"pass_count": PASS, "fail_count": FAIL, "check_count": CHECK}
@@ -59,10 +64,10 @@ def worklist(findings: DataFrame) -> DataFrame:
     )
 
 
-def record_estimates(findings: DataFrame) -> DataFrame:
-    """Per area and for ALL: the FAIL rows, and estimates of the distinct records checked and failing."""
+def record_sketches(findings: DataFrame) -> DataFrame:
+    """Per area, of the findings about a record: the FAIL rows, and sketches of all and of the failing records."""
     record = F.struct("area", "record_id")
-    sketches = (
+    return (
         with_copies(findings)
         .where("record_id IS NOT NULL")
         .groupBy("area")
@@ -72,8 +77,12 @@ def record_estimates(findings: DataFrame) -> DataFrame:
             distinct_sketch(F.when(F.col("status") == FAIL, record)).alias("failing"),
         )
     )
+
+
+def record_estimates(sketches: DataFrame) -> DataFrame:
+    """From `record_sketches`, per area and for ALL: the FAIL rows, and about how many records were checked and fail."""
     # A roll-up of no rows has no total, so ALL is seeded with a row that adds nothing.
-    seed = findings.sparkSession.range(1, numPartitions=1).select(F.lit(ALL_AREAS).alias("area"))
+    seed = sketches.sparkSession.range(1, numPartitions=1).select(F.lit(ALL_AREAS).alias("area"))
     in_area_and_all = sketches.withColumn("area", F.explode(F.array("area", F.lit(ALL_AREAS))))
     return (
         in_area_and_all.unionByName(seed, allowMissingColumns=True)

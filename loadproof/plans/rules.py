@@ -5,7 +5,7 @@ from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadproof.errors import RuleError
@@ -26,7 +26,7 @@ from loadproof.operators.table import Condition, JoinColumns, Table, column_pair
 from loadproof.operators.table_checks import ManualItem, NotEmpty, no_input
 from loadproof.session import in_parallel
 from loadproof.sources.staging import Staging
-from loadproof.sources.storage import empty_table
+from loadproof.sources.storage import child, empty_table, scratch_folder, write_folder
 
 
 @dataclass(frozen=True)
@@ -174,6 +174,22 @@ class RulePack:
 
         return self._over_scans(staging, spelled_out).select(*FINDING_COLUMNS)
 
+    def area_by_area(self, spark: SparkSession, build: Callable[[Self], DataFrame]) -> DataFrame:
+        """Store what ``build`` makes of each area's rules in the shared folder, and return all those rows.
+
+        Small jobs side by side are planned, and re-planned as their stages finish, faster than one plan
+        with a branch for every check.
+        """
+        folder = scratch_folder(spark, "areas")
+
+        def store(area: str) -> DataFrame:
+            rows = build(self.in_areas(area))
+            write_folder(rows, child(folder, area))
+            return rows
+
+        schema = in_parallel(spark, store, self.areas)[0].schema
+        return spark.read.schema(schema).parquet(*(child(folder, area) for area in self.areas))
+
     def _over_scans(self, staging: Staging, build: Callable[[Sequence[Rule]], DataFrame]) -> DataFrame:
         """Build one frame for each set of rules that can share a scan, and append the frames."""
         if not self.rules:

@@ -86,4 +86,4 @@ def test_record_estimates_are_close_to_the_true_counts(spark, data_dir):
 
 def test_record_estimates_are_zero_without_records(spark):
     findings = frame(spark, COUNTED_SCHEMA, [("A", "loaded", None, "FAIL", "empty", 1)])
-    assert_rows(summaries.record_estimates(findings), [("ALL", 0, 0, 0)])
+    assert_rows(summaries.record_estimates(summaries.record_sketches(findings)), [("ALL", 0, 0, 0)])
