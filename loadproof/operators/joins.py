@@ -41,6 +41,11 @@ def with_common_types(left: DataFrame, right: DataFrame, columns: Sequence[str])
     return left.withColumns(casts), right.withColumns(casts)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark exploded rows for a shuffle join. Spark would judge their size by the rows that they came from."""
+    return rows.hint("merge")
+
+
 def spread_out(rows: DataFrame, *columns: str) -> DataFrame:
     """Deal rows out by hash before a step that multiplies them.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loadproof.functions import all_set, any_of, named, or_zero, strung_together
 from loadproof.operators.findings import FAIL, PASS, Check, Verdict, findings_of
-from loadproof.operators.joins import lookup, spread_out, union_all, with_common_types
+from loadproof.operators.joins import lookup, never_broadcast, spread_out, union_all, with_common_types
 from loadproof.operators.table import Inputs, JoinColumns, Table, column_pairs
 from loadproof.sources.storage import materialize
 
@@ -132,7 +132,7 @@ def _compare_by_counting(records: DataFrame, feed: DataFrame, width: int) -> Dat
         .agg(F.count("*").alias("_rows"))
     )
     at_least = (
-        lookup(_per_column_set(records, width), agreeing, ["_key", "_set", "_shown"], "inner")
+        lookup(_per_column_set(records, width), never_broadcast(agreeing), ["_key", "_set", "_shown"], "inner")
         .groupBy("_key", "_values", "_feed_nulls")
         .agg(F.map_from_entries(F.collect_list(F.struct("_set", "_rows"))).alias("_rows"))
     )
@@ -142,7 +142,7 @@ def _compare_by_counting(records: DataFrame, feed: DataFrame, width: int) -> Dat
     differences = {f"_differs{i}": F.when(~_has_bit(undecided, i), ~_has_bit(agreed, i)) for i in range(width)}
     sides = {"_no_feed": F.lit(False), "_no_record": F.lit(False)}
     per_values = outcomes.select("_key", "_values", *named(sides | differences))
-    return lookup(records, per_values, ["_key", "_values"], "inner").drop("_key", "_values")
+    return lookup(records, never_broadcast(per_values), ["_key", "_values"], "inner").drop("_key", "_values")
 
 
 def _per_column_set(rows: DataFrame, width: int) -> DataFrame:

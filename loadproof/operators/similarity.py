@@ -10,7 +10,7 @@ the same step is applied to what is left, until the buckets are small.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadproof.operators.joins import lookup, union_all
+from loadproof.operators.joins import lookup, never_broadcast, union_all
 from loadproof.session import in_parallel
 from loadproof.sources.storage import materialize
 
@@ -29,7 +29,8 @@ def near_pairs(left: DataFrame, right: DataFrame, max_edits: int, crowd: int = C
         segments, windows = _segments(sides[0], max_edits), _windows(sides[1], max_edits)
         crowded = materialize(_crowded_buckets(segments, windows, crowd), "crowded-buckets")
         settled = lookup(segments, crowded, "bucket", "anti").selectExpr("bucket", "text AS left_text")
-        candidates.append(lookup(settled, windows.selectExpr("bucket", "text AS right_text"), "bucket", "inner"))
+        probes = never_broadcast(windows.selectExpr("bucket", "text AS right_text"))
+        candidates.append(lookup(settled, probes, "bucket", "inner"))
         if crowded.isEmpty():
             break
         left_over = [lookup(side, crowded, "bucket", "semi") for side in (segments, windows)]
