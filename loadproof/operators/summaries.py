@@ -1,6 +1,6 @@
 """Views of an audit's findings for deciding what to fix first. They take a stored log or counted findings."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadproof.functions import distinct_sketch, joined_names, merged_estimate, or_zero
@@ -11,10 +11,6 @@ from loadproof.operators.ranking import with_row_numbers
 ALL_AREAS = "ALL"
 
 
-def _area_or_all() -> Column:
-    return F.ifnull("area", F.lit(ALL_AREAS))
-
-
 def status_counts(findings: DataFrame) -> DataFrame:
     """All that `scorecard` needs of the findings: their copies per area, checklist and status."""
     return with_copies(findings).groupBy("area", "checklist", "status").agg(F.sum("copies").alias("copies"))
@@ -34,7 +30,7 @@ def scorecard(findings: DataFrame) -> DataFrame:
         F.size(F.collect_set("checklist")).cast("long").alias("checklists"),
         F.size(F.collect_set(F.when(is_open, F.col("checklist")))).cast("long").alias("open_checklists"),
     )
-    return totals.withColumns({"area": _area_or_all(), "blocked": F.col("fail_count") > 0})
+    return totals.withColumns({"area": F.ifnull("area", F.lit(ALL_AREAS)), "blocked": F.col("fail_count") > 0})
 
 
 def message_counts(findings: DataFrame) -> DataFrame:
@@ -88,7 +84,7 @@ def record_estimates(sketches: DataFrame) -> DataFrame:
         in_area_and_all.unionByName(seed, allowMissingColumns=True)
         .groupBy("area")
         .agg(
-            F.ifnull(F.sum("failed_rows"), F.lit(0)).alias("failed_rows"),
+            or_zero(F.sum("failed_rows")).alias("failed_rows"),
             merged_estimate("checked").alias("checked_records"),
             merged_estimate("failing").alias("failing_records"),
         )
