@@ -1 +1,8 @@
 """Audit, triage and repair migrated tables with PySpark before they go live."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions travel with their tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,18 +4,13 @@ Listing a document store would gather every name in one process. Here each task
 files, through Arrow's file systems: local and mounted folders, HDFS and the common object stores.
 """
 
-import sys
 from collections.abc import Iterator
 
 import pandas as pd
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The probe travels with its tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # No file system takes a longer name; asking for one is an error instead of a miss.
 _MAX_NAME_BYTES = 255
 
