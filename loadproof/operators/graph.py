@@ -17,15 +17,12 @@ from pyspark.sql import functions as F
 
 from loadproof.operators.graph_blocks import connect_block, relax_block
 from loadproof.operators.joins import lookup
-from loadproof.sources.storage import materialize
+from loadproof.sources.storage import materialize, scratch_folder, write_table
 
 BLOCK_EDGES = 500_000
 
-# While cores would be idle, blocks shrink down to this share of their full size.
-_SMALLEST_BLOCK = 0.1
-
-# What a label's ``found_in`` holds if not a block: it has been spread already, or is a source's own.
-_SPREAD, _GIVEN = -2, -1
+# A graph of any size starts out in at least this many blocks.
+FEWEST_BLOCKS = 8
 
 
 class _Edges(NamedTuple):
@@ -41,7 +38,7 @@ class _Edges(NamedTuple):
 
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Each ``node`` with its ``component``, which is named after an arbitrary member."""
-    return _contract(_stored(edges, block_edges), block_edges).select("node", "component")
+    return _contract(_stored(edges, block_edges, FEWEST_BLOCKS), block_edges).select("node", "component")
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
@@ -49,34 +46,42 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, block_edges: int = BLO
 
     ``sources`` has a unique ``node``, which need not have edges, and a long ``source``; the lowest wins
     ties. One step settles every component that fits in a block. Further steps are needed only where a
-    shortest path passes from one block to another.
+    shortest path passes from one block to another, and each stores only the labels that it improved.
     """
-    graph = _stored(edges, block_edges)
+    graph = _stored(edges, block_edges, FEWEST_BLOCKS)
     arcs = materialize(_arcs_in_blocks(graph, block_edges), "arcs")
     members = materialize(arcs.selectExpr("block", "src AS node").distinct(), "members")
-    labels = sources.select("node", F.lit(0).alias("hops"), "source", F.lit(_GIVEN).alias("found_in"))
-    schema = f"node {graph.node_type}, hops int, source bigint, found_in int"
+    given = sources.select("node", F.lit(0).alias("hops"), "source")
+    improved, steps = given.withColumn("found_in", F.lit(None).cast("int")), []
     while True:
-        is_news = F.expr(f"found_in NOT IN ({_SPREAD}, block)")
-        known = lookup(members, labels, "node", "inner").withColumn("news", is_news)
+        # Every block that holds a node hears of its new label, which is news to all but the one that found it.
+        news_at = F.when(~F.col("found_in").eqNullSafe(F.col("block")), len(steps))
+        told = lookup(members, improved, "node", "inner").withColumn("news_at", news_at).drop("found_in")
+        steps.append(scratch_folder(edges.sparkSession, "labels"))
+        told = write_table(told.sortWithinPartitions("block"), steps[-1])
+        history = edges.sparkSession.read.schema(told.schema).parquet(*steps)
         # One number per task of the next step. As a filter, they also skip the files of idle blocks.
-        busy = [row.block for row in known.where("news").select("block").distinct().collect()]
+        busy = [row.block for row in told.where("news_at IS NOT NULL").select("block").distinct().collect()]
         if not busy:
-            return labels.drop("found_in")
+            return _best(history.select(given.columns).unionByName(given))
         in_busy_block = F.col("block").isin(busy)
-        blocks = arcs.where(in_busy_block).groupBy("block").cogroup(known.where(in_busy_block).groupBy("block"))
-        offers = blocks.applyInPandas(relax_block, schema)
-        candidates = labels.withColumn("found_in", F.lit(_SPREAD)).unionByName(offers)
-        best = candidates.groupBy("node").agg(F.min(F.struct("hops", "source", "found_in")).alias("best"))
-        labels = materialize(best.select("node", "best.*"), "labels")
+        known = history.where(in_busy_block).withColumn("news", F.col("news_at").eqNullSafe(len(steps) - 1))
+        blocks = arcs.where(in_busy_block).groupBy("block").cogroup(known.groupBy("block"))
+        improved = _best(
+            blocks.applyInPandas(relax_block, f"node {graph.node_type}, hops int, source bigint, found_in int")
+        )
+
 
+def _best(labels: DataFrame) -> DataFrame:
+    """Each node's least label, comparing the other columns in their order."""
+    least = F.min(F.struct(*labels.drop("node").columns))
+    return labels.groupBy("node").agg(least.alias("best")).select("node", "best.*")
 
-def _stored(edges: DataFrame, block_edges: int) -> _Edges:
+
+def _stored(edges: DataFrame, block_edges: int, fewest_blocks: int = 1) -> _Edges:
     ordered = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
     rows = materialize(ordered.distinct(), "edges")
-    full_blocks = rows.count() / block_edges
-    cores = edges.sparkSession.sparkContext.defaultParallelism
-    return _Edges(rows, math.ceil(max(1, full_blocks, min(cores, full_blocks / _SMALLEST_BLOCK))))
+    return _Edges(rows, max(fewest_blocks, math.ceil(rows.count() / block_edges)))
 
 
 def _contract(graph: _Edges, block_edges: int, level: int = 0) -> DataFrame:
@@ -85,7 +90,8 @@ def _contract(graph: _Edges, block_edges: int, level: int = 0) -> DataFrame:
     Every node merges into the lowest-ranked node that one block connects it to, which is at least as
     low as all its neighbours. With ranks drawn anew at each level, that shrinks any graph by a constant
     factor (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020). The merged
-    clusters are the nodes of the next level. A path lists a node's depth-first place at each level.
+    clusters are the nodes of the next level, until the links left between them fill only one block.
+    A path lists a node's depth-first place at each level.
     """
     ranks = {f"{end}_rank": F.xxhash64(F.lit(level), end) for end in ("src", "dst")}
     blocks = graph.rows.withColumns(ranks).repartitionByRange(graph.blocks, "src", "dst")
@@ -113,8 +119,6 @@ def _arcs_in_blocks(graph: _Edges, block_edges: int) -> DataFrame:
     keeps long stretches of a chain together.
     """
     arcs = graph.rows.where("src != dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-    if graph.blocks == 1:
-        return arcs.withColumn("block", F.lit(0))
     placed = lookup(arcs, _contract(graph, block_edges).withColumnRenamed("node", "src"), "src", "inner")
     oversized = placed.groupBy("component").count().where(F.col("count") > block_edges)
     cut_order = F.when(F.isnotnull("count"), F.struct("path", "dst"))

@@ -1,15 +1,10 @@
 """What one task does with its block of a graph's edges. `loadproof.operators.graph` bounds the blocks."""
 
 import heapq
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
-
-# These functions travel with their tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _adjacency(src: np.ndarray, dst: np.ndarray, node_count: int) -> tuple[list[int], list[int]]:
@@ -41,7 +36,11 @@ def connect_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def relax_block(key: tuple[int], arcs: pd.DataFrame, labels: pd.DataFrame) -> pd.DataFrame:
-    """Spread the ``(hops, source)`` labels that are ``news`` to this block, and return those that got better."""
+    """Spread the ``(hops, source)`` labels that are ``news`` to this block, and return those that got better.
+
+    ``labels`` holds every label that the block's nodes have had so far.
+    """
+    labels = labels.sort_values(["hops", "source", "news"]).drop_duplicates("node")
     codes, nodes = pd.factorize(pd.concat([arcs["src"], arcs["dst"], labels["node"]]))
     src, dst, labelled = np.split(codes, [len(arcs), 2 * len(arcs)])
     starts, targets = _adjacency(src, dst, len(nodes))
