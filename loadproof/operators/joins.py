@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 _ROUTE = "_route"
 
+# `pair_up` gives a key one more lane for every so many rows.
+_LANE_ROWS = 100
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, where any key may be hot, to a ``table`` with a bounded number of rows per key.
@@ -25,6 +28,32 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return joined.drop(_ROUTE)
 
 
+def pair_up(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """An inner join of two sets of distinct rows, in which a key may be hot on both sides.
+
+    Adaptive execution judges by a join's input, so it would leave such a key's product to one task. Here
+    each side of a key is dealt into lanes, the more the larger it is, and every pair of lanes is joined
+    apart. An ordinary key has one lane a side, so none of its rows is copied.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    left, right = with_common_types(left, right, keys)
+    most = shuffle_partitions(left)
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    lanes = sides.groupBy(keys).agg(
+        F.expr(f"least(ceil(count_if(_is_left) / {_LANE_ROWS}), {most}) AS _left"),
+        F.expr(f"least(ceil(count_if(NOT _is_left) / {_LANE_ROWS}), {most}) AS _right"),
+    )
+    lanes = lanes.where("_left > 0 AND _right > 0")
+    cell = [*keys, "_left", "_right"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        in_lane = lookup(rows, lanes, keys, "inner").withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+        return spread_out(in_lane.withColumn(other, F.explode(F.expr(f"sequence(0, {other} - 1)"))), *cell)
+
+    pairs = dealt(left, "_left", "_right").join(never_broadcast(dealt(right, "_right", "_left")), cell)
+    return pairs.drop("_left", "_right")
+
+
 def rows_matching(rows: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key is among the distinct ``keys``, with their columns in the original order."""
     return lookup(rows, keys.select(on), on, "semi").select(rows.columns)
@@ -51,7 +80,12 @@ def spread_out(rows: DataFrame, *columns: str) -> DataFrame:
 
     The number of partitions is fixed, since adaptive execution would judge by the rows' present size.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    return rows.repartition(shuffle_partitions(rows), *columns)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the rows' session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
