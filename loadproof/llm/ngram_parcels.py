@@ -1,0 +1,103 @@
+"""Moving n-grams between tasks in compressed parcels, at a few bytes each instead of a Spark row each.
+
+A parcel spells out n-grams of one length, every word followed by a space.
+"""
+
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
+
+from loadproof.llm.arrays import GOLDEN, mix, offsets_of, ranges
+from loadproof.llm.words import SPACE, bytes_of, cut_bytes, hash_strings, split_words
+
+# The marks before a text, after it, and beyond that. Being white space, they cannot be words.
+START, END, BEYOND = "\t", "\n", "\r"
+
+
+class Tokens(NamedTuple):
+    """A chunk's texts end to end, each between `START` and `END` and followed by room for an n-gram.
+
+    Text ``i`` has ``sizes[i]`` words, and its start mark lies at ``starts[i]`` of ``codes``.
+    """
+
+    spelled: pa.Array
+    hashes: np.ndarray
+    codes: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, order: int) -> "Tokens":
+        words = split_words(pc.ascii_lower(texts))
+        start, end, beyond = len(words.vocabulary) + np.arange(3)
+        offsets = offsets_of(words.sizes + max(order, 2))
+        codes, starts = np.full(offsets[-1], beyond, np.int32), offsets[:-1]
+        codes[starts], codes[starts + words.sizes + 1] = start, end
+        codes[ranges(starts + 1, words.sizes)] = words.codes
+        spelled = spell(pa.concat_arrays([words.vocabulary, pa.array([START, END, BEYOND])]))
+        return cls(spelled, hash_strings(spelled), codes, starts, words.sizes)
+
+    def distinct(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """A position at which each distinct n-gram begins, and how often it occurs."""
+        positions = ranges(self.starts, np.maximum(self.sizes + 3 - length, 0))
+        numbers = self.codes[positions].astype(np.int64)
+        for shift in range(1, length):
+            numbers = pd.factorize(numbers * len(self.spelled) + self.codes[positions + shift])[0]
+        counts = np.bincount(numbers)
+        examples = np.zeros(len(counts), np.int64)
+        examples[numbers] = positions
+        return examples[counts > 0], counts[counts > 0]
+
+    def parcels(
+        self, positions: np.ndarray, length: int, routed_by: int, shards: int
+    ) -> Iterator[tuple[int, np.ndarray, bytes]]:
+        """Deal n-grams out by their first ``routed_by`` words: the shard, the indexes of its positions, its parcel."""
+        destinations = shard_of((_key(self.hashes)[self.codes[positions + j]] for j in range(routed_by)), shards)
+        order = np.argsort(destinations.astype(np.min_scalar_type(shards)), kind="stable")
+        bounds = np.flatnonzero(np.diff(destinations[order], prepend=-1, append=-1))
+        for first, end in zip(bounds, bounds[1:]):
+            chosen = order[first:end]
+            words = self.spelled.take(self.codes[positions[chosen, None] + np.arange(length)].ravel())
+            yield int(destinations[chosen[0]]), chosen, compress(bytes_of(words)[0])
+
+
+def spell(words: pa.Array) -> pa.Array:
+    """The words as they stand in a parcel."""
+    return pc.binary_join_element_wise(words, "", " ")
+
+
+def word_keys(spelled: pa.Array) -> np.ndarray:
+    """The keys by which the trie knows these words."""
+    return _key(hash_strings(spelled))
+
+
+def _key(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> 1).view(np.int64)
+
+
+def shard_of(keys: Iterable[np.ndarray], shards: int) -> np.ndarray:
+    """The shard of each sequence of words, given as one array of keys per place."""
+    route = np.zeros(1, np.uint64)
+    for column in keys:
+        route = route * GOLDEN + column.view(np.uint64)
+    return ((mix(route) >> 32) * shards >> 32).view(np.int64)
+
+
+def compress(values: np.ndarray) -> bytes:
+    """The array's bytes, compressed for speed."""
+    return zstandard.compress(values, 1)
+
+
+def decompress(blobs: pa.Array, dtype: type) -> np.ndarray:
+    """The concatenation of compressed arrays."""
+    return np.frombuffer(b"".join(zstandard.decompress(blob.as_buffer()) for blob in blobs), dtype)
+
+
+def unpack(spelled: np.ndarray, length: int) -> pa.Array:
+    """Cut the bytes of parcels into runs of ``length`` words."""
+    return cut_bytes(spelled, np.append(0, np.flatnonzero(spelled == SPACE)[length - 1 :: length] + 1))
