@@ -68,7 +68,7 @@ def choose_lexicon(words: Words, positive: np.ndarray) -> Lexicon:
         codes, distinct = pd.factorize(features)
         total, in_positive = (np.bincount(codes, counts[holder]) for counts in uses)
         commonest = np.argsort(-total, kind="stable")
-        telling = (in_positive > 1) & (in_positive * (1 - chance) >= 4 * (total - in_positive) * chance)
+        telling = (in_positive > 1) & (in_positive * (1 - chance) >= 8 * (total - in_positive) * chance)
         common.append(distinct[commonest[:_COMMON]])
         shortlist.append(distinct[commonest[telling[commonest]][:_SHORTLIST]])
 
@@ -97,9 +97,9 @@ def _cover(candidate: np.ndarray, text: np.ndarray, positive: np.ndarray, size:
     hit = positive[text]
     hits, misses = np.bincount(candidate[hit], minlength=size), np.bincount(candidate[~hit], minlength=size)
     candidate, text = candidate[hit], text[hit]
-    unexplained, strength = np.ones(len(positive)), np.zeros(size)
+    unexplained, strength, odds = np.ones(len(positive)), np.zeros(size), chance / (1 - chance)
     for _ in range(min(size, _MOST_CUES)):
-        gain = np.where(strength > 0, 0, np.bincount(candidate, unexplained[text], size) - misses)
+        gain = np.where(strength > 0, 0, np.bincount(candidate, unexplained[text], size) - misses * 2 * odds)
         best = gain.argmax()
         if gain[best] * -np.log(chance) < _LEAST_SURPRISE:
             break

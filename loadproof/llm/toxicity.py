@@ -141,11 +141,16 @@ def fit_network(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityMo
     model = ToxicityModel(lexicon, parameters | optimisers[1].parameters)
 
     cues_so_far = np.append(0, np.cumsum(reduce_segments(lexicon.cue[entries.rows], entries.offsets)[words.codes]))
+    cues = cues_so_far[windows.ends] - cues_so_far[windows.starts]
     for round_number in range(_ROUNDS):
-        cues = cues_so_far[windows.ends] - cues_so_far[windows.starts]
-        worst = windows.highest(model.window_logits(windows, entries) if round_number else cues)
+        suspicion = sigmoid(model.window_logits(windows, entries)) if round_number else np.tanh(cues)
+        worst = windows.highest(suspicion)
+        # Where nothing in a toxic text stands out, its worst window is a guess that could only be learnt by heart.
+        trust = suspicion[worst[toxic]] + 0.02
+        harmless = np.flatnonzero(np.repeat(~toxic, np.diff(windows.offsets)))
         for _ in range(_STEPS_PER_ROUND):
-            chosen = np.concatenate([random.choice(worst[side], _WINDOWS_PER_CLASS) for side in (~toxic, toxic)])
+            negatives = [random.choice(pool, _WINDOWS_PER_CLASS // 2) for pool in (worst[~toxic], harmless)]
+            chosen = np.concatenate([*negatives, random.choice(worst[toxic], _WINDOWS_PER_CLASS, p=trust / trust.sum())])
             by_network, by_embedding = _gradients(model, entries, windows.matrix(chosen))
             optimisers[0].step(by_network)
             optimisers[1].step({"embedding": by_embedding * own_half})
