@@ -26,9 +26,10 @@ FEWEST_BLOCKS = 8
 
 
 class _Edges(NamedTuple):
-    """Stored edges without repeats, and the number of blocks to cut them into."""
+    """Stored edges without repeats, the number of blocks that they would fill, and the number to cut them into."""
 
     rows: DataFrame
+    filled: int
     blocks: int
 
     @property
@@ -81,7 +82,8 @@ def _best(labels: DataFrame) -> DataFrame:
 def _stored(edges: DataFrame, block_edges: int, fewest_blocks: int = 1) -> _Edges:
     ordered = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
     rows = materialize(ordered.distinct(), "edges")
-    return _Edges(rows, max(fewest_blocks, math.ceil(rows.count() / block_edges)))
+    filled = max(1, math.ceil(rows.count() / block_edges))
+    return _Edges(rows, filled, max(filled, fewest_blocks))
 
 
 def _contract(graph: _Edges, block_edges: int, level: int = 0) -> DataFrame:
@@ -116,11 +118,13 @@ def _arcs_in_blocks(graph: _Edges, block_edges: int) -> DataFrame:
     """Both directions of every edge, each with its ``block``.
 
     A component that fits in a block is not cut. A larger one is cut in the order of its nodes' paths, which
-    keeps long stretches of a chain together.
+    keeps long stretches of a chain together. Every cut can cost steps, so its blocks are filled up.
     """
     arcs = graph.rows.where("src != dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
     placed = lookup(arcs, _contract(graph, block_edges).withColumnRenamed("node", "src"), "src", "inner")
     oversized = placed.groupBy("component").count().where(F.col("count") > block_edges)
     cut_order = F.when(F.isnotnull("count"), F.struct("path", "dst"))
     ordered = lookup(placed, oversized, "component").repartitionByRange(graph.blocks, "component", cut_order)
-    return ordered.select("src", "dst", F.spark_partition_id().alias("block"))
+    partitions_per_block = f"if(count IS NULL, 1, {graph.blocks // graph.filled})"
+    block = f"spark_partition_id() - spark_partition_id() % {partitions_per_block} AS block"
+    return ordered.selectExpr("src", "dst", block)

@@ -42,8 +42,8 @@ def test_components_are_those_that_flooding_finds(spark, block_edges):
 
 @pytest.mark.parametrize("block_edges", [graph.BLOCK_EDGES, 600])
 def test_nearest_sources_take_few_steps_however_long_the_chain(spark, monkeypatch, block_edges):
-    steps, store = [], graph.materialize
-    monkeypatch.setattr(graph, "materialize", lambda rows, purpose: steps.append(purpose) or store(rows, purpose))
+    steps, store = [], graph.write_table
+    monkeypatch.setattr(graph, "write_table", lambda rows, location: steps.append(store(rows, location)) or steps[-1])
     edges, sources = tangled_edges(2), [5, 3, 500, 777, *range(-300, -1, 40)]
     expected = flood(edges, sources)
 
@@ -51,10 +51,20 @@ def test_nearest_sources_take_few_steps_however_long_the_chain(spark, monkeypatc
     found = graph.nearest_sources(frame(spark, "src long, dst long", edges), labelled, block_edges)
     assert_rows(found, [(node, *label) for node, label in expected.items()])
     assert max(hops for hops, _ in expected.values()) > 400
-    assert steps.count("labels") < 25
+    assert len(steps) < 25
+    # Only improved labels are stored, so all steps together hold little more than one label per node.
+    assert sum(step.count() for step in steps) < 2 * len(expected)
 
 
 def test_a_graph_without_edges_has_only_its_sources(spark):
     edges = frame(spark, "src string, dst string", [])
     assert_rows(graph.connected_components(edges), [])
     assert_rows(graph.nearest_sources(edges, frame(spark, "node string, source long", [("a", 1)])), [("a", 0, 1)])
+
+
+def test_even_a_small_graph_is_cut_into_blocks(spark, monkeypatch):
+    blocks, contract = [], graph._contract
+    monkeypatch.setattr(graph, "_contract", lambda edges, *rest: blocks.append(edges.blocks) or contract(edges, *rest))
+    chain = frame(spark, "src long, dst long", [(n, n + 1) for n in range(40)])
+    assert graph.connected_components(chain).select("component").distinct().count() == 1
+    assert blocks[0] == graph.FEWEST_BLOCKS > 1
