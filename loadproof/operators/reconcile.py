@@ -1,10 +1,10 @@
 """Two-way reconciliation of a table with a feed from another system.
 
 A record gets one finding for each distinct way in which the feed rows with its key differ from it.
-Usually a key has a few feed rows, and they are compared one by one. But a placeholder key can be
+Where either side has only a few rows on a key, they are compared one by one. But a placeholder key can be
 shared by a large part of both sides, and comparing those one by one would take quadratic time. For such
-crowded keys the same findings are worked out from counts; see `_compare_by_counting`. To know whether
-there are any, the feed's keys are counted as soon as the check is built.
+crowded keys the same findings are worked out from counts; see `_compare_by_counting`. Both ways are
+branches of one lazy plan, which is the same for all data.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,6 @@ from loadproof.functions import all_set, any_of, named, or_zero, strung_together
 from loadproof.operators.findings import FAIL, PASS, Check, Verdict, findings_of
 from loadproof.operators.joins import lookup, never_broadcast, spread_out, union_all, with_common_types
 from loadproof.operators.table import Inputs, JoinColumns, Table, column_pairs
-from loadproof.sources.storage import materialize
 
 MIN_CROWD = 32
 
@@ -55,21 +54,24 @@ class Reconcile(Check):
 
     def judge(self, table: Table, inputs: Inputs) -> DataFrame:
         records, feed = self._sides(table, inputs[self.other])
-        sizes = feed.groupBy("_key").agg(F.count("_key").alias("_rows"))
-        largest = sizes.agg(F.max("_rows")).first()[0]
-        if largest is None and self.skip_if_empty:
-            records = records.limit(0)
+        both = union_all([records.withColumn("_sent", F.lit(False)), feed.withColumn("_sent", F.lit(True))])
+        smaller_side = F.expr("least(count_if(_sent), count_if(NOT _sent)) AS _rows")
+        keys = both.where("_key IS NOT NULL").groupBy("_key").agg(smaller_side)
 
-        outcomes = [self._feed_only(feed, records)]
-        # Counting costs a row per subset of the columns, so it pays only beyond that many feed rows.
-        crowd = max(MIN_CROWD, 2 ** len(self.compare))
-        if largest is not None and largest > crowd:
-            crowded = materialize(sizes.where(F.col("_rows") > crowd).select("_key"), "crowded-keys")
-            many = [lookup(side, crowded, "_key", "semi") for side in (records, feed)]
-            outcomes.append(_compare_by_counting(*many, width=len(self.compare)))
-            records, feed = (lookup(side, crowded, "_key", "anti") for side in (records, feed))
-        outcomes.append(self._compare_one_by_one(records, feed))
+        def on_keys(rows: DataFrame, condition: str, how: str = "semi") -> DataFrame:
+            return lookup(rows, keys.where(condition).select("_key"), "_key", how)
 
+        unmatched = on_keys(both, "_rows > 0", "anti")
+        if self.skip_if_empty:
+            unmatched = unmatched.where(feed.exists())
+        # Counting costs a row per subset of the columns, so it pays only beyond that many rows a side.
+        crowd = max(MIN_CROWD, 2 ** len(self.compare))
+        crowded = [on_keys(side, f"_rows > {crowd}") for side in (records, feed)]
+        outcomes = [
+            self._compare_with_nothing(unmatched),
+            self._compare_one_by_one(on_keys(records, f"_rows <= {crowd}"), feed),
+            _compare_by_counting(*crowded, width=len(self.compare)),
+        ]
         judged = replace(table, rows=union_all(outcomes), id_column="_id")
         return findings_of(judged, self._verdict()).distinct()
 
@@ -93,21 +95,13 @@ class Reconcile(Check):
         return [whole_key.alias("_key"), compared.alias("_values")]
 
     def _compare_one_by_one(self, records: DataFrame, feed: DataFrame) -> DataFrame:
-        paired = lookup(records, feed.withColumnRenamed("_values", "_feed_values"), "_key")
-        absent = F.lit(self.null_as)
-        differences = {
-            f"_differs{i}": F.col(f"_values.v{i}") != F.ifnull(f"_feed_values.v{i}", absent)
-            for i in range(len(self.compare))
-        }
-        sides = {"_no_feed": F.isnull("_feed_values"), "_no_record": F.isnull("_key")}
-        return paired.withColumns(sides | differences).drop("_key", "_values", "_feed_values")
-
-    def _feed_only(self, feed: DataFrame, records: DataFrame) -> DataFrame:
-        unmatched = lookup(feed, records.select("_key").distinct(), "_key", "anti")
-        absent = F.lit(self.null_as)
-        differences = {f"_differs{i}": F.col(f"_values.v{i}") != absent for i in range(len(self.compare))}
-        sides = {"_no_feed": F.isnull("_key"), "_no_record": F.lit(True)}
-        return unmatched.withColumns(sides | differences).drop("_key", "_values")
+        paired = lookup(records, feed.withColumnRenamed("_values", "_feed_values"), "_key", "inner")
+        return _outcome(paired, [f"_values.v{i} != _feed_values.v{i}" for i in range(len(self.compare))])
+
+    def _compare_with_nothing(self, rows: DataFrame) -> DataFrame:
+        differences = [f"_values.v{i} != _absent" for i in range(len(self.compare))]
+        compared = rows.withColumn("_absent", F.lit(self.null_as))
+        return _outcome(compared, differences, no_feed="NOT _sent OR _key IS NULL", no_record="_sent OR _key IS NULL")
 
     def _verdict(self) -> Verdict:
         problems = [(F.col("_no_feed"), self.missing_in_feed), (F.col("_no_record"), self.missing_in_table)]
@@ -117,6 +111,12 @@ class Reconcile(Check):
         return Verdict(F.when(bad, FAIL).otherwise(PASS), F.when(bad, strung_together(problems)).when(~bad, PASS))
 
 
+def _outcome(rows: DataFrame, differences: list[str], no_feed: str = "false", no_record: str = "false") -> DataFrame:
+    """Add what a verdict needs: which side lacks the key, and whether each column differs, or null if undecided."""
+    differs = (f"{difference} AS _differs{i}" for i, difference in enumerate(differences))
+    return rows.selectExpr("*", f"{no_feed} AS _no_feed", f"{no_record} AS _no_record", *differs)
+
+
 def _compare_by_counting(records: DataFrame, feed: DataFrame, width: int) -> DataFrame:
     """Find the ways in which a key's feed rows differ from each record, without pairing them.
 
@@ -125,44 +125,29 @@ def _compare_by_counting(records: DataFrame, feed: DataFrame, width: int) -> Dat
     on exactly those; each set with a positive count is one outcome. Feed rows are counted apart by which
     of their values are null, because those comparisons are undecided.
     """
-    nulls = sum((F.isnull(f"_values.v{i}").cast("long") * 2**i for i in range(width)), F.lit(0))
-    agreeing = (
-        _per_column_set(feed, width)
-        .groupBy("_key", "_set", "_shown", nulls.alias("_feed_nulls"))
-        .agg(F.count("*").alias("_rows"))
-    )
+    nulls = " + ".join(f"if(_values.v{i} IS NULL, {2**i}, 0)" for i in range(width))
+    agreeing = _per_column_set(feed, width).groupBy("_key", "_set", "_shown", F.expr(nulls).alias("_feed_nulls"))
     at_least = (
-        lookup(_per_column_set(records, width), never_broadcast(agreeing), ["_key", "_set", "_shown"], "inner")
+        lookup(_per_column_set(records, width), never_broadcast(agreeing.count()), ["_key", "_set", "_shown"], "inner")
         .groupBy("_key", "_values", "_feed_nulls")
-        .agg(F.map_from_entries(F.collect_list(F.struct("_set", "_rows"))).alias("_rows"))
+        .agg(F.expr("map_from_entries(collect_list(struct(_set, count))) AS _at_least"))
+    )
+    # For one column after another, take away from each set without it the rows that agree on it as well.
+    exactly = f"""aggregate(
+        transform(sequence(0, {width - 1}), i -> shiftleft(1, i)),
+        transform(sequence(0, {2**width - 1}), s -> ifnull(try_element_at(_at_least, s), 0L)),
+        (counts, bit) -> transform(counts, (n, s) -> if(s & bit = 0, n - counts[s + bit], n)))"""
+    outcomes = at_least.selectExpr(
+        "_key", "_values", f"({nulls}) | _feed_nulls AS _undecided", f"posexplode({exactly}) AS (_agreed, _exactly)"
     )
-    exactly = F.posexplode(_exact_counts(F.col("_rows"), width)).alias("_agreed", "_exactly")
-    outcomes = at_least.select("*", exactly).where("_exactly > 0")
-    undecided, agreed = nulls.bitwiseOR(F.col("_feed_nulls")), F.col("_agreed")
-    differences = {f"_differs{i}": F.when(~_has_bit(undecided, i), ~_has_bit(agreed, i)) for i in range(width)}
-    sides = {"_no_feed": F.lit(False), "_no_record": F.lit(False)}
-    per_values = outcomes.select("_key", "_values", *named(sides | differences))
-    return lookup(records, never_broadcast(per_values), ["_key", "_values"], "inner").drop("_key", "_values")
+    per_record = lookup(records, never_broadcast(outcomes.where("_exactly > 0")), ["_key", "_values"], "inner")
+    differences = [f"if(getbit(_undecided, {i}) = 0, getbit(_agreed, {i}) = 0, NULL)" for i in range(width)]
+    return _outcome(per_record, differences)
 
 
 def _per_column_set(rows: DataFrame, width: int) -> DataFrame:
     """Each distinct key and values once per ``_set`` of columns, with only that set's values ``_shown``."""
-    every_set = F.expr(f"explode(sequence(0L, {2**width - 1}L))")
-    sets = spread_out(rows.select("_key", "_values").distinct(), "_values", "_key").withColumn("_set", every_set)
-    shown = (F.when(_has_bit(F.col("_set"), i), F.col(f"_values.v{i}")).alias(f"v{i}") for i in range(width))
-    return sets.withColumn("_shown", F.struct(*shown))
-
-
-def _exact_counts(at_least: Column, width: int) -> Column:
-    """Turn a map of how many rows agree on at least each set into a list of how many agree on exactly it."""
-
-    def without_those_agreeing_on(counts: Column, bit: Column) -> Column:
-        return F.transform(counts, lambda n, s: F.when(s.bitwiseAND(bit) == 0, n - counts[s + bit]).otherwise(n))
-
-    every_set = F.sequence(F.lit(0), F.lit(2**width - 1))
-    listed = F.transform(every_set, lambda s: or_zero(F.try_element_at(at_least, s.cast("long"))))
-    return F.aggregate(F.lit([2**i for i in range(width)]), listed, without_those_agreeing_on)
-
-
-def _has_bit(mask: Column, position: int) -> Column:
-    return F.getbit(mask, F.lit(position)) == 1
+    distinct = spread_out(rows.select("_key", "_values").distinct(), "_values", "_key")
+    sets = distinct.selectExpr("*", f"explode(sequence(0, {2**width - 1})) AS _set")
+    shown = ", ".join(f"if(getbit(_set, {i}) = 1, _values.v{i}, NULL) AS v{i}" for i in range(width))
+    return sets.selectExpr("*", f"struct({shown}) AS _shown")

@@ -1,9 +1,10 @@
 import random
+import re
 
 import pytest
 
 from loadproof.operators.reconcile import MIN_CROWD, Comparison, Reconcile
-from tests.support import assert_rows, records
+from tests.support import assert_rows, records, rows_made_by, starts_no_job
 
 SIDE = "key string, a int, b int, c int"
 COMPARE = [Comparison(name, name, f"{name}; ") for name in "abc"]
@@ -60,3 +61,19 @@ def test_crowded_keys_give_the_same_findings_as_comparing_all_pairs(spark, null_
     table, feed = rows(150), rows(200) + [("unknown", n, 0, 0) for n in range(2 * MIN_CROWD)]
     assert sum(row[0] == "warm" for row in feed) > MIN_CROWD
     assert_rows(reconcile(spark, table, feed, null_as=null_as), by_comparing_all_pairs(table, feed, null_as))
+
+
+def test_the_plan_is_the_same_for_all_data_and_is_built_without_reading_any(spark):
+    def shape(size):
+        rows = [("hot", n, 0, 0) for n in range(size)]
+        with starts_no_job(spark):
+            found = reconcile(spark, rows, rows, skip_if_empty=True)
+        return re.sub(r"\d+", "", found._jdf.queryExecution().analyzed().toString())
+
+    assert shape(1) == shape(4 * MIN_CROWD)
+
+
+def test_only_keys_that_are_crowded_on_both_sides_are_counted_and_neither_way_is_quadratic(spark):
+    crowd = [("hot", n, n % 2, 0) for n in range(1000)]
+    assert rows_made_by("Generate", reconcile(spark, crowd[:1], crowd)) == 0
+    assert 0 < rows_made_by("Join", reconcile(spark, crowd, crowd)) < 30 * len(crowd)
