@@ -1,7 +1,6 @@
 """Failures rolled up to the agreement, the unit or the owner that they hold up.
 
-Findings carry the id of their record's parent, so only the failing records are shuffled, and they are
-counted per parent before any join.
+Each table is read once with a flag for its failing records, and the flags are counted per parent before any join.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,27 +9,24 @@ from pyspark.sql import functions as F
 from loadproof.functions import all_of, or_zero
 from loadproof.land.layout import Source, open_staging
 from loadproof.land.rules import LAND_RULES, SINGLE_LINE_CHECKS
-from loadproof.operators.findings import failures
 from loadproof.operators.joins import lookup, union_all
-from loadproof.plans.rules import RulePack
 from loadproof.session import in_parallel
 from loadproof.sources.staging import Staging
 
-# What an agreement's readiness counts: the area of the findings, the column that names a record's
-# parent and, if that is not the agreement, the table in between.
-_READINESS_COUNTS = {
-    "failing_agreements": ("Agreement", "agreement_id", None),
-    "failing_tracts": ("AgreementTract", "agreement_id", None),
-    "failing_lines": ("AgreementTractDOI", "agreement_tract_id", "agreement_tract"),
-    "failing_provisions": ("AgreementProvision", "agreement_id", None),
-    "failing_payees": ("AgreementPayee", "provision_id", "provision"),
+# The area of the findings on each table's records.
+_AREAS = {
+    "agreement": "Agreement",
+    "agreement_tract": "AgreementTract",
+    "tract_doi": "AgreementTractDOI",
+    "provision": "AgreementProvision",
+    "payee": "AgreementPayee",
+    "asset": "Asset",
 }
 
 
-def _failing_records(pack: RulePack, staging: Staging, *columns: str) -> DataFrame:
-    """Each record with a FAIL finding, once, with some of its columns."""
-    failed = failures(pack.findings(staging, carry=columns)).where("record_id IS NOT NULL")
-    return failed.select("record_id", *columns).distinct()
+def _flagged(staging: Staging, *tables: str) -> list[DataFrame]:
+    """Each table's records, and whether each ``fails`` a check of the table's area."""
+    return in_parallel(staging.spark, lambda t: LAND_RULES.in_areas(_AREAS[t]).flag_failures(staging, t), tables)
 
 
 def _totals(parts: list[DataFrame], key: str) -> DataFrame:
@@ -44,25 +40,23 @@ def agreement_readiness(spark: SparkSession, source: Source) -> DataFrame:
 
     Side checks count, and CHECK findings do not. A record that leads to no agreement counts nowhere.
     """
-    staging = open_staging(spark, source)
+    agreements, tracts, lines, provisions, payees = _flagged(
+        open_staging(spark, source), "agreement", "agreement_tract", "tract_doi", "provision", "payee"
+    )
 
-    def failing(count: str) -> DataFrame:
-        area, parent, between = _READINESS_COUNTS[count]
-        records = _failing_records(LAND_RULES.in_areas(area), staging, parent)
-        if between is None:
-            return records.select("agreement_id", F.lit(1).alias(count))
-        per_parent = records.groupBy(parent).agg(F.count("*").alias(count))
-        return staging.table(between).join(per_parent, parent).select("agreement_id", count)
-
-    agreements = staging.table("agreement").select("agreement_id", F.lit(1).alias("loaded"))
-    totals = _totals([agreements, *in_parallel(spark, failing, _READINESS_COUNTS)], "agreement_id")
-    itself, *children = _READINESS_COUNTS
-    return totals.where("loaded > 0").select(
-        "agreement_id",
-        (F.col(itself) > 0).alias("agreement_fails"),
-        *children,
-        all_of(F.col(count) == 0 for count in _READINESS_COUNTS).alias("ready"),
+    def per_agreement(children: DataFrame, grandchildren: DataFrame, key: str, names: list[str]) -> DataFrame:
+        below = grandchildren.where("fails").groupBy(key).count()
+        totals = children.join(below, key, "left").groupBy("agreement_id").agg(F.count_if("fails"), F.sum("count"))
+        return totals.toDF("agreement_id", *names)
+
+    counts = ["failing_tracts", "failing_lines", "failing_provisions", "failing_payees"]
+    counted = (
+        agreements.selectExpr("agreement_id", "fails AS agreement_fails")
+        .join(per_agreement(tracts, lines, "agreement_tract_id", counts[:2]), "agreement_id", "left")
+        .join(per_agreement(provisions, payees, "provision_id", counts[2:]), "agreement_id", "left")
+        .fillna(0, counts)
     )
+    return counted.withColumn("ready", ~F.col("agreement_fails") & all_of(F.col(count) == 0 for count in counts))
 
 
 def unit_worklist(spark: SparkSession, source: Source) -> DataFrame:
@@ -71,15 +65,13 @@ def unit_worklist(spark: SparkSession, source: Source) -> DataFrame:
     Tracts and wells that belong to no known unit are gathered in one more row, without ids.
     """
     staging = open_staging(spark, source)
-    bad_tracts = _failing_records(LAND_RULES.in_areas("AgreementTract"), staging, "area_id", "company_net_acres_calc")
-    bad_wells = _failing_records(LAND_RULES.in_areas("Asset"), staging, "area_id")
+    tracts, wells = _flagged(staging, "agreement_tract", "asset")
+    failing_acres = "if(fails, company_net_acres_calc, NULL) AS failing_net_acres"
     tallies = union_all(
         [
             staging.table("land_area").selectExpr("area_id", "area_id AS unit_id", "hierarchy_id"),
-            staging.table("agreement_tract").selectExpr("area_id", "1 AS tract_count"),
-            bad_tracts.selectExpr("area_id", "1 AS failing_tracts", "company_net_acres_calc AS failing_net_acres"),
-            staging.table("asset").selectExpr("area_id", "1 AS well_count"),
-            bad_wells.selectExpr("area_id", "1 AS failing_wells"),
+            tracts.selectExpr("area_id", "1 AS tract_count", "int(fails) AS failing_tracts", failing_acres),
+            wells.selectExpr("area_id", "1 AS well_count", "int(fails) AS failing_wells"),
         ]
     )
     measures = ["tract_count", "failing_tracts", "failing_net_acres", "well_count", "failing_wells"]
@@ -100,7 +92,7 @@ def owner_exposure(spark: SparkSession, source: Source) -> DataFrame:
     number, one = staging["land_owner"].key("owner_number").alias("owner_number"), F.lit(1)
     # Grouping by tract first counts the distinct tracts, and spreads the client's own numbers over all tasks.
     per_tract = staging.table("tract_doi").groupBy(number, F.col("agreement_tract_id").alias("tract")).count()
-    bad_lines = _failing_records(LAND_RULES.select(*SINGLE_LINE_CHECKS), staging, "owner_number")
+    bad_lines = LAND_RULES.select(*SINGLE_LINE_CHECKS).flag_failures(staging, "tract_doi").where("fails")
     parts = [
         per_tract.selectExpr("owner_number", "count AS interest_lines", "int(tract IS NOT NULL) AS tracts"),
         bad_lines.select(number, one.alias("failing_lines")),

@@ -40,6 +40,10 @@ class Verdict(NamedTuple):
         """Status, message and copies, in this order."""
         return [self.status, self.message, F.expr("1L") if self.copies is None else self.copies.cast("long")]
 
+    def only_where(self, condition: Column) -> "Verdict":
+        """The same verdict where the condition holds. Elsewhere the status is null, which stands for no finding."""
+        return self._replace(status=F.when(condition, self.status))
+
 
 class Check(ABC):
     """A test that an input is put to. Checks are plain data and know no particular schema."""

@@ -5,6 +5,7 @@ on the map side, no join multiplies rows, and repeats are counted instead of pro
 """
 
 import operator
+from abc import abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadproof.functions import any_of, first_case, named, or_zero
-from loadproof.operators.findings import Check, fail_when, findings_of
+from loadproof.operators.findings import Check, Verdict, fail_when, findings_of
 from loadproof.operators.joins import lookup
 from loadproof.operators.table import Condition, Inputs, JoinColumns, Table, column_pairs
 
@@ -43,36 +44,85 @@ def with_summary(
     return lookup(keyed, summary, names, how).drop(*names)
 
 
-def _at_least_one(count: str) -> Column:
+def _at_least_one(count: Column) -> Column:
     return F.greatest(count, F.lit(1))
 
 
 @dataclass(frozen=True)
-class References(Check):
+class RelationCheck(Check):
+    """A check whose verdict is an expression over a row and some aggregates of its matches in ``other``."""
+
+    other: str
+    on: JoinColumns
+
+    # Whether a row without a match gives no finding.
+    skips_unmatched = False
+
+    @abstractmethod
+    def aggregates(self, other: Table) -> list[Column]:
+        """What the check needs to know of a row's matches."""
+
+    @abstractmethod
+    def verdict(self, table: Table, figures: list[Column]) -> Verdict:
+        """Judge a row by the values of the `aggregates`, which are null where it has no match."""
+
+    @property
+    def relation(self) -> tuple:
+        """Equal for checks that match the same rows, and so can share one aggregation and one join."""
+        return self.other, tuple(column_pairs(self.on).items()), tuple(self._null_as().items())
+
+    def judge(self, table: Table, inputs: Inputs) -> DataFrame:
+        joined, (verdict,) = shared_verdicts([self], table, inputs)
+        return findings_of(joined, verdict)
+
+    def _null_as(self) -> Mapping[str, Any]:
+        return {}
+
+
+def shared_verdicts(
+    checks: Sequence[RelationCheck], table: Table, inputs: Inputs, keep_all: bool = False
+) -> tuple[Table, list[Verdict]]:
+    """Join the aggregates of checks with one `relation` to the table, and give each check's verdict on those rows.
+
+    The status is null where a check gives no finding. Rows without any are left out, unless ``keep_all``.
+    """
+    first, other = checks[0], inputs[checks[0].other]
+    # The table's width keeps these names apart from those of earlier joins.
+    matches = f"_matches{len(table.rows.columns)}"
+    wanted = [{f"{matches}_{i}_{j}": a for j, a in enumerate(c.aggregates(other))} for i, c in enumerate(checks)]
+    how = "inner" if all(check.skips_unmatched for check in checks) and not keep_all else "left"
+    aggregates = reduce(operator.or_, wanted, {matches: F.count("*")})
+    joined = table.with_rows(with_summary(table, other, first.on, aggregates, how, first._null_as()))
+
+    def verdict_of(check: RelationCheck, figures: Mapping[str, Column]) -> Verdict:
+        verdict = check.verdict(joined, [F.col(name) for name in figures])
+        return verdict.only_where(F.isnotnull(matches)) if check.skips_unmatched else verdict
+
+    return joined, list(map(verdict_of, checks, wanted))
+
+
+@dataclass(frozen=True)
+class References(RelationCheck):
     """The row's key must occur in the input ``other``. A null key fails.
 
-    With ``fan_out`` a row passes once per match. With ``silent_pass`` a pass has no message.
+    With ``fan_out`` a row passes once per match. With ``silent_pass`` a pass has no message. With ``having``,
+    only the rows of ``other`` in which that column is set can match.
     """
 
-    other: str
-    on: JoinColumns
     message: str | None = None
     fan_out: bool = False
     silent_pass: bool = False
+    having: str | None = field(default=None, kw_only=True)
 
     default_message = "{columns} matches no row of {other}"
 
-    def judge(self, table: Table, inputs: Inputs) -> DataFrame:
-        counts = {"_matches": F.count("*")}
-        matched = with_summary(table, inputs[self.other], self.on, counts, null_as=self._null_as())
-        default = self.default_message.format(columns=", ".join(column_pairs(self.on)), other=self.other)
-        verdict = fail_when(F.isnull("_matches"), self.message or default, self.silent_pass)
-        if self.fan_out:
-            verdict = verdict._replace(copies=_at_least_one("_matches"))
-        return findings_of(table.with_rows(matched), verdict)
+    def aggregates(self, other: Table) -> list[Column]:
+        return [F.count(other.col(self.having) if self.having else "*")]
 
-    def _null_as(self) -> Mapping[str, Any]:
-        return {}
+    def verdict(self, table: Table, figures: list[Column]) -> Verdict:
+        default = self.default_message.format(columns=", ".join(column_pairs(self.on)), other=self.other)
+        verdict = fail_when(or_zero(figures[0]) == 0, self.message or default, self.silent_pass)
+        return verdict._replace(copies=_at_least_one(figures[0])) if self.fan_out else verdict
 
 
 @dataclass(frozen=True)
@@ -109,15 +159,13 @@ class Role:
 
 
 @dataclass(frozen=True)
-class HasChildRoles(Check):
+class HasChildRoles(RelationCheck):
     """The row needs a child in ``other`` for each role; one child may fill several.
 
     The first empty role is reported. With ``fan_out`` the finding, pass or fail, is repeated once for
     each way of picking one child per filled role.
     """
 
-    other: str
-    on: JoinColumns
     roles: Sequence[Role]
     fan_out: bool = False
 
@@ -130,38 +178,37 @@ class HasChildRoles(Check):
 
     def role_counts(self, children: Table) -> dict[str, Column]:
         """Aggregates that count the children in each role. Counts of separate loads can be added."""
-        return {name: F.count_if(children.meets(role.when)) for name, role in zip(self.count_columns, self.roles)}
+        return dict(zip(self.count_columns, self.aggregates(children)))
 
     def judge_counts(self, counted: Table) -> DataFrame:
         """Judge parents that already have the columns of `role_counts`, null counting as none."""
-        counts = self.count_columns
-        empty = [(or_zero(count) == 0, role.message) for count, role in zip(counts, self.roles)]
-        verdict = fail_when(any_of(condition for condition, _ in empty), first_case(empty))
-        if self.fan_out:
-            verdict = verdict._replace(copies=reduce(operator.mul, map(_at_least_one, counts)))
-        return findings_of(counted, verdict)
+        return findings_of(counted, self.verdict(counted, [F.col(name) for name in self.count_columns]))
 
-    def judge(self, table: Table, inputs: Inputs) -> DataFrame:
-        children = inputs[self.other]
-        counted = with_summary(table, children, self.on, self.role_counts(children))
-        return self.judge_counts(table.with_rows(counted))
+    def aggregates(self, other: Table) -> list[Column]:
+        return [F.count_if(other.meets(role.when)) for role in self.roles]
+
+    def verdict(self, table: Table, figures: list[Column]) -> Verdict:
+        empty = [(or_zero(count) == 0, role.message) for count, role in zip(figures, self.roles)]
+        verdict = fail_when(any_of(condition for condition, _ in empty), first_case(empty))
+        return verdict._replace(copies=reduce(operator.mul, map(_at_least_one, figures))) if self.fan_out else verdict
 
 
 @dataclass(frozen=True)
-class ChildSumEquals(Check):
+class ChildSumEquals(RelationCheck):
     """The row's ``total`` must equal the sum of ``part`` over its children in ``other``.
 
     Rows without children give no finding. A null total passes, and so do parts that are all null.
     """
 
-    other: str
-    on: JoinColumns
     total: str
     part: str
     message: str | None = None
 
-    def judge(self, table: Table, inputs: Inputs) -> DataFrame:
-        children = inputs[self.other]
-        summed = with_summary(table, children, self.on, {"_sum": F.sum(children.col(self.part))}, "inner")
+    skips_unmatched = True
+
+    def aggregates(self, other: Table) -> list[Column]:
+        return [F.sum(other.col(self.part))]
+
+    def verdict(self, table: Table, figures: list[Column]) -> Verdict:
         message = self.message or f"Sum of {self.part} does not equal {self.total}"
-        return findings_of(table.with_rows(summed), fail_when(table.col(self.total) != F.col("_sum"), message))
+        return fail_when(table.col(self.total) != figures[0], message)

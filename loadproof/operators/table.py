@@ -1,5 +1,6 @@
 """An input as the checks see it: rows, the column that identifies a record, and how text compares."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -51,6 +52,7 @@ class Table:
     @property
     def record_id(self) -> Column:
         """The id of each row, as a long."""
+        self.require_integer_id()
         return (self.col(self.id_column) if self.id_column else F.lit(None)).cast("long")
 
     def with_rows(self, rows: DataFrame) -> Self:
@@ -70,6 +72,14 @@ class Table:
         if name not in self._types:
             raise RuleError(f"input '{self.name}' has no column '{name}'")
 
+    def require_integer_id(self) -> None:
+        """Reject an id column whose values a finding's ``record_id`` could not hold."""
+        if self.id_column:
+            self.require(self.id_column)
+            kind = self._types[self.id_column]
+            if not re.fullmatch(r"(tiny|small|big)?int|decimal\((\d|1[0-8]),0\)", kind):
+                raise RuleError(f"the id '{self.id_column}' of input '{self.name}' is {kind}, not an integer")
+
     def col(self, name: str) -> Column:
         """A column as stored."""
         self.require(name)

@@ -16,11 +16,14 @@ from loadproof.operators.findings import (
     FINDING_COLUMNS,
     WAIVED,
     Check,
+    Verdict,
+    failures,
     merge_equal,
     spell_out,
     with_status,
 )
 from loadproof.operators.joins import lookup, union_all
+from loadproof.operators.relation_checks import RelationCheck, shared_verdicts
 from loadproof.operators.row_checks import RowCheck
 from loadproof.operators.table import Condition, JoinColumns, Table, column_pairs
 from loadproof.operators.table_checks import ManualItem, NotEmpty, no_input
@@ -174,6 +177,33 @@ class RulePack:
 
         return self._over_scans(staging, spelled_out).select(*FINDING_COLUMNS)
 
+    def flag_failures(self, staging: Staging, input_name: str) -> DataFrame:
+        """Every row of an input with unique ids, and whether it ``fails`` any rule. Findings must name its records.
+
+        Rules on the input itself are folded into one flag as its rows pass by, so it is scanned once and no
+        findings are made. Only the failing ids of other rules are joined to it.
+        """
+        table = staging[input_name]
+        in_passing = [rule for rule in self.rules if rule.input == input_name and _is_plain(rule)]
+        flagged = table.with_rows(table.rows.withColumn("fails", F.lit(False)))
+        # Row checks come first, so that their columns need not go through the joins.
+        for rules in sorted(_by_scan(in_passing), key=lambda rules: isinstance(rules[0].check, RelationCheck)):
+            flagged, verdicts = _verdicts(rules, flagged, staging, keep_all=True)
+            fails = F.col("fails") | any_of(verdict.status.eqNullSafe(FAIL) for verdict in verdicts)
+            flagged = flagged.with_rows(flagged.rows.withColumn("fails", fails))
+        rows = flagged.rows
+        if others := [rule for rule in self.rules if rule not in in_passing]:
+            failed = failures(RulePack(others).findings(staging)).selectExpr("record_id AS _failed").distinct()
+            rows = rows.join(failed, table.record_id == F.col("_failed"), "left")
+            rows = rows.withColumn("fails", F.expr("fails OR _failed IS NOT NULL"))
+        return rows.select(*table.rows.columns, "fails")
+
+    def require_integer_ids(self, staging: Staging) -> None:
+        """Reject a rule whose findings would be identified by anything but an integer. No data is read."""
+        for rule in self.rules:
+            if rule.input:
+                (_checked_table(rule, staging) if rule.record_id else staging[rule.input]).require_integer_id()
+
     def area_by_area(self, spark: SparkSession, build: Callable[[Self], DataFrame]) -> DataFrame:
         """Store what ``build`` makes of each area's rules in the shared folder, and return all those rows.
 
@@ -194,13 +224,26 @@ class RulePack:
         """Build one frame for each set of rules that can share a scan, and append the frames."""
         if not self.rules:
             return empty_table(staging.spark, COUNTED_SCHEMA)
-        scans: dict[Hashable, list[Rule]] = {}
-        for position, rule in enumerate(self.rules):
-            # A check that joins keeps a scan of its own, so that only its few columns are shuffled.
-            shares = isinstance(rule.check, RowCheck) and not rule.parents
-            scan = (rule.input, rule.record_id, rule.distinct) if shares else position
-            scans.setdefault(scan, []).append(rule)
-        return union_all(in_parallel(staging.spark, build, scans.values()))
+        return union_all(in_parallel(staging.spark, build, _by_scan(self.rules)))
+
+
+def _by_scan(rules: Sequence[Rule]) -> list[list[Rule]]:
+    """Group the rules that can share a scan: an input's row checks, and its checks of one relation.
+
+    Each relation keeps a scan of its own, so that only its few columns are shuffled.
+    """
+    scans: dict[Hashable, list[Rule]] = {}
+    for position, rule in enumerate(rules):
+        shares = isinstance(rule.check, RowCheck | RelationCheck) and not rule.parents
+        relation = rule.check.relation if isinstance(rule.check, RelationCheck) else None
+        scans.setdefault((rule.input, rule.record_id, rule.distinct, relation) if shares else position, []).append(rule)
+    return list(scans.values())
+
+
+def _is_plain(rule: Rule) -> bool:
+    """Whether the rule's verdict on a row of its input is final, and about that row."""
+    adjusted = rule.parents or rule.record_id or rule.waived or rule.waived_when_null
+    return isinstance(rule.check, RowCheck | RelationCheck) and not adjusted
 
 
 def _require_known(kind: str, names: Iterable[str], known: Sequence[str]) -> None:
@@ -215,19 +258,23 @@ def _ids_can_repeat(rule: Rule, staging: Staging) -> bool:
     return bool(rule.parents or rule.record_id) or not (table.unique_ids or isinstance(rule.check, NotEmpty))
 
 
+def _checked_table(rule: Rule, staging: Staging) -> Table:
+    """The rule's input, with its parents' columns and under the id that its findings have."""
+    table = staging[rule.input] if rule.input else no_input(staging.spark)
+    for parent in rule.parents:
+        table = parent.attach(table, staging)
+    return replace(table, id_column=rule.record_id, unique_ids=False) if rule.record_id else table
+
+
 def _judge(rules: Sequence[Rule], staging: Staging, carry: Sequence[str] = ()) -> DataFrame:
     """The counted findings of rules that share a scan."""
     first = rules[0]
-    table = staging[first.input] if first.input else no_input(staging.spark)
-    for parent in first.parents:
-        table = parent.attach(table, staging)
-    if first.record_id:
-        table = replace(table, id_column=first.record_id, unique_ids=False)
+    table = _checked_table(first, staging)
     carried = [name for name in carry if name in table.rows.columns]
     for_waivers = sorted({name for rule in rules for name in rule.waived_when_null} - set(carried))
     table = replace(table, carry=carried + for_waivers)
 
-    findings = _judge_alone(first, table, staging) if len(rules) == 1 else _judge_together(rules, table)
+    findings = _judge_alone(first, table, staging) if len(rules) == 1 else _judge_together(rules, table, staging)
     if allowed := [_is_allowed(rule, table) for rule in rules if rule.waived or rule.waived_when_null]:
         status = F.when((F.col("status") == FAIL) & any_of(allowed), WAIVED).otherwise(F.col("status"))
         findings = findings.withColumn("status", status).drop(*for_waivers)
@@ -246,14 +293,24 @@ def _judge_alone(rule: Rule, table: Table, staging: Staging) -> DataFrame:
     return rule.label(rule.check.judge(table.only(rule.only) if rule.only else table, staging))
 
 
-def _judge_together(rules: Sequence[Rule], table: Table) -> DataFrame:
-    """Give each row the findings of several row checks in one pass."""
+def _verdicts(
+    rules: Sequence[Rule], table: Table, staging: Staging, keep_all: bool = False
+) -> tuple[Table, list[Verdict]]:
+    """The table with all that rules of one scan need, and their verdicts on its rows."""
+    checks = [rule.check for rule in rules]
+    if isinstance(checks[0], RelationCheck):
+        table, verdicts = shared_verdicts(checks, table, staging, keep_all)
+    else:
+        verdicts = [check.verdict(table) for check in checks]
+    return table, [v.only_where(table.meets(rule.only)) if rule.only else v for rule, v in zip(rules, verdicts)]
+
+
+def _judge_together(rules: Sequence[Rule], table: Table, staging: Staging) -> DataFrame:
+    """Give each row the findings of several rules in one pass."""
+    table, verdicts = _verdicts(rules, table, staging)
     cells: list[Column] = []
-    for rule in rules:
-        verdict = rule.check.verdict(table)
-        if rule.only:
-            verdict = verdict._replace(status=F.when(table.meets(rule.only), verdict.status))
+    for rule, verdict in zip(rules, verdicts):
         cells += [F.lit(rule.area), F.lit(rule.checklist), *verdict.columns()]
     stacked = F.stack(F.lit(len(rules)), *cells).alias("area", "checklist", "status", "message", "copies")
     findings = table.rows.select(table.record_id.alias("record_id"), stacked, *map(table.col, table.carry))
-    return findings.where("status IS NOT NULL") if any(rule.only for rule in rules) else findings
+    return findings.where("status IS NOT NULL")
