@@ -7,7 +7,7 @@ from loadproof.functions import or_zero
 from loadproof.land.layout import Source, open_staging
 from loadproof.land.rules import COMBINATION_CODES, LAND_RULES, WELL_MEASURES
 from loadproof.operators.findings import FAIL, failures
-from loadproof.operators.joins import lookup, never_broadcast, union_all
+from loadproof.operators.joins import never_broadcast, pair_up, union_all
 from loadproof.sources.staging import Staging
 
 # Each accounting feed: its input and number column, then the staging table and column that it mirrors.
@@ -77,7 +77,7 @@ def well_value_differences(spark: SparkSession, source: Source) -> DataFrame:
     # With distinct feed values, the join gives each well and measure at most one row that is not a result.
     sent = feed.rows.select(feed.key("well_number").alias("number"), per_measure("", "feed_value")).distinct()
     return (
-        lookup(held, never_broadcast(sent), ["number", "measure"], "inner")
+        pair_up(never_broadcast(held), never_broadcast(sent), ["number", "measure"])
         .where("feed_value != asset_value")
         .selectExpr("asset_id", "measure", "feed_value", "asset_value", "feed_value - asset_value AS difference")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadproof.land.layout import Source, open_staging
 from loadproof.operators.graph import connected_components
-from loadproof.operators.joins import lookup
+from loadproof.operators.joins import lookup, pair_up
 from loadproof.operators.similarity import near_pairs
 from loadproof.operators.table import Table
 from loadproof.session import in_parallel
@@ -35,9 +35,9 @@ def owner_match_candidates(spark: SparkSession, source: Source, *, max_edits: in
         return materialize(unknown.withColumnRenamed("name", "text").distinct(), "unmatched-owners")
 
     owners, feed = in_parallel(spark, unmatched, [(loaded, sent), (sent, loaded)])
-    names = near_pairs(owners, feed, max_edits)
-    pairs = lookup(names, owners.selectExpr("owner_id", "text AS left_text"), "left_text", "inner")
-    pairs = lookup(pairs, feed.selectExpr("number AS feed_owner_number", "text AS right_text"), "right_text", "inner")
+    names = materialize(near_pairs(owners, feed, max_edits), "near-names")
+    pairs = pair_up(names, owners.selectExpr("owner_id", "text AS left_text"), "left_text")
+    pairs = pair_up(pairs, feed.selectExpr("number AS feed_owner_number", "text AS right_text"), "right_text")
     return pairs.groupBy("owner_id", "feed_owner_number").agg(F.min("distance").alias("distance"))
 
 

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from loadproof.land.checks import by_subject
 from loadproof.land.layout import open_staging
 from loadproof.land.rules import LAND_RULES
+from loadproof.land.triage import causes, owners, rollups
 from loadproof.operators.findings import COUNTED_SCHEMA, spell_out
-from loadproof.operators.joins import lookup, union_all
+from loadproof.operators.joins import lookup, pair_up, union_all
 from loadproof.operators.report import example_ids, message_digest
 from loadproof.operators.row_checks import RowCheck
+from loadproof.orders.jobs import ORDER_RULES
+from loadproof.plans.rule_file import read_rule_file
 from loadproof.plans.rules import RulePack
-from tests.support import assert_rows, executed_plan, frame, settings
+from loadproof.sources.staging import Staging
+from tests.support import assert_rows, executed_plan, frame, largest_task_share, settings
 
 # Settings under which Spark treats small tables as it would huge ones.
 AS_IF_HUGE = {
@@ -82,3 +86,44 @@ def test_top_five_lists_are_cut_before_their_shuffle(spark, top_five):
         "string(id % 2) AS checklist", "id AS record_id", "if(id < 0, '', 'FAIL') AS status", "string(id) AS message"
     )
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(top_five(log)))
+
+
+def test_pairing_up_is_an_inner_join(spark):
+    left = spark.range(700).selectExpr("if(id < 400, 0, nullif(id % 90, 5)) AS key", "id AS a")
+    right = spark.range(400).selectExpr("int(if(id < 250, 0, nullif(id % 120, 7))) AS key", "id AS b")
+    assert_rows(pair_up(left, right, "key"), left.join(right, "key"))
+
+
+def test_the_differences_under_one_well_number_are_made_by_many_tasks(spark, land):
+    staging = land(
+        asset=[{"asset_id": n, "asset_number": "0", "wi_calc": -1} for n in range(2000)],
+        acctg_feed=[{"feed_name": "WELL", "well_number": "0", "wi": n} for n in range(2000)],
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        differences = causes.well_value_differences(spark, staging)
+        assert differences.count() == 2000**2
+        assert largest_task_share(differences) < 0.1
+
+
+def test_the_candidates_under_one_owner_name_are_made_by_many_tasks(spark, land, monkeypatch):
+    joins = []
+    monkeypatch.setattr(owners, "pair_up", lambda *sides: joins.append(pair_up(*sides)) or joins[-1])
+    staging = land(
+        land_owner=[{"owner_id": n, "owner_name": "UNKNOWN"} for n in range(2000)],
+        acctg_feed=[{"feed_name": "OWNER", "owner_number": str(n), "owner_name": "UNKNOWN"} for n in range(2000)],
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        assert owners.owner_match_candidates(spark, staging).count() == 2000**2
+        assert largest_task_share(joins[-1]) < 0.1
+
+
+def test_rules_on_one_relation_share_its_aggregate_and_keep_their_findings(spark, hostile_folder):
+    layout, pack = read_rule_file(ORDER_RULES)
+    staging, pack = Staging(spark, layout, hostile_folder), pack.select("order_line_roles", "order_total")
+    assert executed_plan(pack.log_rows(staging)).count("FileScan") == 2
+    assert_rows(pack.log_rows(staging), union_all(RulePack([rule]).log_rows(staging) for rule in pack.rules))
+
+
+def test_readiness_flags_each_table_in_one_pass(spark, sample_folder):
+    plan = rollups.agreement_readiness(spark, sample_folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") <= 17
