@@ -1,12 +1,13 @@
 """A Parquet table that grows by numbered batches."""
 
 from collections.abc import Sequence
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from loadproof.sources.storage import child, committed_folders, empty_table, write_folder
+from loadproof.sources.storage import SUCCESS_MARKER, child, committed_folders, empty_table, exists, write_folder
 
 BATCH = "batch"
 
@@ -29,6 +30,10 @@ class BatchTable:
         names = committed_folders(self.spark, self.location)
         return sorted(int(name.removeprefix(f"{BATCH}=")) for name in names)
 
+    def batches_after(self, batch: int) -> list[int]:
+        """The unbroken run of committed batches that follows one, found without listing the others."""
+        return list(takewhile(lambda n: exists(self.spark, child(self._folder(n), SUCCESS_MARKER)), count(batch + 1)))
+
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store the rows as the given batch."""
         write_folder(rows.select(self.schema.names), self._folder(batch))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from loadproof.session import STREAM_SETTINGS, default_settings
 from loadproof.sources.batches import BATCH, BatchTable, newest_rows
 from loadproof.sources.staging import Staging
 from loadproof.sources.storage import child, write_folder
@@ -70,9 +71,13 @@ class StoredStream:
         self._snapshots = BatchTable(changes.sparkSession, child(output, "snapshots"), self._changes.schema)
 
     def start(self, **trigger: Any) -> StreamingQuery:
-        """Start or resume the query. The arguments are those of ``DataStreamWriter.trigger``."""
+        """Start or resume the query. The arguments are those of ``DataStreamWriter.trigger``.
+
+        Its state is kept in RocksDB, unless the session names another store.
+        """
         writer = self._stream.writeStream.outputMode("update").option("checkpointLocation", self._checkpoint)
-        return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self._store).start()
+        with default_settings(self._stream.sparkSession, STREAM_SETTINGS):
+            return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self._store).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then stop."""
@@ -90,17 +95,18 @@ class StoredStream:
             write_folder(batch, self._pending)
             batch = self._stream.sparkSession.read.schema(batch.schema).parquet(self._pending)
         self._changes.write(self._finish(batch) if self._finish else batch, number)
-        if self._merge and len(self._since_snapshot()[1]) >= BATCHES_PER_SNAPSHOT:
-            self._snapshots.write(self._current(), number)
-
-    def _since_snapshot(self) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the batches that it does not cover."""
-        snapshot = self._snapshots.batches()[-1:]
-        return snapshot, [number for number in self._changes.batches() if number > max(snapshot, default=-1)]
+        # Spark numbers the batches without gaps, so a batch knows what to merge without listing the earlier ones.
+        if self._merge and (number + 1) % BATCHES_PER_SNAPSHOT == 0:
+            previous = number - BATCHES_PER_SNAPSHOT
+            self._snapshots.write(self._merged(previous, range(previous + 1, number + 1)), number)
 
     def _current(self) -> DataFrame:
         if not self._merge:
             return self._changes.read()
-        snapshot, later = self._since_snapshot()
-        stored = self._snapshots.read_numbered(snapshot).union(self._changes.read_numbered(later))
-        return self._merge(stored).drop(BATCH)
+        snapshot = max(self._snapshots.batches(), default=-1)
+        return self._merged(snapshot, self._changes.batches_after(snapshot))
+
+    def _merged(self, snapshot: int, later: Sequence[int]) -> DataFrame:
+        """A snapshot, or nothing for -1, brought up to date with later batches."""
+        earlier = self._snapshots.read_numbered([snapshot] if snapshot >= 0 else [])
+        return self._merge(earlier.union(self._changes.read_numbered(later))).drop(BATCH)

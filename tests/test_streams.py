@@ -114,3 +114,17 @@ def test_a_group_of_repeated_tracts_keeps_one_row_when_a_lower_id_joins_it(land,
     assert_rows(deliver([{"asset_tract_id": 5}, {"asset_tract_id": 6, "lot": "A"}]), [])
     assert_rows(deliver([{"asset_tract_id": 9, "lot": " ", "twp": 0}]), [(5, 9, 2)])
     assert_rows(deliver([{"asset_tract_id": 2, "asset_id": -1}]), [(2, 9, 3)])
+
+
+def test_state_is_kept_in_rocksdb_even_if_the_session_does_not_ask_for_it(spark, land, deliveries, output):
+    assert "HDFSBacked" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    deliveries(watches.watch_well_tract_duplicates, land(), "asset_tract")([{"asset_tract_id": 5}])
+    assert "RocksDBStateStoreProvider" in Path(output, "checkpoint", "offsets", "0").read_text()
+
+
+def test_no_batch_lists_the_batches_before_it(land, deliveries, monkeypatch):
+    listed, batches = [], BatchTable.batches
+    monkeypatch.setattr(BatchTable, "batches", lambda table: listed.append(Path(table.location).name) or batches(table))
+    deliver = deliveries(watches.watch_well_tract_duplicates, land(), "asset_tract")
+    assert_rows(deliver(*([{"asset_tract_id": n}] for n in range(5))), [(0, 4, 5)])
+    assert listed == ["snapshots"]
