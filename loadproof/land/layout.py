@@ -1,4 +1,4 @@
-"""The staging area of a land system: twelve tables that hold the audit's 24 inputs.
+"""The staging area of a land system: the audit's 24 inputs, packed into twelve tables or each in its own.
 
 An *agreement* (a lease, contract or deed) covers *tracts* of land. Each tract is shared among owners by
 its division of interest, one *interest line* (``tract_doi``) per owner. An agreement's *provisions* are
@@ -16,6 +16,30 @@ _LOCATION = """
     state_abbr string, county string, twp int, twp_dir string, rng int, rng_dir string,
     sec string, survey string, abstract string, block string"""
 
+# The columns of the parents that hold lists, of those lists' elements, and of the well feed.
+_PROVISION = f"""
+    provision_id bigint, agreement_id bigint, provision_type_code string, yes_no string,
+    first_call_date date, last_call_date date, frequency int, frequency_unit string,
+    provision_amount {_MONEY}, paid_by_code string, jib_category_code string"""
+_BILL_TO = "bill_to_id bigint, bill_to_number string"
+_UNIT = "area_id bigint, hierarchy_id bigint, area_name string, area_legal string, area_description string"
+_UNIT_TRACT = f"""
+    area_tract_id bigint, tract_number string, state_abbr string, county string,
+    tract_legal string, allocation_factor {_SHARE}"""
+_WELL = f"""
+    asset_id bigint, asset_number string, asset_name string, asset_class_code string,
+    asset_type_code string, asset_status_code string, area_id bigint, api_number string,
+    wi_calc {_SHARE}, orri_calc {_SHARE}, ri_calc {_SHARE}, nri_oil_calc {_SHARE}, nri_gas_calc {_SHARE},
+    apo_wi_calc {_SHARE}, apo_nri_calc {_SHARE}"""
+_WELL_INTEREST = f"""
+    asset_interest_id bigint, wi {_SHARE}, orri {_SHARE}, ri {_SHARE}, nri_oil {_SHARE},
+    nri_gas {_SHARE}, apo_wi {_SHARE}, apo_nri_oil {_SHARE}, apo_nri_gas {_SHARE}, apo_ori {_SHARE},
+    apo_ri {_SHARE}, bcp_wi {_SHARE}, acp_wi {_SHARE}"""
+_OWNER = "owner_id bigint, owner_number string, owner_name string, active_flag int"
+_WELL_FEED = f"""
+    well_number string, wi {_SHARE}, orri {_SHARE}, ri {_SHARE}, nri_oil {_SHARE},
+    nri_gas {_SHARE}, apo_wi {_SHARE}, apo_nri {_SHARE}"""
+
 SCHEMAS = {
     "agreement": """
         agreement_id bigint, class_code string, type_code string, rights_type_code string,
@@ -32,41 +56,20 @@ SCHEMAS = {
         doi_id bigint, agreement_tract_id bigint, interest_type_code string, company_int int,
         owner_number string, owner_name string, interest_decimal {_SHARE}, billing_decimal {_SHARE},
         conveyed_decimal {_SHARE}, extracted_at timestamp_ntz""",
-    "provision": f"""
-        provision_id bigint, agreement_id bigint, provision_type_code string, yes_no string,
-        first_call_date date, last_call_date date, frequency int, frequency_unit string,
-        provision_amount {_MONEY}, paid_by_code string, jib_category_code string,
-        bill_tos array<struct<bill_to_id bigint, bill_to_number string>>""",
+    "provision": f"{_PROVISION}, bill_tos array<struct<{_BILL_TO}>>",
     "payee": f"""
         payee_id bigint, provision_id bigint, payee_amount {_MONEY}, owner_number string,
         payment_method_code string""",
-    "land_area": f"""
-        area_id bigint, hierarchy_id bigint, area_name string, area_legal string, area_description string,
-        team_ids array<bigint>,
-        tracts array<struct<
-            area_tract_id bigint, tract_number string, state_abbr string, county string,
-            tract_legal string, allocation_factor {_SHARE}>>""",
-    "asset": f"""
-        asset_id bigint, asset_number string, asset_name string, asset_class_code string,
-        asset_type_code string, asset_status_code string, area_id bigint, api_number string,
-        wi_calc {_SHARE}, orri_calc {_SHARE}, ri_calc {_SHARE}, nri_oil_calc {_SHARE}, nri_gas_calc {_SHARE},
-        apo_wi_calc {_SHARE}, apo_nri_calc {_SHARE},
-        interests array<struct<
-            asset_interest_id bigint, wi {_SHARE}, orri {_SHARE}, ri {_SHARE}, nri_oil {_SHARE},
-            nri_gas {_SHARE}, apo_wi {_SHARE}, apo_nri_oil {_SHARE}, apo_nri_gas {_SHARE}, apo_ori {_SHARE},
-            apo_ri {_SHARE}, bcp_wi {_SHARE}, acp_wi {_SHARE}>>""",
+    "land_area": f"{_UNIT}, team_ids array<bigint>, tracts array<struct<{_UNIT_TRACT}>>",
+    "asset": f"{_WELL}, interests array<struct<{_WELL_INTEREST}>>",
     "asset_tract": f"""
         asset_tract_id bigint, asset_id bigint, tract_number string, {_LOCATION},
         quartering string, lot string, asset_tract_legal string, allocation_factor {_SHARE}""",
     "cross_reference": """
         cross_reference_id bigint, parent_type_code string, parent_id bigint, parent_tract_id bigint,
         child_type_code string, child_id bigint, child_tract_id bigint""",
-    "land_owner": """
-        owner_id bigint, owner_number string, owner_name string, active_flag int, address_ids array<bigint>""",
-    "acctg_feed": f"""
-        feed_name string, well_number string, wi {_SHARE}, orri {_SHARE}, ri {_SHARE}, nri_oil {_SHARE},
-        nri_gas {_SHARE}, apo_wi {_SHARE}, apo_nri {_SHARE}, owner_number string, owner_name string,
-        extracted_at timestamp_ntz""",
+    "land_owner": f"{_OWNER}, address_ids array<bigint>",
+    "acctg_feed": f"feed_name string, {_WELL_FEED}, owner_number string, owner_name string, extracted_at timestamp_ntz",
     "setup_list": f"""
         setup_id bigint, list_name string, display_name string, company_code string, class_code string,
         type_code string, rights_type_code string, tract_status_code string,
@@ -91,7 +94,16 @@ RECORD_TABLES = {
 AGREEMENT_END, WELL_END = "AGR", "AST"
 LINKED_TABLES = {AGREEMENT_END: ("agreement", "agreement_tract"), WELL_END: ("asset", "asset_tract")}
 
-_SETUP_LISTS = ("company", "code_combination", "tract_status", "geo_basin", "formation", "hierarchy", "landgrid")
+# The lookup lists, each with the columns that the audit reads from it besides its id.
+_SETUP_LISTS = {
+    "company": ["company_code string"],
+    "code_combination": ["class_code string, type_code string, rights_type_code string, tract_status_code string"],
+    "tract_status": ["tract_status_code string, tract_status_category_code string"],
+    "geo_basin": [],
+    "formation": ["geo_basin_id bigint"],
+    "hierarchy": ["geo_basin_id bigint"],
+    "landgrid": [_LOCATION, "parcel_id string"],
+}
 
 LAND_LAYOUT = Layout(
     schemas=SCHEMAS,
@@ -111,6 +123,26 @@ LAND_LAYOUT = Layout(
     },
 )
 
+# The same inputs for a client who keeps each in a flat table of its own, children with their parent's id.
+SEPARATE_LAYOUT = Layout(
+    schemas={
+        **{table: SCHEMAS[table] for table in RECORD_TABLES},
+        "provision": _PROVISION,
+        "bill_to": f"provision_id bigint, {_BILL_TO}",
+        "land_area": _UNIT,
+        "area_team": "area_id bigint, team_id bigint",
+        "area_tract": f"area_id bigint, {_UNIT_TRACT}",
+        "asset": _WELL,
+        "asset_interest": f"asset_id bigint, {_WELL_INTEREST}",
+        "land_owner": _OWNER,
+        "owner_address": "owner_id bigint, address_id bigint",
+        **{name: ", ".join(["setup_id bigint", *columns]) for name, columns in _SETUP_LISTS.items()},
+        "well_feed": _WELL_FEED,
+        "owner_feed": "owner_number string, owner_name string",
+    },
+    inputs={name: Input(name, packed.id_column, packed.unique_ids) for name, packed in LAND_LAYOUT.inputs.items()},
+)
+
 Source = str | Staging
 """What every land job reads: a staging folder, or a `Staging` that is already bound."""
 

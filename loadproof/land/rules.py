@@ -4,6 +4,9 @@ Messages are part of the stored log, and earlier logs are compared by them. So t
 including its uneven spelling.
 """
 
+from dataclasses import replace
+
+from loadproof.land.layout import LAND_LAYOUT
 from loadproof.operators.duplicates import NoDuplicates
 from loadproof.operators.findings import CHECK, PASS
 from loadproof.operators.links import Reciprocal
@@ -107,6 +110,18 @@ INTEREST_SHARES = [
     "apo_wi", "apo_nri_oil", "apo_nri_gas", "apo_ori", "apo_ri", "bcp_wi", "acp_wi",
 ]
 
+# A tract's acreages, with their labels.
+TRACT_ACRES = {
+    "gross_acres": "GrossAcres",
+    "gross_reported_acres": "GrossReportedAcres",
+    "first_party_net_acres_calc": "FirstPartyNetAcresCalc",
+    "group_net_acres_calc": "GroupNetAcresCalc",
+    "company_net_acres_calc": "CompanyNetAcresCalc",
+    "company_nria_calc": "CompanyNRIACalc",
+    "responsible_net_acres_calc": "ResponsibleNetAcresCalc",
+    "net_mineral_acres_calc": "NetMineralAcresCalc",
+}
+
 # The columns of an agreement's primary term, with their labels.
 PRIMARY_TERM = {"term": "Term", "term_unit": "TermUnit", "expire_date_calc": "ExpireDateCalc"}
 
@@ -216,16 +231,6 @@ def _agreement_rules() -> list[Rule]:
 
 def _tract_rules() -> list[Rule]:
     rule = rules_on("AgreementTract", "agreement_tract")
-    acres = {
-        "gross_acres": "GrossAcres",
-        "gross_reported_acres": "GrossReportedAcres",
-        "first_party_net_acres_calc": "FirstPartyNetAcresCalc",
-        "group_net_acres_calc": "GroupNetAcresCalc",
-        "company_net_acres_calc": "CompanyNetAcresCalc",
-        "company_nria_calc": "CompanyNRIACalc",
-        "responsible_net_acres_calc": "ResponsibleNetAcresCalc",
-        "net_mineral_acres_calc": "NetMineralAcresCalc",
-    }
     depths = {
         "formation_from_calc": "FormationsFromCalc",
         "formation_to_calc": "FormationsToCalc",
@@ -238,8 +243,8 @@ def _tract_rules() -> list[Rule]:
     ]
     return [
         rule("tract_area", Required("area_id", "AgreementTract is not tied to an Area (AreaID is missing)")),
-        rule("tract_acreage", RequiredAll(missing_fragments(**acres))),
-        rule("tract_net_vs_gross", OrderedPairs(at_most, labels=acres)),
+        rule("tract_acreage", RequiredAll(missing_fragments(**TRACT_ACRES))),
+        rule("tract_net_vs_gross", OrderedPairs(at_most, labels=TRACT_ACRES)),
         rule("tract_formations", RequiredAll(missing_fragments(**depths))),
         rule(
             "tract_landgrid",
@@ -503,3 +508,15 @@ LAND_RULES = RulePack(
     ],
     guidance=GUIDANCE,
 )
+
+
+def _with_child_table(rule: Rule) -> Rule:
+    """A rule that looks into a list column, turned into one that looks for rows of the child's own table."""
+    if not isinstance(check := rule.check, HasElement):
+        return rule
+    name, child = next(item for item in LAND_LAYOUT.inputs.items() if item[1].elements == check.column)
+    return replace(rule, check=HasChild(name, child.parent_column, check.message, check.fan_out, having=check.field))
+
+
+# The same checks for `loadproof.land.layout.SEPARATE_LAYOUT`.
+SEPARATE_TABLE_RULES = replace(LAND_RULES, rules=[_with_child_table(rule) for rule in LAND_RULES.rules])
