@@ -1,6 +1,5 @@
 """Values and records that pass every check and still cannot be right."""
 
-from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,33 +7,41 @@ from pyspark.sql import functions as F
 
 from loadproof.functions import or_zero
 from loadproof.land.layout import Source, open_staging
-from loadproof.land.rules import LESSOR_LINES, LINKS_BOTH_WAYS, PAYMENTS
+from loadproof.land.rules import LESSOR_LINES, LINKS_BOTH_WAYS, PAYMENTS, TRACT_ACRES, WELL_MEASURES
 from loadproof.operators.duplicates import NoDuplicates
 from loadproof.operators.joins import union_all
 from loadproof.operators.relation_checks import with_summary
 from loadproof.session import in_parallel
 
-# The dates that old systems enter for 'unknown' and for 'never'.
-PLACEHOLDER_DATES = [date(1900, 1, 1), date(2099, 12, 31)]
+# Old systems enter a day of the first of these years for 'unknown', and one of the second for 'never'.
+UNKNOWN_YEAR, NEVER_YEAR = 1900, 2099
 
-# The interests that a well's lines hold under these names, and its header as <name>_calc.
-SUMMED_INTERESTS = ["wi", "orri", "ri", "nri_oil", "nri_gas", "apo_wi"]
+# Each interest that a well's header holds as <name>_calc, with the share of its lines that should add up to it.
+# The lines split the net revenue after payout by product; the header's figure is that for oil.
+SUMMED_INTERESTS = {measure: measure for measure in WELL_MEASURES} | {"apo_nri": "apo_nri_oil"}
 
 # A share is stored to eight places, so each line may be this much too high.
 _SHARE_PRECISION = Decimal("0.00000001")
 
 
 def implausible_values(spark: SparkSession, source: Source) -> DataFrame:
-    """List the values that are filled in, and so pass the audit, but are placeholders or impossible."""
+    """List the values that are filled in, and so pass the audit, but are placeholders or impossible.
+
+    These are any date in or beyond a placeholder year, any negative acreage, a last call before the first,
+    a payment or a payee's amount of zero or less, and a yes or no that is neither.
+    """
     staging = open_staging(spark, source)
     provision = staging["provision"]
+
+    def placeholders(*dates: str) -> list[tuple[str, str, Column]]:
+        return [(name, "placeholder_date", ~F.year(name).between(UNKNOWN_YEAR + 1, NEVER_YEAR - 1)) for name in dates]
+
     doubts: dict[str, list[tuple[str, str, Column]]] = {
-        "agreement": [("expire_date_calc", "placeholder_date", F.col("expire_date_calc").isin(PLACEHOLDER_DATES))],
-        "agreement_tract": [
-            (acres, "negative", F.col(acres) < 0)
-            for acres in ("gross_acres", "net_mineral_acres_calc", "company_net_acres_calc")
-        ],
+        "agreement": placeholders("expire_date_calc", "extended_exp_date_calc"),
+        "agreement_tract": [(acres, "negative", F.col(acres) < 0) for acres in TRACT_ACRES],
+        "payee": [("payee_amount", "not_positive", F.col("payee_amount") <= 0)],
         "provision": [
+            *placeholders("first_call_date", "last_call_date"),
             ("yes_no", "neither_yes_nor_no", ~provision.meets({"yes_no": ["YES", "NO"]})),
             ("last_call_date", "before_first_call", F.col("last_call_date") < F.col("first_call_date")),
             ("provision_amount", "not_positive", provision.meets(PAYMENTS) & (F.col("provision_amount") <= 0)),
@@ -83,17 +90,21 @@ def oversubscribed_tracts(spark: SparkSession, source: Source) -> DataFrame:
 def well_header_differences(spark: SparkSession, source: Source) -> DataFrame:
     """Show where a well's interest is not the sum of its interest lines, nulls read as 0.
 
-    The audit compares the header with accounting, so an error in the lines behind it goes unseen.
+    The audit compares the header with accounting, so an error in the lines behind it goes unseen. The lines of
+    a well that has lost them all add up to 0.
     """
     wells = open_staging(spark, source).table("asset")
 
-    def line_total(measure: str) -> Column:
+    def line_total(name: str) -> Column:
         def add(total: Column, share: Column) -> Column:
             return (total + or_zero(share)).cast("decimal(28,8)")
 
-        return F.aggregate(f"interests.{measure}", F.lit(0).cast("decimal(28,8)"), add)
+        return or_zero(F.aggregate(f"interests.{name}", F.lit(0).cast("decimal(28,8)"), add))
 
-    cells = [cell for m in SUMMED_INTERESTS for cell in (F.lit(m), or_zero(f"{m}_calc"), line_total(m))]
+    cells = [
+        cell
+        for measure, share in SUMMED_INTERESTS.items()
+        for cell in (F.lit(measure), or_zero(f"{measure}_calc"), line_total(share))
+    ]
     per_measure = F.stack(F.lit(len(SUMMED_INTERESTS)), *cells).alias("measure", "header_value", "line_total")
-    with_lines = wells.where(F.exists("interests", F.isnotnull))
-    return with_lines.select("asset_id", per_measure).where("header_value != line_total")
+    return wells.select("asset_id", per_measure).where("header_value != line_total")
