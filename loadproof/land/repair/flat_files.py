@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from loadproof.errors import StagingError
 from loadproof.land.layout import RECORD_TABLES, SCHEMAS
 from loadproof.operators.joins import union_all
-from loadproof.sources.csv_files import LINE_END, load_csv
+from loadproof.sources.csv_files import LINE_END, CsvFiles, load_csv
 from loadproof.sources.staging import table_location
 from loadproof.sources.storage import child
 
@@ -21,23 +21,25 @@ def load_flat_files(
     output: str,
     columns: Sequence[str] | None = None,
     line_end: str = LINE_END,
+    one_line_records: bool = False,
 ) -> DataFrame:
     """Load CSV files as a land table of the staging folder ``output``, with the table's declared types.
 
-    Nothing is inferred, so digit strings keep their leading zeros. Malformed records go to the folder
-    ``quarantine`` with their raw text. Returns every record's id, whether it was ``loaded`` and, if so,
-    its values.
+    Nothing is inferred or rounded, so digit strings keep their leading zeros. Lists are written as JSON. Records
+    that are malformed, or whose id is missing or repeated, go to the folder ``quarantine`` with their raw text.
+    Returns every record's id, whether it was ``loaded`` and, if so, its values.
 
     Args:
         columns: the columns that the files have, in order, if not all of the table's. The id is one.
         line_end: what ends a record.
+        one_line_records: no value holds a line end, so that many tasks can share a large file.
     """
     declared, key = StructType.fromDDL(SCHEMAS[table]), RECORD_TABLES[table]
     if columns and not {key} <= set(columns) <= set(declared.names):
         raise StagingError(f"the columns must include {key} and be among {', '.join(declared.names)}")
-    schema = StructType([declared[name] for name in columns]) if columns else declared
     quarantine = table_location(child(output, "quarantine"), table)
-    loaded, quarantined = load_csv(spark, files, schema, table_location(output, table), quarantine, line_end)
-    values = [name for name in schema.names if name != key]
+    given = CsvFiles(files, columns, line_end, one_line_records)
+    loaded, quarantined = load_csv(spark, given, declared, key, table_location(output, table), quarantine)
+    values = [name for name in columns or declared.names if name != key]
     held = quarantined.select(key, F.lit(False).alias("loaded"))
     return union_all([loaded.select(key, F.lit(True).alias("loaded"), *values), held])

@@ -5,6 +5,7 @@ and empty text is ``""``, so no text has to be reserved to stand for null.
 """
 
 import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from loadproof.errors import StorageError
+from loadproof.functions import first_case
+from loadproof.functions.parsing import parse
+from loadproof.operators.joins import lookup
 from loadproof.sources.storage import materialize, overlap, qualified, write_table
 
 RAW_RECORD = "raw_record"
@@ -27,6 +31,19 @@ _DIALECT = {
 }
 
 
+class CsvFiles(NamedTuple):
+    """A CSV file or a folder of them, with the ``columns`` that they have if those are not all of their table's.
+
+    A quoted value may span lines, so a file can only be read from its start, by one task. The promise of
+    ``one_line_records`` lets many tasks share a large file.
+    """
+
+    location: str
+    columns: Sequence[str] | None = None
+    line_end: str = LINE_END
+    one_line_records: bool = False
+
+
 class LoadResult(NamedTuple):
     """The two stored tables of a flat-file load."""
 
@@ -45,30 +62,47 @@ def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFram
 
 
 def load_csv(
-    spark: SparkSession, location: str, schema: StructType, table: str, quarantine: str, line_end: str = LINE_END
+    spark: SparkSession, files: CsvFiles, schema: StructType, key: str, table: str, quarantine: str
 ) -> LoadResult:
     """Load CSV files into the Parquet table at ``table``, and set malformed records aside.
 
-    A record is malformed if it has too few or too many fields, or a value that does not fit its type.
-    It goes to the table at ``quarantine`` with its ``raw_record`` text and the fields that did fit.
+    A record is malformed if it has too few or too many fields, a value that its type cannot hold exactly (see
+    `loadproof.functions.parsing.parse`), or a ``key`` that is null or also another record's. It goes to the table
+    at ``quarantine`` with its ``problem``, its ``raw_record`` text and the fields that did fit. Columns that the
+    files lack are stored as nulls.
     """
     for target in (table, quarantine):
-        if overlap(qualified(spark, location), qualified(spark, target)):
-            raise StorageError(f"writing to {target} would change the files in {location}")
-    with_raw = StructType([*schema, StructField(RAW_RECORD, StringType())])
-    records = _reader(spark, with_raw, line_end).csv(location, columnNameOfCorruptRecord=RAW_RECORD)
+        if overlap(qualified(spark, files.location), qualified(spark, target)):
+            raise StorageError(f"writing to {target} would change the files in {files.location}")
+    names = list(files.columns or schema.names)
+    as_text = StructType([StructField(name, StringType()) for name in [*names, RAW_RECORD]])
+    reader = _reader(spark, as_text, files.line_end, multi_line=not files.one_line_records)
     # Spark parses only the columns that a query uses, so the verdicts are fixed by storing whole records.
-    parsed = materialize(records, "parsed-records")
+    records = materialize(reader.csv(files.location, columnNameOfCorruptRecord=RAW_RECORD), "records")
+
+    absent = F.lit(None).cast("string")
+    fields = {f.name: parse(F.col(f.name) if f.name in names else absent, f.dataType) for f in schema}
+    values = {name: F.when(field.exact, field.value).alias(name) for name, field in fields.items()}
+    keyed = records.withColumn("_key", values[key])
+    repeated = keyed.groupBy("_key").agg(F.count("*").alias("_uses")).where("_uses > 1")
+    problems = [
+        (F.isnotnull(RAW_RECORD), "wrong number of fields"),
+        *((~fields[name].exact, f"{name} does not fit its type") for name in names),
+        (F.isnull("_key"), f"{key} is missing"),
+        (F.isnotnull("_uses"), f"{key} is repeated"),
+    ]
+    judged = lookup(keyed, materialize(repeated, "repeated-keys"), "_key").withColumn("problem", first_case(problems))
+    raw = F.coalesce(RAW_RECORD, F.to_csv(F.struct(*names), _DIALECT)).alias(RAW_RECORD)
     return LoadResult(
-        loaded=write_table(parsed.where(F.isnull(RAW_RECORD)).drop(RAW_RECORD), table),
-        quarantined=write_table(parsed.where(F.isnotnull(RAW_RECORD)), quarantine),
+        write_table(judged.where("problem IS NULL").select(*values.values()), table),
+        write_table(judged.where("problem IS NOT NULL").select(*values.values(), "problem", raw), quarantine),
     )
 
 
-def _reader(spark: SparkSession, schema: StructType, line_end: str) -> DataFrameReader:
+def _reader(spark: SparkSession, schema: StructType, line_end: str, multi_line: bool = True) -> DataFrameReader:
     return spark.read.schema(schema).options(
         **_DIALECT,
-        multiLine="true",
+        multiLine=multi_line,
         enforceSchema="false",
         # Spark reads an empty field as its nullValue, and then any text equal to that as null. With a value
         # that no file holds, only the empty fields become null.

@@ -6,8 +6,13 @@ from pathlib import Path
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from loadproof.land.audit.jobs import load_staging
+from loadproof.land.layout import RECORD_TABLES, open_staging
 from loadproof.land.repair.flat_files import load_flat_files
+from loadproof.session import default_settings, in_parallel
+from loadproof.sources import csv_files
 from loadproof.sources.csv_files import read_csv, write_csv
 from tests.support import assert_rows, frame
 
@@ -51,7 +56,8 @@ def test_malformed_records_are_quarantined_with_their_raw_text(spark, tmp_path,
     account = load_flat_files(spark, str(tmp_path / "tracts.csv"), "agreement_tract", output, TRACT_COLUMNS)
     held = [(record, False, None, None) for record in range(3, 8)]
     assert_rows(account, [(1, True, "0001", Decimal("1.5")), (2, True, "", None), *held])
-    assert spark.read.parquet(f"{output}/agreement_tract.parquet").columns == TRACT_COLUMNS
+    stored = open_staging(spark, output).table("agreement_tract")
+    assert_rows(stored.select(*TRACT_COLUMNS, "county"), [(1, "0001", Decimal("1.5"), None), (2, "", None, None)])
     quarantine = spark.read.parquet(f"{output}/quarantine/agreement_tract.parquet")
     assert_rows(quarantine.select("raw_record"), [[line] for line in malformed])
 
@@ -66,3 +72,62 @@ def test_files_with_their_columns_in_another_order_are_refused(spark, tmp_path,
     Path(tmp_path, "tracts.csv").write_text("agreement_tract_id,gross_acres,tract_number\n1,40,0001\n")
     with pytest.raises(Exception, match="header does not conform"):
         load_flat_files(spark, str(tmp_path / "tracts.csv"), "agreement_tract", output, TRACT_COLUMNS)
+
+
+def load_lines(spark, folder, table, *lines, **options):
+    """The ids that load, and the id and the problem of each record that does not."""
+    Path(folder, "records.csv").write_text("\n".join(lines) + "\n")
+    output = f"{folder}/output"
+    account = load_flat_files(spark, f"{folder}/records.csv", table, output, lines[0].split(","), **options)
+    held = spark.read.parquet(f"{output}/quarantine/{table}.parquet").select(RECORD_TABLES[table], "problem")
+    return sorted(row[0] for row in account.where("loaded").collect()), held
+
+
+def test_a_value_that_would_change_is_quarantined(spark, tmp_path):
+    # Deliberately corrupted records, made up for the test.
+    bad = ['"12,5"', "0.123456789", "1E-9", " 1", "NaN"]
+    good = ["12.5", "0.1234567800", "1E-8", "-.5"]
+    lines = [f"{record},{acres}" for record, acres in enumerate(bad + good)]
+    loaded, held = load_lines(spark, tmp_path, "agreement_tract", "agreement_tract_id,gross_acres", *lines)
+    assert loaded == [5, 6, 7, 8]
+    assert_rows(held, [(record, "gross_acres does not fit its type") for record in range(5)])
+
+
+def test_dates_and_lists_must_be_exact_too(spark, tmp_path):
+    # Deliberately corrupted records, made up for the test.
+    lines = ['1,2024-02-29,"[{""bill_to_id"":7},null]"', "2,2023-02-29,", "3,2024-02-29 10:00,", "4,2024,"]
+    lines += ["5,,[", '6,,"[{""bill_to_id"":7.5}]"', '7,,"[{""id"":7}]"', "8,,[7]"]
+    loaded, held = load_lines(spark, tmp_path, "provision", "provision_id,first_call_date,bill_tos", *lines)
+    assert loaded == [1]
+    columns = ["first_call_date"] * 3 + ["bill_tos"] * 4
+    assert_rows(held, [(record, f"{column} does not fit its type") for record, column in enumerate(columns, 2)])
+
+
+def test_missing_and_repeated_ids_are_quarantined(spark, tmp_path):
+    loaded, held = load_lines(spark, tmp_path, "payee", "payee_id,owner_number", "1,a", ",b", "2,c", "02,d")
+    assert loaded == [1]
+    assert_rows(held, [(None, "payee_id is missing"), (2, "payee_id is repeated"), (2, "payee_id is repeated")])
+
+
+def test_all_ten_tables_load_unchanged_and_can_then_be_audited(spark, hostile_folder, tmp_path, output):
+    staging = open_staging(spark, hostile_folder)
+
+    def round_trip(table):
+        rows, files = staging.table(table), f"{tmp_path}/{table}"
+        write_csv(rows.withColumns({name: F.to_json(name) for name, kind in rows.dtypes if "array" in kind}), files)
+        load_flat_files(spark, files, table, output)
+        assert_rows(open_staging(spark, output).table(table), rows)
+
+    in_parallel(spark, round_trip, RECORD_TABLES)
+    loaded = staging.replacing(**{table: f"{output}/{table}.parquet" for table in RECORD_TABLES})
+    assert_rows(load_staging(spark, loaded), load_staging(spark, staging))
+
+
+def test_a_large_file_of_one_line_records_is_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    tasks, store = [], csv_files.materialize
+    monkeypatch.setattr(csv_files, "materialize", lambda *given: tasks.append(given[0].rdd) or store(*given))
+    lines = ["payee_id,owner_number", *(f"{record},OW{record:09}" for record in range(5000))]
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        loaded, _ = load_lines(spark, tmp_path, "payee", *lines, one_line_records=True)
+    assert loaded == list(range(5000))
+    assert tasks[0].getNumPartitions() > 4
