@@ -11,10 +11,11 @@ from loadproof.operators.report import REPORT_KEY, REPORT_METRICS, review_report
 from loadproof.plans.log import LOG_TYPES, AuditLog, stamp
 from loadproof.plans.rule_file import read_rule_file, validate_rules
 from loadproof.plans.rules import RulePack
+from loadproof.plans.run_state import require_complete, running
 from loadproof.session import together
 from loadproof.sources.csv_files import read_csv, write_csv
 from loadproof.sources.staging import Staging
-from loadproof.sources.storage import child, write_table
+from loadproof.sources.storage import MARK_SUCCESS, child, empty_table, write_table
 
 REPORT_COLUMNS = (
     *REPORT_KEY,
@@ -25,6 +26,7 @@ REPORT_COLUMNS = (
     *REPORT_METRICS,
     "analyst_comments",
 )
+_REPORT_TYPES = LOG_TYPES | {"message_digest": "string", "failed_count": "bigint", "example_ids": "string"}
 
 
 def run_audit(pack: RulePack, staging: Staging, output: str) -> DataFrame:
@@ -32,19 +34,23 @@ def run_audit(pack: RulePack, staging: Staging, output: str) -> DataFrame:
 
     Writes three tables into ``output``, each in place of the previous run's: ``log``, ``side_findings``
     and ``report``. Every staging table is validated before anything is written, and none is changed.
-    If the job is stopped, the same call finishes it.
+    The previous report is emptied first, so if the job is stopped, no report can be read or signed until
+    the same call has finished it.
     """
     spark, log = staging.spark, AuditLog(staging.spark, output)
     side_location = child(output, "side_findings")
     for location in (log.location, side_location, child(output, "report")):
         staging.require_apart(location)
-    staging.validate()
-    together(
-        spark,
-        lambda: log.write(pack, staging),
-        lambda: write_table(pack.side_checks().log_rows(staging), side_location),
-    )
-    return write_report(spark, pack, output)
+    pack.require_integer_ids(staging.validate())
+    with running(spark, output):
+        no_report = empty_table(spark, ", ".join(f"{name} {_REPORT_TYPES[name]}" for name in REPORT_COLUMNS))
+        no_report.write.option(MARK_SUCCESS, "false").parquet(child(output, "report"), mode="overwrite")
+        together(
+            spark,
+            lambda: log.write(pack, staging),
+            lambda: write_table(pack.side_checks().log_rows(staging), side_location),
+        )
+        return write_report(spark, pack, output)
 
 
 def audit_with_rule_file(spark: SparkSession, rule_file: str | Path, folder: str, output: str) -> DataFrame:
@@ -63,6 +69,22 @@ def write_report(spark: SparkSession, pack: RulePack, output: str) -> DataFrame:
     return stored.orderBy(*REPORT_KEY)
 
 
+def read_report(spark: SparkSession, output: str) -> DataFrame:
+    """The stored report of the audit in ``output``, which must have finished."""
+    require_complete(spark, output)
+    return spark.read.parquet(child(output, "report"))
+
+
+def export_report(report: DataFrame, output: str) -> DataFrame:
+    """Export a whole report as one sorted CSV file for reviewers, and return what the file holds.
+
+    The file goes to the folder ``report_export`` in ``output``, in place of an earlier one.
+    """
+    location, rows = child(output, "report_export"), report.select(*REPORT_COLUMNS)
+    write_csv(rows.repartition(1).sortWithinPartitions(*REPORT_KEY), location)
+    return read_csv(report.sparkSession, location, rows.schema).orderBy(*REPORT_KEY)
+
+
 def report_metrics(report: DataFrame) -> DataFrame:
     """The part of a report that depends on the data alone."""
     return report.select(*REPORT_KEY, *REPORT_METRICS)

@@ -1,15 +1,17 @@
-"""The signed report, which keeps people's sign-offs from one audit run to the next."""
+"""The signed report, which keeps reviewers' sign-offs and analysts' notes from one audit run to the next."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadproof.errors import RuleError
 from loadproof.operators.report import REPORT_KEY, REPORT_METRICS
+from loadproof.plans.audit import REPORT_COLUMNS, read_report
 from loadproof.plans.log import SIGN_OFF_COLUMNS
+from loadproof.plans.run_state import require_complete
 from loadproof.sources.batches import BatchTable
-from loadproof.sources.storage import child
+from loadproof.sources.storage import child, exists
 
 _SCHEMA = """
     area string, checklist string, message_digest string, failed_count bigint, example_ids string,
@@ -20,36 +22,68 @@ class SignedReport:
     """The signed report in the folder ``output``.
 
     Every change is stored as a new edition. So a failed write cannot lose sign-offs, and earlier
-    editions remain as the record of who approved what.
+    editions remain as the record of who approved what. While the folder's latest audit is unfinished,
+    the report can be neither read nor changed.
+
+    An entry goes to the rows of the given ``checklists`` in the given ``areas``; None stands for all.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
+        self._spark, self._output = spark, output
         self._editions = BatchTable(spark, child(output, "signed_report"), _SCHEMA)
 
     def read(self) -> DataFrame:
         """The latest edition; empty before the first."""
+        require_complete(self._spark, self._output)
         return self._editions.read(self._editions.batches()[-1:])
 
+    def for_review(self) -> DataFrame:
+        """The audit's whole stored report, with the sign-offs and notes that hold for it."""
+        return self._carried_over(read_report(self._spark, self._output)).select(*REPORT_COLUMNS)
+
     def merge(self, report: DataFrame) -> DataFrame:
         """Take over the rows of a new run's report, and return the stored result.
 
-        A row keeps its sign-off only if its digest, failure count and example ids are exactly as they
-        were when it was signed. Rows that the new report lacks are removed.
+        A row keeps its sign-off and its note only if its digest, failure count and example ids are exactly
+        as they were. Rows that the new report lacks are removed.
         """
+        return self._store(self._carried_over(report))
+
+    def sign(
+        self,
+        initials: str,
+        checklists: Sequence[str] | None = None,
+        comment: str | None = None,
+        areas: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """Sign off items and return the stored result. Their notes stay, unless there is a new ``comment``."""
+        entries = {"reviewed": "Y", "reviewer_initials": initials}
+        return self._enter(entries if comment is None else entries | {"analyst_comments": comment}, checklists, areas)
+
+    def note(
+        self, text: str | Column, checklists: Sequence[str] | None = None, areas: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Replace the items' notes by a text, or an expression over their figures. Sign-offs stay as they are."""
+        return self._enter({"analyst_comments": text}, checklists, areas)
+
+    def _enter(
+        self, entries: Mapping[str, str | Column], checklists: Sequence[str] | None, areas: Sequence[str] | None
+    ) -> DataFrame:
+        # An entry is about the audit's present figures, even if nobody has merged them yet.
+        report = self.for_review() if exists(self._spark, child(self._output, "report")) else self.read()
+        items, chosen = report.select(*REPORT_KEY).collect(), F.lit(True)
+        for column, names in (("checklist", checklists), ("area", areas)):
+            if names is not None:
+                if unknown := sorted(set(names) - {item[column] for item in items}):
+                    raise RuleError(f"the report has no {column} {', '.join(unknown)}")
+                chosen &= F.col(column).isin(list(names))
+        changed = {name: F.when(chosen, value).otherwise(F.col(name)) for name, value in entries.items()}
+        return self._store(report.withColumns(changed))
+
+    def _carried_over(self, report: DataFrame) -> DataFrame:
         facts = F.struct(*REPORT_KEY, *REPORT_METRICS).alias("facts")
         signed = self.read().select(facts, *SIGN_OFF_COLUMNS)
-        return self._store(report.select(facts).join(signed, "facts", "left").select("facts.*", *SIGN_OFF_COLUMNS))
-
-    def sign(self, initials: str, checklists: Sequence[str] | None = None, comment: str | None = None) -> DataFrame:
-        """Sign off the named checklist items, or all of them, and return the stored result."""
-        report = self.read()
-        known = {row.checklist for row in report.select("checklist").collect()}
-        if unknown := sorted(set(checklists or ()) - known):
-            raise RuleError(f"the report has no checklist {', '.join(unknown)}")
-        chosen = F.lit(True) if checklists is None else F.col("checklist").isin(list(checklists))
-        entries = {"reviewed": "Y", "reviewer_initials": initials, "analyst_comments": comment}
-        signed = {name: F.when(chosen, value).otherwise(F.col(name)) for name, value in entries.items()}
-        return self._store(report.withColumns(signed))
+        return report.drop(*SIGN_OFF_COLUMNS).select("*", facts).join(signed, "facts", "left").drop("facts")
 
     def _store(self, report: DataFrame) -> DataFrame:
         self._editions.write(report, max(self._editions.batches(), default=0) + 1)

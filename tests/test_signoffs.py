@@ -23,3 +23,15 @@ def test_sign_offs_survive_only_where_the_figures_are_unchanged(spark, output):
 
     with pytest.raises(RuleError, match="no checklist gone"):
         signed.sign("AB", ["gone"])
+
+
+def test_notes_and_sign_offs_leave_each_other_alone(spark, output):
+    first, second = ("A", "item", "x", 1, "1"), ("B", "item", "x", 1, "1")
+    signed = SignedReport(spark, output)
+    signed.merge(frame(spark, FIGURES, [first, second]))
+    assert_rows(signed.note("asked"), [(*first, None, None, "asked"), (*second, None, None, "asked")])
+
+    # The initials are made up for the test.
+    signed.sign("AB", ["item"], "accepted", areas=["A"])
+    assert_rows(signed.sign("CD"), [(*first, "Y", "CD", "accepted"), (*second, "Y", "CD", "asked")])
+    assert_rows(signed.note("again", areas=["B"]), [(*first, "Y", "CD", "accepted"), (*second, "Y", "CD", "again")])
