@@ -1,17 +1,39 @@
-"""Filling missing values with the defaults that the audit's guidance advises."""
+"""Filling missing values with the defaults that the audit's guidance advises, or that a client has agreed."""
+
+from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadproof.functions import all_set
 from loadproof.land.layout import Source, open_staging
-from loadproof.operators.merge import changes_since
+from loadproof.operators.joins import union_all
+from loadproof.operators.merge import changes_since, update_where, with_new_ids
+from loadproof.plans.rule_file import from_options, read_toml
+from loadproof.plans.waivers import CLIENT_SECTIONS
 from loadproof.sources.staging import Staging
 from loadproof.sources.storage import scratch_folder
 
 DEFAULT_CONVEYED_DECIMAL = 1
 DEFAULT_ALLOCATION_FACTOR = 100
 
+EXAMPLE_CLIENT = Path(__file__).parents[1] / "audit" / "example_client.toml"
+
+
+@dataclass(frozen=True)
+class ClientDefaults:
+    """The ``[defaults]`` of a client's configuration."""
+
+    paid_by_code: str
+    jib_category_code: str
+    bill_to_number: str
+    payment_method_code: str
+
+    def fill(self, rows: DataFrame, columns: list[str]) -> DataFrame:
+        """The rows with the nulls of these columns replaced."""
+        return rows.fillna({name: getattr(self, name) for name in columns})
+
 
 def _share(value: int) -> Column:
     return F.lit(value).cast("decimal(18,8)")
@@ -48,3 +70,37 @@ def fix_doi_defaults(spark: SparkSession, source: Source, output: str | None = N
     lines, defaults = staging.table("tract_doi"), _line_defaults()
     stored = staging.write_copy("tract_doi", lines.withColumns(defaults), output)
     return changes_since(stored, lines.where(~all_set(defaults)), "doi_id", list(defaults))
+
+
+def fix_client_defaults(
+    spark: SparkSession, source: Source, output: str | None = None, *, configuration: str | Path = EXAMPLE_CLIENT
+) -> DataFrame:
+    """Fill missing payers, billing categories, bill-tos and payment methods with a client's agreed defaults.
+
+    Stores copies of the provisions and the payees. Only null is missing, and a provision without a bill-to that
+    has an id gains one, under an unused id. Returns those fields of every stored record, and whether it ``changed``.
+    """
+    staging, output = open_staging(spark, source), output or scratch_folder(spark, "repair")
+    agreed = from_options(ClientDefaults, read_toml(configuration, CLIENT_SECTIONS).get("defaults", {}))
+    provisions, payees = staging.table("provision"), staging.table("payee")
+    codes, method = ["paid_by_code", "jib_category_code"], ["payment_method_code"]
+    bill_to = F.expr("get(filter(bill_tos, element -> element.bill_to_id IS NOT NULL), 0)")
+
+    def with_bill_to(unbilled: DataFrame) -> DataFrame:
+        numbered = with_new_ids(unbilled, "provision_id", staging["bill_to"].rows, "bill_to_id")
+        added = F.array(F.struct("bill_to_id", F.lit(agreed.bill_to_number).alias("bill_to_number")))
+        return numbered.withColumn("bill_tos", F.coalesce(F.concat("bill_tos", added), added))
+
+    billed = update_where(provisions, bill_to.isNull(), with_bill_to)
+    tables = {"provision": agreed.fill(billed, codes), "payee": agreed.fill(payees, method)}
+    fixed = staging.write_copies(tables, output)
+
+    def account(table: str, needed: list[Column | str], shown: list[Column | str]) -> DataFrame:
+        key = staging[table].id_column
+        incomplete = staging.table(table).where(~all_set(needed)).select(key, F.lit(True).alias("changed"))
+        stored = fixed.table(table).join(incomplete, key, "left").fillna({"changed": False})
+        return stored.select(F.lit(table).alias("table_name"), F.col(key).alias("record_id"), *shown, "changed")
+
+    number = bill_to["bill_to_number"].alias("bill_to_number")
+    records = union_all([account("provision", [*codes, bill_to], [*codes, number]), account("payee", method, method)])
+    return records.select("table_name", "record_id", *codes, "bill_to_number", *method, "changed")

@@ -10,6 +10,9 @@ from loadproof.operators.findings import FAIL, PASS, WAIVED, count_status, with_
 from loadproof.plans.rule_file import from_options, read_toml
 from loadproof.plans.rules import Rule, RulePack
 
+# The sections that a client's configuration may have.
+CLIENT_SECTIONS = {"waivers", "defaults"}
+
 
 @dataclass(frozen=True)
 class Waiver:
@@ -21,7 +24,7 @@ class Waiver:
 
 def read_waivers(path: str | Path) -> list[Waiver]:
     """The ``[[waivers]]`` of a client's TOML configuration."""
-    return [from_options(Waiver, entry) for entry in read_toml(path, {"waivers"}).get("waivers", [])]
+    return [from_options(Waiver, entry) for entry in read_toml(path, CLIENT_SECTIONS).get("waivers", [])]
 
 
 def with_waivers(pack: RulePack, waivers: Sequence[Waiver]) -> RulePack:
