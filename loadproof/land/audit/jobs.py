@@ -10,18 +10,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadproof.land.layout import Source, open_staging
-from loadproof.land.repair.defaults import apply_defaults
-from loadproof.land.rules import LAND_RULES
+from loadproof.land.layout import SEPARATE_LAYOUT, Source, open_staging
+from loadproof.land.repair.defaults import EXAMPLE_CLIENT, apply_defaults
+from loadproof.land.rules import LAND_RULES, SEPARATE_TABLE_RULES
 from loadproof.operators.findings import OPEN_STATUSES
 from loadproof.operators.summaries import compare_runs, failure_tally
-from loadproof.plans.audit import export_log, report_metrics, run_audit
+from loadproof.plans.audit import export_log, export_report, report_metrics, run_audit
 from loadproof.plans.log import AuditLog, current_time, stamp
 from loadproof.plans.waivers import read_waivers, waiver_counts, with_waivers
+from loadproof.sources.staging import Sources, Staging
 from loadproof.sources.storage import child, materialize, scratch_folder
 
-EXAMPLE_CLIENT = Path(__file__).with_name("example_client.toml")
-
 # The checklist items that cannot be settled before the client's lookup lists are loaded.
 SETUP_CHECKLISTS = (
     "company_loaded",
@@ -74,6 +73,20 @@ def migration_audit_without_accounting(spark: SparkSession, source: Source, outp
     return report_metrics(migration_audit(spark, source, output, accounting=False))
 
 
+def audit_separate_tables(spark: SparkSession, tables: Sources, output: str) -> DataFrame:
+    """`migration_audit` for a client who keeps the 24 inputs as flat tables, given each one's location.
+
+    Unit tracts and well interests are checked even if their parent is missing.
+    """
+    return run_audit(SEPARATE_TABLE_RULES, Staging(spark, SEPARATE_LAYOUT, sources=tables), output)
+
+
+def export_review_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Run the audit, export its whole report as one CSV file for reviewers, and return what that file holds."""
+    output = output or scratch_folder(spark, "audit")
+    return export_report(migration_audit(spark, source, output), output)
+
+
 def audit_log(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the record-level log of the 50 logged checks, stamped for review, and return its rows."""
     log = AuditLog(spark, output or scratch_folder(spark, "audit"))

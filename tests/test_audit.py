@@ -4,14 +4,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from loadproof.errors import StagingError, StorageError
-from loadproof.land.audit.jobs import migration_audit
-from loadproof.land.rules import LAND_RULES
+from loadproof.errors import RuleError, StagingError, StorageError
+from loadproof.land.audit.jobs import audit_separate_tables, migration_audit
+from loadproof.land.layout import SEPARATE_LAYOUT, open_staging
+from loadproof.land.rules import LAND_RULES, SEPARATE_TABLE_RULES
 from loadproof.operators.findings import FINDING_COLUMNS, Verdict
 from loadproof.operators.row_checks import Required, RowCheck
-from loadproof.plans.audit import REPORT_COLUMNS, export_log, report_metrics, run_audit
+from loadproof.plans.audit import REPORT_COLUMNS, export_log, export_report, read_report, report_metrics, run_audit
 from loadproof.plans.log import LOG_TYPES, SIGN_OFF_COLUMNS, AuditLog
 from loadproof.plans.rules import Rule, RulePack
+from loadproof.plans.signoffs import SignedReport
 from loadproof.sources.staging import Input, Layout, Staging
 from loadproof.sql_forms import sql_form
 from tests.support import assert_matches_sql, assert_rows, rows_of, write_tables
@@ -80,6 +82,59 @@ class TestLandAudit:
         assert_rows(export_log(log.read(), output, ["FAIL"], "parquet"), log.read().where("status = 'FAIL'"))
         assert_rows(export_log(log.read(), output, ["CHECK"]), log.read().where("status = 'CHECK'"))
 
+    def test_the_exported_report_is_one_file_that_loses_nothing(self, audit):
+        report, _, output = audit
+        export_report(report, output)
+        assert rows_of(export_report(report, output)) == rows_of(report)
+        assert len(list(Path(output, "report_export").glob("*.csv"))) == 1
+
+
+def test_separate_tables_give_the_same_results_as_packed_ones(spark, hostile_folder, tmp_path, output):
+    packed = open_staging(spark, hostile_folder)
+    inputs = {name: table.rows.toArrow().to_pylist() for name, table in packed.items()}
+    folder = write_tables(tmp_path / "flat", SEPARATE_LAYOUT.schemas, inputs)
+    report = audit_separate_tables(spark, {name: f"{folder}/{name}.parquet" for name in packed}, output)
+
+    assert len(SEPARATE_LAYOUT.schemas) == 24
+    assert_matches_sql(report_metrics(report), hostile_folder, sql_form("migration_audit_figures"))
+    log, side = AuditLog(spark, output).read(), spark.read.parquet(f"{output}/side_findings")
+    assert_matches_sql(log.select(*FINDING_COLUMNS), hostile_folder, sql_form("logged_findings"))
+    assert_matches_sql(side, hostile_folder, sql_form("provision_side_findings"))
+
+
+def test_a_separate_tables_rows_are_checked_even_without_their_parent(spark, tmp_path):
+    folder = write_tables(tmp_path, SEPARATE_LAYOUT.schemas, {"area_tract": [(99, 1, "12")], "asset_interest": [(9, 2)]})
+    pack = SEPARATE_TABLE_RULES.select("area_tract_number", "interest_fields")
+    findings = pack.log_rows(Staging(spark, SEPARATE_LAYOUT, folder))
+    assert_rows(findings.select("record_id", "status"), [(1, "FAIL"), (2, "FAIL")])
+
+
+def test_after_a_crashed_rerun_the_old_report_can_be_neither_read_nor_signed(spark, tmp_path, output):
+    unreliable = Unreliable(broken=False)
+    pack, staging = RulePack([Rule("A", "unreliable", "item", unreliable)]), items(spark, tmp_path / "in", "x", "y")
+    signed = SignedReport(spark, output)
+    signed.merge(run_audit(pack, staging, output))
+
+    unreliable.broken = True
+    with pytest.raises(Exception, match="outage"):
+        run_audit(pack, staging, output)
+    assert spark.read.parquet(f"{output}/report").isEmpty() and not Path(output, "report", "_SUCCESS").exists()
+    # The initials are made up for the test.
+    for action in (lambda: read_report(spark, output), signed.read, lambda: signed.sign("AB")):
+        with pytest.raises(StorageError, match="has not finished"):
+            action()
+
+    unreliable.broken = False
+    run_audit(pack, staging, output)
+    assert_rows(signed.sign("AB").select("reviewed"), [["Y"]])
+
+
+def test_a_text_id_is_refused_before_anything_is_written(spark, tmp_path, output):
+    by_name = RulePack([Rule("A", "named", "item", Required("name"), record_id="name")])
+    with pytest.raises(RuleError, match="'name' of input 'item' is string, not an integer"):
+        run_audit(by_name, items(spark, tmp_path / "in", "x"), output)
+    assert not Path(output).exists()
+
 
 def test_all_guidance_belongs_to_a_checklist_item():
     assert set(LAND_RULES.guidance) <= set(LAND_RULES.checklists)
