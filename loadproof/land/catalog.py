@@ -4,7 +4,7 @@ from loadproof.land.audit import jobs, overview
 from loadproof.land.estimates import profiles, suggestions
 from loadproof.land.repair import accounting, defaults, interest_lines, links, promotion, tract_numbers
 from loadproof.land.streams import watches
-from loadproof.land.triage import blind_spots, causes, linked, owners, plausibility, rollups
+from loadproof.land.triage import blind_spots, causes, documents, linked, owners, plausibility, rollups
 
 # Jobs that only read: functions of (spark, source).
 REPORTS = {
@@ -43,12 +43,16 @@ REPORTS = {
     )
 }
 
+# The same, over the register of documents and the listing of their files.
+DOCUMENT_REPORTS = {job.__name__: job for job in (documents.document_file_audit, documents.unclaimed_files)}
+
 # Jobs that store tables: functions of (spark, source, output).
 REPAIRS = {
     job.__name__: job
     for job in (
         jobs.audit_rerun_after_fixes,
         defaults.fix_doi_defaults,
+        defaults.fix_client_defaults,
         interest_lines.fix_company_interest_types,
         interest_lines.quarantine_interest_lines,
         links.fix_one_way_links,

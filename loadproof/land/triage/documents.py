@@ -1,52 +1,112 @@
-"""Checking the migrated document files, which the audit leaves to a person."""
+"""Checking the migrated document files, which the audit leaves to a person.
 
-from pyspark.sql import Column, DataFrame
+A document's file should lie in its folder under the name ``<document id>_<file name>``. That can be checked
+against a listing of the file store, which also finds moved and unclaimed files, or by asking the store itself.
+Paths compare exactly, except that folders may be written with backslashes and with slashes to spare.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadproof.functions import first_case
 from loadproof.operators.findings import CHECK, FAIL, PASS
+from loadproof.operators.joins import lookup, spread_out
 from loadproof.sources.file_probe import file_size
+from loadproof.sources.staging import Layout, Staging
 from loadproof.sources.storage import qualified
 
+DOCUMENT_LAYOUT = Layout(
+    schemas={
+        "document_register": "document_id bigint, folder string, file_name string",
+        "stored_file": "path string, size_bytes bigint",
+    },
+    inputs={},
+)
+
 # The extensions of files that the application offers for download but cannot preview.
 DOWNLOAD_ONLY = ["xls", "xlsx", "tif", "tiff"]
 
 
-def audit_document_files(register: DataFrame, root: str) -> DataFrame:
-    """Check that each document's file lies in its folder under the name ``<document id>_<file name>``.
+def document_file_audit(spark: SparkSession, source: str | Staging) -> DataFrame:
+    """Check every registered document against the listing of the file store.
+
+    Returns one finding per document, with its ``expected_path`` and the ``found_path`` of its file. That is the
+    first there is of: the expected path, the least path elsewhere with the right name, and the expected path
+    without the id. A file that is in place but cannot be previewed is for a person to CHECK.
+    """
+    register, files = _register_and_files(spark, source)
+    by_name = files.groupBy(_file_name().alias("name")).agg(F.min("path").alias("elsewhere"))
+    in_place = files.selectExpr("path AS expected_path", "size_bytes AS size", "true AS in_place")
+    located = lookup(_with_paths(register), in_place, "expected_path")
+    located = lookup(located, files.selectExpr("path AS bare_path", "true AS lacks_id"), "bare_path")
+    located = lookup(located, by_name, "name").fillna(False, ["in_place", "lacks_id"])
+    found = F.expr("coalesce(if(in_place, expected_path, NULL), elsewhere, if(lacks_id, bare_path, NULL))")
+    return located.select(*_finding(moved=F.isnotnull("elsewhere")), "expected_path", found.alias("found_path"))
 
-    Returns one finding per document. A file that exists but cannot be previewed is for a person to CHECK.
 
-    Args:
-        register: ``document_id``, ``folder`` and ``file_name``. Folders lie under ``root`` and may be
-            written with backslashes.
-        root: the location of the document store.
+def unclaimed_files(spark: SparkSession, source: str | Staging) -> DataFrame:
+    """List the stored files that are no document's ``found_path``: unregistered documents and stray copies.
+
+    Each has the greatest size listed for it, and the ``document_id`` of the registered document, if any, whose id
+    and an underscore begin its name.
     """
-    store = qualified(register.sparkSession, root)
+    register, files = _register_and_files(spark, source)
+    claimed = document_file_audit(spark, source).selectExpr("found_path AS path").distinct()
+    prefixed = lookup(files, claimed, "path", "anti").withColumn("id", F.regexp_extract(_file_name(), r"^(-?\d+)_", 1))
+    ids = register.selectExpr("string(document_id) AS id", "document_id")
+    return lookup(prefixed, ids, "id").select("path", "size_bytes", "document_id")
 
-    def size_of(name: Column) -> Column:
-        path = F.regexp_replace(F.concat("folder", F.lit("/"), name), r"[\\/]+", "/")
-        return file_size(store, F.ltrim(path, F.lit("/")))
 
+def audit_document_files(register: DataFrame, root: str) -> DataFrame:
+    """One finding per document, from asking the store at ``root`` for its file. No listing is needed.
+
+    ``register`` has ``document_id``, ``folder`` and ``file_name``.
+    """
+    store = qualified(register.sparkSession, root)
     # Asking for a file takes far longer than reading its row, so the rows are spread over more tasks first.
     probed = (
-        register.repartition("document_id")
-        .withColumn("size", size_of(F.concat(F.col("document_id").cast("string"), F.lit("_"), "file_name")))
-        .withColumn("size_without_id", size_of(F.when(F.isnull("size"), F.col("file_name"))))
+        _with_paths(spread_out(register, "document_id"))
+        .withColumn("size", file_size(store, F.col("expected_path")))
+        .withColumn("in_place", F.isnotnull("size"))
+        .withColumn("lacks_id", file_size(store, F.expr("if(in_place, NULL, bare_path)")).isNotNull())
     )
+    return probed.select(*_finding(moved=F.lit(False)))
+
+
+def _register_and_files(spark: SparkSession, source: str | Staging) -> tuple[DataFrame, DataFrame]:
+    """The register, and each listed ``path`` once with its ``size_bytes``."""
+    staging = source if isinstance(source, Staging) else Staging(spark, DOCUMENT_LAYOUT, source)
+    listed = staging.table("stored_file").where("path IS NOT NULL").groupBy("path")
+    return staging.table("document_register"), listed.agg(F.max("size_bytes").alias("size_bytes"))
+
+
+def _file_name() -> Column:
+    return F.substring_index("path", "/", -1)
 
-    extension = F.lower(F.regexp_extract("file_name", r"\.(\w+)\z", 1))
+
+def _with_paths(register: DataFrame) -> DataFrame:
+    """Add the file's right ``name``, its ``expected_path``, and the ``bare_path`` that lacks the id."""
+    folder = F.ltrim(F.regexp_replace(F.concat("folder", F.lit("/")), r"[\\/]+", "/"), F.lit("/"))
+    name = F.concat(F.col("document_id").cast("string"), F.lit("_"), "file_name")
+    paths = {"name": name, "expected_path": F.concat(folder, name), "bare_path": F.concat(folder, "file_name")}
+    return register.withColumns(paths)
+
+
+def _finding(moved: Column) -> list[Column]:
+    """Judge a document by whether its file is ``in_place``, its ``size``, and whether one there ``lacks_id``."""
+    missing, extension = ~F.col("in_place"), F.lower(F.regexp_extract("file_name", r"\.(\w+)\z", 1))
     outcomes = [
-        (F.isnull("folder") | F.isnull("file_name"), FAIL, "No folder or file name is recorded"),
-        (F.isnotnull("size_without_id"), FAIL, "The file's name lacks the document id"),
-        (F.isnull("size"), FAIL, "There is no file at the recorded path"),
+        (F.isnull("expected_path"), FAIL, "No folder or file name is recorded"),
+        (missing & moved, FAIL, "The file lies in another folder"),
+        (missing & F.col("lacks_id"), FAIL, "The file's name lacks the document id"),
+        (missing, FAIL, "There is no file at the recorded path"),
         (F.col("size") == 0, FAIL, "The file is empty"),
         (extension.isin(DOWNLOAD_ONLY), CHECK, "This type has no preview; download the file to see it"),
     ]
-    return probed.select(
+    return [
         F.lit("Document").alias("area"),
         F.lit("document_file").alias("checklist"),
         F.col("document_id").cast("long").alias("record_id"),
         first_case([(case, status) for case, status, _ in outcomes], PASS).alias("status"),
         first_case([(case, message) for case, _, message in outcomes], PASS).alias("message"),
-    )
+    ]

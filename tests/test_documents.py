@@ -1,5 +1,5 @@
-from loadproof.land.triage.documents import audit_document_files
-from tests.support import assert_rows, frame
+from loadproof.land.triage.documents import DOCUMENT_LAYOUT, audit_document_files, document_file_audit, unclaimed_files
+from tests.support import assert_rows, frame, largest_task_share, write_tables
 
 
 def test_each_document_is_judged_by_its_file(spark, tmp_path):
@@ -24,3 +24,30 @@ def test_each_document_is_judged_by_its_file(spark, tmp_path):
     register = frame(spark, "document_id bigint, folder string, file_name string", cases)
     findings = audit_document_files(register, str(store)).select("record_id", "status", "message")
     assert_rows(findings, [(case[0], *case[3:]) for case in cases])
+
+
+def test_adaptive_execution_leaves_the_probes_spread_over_many_tasks(spark, tmp_path):
+    register = spark.range(400, numPartitions=1).selectExpr("id AS document_id", "'a' AS folder", "'b' AS file_name")
+    assert largest_task_share(audit_document_files(register, str(tmp_path)).where("status = 'FAIL'")) < 0.25
+
+
+def test_a_listing_also_shows_moved_files_and_those_that_no_document_claims(spark, tmp_path):
+    # The files and their names are made up for the test.
+    register = [(1, "a\\b\\", "x.pdf"), (2, "a", "x.pdf"), (3, "a", "y.pdf"), (4, "", "z.tif"), (7, "a", "w.pdf")]
+    files = [("a/b/1_x.pdf", 0), ("a/b/1_x.pdf", 5), ("copy/1_x.pdf", 5), ("d/2_x.pdf", 1), ("c/2_x.pdf", 1)]
+    files += [("a/y.pdf", 1), ("4_z.tif", None), ("a/007_w.pdf", 2), ("a/007_w.pdf", None), ("9_v.pdf", 3), (None, 1)]
+    tables = {"document_register": [*register, (8, None, "u.pdf")], "stored_file": files}
+    folder = write_tables(tmp_path, DOCUMENT_LAYOUT.schemas, tables)
+    assert_rows(
+        document_file_audit(spark, folder).select("record_id", "status", "message", "found_path"),
+        [
+            (1, "PASS", "PASS", "a/b/1_x.pdf"),
+            (2, "FAIL", "The file lies in another folder", "c/2_x.pdf"),
+            (3, "FAIL", "The file's name lacks the document id", "a/y.pdf"),
+            (4, "CHECK", "This type has no preview; download the file to see it", "4_z.tif"),
+            (7, "FAIL", "There is no file at the recorded path", None),
+            (8, "FAIL", "No folder or file name is recorded", None),
+        ],
+    )
+    strays = [("copy/1_x.pdf", 5, 1), ("d/2_x.pdf", 1, 2), ("a/007_w.pdf", 2, None), ("9_v.pdf", 3, None)]
+    assert_rows(unclaimed_files(spark, folder), strays)
