@@ -16,6 +16,7 @@ rules = [
     { checklist = "named", input = "item", operator = "required", column = "name" },
     { checklist = "sized", input = "item", operator = "required", column = "size" },
 ]
+guidance.named = "Ask the client for the name that the old system printed on its monthly statements."
 """
 
 
@@ -36,6 +37,26 @@ def test_the_cycle_of_audit_export_sign_off_fix_and_audit_again(spark, tmp_path,
     assert_rows(SignedReport(spark, output).read().select("checklist", "reviewed"), [("named", None), ("sized", "Y")])
 
 
+def test_a_reviewer_sees_whole_guidance_and_notes_on_unsigned_items(tmp_path, output, capsys):
+    Path(tmp_path, "rules.toml").write_text(RULES)
+    folder = write_tables(tmp_path / "in", {"item": "id bigint, name string, size int"}, {"item": [(1, None, 3)]})
+    main(["audit", "--rules", f"{tmp_path}/rules.toml", "--input", folder, "--output", output])
+    assert "printed on its monthly statements." in capsys.readouterr().out
+
+    assert main(["note", "named", "--text", "asked on Monday", "--output", output]) == OK
+    capsys.readouterr()
+    assert main(["review", "--export", "--output", output]) == FAILURES_FOUND
+    shown, (sheet,) = capsys.readouterr().out, Path(output, "report_export").glob("*.csv")
+    assert "asked on Monday" in shown and "signed by" not in shown
+    assert "asked on Monday" in sheet.read_text()
+
+
+def test_client_defaults_are_never_taken_from_the_example_by_accident(sample_folder, output):
+    command = ["repair", "fix_client_defaults", "--input", sample_folder, "--output", output]
+    assert main(command) == ERROR
+    assert main([*command, "--client", str(EXAMPLE_CLIENT)]) == OK
+
+
 def test_waived_failures_do_not_fail_a_check(sample_folder):
     command = ["check", "provision_jib", "--input", sample_folder]
     assert main(command) == FAILURES_FOUND
@@ -61,7 +82,7 @@ def test_flat_files_load_as_a_staging_table(spark, tmp_path, output):
     Path(tmp_path, "payees.csv").write_text("payee_id,owner_number\n1,007\n")
     files = ["--files", f"{tmp_path}/payees.csv", "--columns", "payee_id", "owner_number"]
     assert main(["load", "payee", *files, "--output", output]) == OK
-    assert_rows(spark.read.parquet(f"{output}/payee.parquet"), [(1, "007")])
+    assert_rows(spark.read.parquet(f"{output}/payee.parquet"), [(1, None, None, "007", None)])
 
 
 def test_a_missing_table_is_reported_without_a_traceback(tmp_path, capsys):
