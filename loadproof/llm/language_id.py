@@ -131,9 +131,9 @@ def keep_languages(
     min_score: float = 0.5,
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, that are in a ``wanted`` language with at least ``min_score``; by default any learnt one."""
+    """The rows, unchanged, that are in a ``wanted`` language with over ``min_score``; by default any learnt one."""
     accepted = F.col("lang_pred").isin(profiles.languages if wanted is None else wanted)
-    sure = F.col("lang_score") >= min_score
+    sure = F.col("lang_score") > min_score
     return keep_where(documents, text_column, lambda rows: identify_language(rows, profiles), accepted & sure)
 
 
