@@ -74,7 +74,8 @@ def choose_lexicon(words: Words, positive: np.ndarray) -> Lexicon:
 
     candidates = pd.Index(np.concatenate(shortlist)).unique()
     held = entries_of(words.vocabulary, candidates).take(word)
-    candidate, holder = np.divmod(pd.unique(held.rows * len(positive) + text.repeat(np.diff(held.offsets))), len(positive))
+    pairs = pd.unique(held.rows * len(positive) + text.repeat(np.diff(held.offsets)))
+    candidate, holder = np.divmod(pairs, len(positive))
     strength = pd.Series(_cover(candidate, holder, positive, len(candidates), chance), candidates)
 
     hashes = pd.Index(np.concatenate([candidates[strength > 0], *common])).unique()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadproof.llm.frames import store
-from loadproof.llm.vectors import directions, matrix_of, nearest_rotation, survey, vectors_by_id
+from loadproof.llm.vectors import count_and_sample, directions, matrix_of, nearest_rotation, vectors_by_id
 from loadproof.llm.words import bytes_of
 from loadproof.operators.joins import spread_out
 
@@ -79,7 +79,7 @@ def build_index(
     zeros. Of rows that share an id, the greatest vector stands for all.
     """
     vectors = store(vectors_by_id(embeddings, id_column, vector_column).dropna(), "vectors")
-    size, sample = survey(vectors, sample_rows)
+    size, sample = count_and_sample(vectors, sample_rows)
     dimension = sample.shape[1]
     bits = 64 * math.ceil(max(dimension, min_bits) / 64)
     rotation = nearest_rotation(np.random.default_rng(seed).normal(size=(dimension, bits)))

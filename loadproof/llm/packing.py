@@ -89,7 +89,7 @@ def _ranked(pieces: DataFrame) -> DataFrame:
 
 def _cut_at_sequence_ends(placed: DataFrame, window: int) -> DataFrame:
     """Split each piece that straddles two sequences, and add the ``sequence_id``."""
-    parts = placed.withColumn("head", F.expr(f"least(length, {window} - position % {window})")).selectExpr(
-        "row", "stack(2, start, head, position, start + head, length - head, position + head) AS (start, length, position)"
-    )
+    halves = "stack(2, start, head, position, start + head, length - head, position + head)"
+    with_head = placed.withColumn("head", F.expr(f"least(length, {window} - position % {window})"))
+    parts = with_head.selectExpr("row", f"{halves} AS (start, length, position)")
     return parts.where("length > 0").withColumn("sequence_id", F.expr(f"position div {window}"))

@@ -87,7 +87,9 @@ def drop_low_quality(
     return keep_where(documents, text_column, lambda rows: score_quality(rows, model), F.col("quality") >= min_quality)
 
 
-def _fit_scorer(texts: pa.Array, labellers: tuple[Labeller, ...], label_model: LabelModel, buckets: int) -> QualityModel:
+def _fit_scorer(
+    texts: pa.Array, labellers: tuple[Labeller, ...], label_model: LabelModel, buckets: int
+) -> QualityModel:
     """Logistic regression on the label model's posteriors, starting from its prior."""
     prior = float(np.log(label_model.good_share / (1 - label_model.good_share)))
     if not len(texts):

@@ -9,6 +9,7 @@ text's worst window and fitting the network to those.
 
 import string
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -29,9 +30,11 @@ from loadproof.operators.joins import lookup
 WINDOW_WORDS, WINDOW_STRIDE = 48, 32
 
 _EMBEDDING_SIZE, _STATE_SIZE = 8, 12
-_ROUNDS, _STEPS_PER_ROUND, _WINDOWS_PER_CLASS = 2, 100, 32
+_PHASES, _STEPS_PER_PHASE, _WINDOWS_PER_CLASS = 2, 100, 32
 _WINDOWS_AT_ONCE = 512
 
+_PUNCTUATION = string.punctuation + "‘’“”«»¡¿…"
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -55,6 +58,11 @@ class Windows:
         places = self.starts[chosen] + np.arange(WINDOW_WORDS)[:, None]
         return np.where(places < self.ends[chosen], self.codes.take(places, mode="clip"), network.PADDING)
 
+    def totals(self, per_word: np.ndarray) -> np.ndarray:
+        """For each window, the sum over its words of a figure that is given per distinct word."""
+        so_far = np.append(0, np.cumsum(per_word[self.codes]))
+        return so_far[self.ends] - so_far[self.starts]
+
     def highest(self, scores: np.ndarray) -> np.ndarray:
         """The window of each text that has the highest score. No text may be empty."""
         return np.lexsort((-scores, owners(np.diff(self.offsets))))[self.offsets[:-1]]
@@ -132,35 +140,46 @@ def fit_network(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityMo
 
     random = np.random.default_rng(seed)
     lexicon = choose_lexicon(words, toxic)
-    entries, windows = entries_of(words.vocabulary, lexicon.hashes), Windows.over(words)
-    own_half = np.repeat(np.column_stack([lexicon.is_word, ~lexicon.is_word]), _EMBEDDING_SIZE, axis=1)
     # All cues start out alike, so that what the network learns about one holds for the rarer ones too.
-    embedding = (random.normal(0, 0.02, own_half.shape) + lexicon.cue[:, None]) * own_half
-    parameters = network.initial_parameters(2 * _EMBEDDING_SIZE, _STATE_SIZE, random)
-    optimisers = Adam(dict(parameters), rate=0.02), Adam({"embedding": embedding.astype(np.float32)}, 0.001, decay=1)
-    model = ToxicityModel(lexicon, parameters | optimisers[1].parameters)
-
-    cues_so_far = np.append(0, np.cumsum(reduce_segments(lexicon.cue[entries.rows], entries.offsets)[words.codes]))
-    cues = cues_so_far[windows.ends] - cues_so_far[windows.starts]
-    for round_number in range(_ROUNDS):
-        suspicion = sigmoid(model.window_logits(windows, entries)) if round_number else np.tanh(cues)
-        worst = windows.highest(suspicion)
-        # Where nothing in a toxic text stands out, its worst window is a guess that could only be learnt by heart.
-        trust = suspicion[worst[toxic]] + 0.02
-        harmless = np.flatnonzero(np.repeat(~toxic, np.diff(windows.offsets)))
-        for _ in range(_STEPS_PER_ROUND):
-            negatives = [random.choice(pool, _WINDOWS_PER_CLASS // 2) for pool in (worst[~toxic], harmless)]
-            chosen = np.concatenate([*negatives, random.choice(worst[toxic], _WINDOWS_PER_CLASS, p=trust / trust.sum())])
+    embedding = random.normal(lexicon.cue[:, None], 0.02, (len(lexicon.cue), 2 * _EMBEDDING_SIZE)) * _own_half(lexicon)
+    weights = network.initial_parameters(2 * _EMBEDDING_SIZE, _STATE_SIZE, random)
+    embeddings = {"embedding": embedding.astype(np.float32)}
+    model = ToxicityModel(lexicon, weights | embeddings)
+    network_optimiser, embedding_optimiser = Adam(weights, rate=0.02), Adam(embeddings, rate=0.001, decay=1)
+
+    entries, windows = entries_of(words.vocabulary, lexicon.hashes), Windows.over(words)
+    suspicion = np.tanh(windows.totals(reduce_segments(lexicon.cue[entries.rows], entries.offsets)))
+    for phase in range(_PHASES):
+        if phase:
+            suspicion = sigmoid(model.window_logits(windows, entries))
+        for chosen in islice(_training_batches(windows, suspicion, toxic, random), _STEPS_PER_PHASE):
             by_network, by_embedding = _gradients(model, entries, windows.matrix(chosen))
-            optimisers[0].step(by_network)
-            optimisers[1].step({"embedding": by_embedding * own_half})
+            network_optimiser.step(by_network)
+            embedding_optimiser.step({"embedding": by_embedding})
     return model
 
 
+def _training_batches(
+    windows: Windows, suspicion: np.ndarray, toxic: np.ndarray, random: np.random.Generator
+) -> Iterator[np.ndarray]:
+    """Endless draws of harmless windows, half of them their text's worst, followed by as many toxic ones."""
+    worst, harmless = windows.highest(suspicion), np.flatnonzero(np.repeat(~toxic, np.diff(windows.offsets)))
+    # Where nothing in a toxic text stands out, its worst window is a guess that could only be learnt by heart.
+    trust = suspicion[worst[toxic]] + 0.02
+    while True:
+        negatives = [random.choice(pool, _WINDOWS_PER_CLASS // 2) for pool in (worst[~toxic], harmless)]
+        yield np.concatenate([*negatives, random.choice(worst[toxic], _WINDOWS_PER_CLASS, p=trust / trust.sum())])
+
+
+def _own_half(lexicon: Lexicon) -> np.ndarray:
+    """For each entry, the places of the input that it may fill."""
+    return np.repeat(np.column_stack([lexicon.is_word, ~lexicon.is_word]), _EMBEDDING_SIZE, axis=1)
+
+
 def _plain_words(texts: pa.Array) -> Words:
     """The words in lower case, without punctuation around them."""
     words = split_words(texts)
-    plain = pc.utf8_trim(pc.utf8_lower(words.vocabulary), string.punctuation + "‘’“”«»¡¿…").dictionary_encode()
+    plain = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION).dictionary_encode()
     return Words(plain.dictionary, plain.indices.to_numpy()[words.codes], words.offsets)
 
 
@@ -181,4 +200,4 @@ def _gradients(model: ToxicityModel, entries: Entries, windows: np.ndarray) -> t
     by_network, by_input = network.gradients(model.parameters, inputs, windows, np.repeat([0, 1], _WINDOWS_PER_CLASS))
     by_embedding = np.zeros_like(model.parameters["embedding"])
     np.add.at(by_embedding, used.rows, np.repeat(by_input * (1 - inputs**2), np.diff(used.offsets), axis=0))
-    return by_network, by_embedding
+    return by_network, by_embedding * _own_half(model.lexicon)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loadproof.llm.binary_codes import SIGNATURE_BITS, MultiIndex, fit_multi_index
 from loadproof.llm.frames import least_reachable, store
 from loadproof.llm.tiles import TILE, first_reachable, tile_members
-from loadproof.llm.vectors import directions, matrix_of, survey, vectors_by_id
+from loadproof.llm.vectors import count_and_sample, directions, matrix_of, vectors_by_id
 from loadproof.operators.joins import lookup, never_broadcast
 
 # The codes of a bucket are gathered into one row only up to this number.
@@ -49,7 +49,7 @@ def vector_duplicate_groups(
     vectors = store(vectors_by_id(embeddings, id_column, vector_column), "vectors")
     classes = vectors.dropna().groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     classes = store(classes, "classes")
-    rows, sample = survey(classes, sample_rows)
+    rows, sample = count_and_sample(classes, sample_rows)
     candidates = store(_candidates(classes, fit_multi_index(sample, rows, threshold, recall, seed)), "candidates")
 
     tiles = tile_members(candidates.withColumns({"weight": F.lit(1), "open": F.lit(True)}), block_rows)

@@ -1,7 +1,5 @@
 """Tables of embeddings, and their rows as matrices."""
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,13 +10,6 @@ from loadproof.llm.arrays import ragged
 from loadproof.llm.frames import uniform_draw
 
 
-class Survey(NamedTuple):
-    """The number of vectors in a table, and some of them as the rows of a matrix as wide as the longest."""
-
-    rows: int
-    sample: np.ndarray
-
-
 def vectors_by_id(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """One row per ``id``, whose ``vector`` is null unless it is non-zero and wholly finite.
 
@@ -31,12 +22,12 @@ def vectors_by_id(rows: DataFrame, id_column: str, vector_column: str) -> DataFr
     return chosen.where("id IS NOT NULL").groupBy("id").agg(F.max("vector").alias("vector"))
 
 
-def survey(vectors: DataFrame, sample_rows: int) -> Survey:
-    """Count the vectors and draw at most ``sample_rows`` of them, the same ones on every run."""
+def count_and_sample(vectors: DataFrame, sample_rows: int) -> tuple[int, np.ndarray]:
+    """The number of vectors, and a repeatable draw of at most ``sample_rows`` as a matrix as wide as the longest."""
     rows, dimension = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     draw = uniform_draw("vectors")
     drawn = vectors.where(draw * rows < 2 * sample_rows).orderBy(draw).limit(sample_rows).select("vector")
-    return Survey(rows, matrix_of(drawn.toArrow()["vector"], dimension or 1))
+    return rows, matrix_of(drawn.toArrow()["vector"], dimension or 1)
 
 
 def matrix_of(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:

@@ -9,7 +9,7 @@ EMBEDDINGS = "vec_id long, embedding array<float>"
 UNUSABLE_VECTORS = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
 
 # Two invented languages, by their syllables.
-SYLLABLES = {"aa": ["ka", "lo", "mi", "ne", "tu", "ra", "po", "si"], "bb": ["sch", "ü", "ez", "wy", "qu", "ß", "dj", "ö"]}
+SYLLABLES = {"aa": "ka lo mi ne tu ra po si".split(), "bb": "sch ü ez wy qu ß dj ö".split()}
 
 
 def words(rng: random.Random, count: int, language: str = "aa") -> list[str]:

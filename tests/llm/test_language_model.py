@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loadproof.llm import language_model
 from loadproof.llm import words as chunking
 from loadproof.llm.elias_fano import EliasFano
 from loadproof.llm.jobs import document_likelihoods
@@ -66,7 +67,8 @@ def test_a_mapped_trie_finds_exactly_its_ngrams_in_a_few_bytes_each(tmp_path):
     rng = np.random.default_rng(0)
     stored, asked = np.unique(rng.integers(60, size=(30_000, 3)), axis=0), rng.integers(62, size=(5000, 3))
     weights = dict(zip(map(tuple, stored), rng.integers(1, 9000, len(stored))))
-    built = Trie.build(list(stored.T << 40), np.full(len(stored), 3), np.fromiter(weights.values(), int) * QUANTUM, stored[:, 0])
+    logarithms = np.fromiter(weights.values(), int) * QUANTUM
+    built = Trie.build(list(stored.T << 40), np.full(len(stored), 3), logarithms, np.zeros(len(stored)))
     assert built.save((tmp_path / "trie").as_uri()) < 4 * len(stored)
 
     trie = Trie.mapped((tmp_path / "trie").as_uri())
@@ -79,6 +81,8 @@ def test_a_mapped_trie_finds_exactly_its_ngrams_in_a_few_bytes_each(tmp_path):
 @pytest.mark.parametrize(("order", "discount"), [(3, 1.0), (4, 0.6)])
 def test_scores_are_those_of_the_smoothed_model_up_to_quantisation(spark, monkeypatch, order, discount):
     monkeypatch.setattr(chunking, "CHUNK_BYTES", 3000)
+    # Only ten words are common, so that most are spelled out as in a real corpus.
+    monkeypatch.setattr(language_model, "PLACES", 13)
     rng = random.Random(2)
 
     def text(size, vocabulary):
@@ -87,7 +91,8 @@ def test_scores_are_those_of_the_smoothed_model_up_to_quantisation(spark, monkey
     training = [text(rng.randrange(40), 50) for _ in range(200)] + [None, "", "the same " * 5000, "É é", "É é"]
     texts = [*training[190:], *(text(20, 80).lower() for _ in range(30)), "\t\n", "a\xa0b"]
     documents = with_clashing_columns(frame(spark, DOCUMENTS, [(None, text) for text in training]))
-    model, plain = train_language_model(documents, order, discount, shard_ngrams=500), PlainModel(training, order, discount)
+    model = train_language_model(documents, order, discount, shard_ngrams=500)
+    plain = PlainModel(training, order, discount)
     assert sum(plain.probability(b"w1", b"w2", word) for word in [*plain.vocabulary, "unseen"]) == pytest.approx(1)
     assert len(list(Path(model.folder.removeprefix("file:")).iterdir())) == model.shards > 1
 

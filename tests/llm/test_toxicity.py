@@ -24,8 +24,9 @@ def insulting(rng, count):
 
 def small_network():
     rng = np.random.default_rng(0)
-    parameters = {name: rng.normal(0, 0.7, value.shape) for name, value in network.initial_parameters(3, 2, rng).items()}
-    windows = np.array([[0, 3, 1], [1, 3, network.PADDING], [2, 0, network.PADDING], [0, network.PADDING, network.PADDING]])
+    initial, pad = network.initial_parameters(3, 2, rng), network.PADDING
+    parameters = {name: rng.normal(0, 0.7, values.shape) for name, values in initial.items()}
+    windows = np.array([[0, 3, 1], [1, 3, pad], [2, 0, pad], [0, pad, pad]])
     return parameters, rng.normal(size=(4, 3)), windows
 
 

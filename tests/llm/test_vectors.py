@@ -1,8 +1,9 @@
 import numpy as np
 import pytest
 
+from loadproof.llm.__main__ import main
 from loadproof.llm.binary_codes import fit_multi_index, learn_rotation
-from loadproof.llm.jobs import duplicate_embeddings, nearest_embeddings
+from loadproof.llm.jobs import duplicate_embeddings
 from loadproof.llm.nearest_neighbours import Quantiser, build_index, nearest_neighbours
 from loadproof.llm.vector_duplicates import vector_duplicate_groups
 from loadproof.llm.vectors import directions, nearest_rotation
@@ -27,7 +28,8 @@ def with_odd_rows(spark, matrix):
 
 def test_one_bit_estimates_are_unbiased_and_keep_their_error_bound():
     rng = np.random.default_rng(0)
-    vectors, queries = rng.normal(1, 1, (500, 48)) * rng.uniform(0.1, 9, (500, 1)), directions(rng.normal(size=(200, 48)))[0]
+    vectors = rng.normal(1, 1, (500, 48)) * rng.uniform(0.1, 9, (500, 1))
+    queries = directions(rng.normal(size=(200, 48)))[0]
     quantiser = Quantiser(vectors.mean(axis=0), nearest_rotation(rng.normal(size=(48, 256))))
     codes, scale, error = quantiser.encode(vectors)
     misses = (np.array(list(quantiser.estimates(codes, scale, queries))) - queries @ vectors.T) / error
@@ -60,10 +62,11 @@ def test_a_small_index_gives_all_its_entries_and_an_empty_one_none(spark):
     assert_rows(nearest_neighbours(build_index(nothing), few, 20), [])
 
 
-def test_the_search_job_finds_what_its_exact_sql_does(spark, data_dir):
+def test_the_search_job_finds_what_its_exact_sql_does(spark, data_dir, output):
     folder = str(data_dir / "sf0.1")
     exact = {(query, neighbour) for query, _, neighbour, _ in run_sql(folder, sql_form("exact_nearest_embeddings"))[1]}
-    found = rows_of(nearest_embeddings(spark, folder).select("query_id", "vec_id"))
+    main(["nearest_embeddings", "--input", folder, "--output", output])
+    found = rows_of(spark.read.parquet(output).select("query_id", "vec_id"))
     assert len(found) == len(exact) and len(exact.intersection(found)) >= 0.99 * len(exact)
 
 
@@ -77,7 +80,7 @@ def test_the_learnt_rotation_loses_less_to_quantisation_than_a_random_one():
     assert np.abs((points @ learnt > 0).mean(axis=0) - 0.5).mean() < 0.1
 
 
-@pytest.mark.parametrize(("dimension", "shift", "rows"), [(64, 0, 50_000), (64, 0, 10**9), (300, 1, 50_000), (4, 0, 50)])
+@pytest.mark.parametrize(("dimension", "shift", "rows"), [(64, 0, 10**5), (64, 0, 10**9), (300, 1, 10**5), (4, 0, 50)])
 def test_pairs_right_at_the_threshold_meet_in_some_table(dimension, shift, rows):
     rng = np.random.default_rng(3)
     units = directions(rng.normal(shift, 1, (2000, dimension)))[0]

@@ -25,16 +25,18 @@ def record(version, url, date, content, content_type="text/html"):
 
 
 def arc(version, *captures):
-    block = record(version, "filedesc://old.arc", "19960923142103", f"{version} 0 Test\nURL ...\n".encode(), "text/plain")
+    description = f"{version} 0 Test\nURL ...\n".encode()
+    block = record(version, "filedesc://old.arc", "19960923142103", description, "text/plain")
     return block + b"".join(record(version, *capture) for capture in captures)
 
 
 @pytest.mark.parametrize("version", [1, 2])
 def test_records_end_where_their_header_says(version):
-    content = arc(version, ("http://a.example/two words", "199611041421", DECOY, "text/html; charset=x"), ("dns:a", "20000229235959", b""))
+    url, content_type = "http://a.example/two words", "text/html; charset=x"
+    content = arc(version, (url, "199611041421", DECOY, content_type), ("dns:a", "20000229235959", b""))
     block, first, second = read_arc(io.BytesIO(content))
     assert block.describes_file and content[second.offset :].startswith(b"dns:a ")
-    assert first[1:] == ("http://a.example/two words", "192.0.2.1", "1996-11-04T14:21:00Z", "text/html; charset=x", DECOY)
+    assert first[1:] == (url, "192.0.2.1", "1996-11-04T14:21:00Z", content_type, DECOY)
     assert (second.date, second.content) == ("2000-02-29T23:59:59Z", b"")
 
 
@@ -56,15 +58,17 @@ def test_damage_is_named(content, problem):
 
 def test_a_warc_record_that_was_altered_is_refused():
     written = gzip.decompress(warc_record({"WARC-Type": "resource"}, b"original"))
-    assert written.startswith(b"WARC/1.1\r\nWARC-Type: resource\r\n") and written.endswith(b": 8\r\n\r\noriginal\r\n\r\n")
+    assert written.startswith(b"WARC/1.1\r\nWARC-Type: resource\r\n")
+    assert written.endswith(b": 8\r\n\r\noriginal\r\n\r\n")
     with pytest.raises(ArchiveError, match="does not match"):
         list(read_warc(io.BytesIO(written.replace(b"original", b"0riginal"))))
 
 
 def test_conversion_keeps_every_payload_once_and_points_repeats_at_the_earliest(spark, tmp_path, output):
-    payloads = {"late": DECOY, "early": DECOY, "twin": DECOY, "none": b"", "nil": b"", "long": "é".encode() * 3_000_000}
+    payloads = {"late": DECOY, "early": DECOY, "twin": DECOY, "none": b"", "nil": b"", "long": DECOY * 100_000}
     years = {"late": 2001, "early": 1998, "twin": 1998}
-    late, *others = [(f"http://{name}/", f"{years.get(name, 2000)}0102030405", HEAD + p) for name, p in payloads.items()]
+    dates = {name: f"{years.get(name, 2000)}0102030405" for name in payloads}
+    late, *others = [(f"http://{name}/", dates[name], HEAD + payload) for name, payload in payloads.items()]
     folder = tmp_path / "old crawls"
     (folder / "b").mkdir(parents=True)
     (folder / "same.arc").write_bytes(arc(1, late, ("dns:late", "20010102030405", b"192.0.2.1", "text/dns")) + b"junk")
