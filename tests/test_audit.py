@@ -103,7 +103,8 @@ def test_separate_tables_give_the_same_results_as_packed_ones(spark, hostile_fol
 
 
 def test_a_separate_tables_rows_are_checked_even_without_their_parent(spark, tmp_path):
-    folder = write_tables(tmp_path, SEPARATE_LAYOUT.schemas, {"area_tract": [(99, 1, "12")], "asset_interest": [(9, 2)]})
+    orphans = {"area_tract": [(99, 1, "12")], "asset_interest": [(9, 2)]}
+    folder = write_tables(tmp_path, SEPARATE_LAYOUT.schemas, orphans)
     pack = SEPARATE_TABLE_RULES.select("area_tract_number", "interest_fields")
     findings = pack.log_rows(Staging(spark, SEPARATE_LAYOUT, folder))
     assert_rows(findings.select("record_id", "status"), [(1, "FAIL"), (2, "FAIL")])

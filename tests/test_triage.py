@@ -79,7 +79,8 @@ def test_owner_exposure_is_not_multiplied_by_owners_that_share_a_number(spark, l
 
 def test_only_the_direct_parent_makes_an_orphan(spark, land):
     staging = land(land_area=[(1,)], agreement_tract=[tract(10, 9)], tract_doi=[line(1, 10), line(2, None)])
-    expected = [("agreement_tract", "agreement_id", 10, 9, "absent"), ("tract_doi", "agreement_tract_id", 2, None, "unset")]
+    expected = [("agreement_tract", "agreement_id", 10, 9, "absent")]
+    expected += [("tract_doi", "agreement_tract_id", 2, None, "unset")]
     assert_rows(blind_spots.orphan_records(spark, staging), expected)
 
 
@@ -133,8 +134,9 @@ def test_every_date_acreage_and_amount_is_tested_for_plausibility(spark, land):
 
 
 def test_a_well_that_has_lost_its_lines_differs_from_them(spark, land):
+    lines = [{"wi": 10}, None, {"wi": 20, "apo_nri_oil": 8}]
     wells = [
-        {"asset_id": 1, "wi_calc": 30, "apo_nri_calc": 9, "interests": [{"wi": 10}, None, {"wi": 20, "apo_nri_oil": 8}]},
+        {"asset_id": 1, "wi_calc": 30, "apo_nri_calc": 9, "interests": lines},
         {"asset_id": 2, "ri_calc": 5, "interests": []},
         {"asset_id": 3, "orri_calc": 6},
         {"asset_id": 4, "wi_calc": 0},
@@ -186,7 +188,8 @@ def test_differing_values_and_one_sided_numbers_of_the_well_feed(spark, land):
 
 
 def test_renumbered_and_rekeyed_owners(spark, land):
-    loaded = [(1, "A", "Ann Lee"), (2, "A", "Bo Ray"), (3, "B", "bo ray "), (4, "C", "Ann Lea"), (5, "", ""), (6, "", "")]
+    loaded = [(1, "A", "Ann Lee"), (2, "A", "Bo Ray"), (3, "B", "bo ray "), (4, "C", "Ann Lea")]
+    loaded += [(5, "", ""), (6, "", "")]
     sent = [("C", "Ann Lea"), ("X", "ANN LEE"), ("X", "Anne Lee"), ("Y", "Bob Rey"), ("Z", "Bobby Roy")]
     feed = [{"feed_name": "OWNER", "owner_number": number, "owner_name": name} for number, name in sent]
     staging = land(land_owner=loaded, acctg_feed=feed)
@@ -195,11 +198,13 @@ def test_renumbered_and_rekeyed_owners(spark, land):
 
 
 def test_links_tie_entities_together_in_both_directions(spark, land):
-    ends = [("AGR", 1, "AST", 1), ("AGR", 2, "AST", 1), ("AGR", 2, "AGR", 3), ("AGR", 4, "AGR", 3), ("AST", 7, "AST", 6)]
+    ends = [("AGR", 1, "AST", 1), ("AGR", 2, "AST", 1), ("AGR", 2, "AGR", 3), ("AGR", 4, "AGR", 3)]
+    ends += [("AST", 7, "AST", 6)]
     links = [(n, source, one, None, target, other) for n, (source, one, target, other) in enumerate(ends)]
     staging = land(agreement=[(1,), agreement(2), agreement(3), (4,), (5,)], cross_reference=links)
     groups = [("AGR", n, "AGR", 1, 5) for n in (1, 2, 3, 4)] + [("AST", 1, "AGR", 1, 5)]
-    assert_rows(linked.linked_entity_groups(spark, staging), [*groups, ("AST", 6, "AST", 6, 2), ("AST", 7, "AST", 6, 2)])
+    groups += [("AST", n, "AST", 6, 2) for n in (6, 7)]
+    assert_rows(linked.linked_entity_groups(spark, staging), groups)
     reach = [("AGR", 1, 0, 1), ("AST", 1, 1, 1), ("AGR", 2, 2, 1), ("AGR", 3, 1, 4), ("AGR", 4, 0, 4), ("AGR", 5, 0, 5)]
     assert_rows(linked.failure_reach(spark, staging), reach)
 
