@@ -102,7 +102,7 @@ def _kind(character: str) -> Kind:
 def character_ngrams(words: pa.Array, lengths: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length in ascending order, the word number and the hash of every n-gram.
 
-    A space on either side marks a word's beginning and end.
+    A space on either side marks a word's beginning and end, but is no n-gram by itself.
     """
     points, offsets = code_points(pc.binary_join_element_wise("", words, "", " "))
     word = owners(np.diff(offsets)).astype(np.int32)
@@ -111,5 +111,5 @@ def character_ngrams(words: pa.Array, lengths: range) -> Iterator[tuple[np.ndarr
         hashes = hashes[:-1] * GOLDEN + points[length - 1 :]
         if length in lengths:
             first = word[: len(hashes)]
-            inside = first == word[length - 1 :]
+            inside = first == word[length - 1 :] if length > 1 else points != SPACE
             yield first[inside], hashes[inside]
