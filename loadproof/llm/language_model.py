@@ -9,36 +9,38 @@ one more for all unseen words, has its count plus a half.
 
 The model grows with the corpus, so no process holds it. Its logarithm is rewritten as a sum with one weight per
 stored n-gram of a text: the n-gram's smoothed probability relative to backing off, times its own back-off as a
-context. Each term can then be looked up by itself. A word lives in the shard of its own hash, a longer n-gram in
-that of its first two words; texts send their n-grams to the shards, and the shards' sums are added up.
+context. Each term can then be looked up by itself. All n-grams that begin at one place of a text live in one
+shard, so a text sends one request per place, and the shards' sums are added up.
 """
 
 import math
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadproof.llm.arrays import offsets_of, owners, reduce_segments, slices_within
-from loadproof.llm.frames import as_text, store, texts_by_id
-from loadproof.llm.ngram_parcels import START, Tokens, compress, decompress, shard_of, spell, unpack, word_keys
+from loadproof.llm.arrays import offsets_of, ragged, reduce_segments, slices_within
+from loadproof.llm.frames import as_text, store, texts_by_id, uniform_draw
+from loadproof.llm.ngram_parcels import MARKS, PLACES, START_KEY, Tokens, tally, unpack
 from loadproof.llm.ngram_trie import ABSENT, QUANTUM, Trie
-from loadproof.llm.words import bytes_of, chunks
-from loadproof.operators.joins import lookup, spread_out, union_all
+from loadproof.llm.words import chunks
+from loadproof.operators.joins import lookup, union_all
 from loadproof.sources.storage import child, qualified, scratch_folder
 
-# One task counts its share of the n-grams of so much text, and looks up so many n-grams at a time.
-_COUNTED_BYTES = 6 << 20
-_LOOKUPS_AT_ONCE = 400_000
+Numbers = TypeVar("Numbers", Column, np.ndarray)
 
-_FEWEST_SHARDS = 8
+# One task counts its share of the n-grams of so much text. The common words are picked from as much.
+_COUNTED_BYTES = 6 << 20
 
-# ``numbers`` are the n-grams' counts on the way to being counted, and the n-grams per text on the way to a trie.
-_PARCELS = "shard long, length long, size long, ngrams binary, numbers binary"
+_LOOKUPS_AT_ONCE = 300_000
+_FEWEST_SHARDS = 4
 
 
 @dataclass(frozen=True)
@@ -50,11 +52,20 @@ class LanguageModel:
     order: int
     tokens: int
     distinct_tokens: int
+    common_words: pa.Array
 
-    def word_probability(self, count):
-        """The probability of a token without context, for a count, an array of them or a column."""
+    def word_probability(self, count: Numbers) -> Numbers:
+        """The probability of a token without context."""
         return (count + 0.5) / (self.tokens + 0.5 * (self.distinct_tokens + 1))
 
+    def shard_of(self, first: Numbers, second: Numbers) -> Numbers:
+        """The shard of the n-grams that begin with these keys.
+
+        The second counts only after a common word, whose many successors thus spread over all shards. For
+        that reason, every shard holds the common words themselves.
+        """
+        return (first % 1_000_000_007 + (1 - first % 2) * (second % 998_244_353)) % self.shards
+
     def shard_file(self, shard: int) -> str:
         return child(self.folder, f"trie-{shard:06}.arrow")
 
@@ -65,7 +76,7 @@ def train_language_model(
     discount: float = 1.0,
     text_column: str = "text",
     folder: str | None = None,
-    shard_ngrams: int = 1_000_000,
+    shard_ngrams: int = 750_000,
 ) -> LanguageModel:
     """Count every n-gram of up to ``order`` tokens in every row, and write the tries to ``folder``.
 
@@ -75,12 +86,17 @@ def train_language_model(
     """
     if order < 2 or discount <= 0:
         raise ValueError("the order must be at least 2, and the discount positive")
-    spark = documents.sparkSession
-    counts = store(_count_ngrams(documents.select(as_text(text_column).alias("text")), order, discount), "ngrams")
-    is_token = (F.col("length") == 1) & (F.col("w0") != _start_key())
-    tokens, distinct, stored = counts.agg(F.sum(F.when(is_token, F.col("n"))), F.count_if(is_token), F.count("*")).first()
+    spark, texts = documents.sparkSession, documents.select(as_text(text_column).alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    common_words = _commonest_words(texts.where(uniform_draw("words", "text") * size < _COUNTED_BYTES))
+    counts = _count_ngrams(texts, order, common_words, discount, _FEWEST_SHARDS + size // _COUNTED_BYTES)
+    counts = store(counts, "ngrams")
+
+    token_count = F.expr(f"if(length = 1 AND w0 != {START_KEY}, n, NULL)")
+    tokens, distinct, stored = counts.agg(F.sum(token_count), F.count(token_count), F.count("*")).first()
     location = qualified(spark, folder or scratch_folder(spark, "language-model"))
-    model = LanguageModel(location, max(_FEWEST_SHARDS, math.ceil(stored / shard_ngrams)), order, tokens or 0, distinct)
+    shards = max(_FEWEST_SHARDS, math.ceil(stored / shard_ngrams))
+    model = LanguageModel(location, shards, order, tokens or 0, distinct, common_words)
     _write_tries(_weights(counts, model, discount), model)
     return model
 
@@ -95,65 +111,69 @@ def score_texts(
     the figures of rows that share one add up.
     """
     requests = texts_by_id(documents, id_column, text_column).mapInArrow(
-        partial(_requests, model), f"{_PARCELS}, ids array<long>"
+        partial(_requests, model), "shard long, size long, parcel array<binary>, ids array<long>, sizes array<long>"
     )
     # Any task can open any shard, so adaptive execution is free to split a busy shard over many.
     sums = (
-        requests.hint("rebalance", "shard", "length")
-        .sortWithinPartitions("shard", "length")
+        requests.hint("rebalance", "shard")
+        .sortWithinPartitions("shard")
         .mapInArrow(partial(_answers, model), "id long, n_tokens long, n_known long, base_score double, quanta long")
     )
     totals = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score")]
     return sums.groupBy(F.col("id").alias(id_column)).agg(*totals, (F.sum("quanta") * QUANTUM).alias("score"))
 
 
-def _start_key() -> int:
-    return int(word_keys(spell(pa.array([START])))[0])
-
-
 def _word_columns(length: int) -> list[str]:
     return [f"w{place}" for place in range(length)]
 
 
-def _count_ngrams(texts: DataFrame, order: int, discount: float) -> DataFrame:
+def _commonest_words(texts: DataFrame) -> pa.Array:
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    counts = texts.select(F.explode(F.split(lowered, r"\s+")).alias("word")).groupBy("word").count()
+    commonest = counts.where("length(word) BETWEEN 1 AND 100").orderBy(F.desc("count"), "word")
+    # Storing the list first makes one task merge the partitions' lists, instead of this process.
+    listed = store(commonest.limit(PLACES - len(MARKS)), "common-words").toArrow()
+    return listed["word"].combine_chunks().cast(pa.string())
+
+
+def _count_ngrams(texts: DataFrame, order: int, common_words: pa.Array, discount: float, parts: int) -> DataFrame:
     """The ``length``, the word keys and the count ``n`` of every word, and of every n-gram above the discount."""
-    shards = _FEWEST_SHARDS + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _COUNTED_BYTES
     columns = ["length", "n", *_word_columns(order)]
 
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch["text"]):
-                tokens, rows = Tokens.of(batch["text"][chunk], order), []
+                tokens, rows = Tokens.of(batch["text"][chunk], order, common_words), []
                 for length in range(1, order + 1):
-                    positions, counts = tokens.distinct(length)
-                    for shard, chosen, ngrams in tokens.parcels(positions, length, length, shards):
-                        rows.append(_parcel(shard, length, len(chosen), ngrams, counts[chosen]))
+                    positions = tokens.beginnings(length)
+                    examples, counts, hashes = tally(tokens.keys_at(positions, length))
+                    destinations = (hashes % parts).view(np.int64)
+                    for part, chosen, parcel in tokens.parcels(positions[examples], length, destinations):
+                        packed = zstandard.compress(counts[chosen].astype("<u4"), 1)
+                        rows.append({"part": part, "length": length, "parcel": parcel, "counts": packed})
                 yield pa.RecordBatch.from_pylist(rows)
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        length, ngrams, counts = key[1].as_py(), pa.array([], pa.large_binary()), np.zeros(0)
+        length = key[1].as_py()
+        ngrams, counts = np.zeros((0, length), np.int64), np.zeros(0)
         for batch in batches:
-            seen = pa.concat_arrays([ngrams, unpack(decompress(batch["ngrams"], np.uint8), length)]).dictionary_encode()
-            counts = np.bincount(seen.indices.to_numpy(), np.append(counts, decompress(batch["numbers"], np.int32)))
-            ngrams = seen.dictionary
+            keys, words = unpack(batch["parcel"])
+            more = np.frombuffer(b"".join(map(zstandard.decompress, batch["counts"].to_pylist())), "<u4")
+            ngrams = np.vstack([ngrams, keys[words].reshape(-1, length)])
+            examples, counts, _ = tally(list(ngrams.T), np.append(counts, more))
+            ngrams = ngrams[examples]
         kept = counts > (discount if length > 1 else 0)
-        keys = np.zeros((order, kept.sum()), np.int64)
-        keys[:length] = word_keys(unpack(bytes_of(ngrams.filter(kept))[0], 1)).reshape(-1, length).T
-        yield pa.record_batch([np.full(kept.sum(), length), counts[kept].astype(np.int64), *keys], names=columns)
-
-    parcels = texts.mapInArrow(count_chunks, _PARCELS).groupBy("shard", "length")
-    return parcels.applyInArrow(add_up, ", ".join(f"{name} long" for name in columns))
+        padded = np.pad(ngrams[kept].T, [(0, order - length), (0, 0)])
+        yield pa.record_batch([np.full(kept.sum(), length), counts[kept], *padded], names=columns)
 
-
-def _parcel(shard: int, length: int, size: int, ngrams: bytes, numbers: np.ndarray) -> dict:
-    packed = compress(numbers.astype(np.int32))
-    return {"shard": shard, "length": length, "size": size, "ngrams": ngrams, "numbers": packed}
+    parcels = texts.mapInArrow(count_chunks, "part long, length long, parcel array<binary>, counts binary")
+    return parcels.groupBy("part", "length").applyInArrow(add_up, ", ".join(f"{name} long" for name in columns))
 
 
 def _weights(counts: DataFrame, model: LanguageModel, discount: float) -> DataFrame:
     """The terms of the model's logarithm, as a ``weight`` for an n-gram. One that is also a context has two."""
     shorter = counts.where("length = 1").select("w0", "n", model.word_probability(F.col("n")).alias("p"))
-    own_weight = F.when(F.col("w0") != _start_key(), F.log10("p"))
+    own_weight = F.when(F.col("w0") != START_KEY, F.log10("p"))
     terms = [shorter.select("w0", "n", F.lit(1).alias("length"), own_weight.alias("weight"))]
     for length in range(2, model.order + 1):
         words = _word_columns(length)
@@ -174,67 +194,61 @@ def _weights(counts: DataFrame, model: LanguageModel, discount: float) -> DataFr
             figures += [F.col("n"), ((discounted + backed_off) / F.col("total")).alias("p")]
         shorter = store(joined.select(*words, *figures), "smoothed")
         terms.append(shorter.select(*words, F.lit(length).alias("length"), "weight"))
-    return union_all(terms).fillna(0)
+    return union_all(terms)
 
 
 def _write_tries(weights: DataFrame, model: LanguageModel) -> None:
-    @F.arrow_udf("long")
-    def home(length: pa.Array, first: pa.Array, second: pa.Array) -> pa.Array:
-        keys = [first.to_numpy(), second.to_numpy()]
-        return pa.array(np.where(length.to_numpy() == 1, shard_of(keys[:1], model.shards), shard_of(keys, model.shards)))
-
-    def write(key: tuple[pa.Scalar, ...], terms: pa.Table, _: pa.Table) -> pa.Table:
+    def write(key: tuple[pa.Scalar, ...], terms: pa.Table) -> pa.Table:
         keys = [terms[name].to_numpy() for name in _word_columns(model.order)]
         trie = Trie.build(keys, *(terms[name].to_numpy() for name in ("length", "weight", "n")))
         return pa.table({"bytes": [trie.save(model.shard_file(key[0].as_py()))]})
 
-    placed = spread_out(weights.withColumn("shard", home("length", "w0", "w1")), "shard")
-    # Pairing with all shard numbers gives a shard without n-grams its file too.
-    every_shard = weights.sparkSession.range(model.shards).toDF("shard")
-    written = placed.groupBy("shard").cogroup(every_shard.groupBy("shard")).applyInArrow(write, "bytes long")
-    store(written, "trie-sizes")
+    # A weightless start mark gives every shard a file, even if there was nothing to count.
+    start = weights.sparkSession.range(1).selectExpr(f"{START_KEY}L AS w0", "1 AS length")
+    home = F.array(model.shard_of(F.col("w0"), F.col("w1")))
+    shards = F.when(F.expr("length = 1 AND w0 % 2 = 0"), F.expr(f"sequence(0L, {model.shards - 1})")).otherwise(home)
+    placed = union_all([weights, start]).fillna(0).withColumn("shard", F.explode(shards))
+    store(placed.groupBy("shard").applyInArrow(write, "bytes long"), "trie-sizes")
 
 
 def _requests(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parcels of all tokens, and of the n-grams that begin at each start mark or word, with the ``ids`` of the texts."""
+    """Parcels of the words that follow each place of the texts, with the texts' ``ids`` and their shares of it."""
     for batch in batches:
         for chunk in chunks(batch["text"]):
-            tokens, ids, rows = Tokens.of(batch["text"][chunk], model.order), batch["id"][chunk].to_numpy(), []
-            text = owners(tokens.sizes + 1)
-            beginnings = np.arange(len(text)) + (tokens.starts - offsets_of(tokens.sizes + 1)[:-1])[text]
-            for positions, length, routed_by in ((beginnings + 1, 1, 1), (beginnings, model.order, 2)):
-                for shard, chosen, ngrams in tokens.parcels(positions, length, routed_by, model.shards):
-                    senders, sizes = np.unique(text[chosen], return_counts=True)
-                    rows.append(_parcel(shard, length, len(chosen), ngrams, sizes) | {"ids": ids[senders]})
+            tokens, rows = Tokens.of(batch["text"][chunk], model.order, model.common_words), []
+            positions, senders = tokens.beginnings(1), batch["id"][chunk].to_numpy().repeat(tokens.sizes + 2)
+            destinations = model.shard_of(*tokens.keys_at(positions, 2))
+            for shard, chosen, parcel in tokens.parcels(positions, model.order, destinations):
+                ids, sizes = np.unique(senders[chosen], return_counts=True)
+                rows.append({"shard": shard, "size": len(chosen), "parcel": parcel, "ids": ids, "sizes": sizes})
             yield pa.RecordBatch.from_pylist(rows)
 
 
 def _answers(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Look up parcels that arrive in order of shard and length, several at a time."""
+    """Look up requests that arrive in the order of their shards, several at a time."""
     for batch in batches:
-        shards, lengths = batch["shard"].to_numpy(), batch["length"].to_numpy()
-        bounds = np.flatnonzero(np.diff(shards * model.order + lengths, prepend=-1, append=-1))
+        shards = batch["shard"].to_numpy()
+        bounds = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
         for first, end in zip(bounds, bounds[1:]):
-            trie, alike = Trie.mapped(model.shard_file(shards[first])), batch[first:end]
-            for some in slices_within(alike["size"].to_numpy(), _LOOKUPS_AT_ONCE):
-                yield _look_up(model, trie, alike[some], lengths[first])
-
-
-def _look_up(model: LanguageModel, trie: Trie, parcels: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """Each sending text's sums over its n-grams in these parcels."""
-    words = unpack(decompress(parcels["ngrams"], np.uint8), 1).dictionary_encode()
-    codes, numbers = words.indices.to_numpy(), trie.word_numbers(word_keys(words.dictionary))
-    offsets = offsets_of(decompress(parcels["numbers"], np.int32))
-    if length == 1:
-        known = numbers != ABSENT
-        counts = np.zeros(len(numbers))
-        counts[known] = trie.word_counts(numbers[known])
-        quanta = np.full(len(numbers), round(math.log10(model.word_probability(0)) / QUANTUM))
-        quanta[known] = trie.levels[0].weights[numbers[known]]
-        per_word = (known, np.log10(model.word_probability(counts)), quanta)
-        sums = [np.diff(offsets), *(reduce_segments(figure[codes], offsets) for figure in per_word)]
-    else:
-        nothing = np.zeros(len(offsets) - 1, np.int64)
-        quanta = trie.path_weights(numbers[codes].reshape(-1, length))
-        sums = [nothing, nothing, nothing.astype(float), reduce_segments(quanta, offsets)]
-    return pa.record_batch([parcels["ids"].flatten(), *sums], ["id", "n_tokens", "n_known", "base_score", "quanta"])
+            trie, requests = Trie.mapped(model.shard_file(shards[first])), batch[first:end]
+            for some in slices_within(requests["size"].to_numpy(), _LOOKUPS_AT_ONCE):
+                yield _look_up(model, trie, requests[some])
+
+
+def _look_up(model: LanguageModel, trie: Trie, requests: pa.RecordBatch) -> pa.RecordBatch:
+    """Each sending text's sums over its places in these requests."""
+    keys, words = unpack(requests["parcel"])
+    paths = trie.word_numbers(keys)[words].reshape(-1, model.order)
+    is_token = keys[words[:: model.order]] != START_KEY
+
+    firsts, first = np.unique(paths[:, 0], return_inverse=True)
+    known, counts = firsts != ABSENT, np.zeros(len(firsts))
+    counts[known] = trie.word_counts(firsts[known])
+    base = np.log10(model.word_probability(counts))
+    quanta = np.rint(base / QUANTUM).astype(np.int64)
+    quanta[known] = trie.levels[0].weights[firsts[known]]
+
+    per_place = [is_token, is_token & known[first], is_token * base[first], quanta[first] + trie.path_weights(paths)]
+    offsets = offsets_of(ragged(requests["sizes"])[0])
+    sums = [reduce_segments(figure, offsets) for figure in per_place]
+    return pa.record_batch([requests["ids"].flatten(), *sums], ["id", "n_tokens", "n_known", "base_score", "quanta"])

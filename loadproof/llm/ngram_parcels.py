@@ -1,9 +1,13 @@
-"""Moving n-grams between tasks in compressed parcels, at a few bytes each instead of a Spark row each.
+"""Moving n-grams between tasks in compressed parcels, at about two bytes a word instead of a Spark row each.
 
-A parcel spells out n-grams of one length, every word followed by a space.
+A bounded list of *common words* is known to every task. Such a word travels as its place in the list, and any
+other is spelled out. The list affects the cost alone, never a result.
+
+Wherever it is counted or looked up, a word is known by a 63-bit key: an even one made from its place if it is
+common, and otherwise an odd hash.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,92 +16,96 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from loadproof.llm.arrays import GOLDEN, mix, offsets_of, ranges
+from loadproof.llm.arrays import mix, offsets_of, ranges
 from loadproof.llm.words import SPACE, bytes_of, cut_bytes, hash_strings, split_words
 
-# The marks before a text, after it, and beyond that. Being white space, they cannot be words.
-START, END, BEYOND = "\t", "\n", "\r"
+# The marks before a text, after it, and beyond that. Being white space, they cannot be words. They take the
+# first places of the list.
+MARKS = ["\t", "\n", "\r"]
+START_KEY = 0
+
+PLACES = 1 << 15
+_KEYS_OF_PLACES = np.arange(PLACES) << 48
 
 
 class Tokens(NamedTuple):
-    """A chunk's texts end to end, each between `START` and `END` and followed by room for an n-gram.
+    """A chunk's texts end to end, each between its start and end marks and followed by room for an n-gram.
 
-    Text ``i`` has ``sizes[i]`` words, and its start mark lies at ``starts[i]`` of ``codes``.
+    ``codes`` index the distinct words, which have a ``place`` in the list or `PLACES`, a spelling and a key.
+    Text ``i`` has ``sizes[i]`` words, and its start mark lies at ``starts[i]``.
     """
 
+    places: np.ndarray
     spelled: pa.Array
-    hashes: np.ndarray
+    keys: np.ndarray
     codes: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, order: int) -> "Tokens":
-        words = split_words(pc.ascii_lower(texts))
+    def of(cls, texts: pa.Array, order: int, common_words: pa.Array) -> "Tokens":
+        words, marks = split_words(pc.ascii_lower(texts)), pa.array(MARKS)
         start, end, beyond = len(words.vocabulary) + np.arange(3)
-        offsets = offsets_of(words.sizes + max(order, 2))
+        offsets = offsets_of(words.sizes + order + 1)
         codes, starts = np.full(offsets[-1], beyond, np.int32), offsets[:-1]
         codes[starts], codes[starts + words.sizes + 1] = start, end
         codes[ranges(starts + 1, words.sizes)] = words.codes
-        spelled = spell(pa.concat_arrays([words.vocabulary, pa.array([START, END, BEYOND])]))
-        return cls(spelled, hash_strings(spelled), codes, starts, words.sizes)
-
-    def distinct(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """A position at which each distinct n-gram begins, and how often it occurs."""
-        positions = ranges(self.starts, np.maximum(self.sizes + 3 - length, 0))
-        numbers = self.codes[positions].astype(np.int64)
-        for shift in range(1, length):
-            numbers = pd.factorize(numbers * len(self.spelled) + self.codes[positions + shift])[0]
-        counts = np.bincount(numbers)
-        examples = np.zeros(len(counts), np.int64)
-        examples[numbers] = positions
-        return examples[counts > 0], counts[counts > 0]
 
-    def parcels(
-        self, positions: np.ndarray, length: int, routed_by: int, shards: int
-    ) -> Iterator[tuple[int, np.ndarray, bytes]]:
-        """Deal n-grams out by their first ``routed_by`` words: the shard, the indexes of its positions, its parcel."""
-        destinations = shard_of((_key(self.hashes)[self.codes[positions + j]] for j in range(routed_by)), shards)
-        order = np.argsort(destinations.astype(np.min_scalar_type(shards)), kind="stable")
-        bounds = np.flatnonzero(np.diff(destinations[order], prepend=-1, append=-1))
-        for first, end in zip(bounds, bounds[1:]):
-            chosen = order[first:end]
-            words = self.spelled.take(self.codes[positions[chosen, None] + np.arange(length)].ravel())
-            yield int(destinations[chosen[0]]), chosen, compress(bytes_of(words)[0])
+        vocabulary = pa.concat_arrays([words.vocabulary, marks])
+        places = pc.index_in(vocabulary, pa.concat_arrays([marks, common_words])).fill_null(PLACES).to_numpy()
+        spelled = pc.binary_join_element_wise(vocabulary, "", " ")
+        keys, numbers = _keys(places, spelled.filter(places == PLACES))
+        return cls(places.astype("<u2"), spelled, keys[numbers], codes, starts, words.sizes)
 
+    def beginnings(self, length: int) -> np.ndarray:
+        """The positions at which an n-gram of that length begins."""
+        return ranges(self.starts, np.maximum(self.sizes + 3 - length, 0))
 
-def spell(words: pa.Array) -> pa.Array:
-    """The words as they stand in a parcel."""
-    return pc.binary_join_element_wise(words, "", " ")
+    def keys_at(self, positions: np.ndarray, length: int) -> list[np.ndarray]:
+        """The keys of the n-grams' first words, of their second words, and so on."""
+        return [self.keys[self.codes[positions + shift]] for shift in range(length)]
 
+    def parcels(
+        self, positions: np.ndarray, length: int, destinations: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, list[bytes]]]:
+        """For each destination, which of the n-grams go there, and their parcel."""
+        order = np.argsort(destinations.astype(np.min_scalar_type(destinations.max(initial=0))), kind="stable")
+        codes = self.codes[positions[order, None] + np.arange(length)].ravel()
+        places = self.places[codes]
+        rare = np.flatnonzero(places == PLACES)
+        spelled, offsets = bytes_of(self.spelled.take(codes[rare]))
+        # The low and the high bytes of the places compress better apart.
+        planes = np.ascontiguousarray(places.view(np.uint8).reshape(-1, 2).T)
+        compress = zstandard.ZstdCompressor(1).compress
 
-def word_keys(spelled: pa.Array) -> np.ndarray:
-    """The keys by which the trie knows these words."""
-    return _key(hash_strings(spelled))
+        bounds = np.flatnonzero(np.diff(destinations[order], prepend=-1, append=-1))
+        cuts = offsets[np.searchsorted(rare, bounds * length)]
+        for first, end, cut, next_cut in zip(bounds, bounds[1:], cuts, cuts[1:]):
+            parts = [*planes[:, first * length : end * length], spelled[cut:next_cut]]
+            yield int(destinations[order[first]]), order[first:end], list(map(compress, parts))
 
 
-def _key(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> 1).view(np.int64)
+def unpack(parcels: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Some keys, and for each word of the parcels in turn the index of its key."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    parts = [decompress(part.as_buffer()) for part in parcels.flatten()]
+    low, high, spelled = (np.frombuffer(b"".join(parts[kind::3]), np.uint8) for kind in range(3))
+    rare = cut_bytes(spelled, np.append(0, np.flatnonzero(spelled == SPACE) + 1))
+    return _keys(high.astype(np.int32) << 8 | low, rare)
 
 
-def shard_of(keys: Iterable[np.ndarray], shards: int) -> np.ndarray:
-    """The shard of each sequence of words, given as one array of keys per place."""
-    route = np.zeros(1, np.uint64)
+def tally(keys: list[np.ndarray], counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each distinct n-gram: the index of one occurrence, its total count, and its hash."""
+    hashes = np.uint64(1)
     for column in keys:
-        route = route * GOLDEN + column.view(np.uint64)
-    return ((mix(route) >> 32) * shards >> 32).view(np.int64)
-
-
-def compress(values: np.ndarray) -> bytes:
-    """The array's bytes, compressed for speed."""
-    return zstandard.compress(values, 1)
-
-
-def decompress(blobs: pa.Array, dtype: type) -> np.ndarray:
-    """The concatenation of compressed arrays."""
-    return np.frombuffer(b"".join(zstandard.decompress(blob.as_buffer()) for blob in blobs), dtype)
+        hashes = mix(hashes + column.view(np.uint64))
+    numbers, distinct = pd.factorize(hashes)
+    examples = np.empty(len(distinct), np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    return examples, np.bincount(numbers, counts).astype(np.int64), distinct
 
 
-def unpack(spelled: np.ndarray, length: int) -> pa.Array:
-    """Cut the bytes of parcels into runs of ``length`` words."""
-    return cut_bytes(spelled, np.append(0, np.flatnonzero(spelled == SPACE)[length - 1 :: length] + 1))
+def _keys(places: np.ndarray, rare: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    numbers = places.copy()
+    numbers[places == PLACES] = PLACES + np.arange(len(rare))
+    return np.append(_KEYS_OF_PLACES, (hash_strings(rare) >> 1 | 1).view(np.int64)), numbers
