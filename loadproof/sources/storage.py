@@ -5,7 +5,8 @@ Locations are paths or URIs of any file system that Spark is set up for.
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import PurePosixPath
 from typing import Any
 
@@ -39,6 +40,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared, f"loadproof-{context.applicationId}", f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new `scratch_folder` that is removed when the block ends, for tables that no result reads from."""
+    folder = scratch_folder(spark, purpose)
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def write_folder(rows: DataFrame, location: str, options: Mapping[str, str] | None = None) -> None:
     """Store the rows as Parquet files in place of earlier ones, and mark the folder once they are committed."""
     rows.write.options(**options or {}).option(MARK_SUCCESS, "true").parquet(location, mode="overwrite")

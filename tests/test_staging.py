@@ -8,7 +8,7 @@ from loadproof.errors import RuleError, StagingError, StorageError
 from loadproof.land.layout import LAND_LAYOUT, SCHEMAS, open_staging
 from loadproof.sources.batches import BatchTable, newest_rows
 from loadproof.sources.staging import Input, Layout, Staging
-from loadproof.sources.storage import scratch_folder
+from loadproof.sources.storage import exists, materialize, scratch_folder, temporary_folder, write_folder
 from tests.support import assert_rows, frame, write_tables
 
 ITEMS = Layout(
@@ -86,3 +86,10 @@ def test_a_batch_table_shows_committed_batches_once(spark, output):
     Path(output, "batch=11", "_SUCCESS").unlink()
     assert_rows(table.read(), [("a", 1), (None, 1), ("a", None)])
     assert_rows(newest_rows(table.read_numbered(), ["key"]), [("a", None), (None, 1)])
+
+
+def test_a_temporary_folder_goes_with_its_block_and_takes_nothing_else_along(spark):
+    kept = materialize(spark.range(3), "kept")
+    with temporary_folder(spark, "passing") as folder:
+        write_folder(spark.range(3), f"{folder}/table")
+    assert not exists(spark, folder) and kept.count() == 3
