@@ -96,7 +96,8 @@ def _contract(graph: _Edges, block_edges: int, level: int = 0) -> DataFrame:
     A path lists a node's depth-first place at each level.
     """
     ranks = {f"{end}_rank": F.xxhash64(F.lit(level), end) for end in ("src", "dst")}
-    blocks = graph.rows.withColumns(ranks).repartitionByRange(graph.blocks, "src", "dst")
+    ranked = graph.rows.withColumns(ranks)
+    blocks = ranked.repartitionByRange(graph.blocks, "src", "dst") if graph.blocks > 1 else ranked.coalesce(1)
     visits = blocks.mapInPandas(connect_block, f"node {graph.node_type}, root {graph.node_type}, rank bigint")
     roots = materialize(visits.withColumn("place", F.monotonically_increasing_id()), "roots")
     if graph.blocks == 1:
