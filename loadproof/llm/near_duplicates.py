@@ -82,8 +82,9 @@ def near_duplicate_groups(
 
     links = store(_links_to_pivots(members, sets, similarity), "links")
     unsettled = store(_unsettled(members, links), "unsettled")
-    tiles = tile_members(lookup(unsettled, _viable(unsettled, sets, similarity), "id", "inner"), block_texts)
-    groups = least_reachable(links.union(_links_in_tiles(lookup(tiles, sets, "id", "inner"), similarity)))
+    viable = store(lookup(unsettled, _viable(unsettled, sets, similarity), "id", "inner"), "viable")
+    tiles = lookup(tile_members(viable, block_texts), sets, "id", "inner")
+    groups = least_reachable(links.union(_links_in_tiles(tiles, similarity)))
 
     leaders = lookup(classes.agg(F.min("id").alias("id")), groups, "id")
     leaders = leaders.select("fingerprint", F.coalesce("component_id", "id").alias("leader"))

@@ -18,25 +18,36 @@ TILE = ["low_block", "high_block"]
 def tile_members(members: DataFrame, block_weight: int) -> DataFrame:
     """The items of each `TILE`, as their ``id`` and own ``block``.
 
-    ``members`` has one row per ``bucket`` and ``id``, with the item's ``weight``, a ``pivot`` that is the
-    same member throughout a bucket, and whether the item is ``open`` there. Two members of a bucket meet in
-    the tile of their two blocks if either is open.
+    ``members`` is a stored table with one row per ``bucket`` and ``id``, with the item's ``weight``, a
+    ``pivot`` that is the same throughout a bucket, and whether the item is ``open`` there. Two members of a
+    bucket meet in the tile of their two blocks if either is open.
     """
     homes = members.groupBy("id").agg(F.min_by("pivot", F.xxhash64("pivot")).alias("home"), F.max("weight").alias("w"))
     parts = homes.groupBy("home").agg(F.ceil(F.sum("w") / block_weight).alias("parts"))
     block = F.xxhash64("home", F.pmod(F.hash("id"), "parts"))
     blocks = lookup(homes, parts, "home", "inner").select("id", block.alias("block"))
     placed = store(lookup(members.select("bucket", "id", "open"), blocks, "id", "inner"), "placed")
+    placed = store(_merge_alike(placed), "placed")
 
     # Open members visit every block of their bucket, and the others only the blocks that hold an open one.
-    hosts = placed.groupBy("bucket", F.col("block").alias("host")).agg(F.bool_or("open").alias("holds_open"))
-    hosts = hosts.selectExpr("bucket", "host", "explode(if(holds_open, array(true, false), array(true))) AS open")
+    visitors = "explode(if(holds_open, array(true, false), array(true))) AS open"
+    hosts = _hosts(placed).selectExpr("bucket", "host", visitors)
     visits = pair_up(placed, hosts, ["bucket", "open"])
     return visits.selectExpr(
         "least(block, host) AS low_block", "greatest(block, host) AS high_block", "id", "block"
     ).distinct()
 
 
+def _hosts(placed: DataFrame) -> DataFrame:
+    return placed.groupBy("bucket", F.col("block").alias("host")).agg(F.bool_or("open").alias("holds_open"))
+
+
+def _merge_alike(placed: DataFrame) -> DataFrame:
+    """Make one bucket of those that hold the same blocks, as a large group's do, since they lead to the same visits."""
+    kinds = _hosts(placed).groupBy("bucket").agg(F.bit_xor(F.xxhash64("host", "holds_open")).alias("kind"))
+    return lookup(placed, kinds, "bucket", "inner").selectExpr("kind AS bucket", "id", "open", "block").distinct()
+
+
 def first_reachable(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric adjacency matrix, the first row that it reaches, itself included."""
     roots = np.arange(len(linked))
