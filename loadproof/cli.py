@@ -16,8 +16,10 @@ from loadproof.land.layout import LAND_LAYOUT, RECORD_TABLES, SEPARATE_LAYOUT
 from loadproof.land.repair.flat_files import load_flat_files
 from loadproof.land.rules import LAND_RULES, SEPARATE_TABLE_RULES
 from loadproof.land.triage.documents import DOCUMENT_LAYOUT
-from loadproof.operators.findings import OPEN_STATUSES, STATUSES
+from loadproof.operators import summaries
+from loadproof.operators.findings import OPEN_STATUSES, STATUSES, merge_equal
 from loadproof.operators.report import REPORT_KEY
+from loadproof.operators.sampling import stratified_sample
 from loadproof.plans.audit import export_log, export_report, run_audit
 from loadproof.plans.log import AuditLog
 from loadproof.plans.rule_file import read_rule_file, validate_rules
@@ -33,6 +35,13 @@ OK, FAILURES_FOUND, ERROR = 0, 1, 2
 SHOWN_ROWS = 60
 REVIEW_DETAILS = {"messages": "message_digest", "ids": "example_ids", "advice": "guidance", "note": "analyst_comments"}
 
+LOG_SUMMARIES: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "scorecard": lambda log: summaries.scorecard(summaries.status_counts(log)),
+    "messages": summaries.message_counts,
+    "worklist": summaries.worklist,
+    "sample": lambda log: stratified_sample(merge_equal(log), size=25, seed=0),
+}
+
 Command = Callable[[SparkSession, argparse.Namespace], int]
 
 
@@ -74,6 +83,13 @@ def export(spark: SparkSession, args: argparse.Namespace) -> int:
     return OK
 
 
+def summary(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Sum up a stored log without running any check again, and store the result beside it."""
+    result = LOG_SUMMARIES[args.kind](AuditLog(spark, args.output).read())
+    _show(write_table(result, child(args.output, f"log_{args.kind}")))
+    return OK
+
+
 def sign(spark: SparkSession, args: argparse.Namespace) -> int:
     """Sign off checklist items of an audit's report."""
     signed = SignedReport(spark, args.output).sign(args.initials, args.checklists, args.comment, args.areas)
@@ -208,6 +224,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--statuses", nargs="+", choices=STATUSES, default=OPEN_STATUSES)
     options.add_argument("--format", choices=["csv", "parquet"], default="csv")
 
+    command(summary, writes).add_argument("kind", choices=LOG_SUMMARIES)
     command(review, writes, exports)
     command(note, writes, enters).add_argument("--text", required=True)
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from loadproof.land.layout import SEPARATE_LAYOUT, Source, open_staging
 from loadproof.land.repair.defaults import EXAMPLE_CLIENT, apply_defaults
 from loadproof.land.rules import LAND_RULES, SEPARATE_TABLE_RULES
-from loadproof.operators.findings import OPEN_STATUSES
+from loadproof.operators.findings import FINDING_COLUMNS, OPEN_STATUSES
 from loadproof.operators.summaries import compare_runs, failure_tally
-from loadproof.plans.audit import export_log, export_report, report_metrics, run_audit
-from loadproof.plans.log import AuditLog, current_time, stamp
+from loadproof.plans.audit import export_findings, export_report, report_metrics, run_audit
+from loadproof.plans.log import AuditLog
 from loadproof.plans.waivers import read_waivers, waiver_counts, with_waivers
 from loadproof.sources.staging import Sources, Staging
 from loadproof.sources.storage import child, materialize, scratch_folder
@@ -150,7 +150,5 @@ def export_open_findings(
     The passes, which are most of a log, are never stored. To export a log that is stored already, use
     `loadproof.plans.audit.export_log`.
     """
-    staging = open_staging(spark, source)
-    findings = LAND_RULES.logged().area_by_area(spark, lambda rules: rules.log_rows(staging, statuses))
-    stamped = stamp(findings, LAND_RULES.guidance, current_time())
-    return export_log(stamped, output or scratch_folder(spark, "audit"), statuses).select(findings.columns)
+    staging, output = open_staging(spark, source), output or scratch_folder(spark, "audit")
+    return export_findings(LAND_RULES.logged(), staging, output, statuses).select(*FINDING_COLUMNS)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadproof.operators.findings import OPEN_STATUSES, with_status
 from loadproof.operators.report import REPORT_KEY, REPORT_METRICS, review_report
-from loadproof.plans.log import LOG_TYPES, AuditLog, stamp
+from loadproof.plans.log import LOG_TYPES, AuditLog, current_time, stamp
 from loadproof.plans.rule_file import read_rule_file, validate_rules
 from loadproof.plans.rules import RulePack
 from loadproof.plans.run_state import require_complete, running
-from loadproof.session import together
+from loadproof.session import in_parallel, together
 from loadproof.sources.csv_files import read_csv, write_csv
 from loadproof.sources.staging import Staging
 from loadproof.sources.storage import MARK_SUCCESS, child, empty_table, write_table
@@ -106,3 +106,20 @@ def export_log(
         return write_table(rows, location)
     write_csv(rows, location)
     return read_csv(log.sparkSession, location, rows.schema)
+
+
+def export_findings(pack: RulePack, staging: Staging, output: str, statuses: Sequence[str]) -> DataFrame:
+    """`export_log` without a stored log: each area's findings go straight to CSV files in a folder of its name."""
+    spark, location, run_at = staging.spark, child(output, "export"), current_time()
+    staging.require_apart(location)
+    nothing = empty_table(spark, ", ".join(f"{name} {kind}" for name, kind in LOG_TYPES.items() if name != "log_id"))
+
+    def area_rows(area: str) -> DataFrame:
+        rules = pack.in_areas(area)
+        return stamp(rules.log_rows(staging, statuses), rules.guidance, run_at).select(nothing.columns)
+
+    # All plans are built first, so that a bad table or status leaves the earlier export whole.
+    areas = dict(zip(pack.areas, in_parallel(spark, area_rows, pack.areas)))
+    write_csv(nothing, location)
+    in_parallel(spark, lambda area: write_csv(areas[area], child(location, area)), areas)
+    return read_csv(spark, location, nothing.schema)

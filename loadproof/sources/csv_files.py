@@ -57,8 +57,8 @@ def write_csv(rows: DataFrame, location: str) -> None:
 
 
 def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Read CSV files with a declared schema. A wrong header or a malformed record is an error."""
-    return _reader(spark, schema, LINE_END).csv(location, mode="FAILFAST")
+    """Read the CSV files in or below a location by a schema. A wrong header or a malformed record is an error."""
+    return _reader(spark, schema, LINE_END).csv(location, mode="FAILFAST", recursiveFileLookup=True)
 
 
 def load_csv(

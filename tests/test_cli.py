@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from loadproof.cli import ERROR, FAILURES_FOUND, OK, main
+from loadproof.cli import ERROR, FAILURES_FOUND, LOG_SUMMARIES, OK, main
 from loadproof.land.audit.jobs import EXAMPLE_CLIENT
 from loadproof.land.layout import SCHEMAS
 from loadproof.plans.signoffs import SignedReport
@@ -28,6 +28,8 @@ def test_the_cycle_of_audit_export_sign_off_fix_and_audit_again(spark, tmp_path,
         return main(["audit", "--rules", f"{tmp_path}/rules.toml", "--input", folder, "--output", output])
 
     assert audit(None) == FAILURES_FOUND
+    assert [main(["summary", kind, "--output", output]) for kind in LOG_SUMMARIES] == [OK] * len(LOG_SUMMARIES)
+    assert_rows(spark.read.parquet(f"{output}/log_messages").select("checklist"), [["named"]])
     assert main(["export", "--output", output]) == OK
     assert "name is missing" in "".join(path.read_text() for path in Path(output, "export").glob("*.csv"))
     # The initials are made up for the test.

@@ -1,5 +1,6 @@
 from loadproof.land.triage.documents import DOCUMENT_LAYOUT, audit_document_files, document_file_audit, unclaimed_files
-from tests.support import assert_rows, frame, largest_task_share, write_tables
+from loadproof.sql_forms import sql_form
+from tests.support import assert_matches_sql, assert_rows, frame, largest_task_share, write_tables
 
 
 def test_each_document_is_judged_by_its_file(spark, tmp_path):
@@ -51,3 +52,9 @@ def test_a_listing_also_shows_moved_files_and_those_that_no_document_claims(spar
     )
     strays = [("copy/1_x.pdf", 5, 1), ("d/2_x.pdf", 1, 2), ("a/007_w.pdf", 2, None), ("9_v.pdf", 3, None)]
     assert_rows(unclaimed_files(spark, folder), strays)
+
+
+def test_the_listing_jobs_return_what_their_sql_states(spark, sample_folder):
+    locations = document_file_audit(spark, sample_folder).select("record_id", "expected_path", "found_path")
+    assert_matches_sql(locations, sample_folder, sql_form("document_locations"))
+    assert_matches_sql(unclaimed_files(spark, sample_folder), sample_folder, sql_form("unclaimed_files"))
