@@ -1,10 +1,11 @@
 """Toxicity scores from a bidirectional recurrent network with attention, over words and their characters.
 
 A word enters the network as its own embedding, beside the pooled embeddings of its character n-grams, which carry
-over to spellings that training never saw. A text is read in overlapping windows and scores as its worst one.
+over to spellings that training never saw. A text is read in overlapping windows. Its score is the probability
+that any of its five worst is toxic, so that weak signs add up, but length alone does not.
 
-Labels belong to whole texts, in which most windows may be harmless. So training alternates between picking each
-text's worst window and fitting the network to those.
+Labels belong to whole texts, in which most windows may be harmless. So training alternates between deciding which
+windows are to blame and fitting the network to those.
 """
 
 import string
@@ -29,6 +30,7 @@ from loadproof.llm.words import Words, split_words
 from loadproof.operators.joins import lookup
 
 WINDOW_WORDS, WINDOW_STRIDE = 48, 32
+_WINDOWS_THAT_COUNT = 5
 
 _EMBEDDING_SIZE, _STATE_SIZE = 8, 12
 _PHASES, _STEPS_PER_PHASE, _WINDOWS_PER_CLASS = 2, 100, 32
@@ -64,9 +66,15 @@ class Windows:
         so_far = np.append(0, np.cumsum(per_word[self.codes]))
         return so_far[self.ends] - so_far[self.starts]
 
-    def highest(self, scores: np.ndarray) -> np.ndarray:
-        """The window of each text that has the highest score. No text may be empty."""
-        return np.lexsort((-scores, owners(np.diff(self.offsets))))[self.offsets[:-1]]
+    def worst_first(self, scores: np.ndarray) -> np.ndarray:
+        """The windows text by text, each text's by descending score."""
+        return np.lexsort((-scores, owners(np.diff(self.offsets))))
+
+    def worst_logits(self, logits: np.ndarray) -> np.ndarray:
+        """A row per text with the log odds of its few worst windows, filled up with minus infinity."""
+        places = self.offsets[:-1, None] + np.arange(_WINDOWS_THAT_COUNT)
+        ordered = np.append(logits[self.worst_first(logits)], -np.inf)
+        return ordered[np.where(places < self.offsets[1:, None], places, -1)]
 
 
 @dataclass(frozen=True)
@@ -80,7 +88,7 @@ class ToxicityModel:
         words = _plain_words(texts)
         windows = Windows.over(words)
         logits = self.window_logits(windows, entries_of(words.vocabulary, self.lexicon.hashes))
-        return reduce_segments(sigmoid(logits), windows.offsets, np.maximum)
+        return _any_toxic(windows.worst_logits(logits))
 
     def embed(self, entries: Entries) -> np.ndarray:
         """The input for each word. A word entry fills the first half of it, and n-gram entries the second."""
@@ -128,7 +136,11 @@ def train_toxicity_model(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel | ConstantModel, text_column: str = "text") -> DataFrame:
-    """Add ``toxicity``, from 0 to 1, to every row. A null or blank text has 0."""
+    """Add ``toxicity``, from 0 to 1, to every row, repeated ones included.
+
+    A null or blank text has 0, and every window of a long one is scored. An earlier ``toxicity`` is replaced,
+    other columns pass through, and no rows give no rows.
+    """
     return annotate(documents, text_column, "toxicity double", lambda texts: [model.score(texts)])
 
 
@@ -157,19 +169,35 @@ def fit_network(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityMo
             by_network, by_embedding = _gradients(model, entries, windows.matrix(chosen))
             network_optimiser.step(by_network)
             embedding_optimiser.step({"embedding": by_embedding})
+    weights["output_bias"] += _calibration(windows.worst_logits(model.window_logits(windows, entries)), toxic)
     return model
 
 
+def _any_toxic(logits: np.ndarray) -> np.ndarray:
+    """The probability that any of the windows along the last axis is toxic."""
+    return -np.expm1(-np.logaddexp(0, logits).sum(axis=-1))
+
+
+def _calibration(logits: np.ndarray, toxic: np.ndarray) -> float:
+    """The shift of the windows' log odds that fits whole texts best. Both classes weigh alike, whatever their sizes."""
+    shifts = np.linspace(-6, 4, 101)
+    errors = (_any_toxic(logits + shifts[:, None, None]) - toxic) ** 2
+    return shifts[(errors[:, toxic].mean(axis=1) + errors[:, ~toxic].mean(axis=1)).argmin()]
+
+
 def _training_batches(
     windows: Windows, suspicion: np.ndarray, toxic: np.ndarray, random: np.random.Generator
 ) -> Iterator[np.ndarray]:
     """Endless draws of harmless windows, half of them their text's worst, followed by as many toxic ones."""
-    worst, harmless = windows.highest(suspicion), np.flatnonzero(np.repeat(~toxic, np.diff(windows.offsets)))
-    # Where nothing in a toxic text stands out, its worst window is a guess that could only be learnt by heart.
-    trust = suspicion[worst[toxic]] + 0.02
+    text = owners(np.diff(windows.offsets))
+    pools = windows.worst_first(suspicion)[windows.offsets[:-1][~toxic]], np.flatnonzero(~toxic[text])
+    # A toxic text's windows share the blame by their suspicion. Where none stands out, they get little of it, since
+    # they could only be learnt by heart.
+    blame = (suspicion + 1e-3) * toxic[text]
+    blame /= np.maximum(reduce_segments(blame, windows.offsets), 1)[text]
     while True:
-        negatives = [random.choice(pool, _WINDOWS_PER_CLASS // 2) for pool in (worst[~toxic], harmless)]
-        yield np.concatenate([*negatives, random.choice(worst[toxic], _WINDOWS_PER_CLASS, p=trust / trust.sum())])
+        negatives = [random.choice(pool, _WINDOWS_PER_CLASS // 2) for pool in pools]
+        yield np.concatenate([*negatives, random.choice(len(blame), _WINDOWS_PER_CLASS, p=blame / blame.sum())])
 
 
 def _own_half(lexicon: Lexicon) -> np.ndarray:
