@@ -119,7 +119,8 @@ def identify_language(documents: DataFrame, profiles: LanguageProfiles, text_col
     """Add ``lang_pred`` and its probability ``lang_score`` to every row.
 
     A text that is null or has no letter is `UNDETERMINED` with score 0, and so is every text if no language was
-    learnt. A tie goes to the language whose name sorts first.
+    learnt. A tie goes to the language whose name sorts first. Long texts count whole, and repeated rows each get
+    their own result. Earlier columns of the two names are replaced, others pass through, and no rows give no rows.
     """
     return annotate(documents, text_column, "lang_pred string, lang_score double", profiles.identify)
 

@@ -70,8 +70,8 @@ def near_duplicate_groups(
     """One row per id: ``n_shingles``, the smallest id that links lead to as ``component_id``, and ``kept``.
 
     A null or blank text has no shingles and is linked with nothing. Rows without an id are left out. Of rows
-    that share an id, one text stands for all, the same one on every run. ``block_texts`` bounds a task's
-    memory, not the search.
+    that share an id, one text stands for all, the same one on every run. Long texts count whole, other
+    columns are ignored, and no rows give no rows. ``block_texts`` bounds a task's memory, not the search.
     """
     texts = texts_by_id(documents, id_column, text_column)
     sketched = store(_sketches(texts, similarity), "sketches")

@@ -76,7 +76,8 @@ def build_index(
 
     Codes have a bit per dimension, and at least ``min_bits``. Vectors that are null, zero, or hold a null or
     non-finite component are left out, as are rows without an id. Shorter vectors count as filled up with
-    zeros. Of rows that share an id, the greatest vector stands for all.
+    zeros. Of rows that share an id, the greatest vector stands for all. Other columns are ignored, and no rows
+    give an index that finds nothing.
     """
     vectors = store(vectors_by_id(embeddings, id_column, vector_column).dropna(), "vectors")
     size, sample = count_and_sample(vectors, sample_rows)

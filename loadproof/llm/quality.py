@@ -76,7 +76,11 @@ def train_quality_model(
 
 
 def score_quality(documents: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
-    """Add ``quality``, the probability that a text is good, to every row. A null or blank text has 0."""
+    """Add ``quality``, the probability that a text is good, to every row, repeated ones included.
+
+    A null or blank text has 0, and a long one is judged whole. An earlier ``quality`` is replaced, other columns
+    pass through, and no rows give no rows.
+    """
     return annotate(documents, text_column, "quality double", lambda texts: [model.score(texts)])
 
 

@@ -42,7 +42,7 @@ def vector_duplicate_groups(
 
     A vector that is null, zero, or holds a null or non-finite component is linked with nothing. Shorter
     vectors count as filled up with zeros. Rows without an id are left out; of rows that share one, the
-    greatest vector stands for all.
+    greatest vector stands for all. Other columns are ignored, and no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must lie in (0, 1], not {threshold}")
