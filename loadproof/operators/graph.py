@@ -104,7 +104,9 @@ def _contract(graph: _Edges, block_edges: int, level: int = 0) -> DataFrame:
         return roots.selectExpr("node", "root AS component", "array(place) AS path")
 
     lowest = roots.groupBy("node").agg(F.min(F.struct("rank", "root", "place")).alias("lowest"))
-    leaders = materialize(lowest.selectExpr("node", "lowest.root AS leader", "lowest.place"), "leaders")
+    # A level has at most two nodes per edge, so a file per block is enough for its tables of nodes.
+    leaders = lowest.selectExpr("node", "lowest.root AS leader", "lowest.place")
+    leaders = materialize(leaders.coalesce(graph.blocks), "leaders")
     # What is left to connect is each root's leader with the leaders of the nodes under that root.
     halfway = lookup(roots, leaders, "node", "inner").selectExpr("leader AS src", "root AS node").distinct()
     between = lookup(halfway, leaders, "node", "inner").selectExpr("src", "leader AS dst").where("src != dst")
@@ -112,7 +114,7 @@ def _contract(graph: _Edges, block_edges: int, level: int = 0) -> DataFrame:
     merged = lookup(leaders, above.withColumnRenamed("node", "leader"), "leader").selectExpr(
         "node", "ifnull(component, leader) AS component", "array_append(ifnull(path, array()), place) AS path"
     )
-    return materialize(merged, "components")
+    return materialize(merged.coalesce(graph.blocks), "components")
 
 
 def _arcs_in_blocks(graph: _Edges, block_edges: int) -> DataFrame:
