@@ -20,6 +20,38 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def sorting_order(values: np.ndarray) -> np.ndarray:
+    """A stable `numpy.argsort` of non-negative integers, several times as fast.
+
+    Each value's leading bits are sorted in one word with its index, which leaves little or nothing to put right.
+    """
+    index_bits = len(values).bit_length()
+    dropped = max(0, int(values.max(initial=0)).bit_length() + index_bits - 64)
+    packed = values.astype(np.uint64)
+    packed >>= dropped
+    packed <<= index_bits
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    packed &= (1 << index_bits) - 1
+    order = packed.view(np.int64)
+    return order[np.argsort(values[order], kind="stable")] if dropped else order
+
+
+def runs_of(ordered: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of equal values."""
+    is_edge = np.ones(len(ordered) + 1, bool)
+    is_edge[1:-1] = ordered[1:] != ordered[:-1]
+    return np.flatnonzero(is_edge)
+
+
+def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some non-negative integers in ascending order, and each integer's rank among them."""
+    order = sorting_order(values)
+    runs, ranks = runs_of(values[order]), np.empty_like(order)
+    ranks[order] = owners(np.diff(runs))
+    return values[order[runs[:-1]]], ranks
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
     return np.tanh(values * 0.5) * 0.5 + 0.5

@@ -13,7 +13,7 @@ from loadproof.llm.words import chunks
 from loadproof.operators.graph import connected_components
 from loadproof.operators.joins import lookup
 from loadproof.session import default_settings
-from loadproof.sources.storage import materialize
+from loadproof.sources.storage import child, scratch_folder, write_table
 
 _STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -21,10 +21,11 @@ _STORING = {
 }
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write a compressed table to the shared folder, and let Spark free the shuffles that led to it."""
-    with default_settings(rows.sparkSession, _STORING):
-        return materialize(rows, purpose)
+def store(rows: DataFrame, purpose: str, folder: str | None = None) -> DataFrame:
+    """Write a compressed table to a shared folder, a new one by default, and let Spark free the shuffles behind it."""
+    spark = rows.sparkSession
+    with default_settings(spark, _STORING):
+        return write_table(rows, child(folder, purpose) if folder else scratch_folder(spark, purpose))
 
 
 def as_text(column: str) -> Column:

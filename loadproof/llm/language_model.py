@@ -15,9 +15,11 @@ shard, so a text sends one request per place, and the shards' sums are added up.
 
 import math
 import string
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import TypeVar
 
 import numpy as np
@@ -26,22 +28,25 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadproof.llm.arrays import offsets_of, ragged, reduce_segments, slices_within
+from loadproof.llm.arrays import offsets_of, ranked, reduce_segments, runs_of, slices_within
 from loadproof.llm.frames import as_text, store, texts_by_id, uniform_draw
 from loadproof.llm.ngram_parcels import MARKS, PLACES, START_KEY, Tokens, tally, unpack
 from loadproof.llm.ngram_trie import ABSENT, QUANTUM, Trie
-from loadproof.llm.words import chunks
+from loadproof.llm.words import bytes_of, chunks
 from loadproof.operators.joins import lookup, union_all
-from loadproof.sources.storage import child, qualified, scratch_folder
+from loadproof.sources.storage import child, qualified, scratch_folder, temporary_folder
 
 Numbers = TypeVar("Numbers", Column, np.ndarray)
 
 # One task counts its share of the n-grams of so much text. The common words are picked from as much.
 _COUNTED_BYTES = 6 << 20
 
-_LOOKUPS_AT_ONCE = 300_000
+_LOOKUPS_AT_ONCE = 200_000
 _FEWEST_SHARDS = 4
 
+# What a shard finds for one of the texts in a request.
+_SUMS = np.dtype([("id", "<i8"), ("n_tokens", "<i8"), ("n_known", "<i8"), ("base_score", "<f8"), ("quanta", "<i8")])
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -76,7 +81,7 @@ def train_language_model(
     discount: float = 1.0,
     text_column: str = "text",
     folder: str | None = None,
-    shard_ngrams: int = 750_000,
+    shard_ngrams: int = 400_000,
 ) -> LanguageModel:
     """Count every n-gram of up to ``order`` tokens in every row, and write the tries to ``folder``.
 
@@ -90,14 +95,15 @@ def train_language_model(
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     common_words = _commonest_words(texts.where(uniform_draw("words", "text") * size < _COUNTED_BYTES))
     counts = _count_ngrams(texts, order, common_words, discount, _FEWEST_SHARDS + size // _COUNTED_BYTES)
-    counts = store(counts, "ngrams")
-
-    token_count = F.expr(f"if(length = 1 AND w0 != {START_KEY}, n, NULL)")
-    tokens, distinct, stored = counts.agg(F.sum(token_count), F.count(token_count), F.count("*")).first()
     location = qualified(spark, folder or scratch_folder(spark, "language-model"))
-    shards = max(_FEWEST_SHARDS, math.ceil(stored / shard_ngrams))
-    model = LanguageModel(location, shards, order, tokens or 0, distinct, common_words)
-    _write_tries(_weights(counts, model, discount), model)
+
+    with temporary_folder(spark, "ngram-tables") as tables:
+        counts = store(counts, "counts", tables)
+        token_count = F.expr(f"if(length = 1 AND w0 != {START_KEY}, n, NULL)")
+        tokens, distinct, stored = counts.agg(F.sum(token_count), F.count(token_count), F.count("*")).first()
+        shards = max(_FEWEST_SHARDS, math.ceil(stored / shard_ngrams))
+        model = LanguageModel(location, shards, order, tokens or 0, distinct, common_words)
+        _write_tries(_weights(counts, model, discount, tables), model)
     return model
 
 
@@ -111,13 +117,14 @@ def score_texts(
     the figures of rows that share one add up.
     """
     requests = texts_by_id(documents, id_column, text_column).mapInArrow(
-        partial(_requests, model), "shard long, size long, parcel array<binary>, ids array<long>, sizes array<long>"
+        partial(_requests, model), "chunk string, shard long, size long, parcel array<binary>, senders binary"
     )
     # Any task can open any shard, so adaptive execution is free to split a busy shard over many.
-    sums = (
-        requests.hint("rebalance", "shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(partial(_answers, model), "id long, n_tokens long, n_known long, base_score double, quanta long")
+    in_order = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
+    # A repeated task names its chunks anew, so the answers are stored before they are dealt out by chunk.
+    answers = store(in_order.mapInArrow(partial(_answers, model), "chunk string, sums binary"), "answers")
+    sums = answers.groupBy("chunk").applyInArrow(
+        _add_up_answers, "id long, n_tokens long, n_known long, base_score double, quanta long"
     )
     totals = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score")]
     return sums.groupBy(F.col("id").alias(id_column)).agg(*totals, (F.sum("quanta") * QUANTUM).alias("score"))
@@ -147,7 +154,7 @@ def _count_ngrams(texts: DataFrame, order: int, common_words: pa.Array, discount
                 for length in range(1, order + 1):
                     positions = tokens.beginnings(length)
                     examples, counts, hashes = tally(tokens.keys_at(positions, length))
-                    destinations = (hashes % parts).view(np.int64)
+                    destinations = (hashes >> 32) * parts >> 32
                     for part, chosen, parcel in tokens.parcels(positions[examples], length, destinations):
                         packed = zstandard.compress(counts[chosen].astype("<u4"), 1)
                         rows.append({"part": part, "length": length, "parcel": parcel, "counts": packed})
@@ -155,22 +162,22 @@ def _count_ngrams(texts: DataFrame, order: int, common_words: pa.Array, discount
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         length = key[1].as_py()
-        ngrams, counts = np.zeros((0, length), np.int64), np.zeros(0)
+        ngrams, counts = np.zeros((length, 0), np.int64), np.zeros(0, np.int64)
         for batch in batches:
             keys, words = unpack(batch["parcel"])
             more = np.frombuffer(b"".join(map(zstandard.decompress, batch["counts"].to_pylist())), "<u4")
-            ngrams = np.vstack([ngrams, keys[words].reshape(-1, length)])
-            examples, counts, _ = tally(list(ngrams.T), np.append(counts, more))
-            ngrams = ngrams[examples]
+            ngrams = np.hstack([ngrams, keys.take(words.reshape(-1, length).T)])
+            examples, counts, _ = tally(list(ngrams), np.append(counts, more))
+            ngrams = ngrams.take(examples, axis=1)
         kept = counts > (discount if length > 1 else 0)
-        padded = np.pad(ngrams[kept].T, [(0, order - length), (0, 0)])
+        padded = np.pad(ngrams[:, kept], [(0, order - length), (0, 0)])
         yield pa.record_batch([np.full(kept.sum(), length), counts[kept], *padded], names=columns)
 
     parcels = texts.mapInArrow(count_chunks, "part long, length long, parcel array<binary>, counts binary")
     return parcels.groupBy("part", "length").applyInArrow(add_up, ", ".join(f"{name} long" for name in columns))
 
 
-def _weights(counts: DataFrame, model: LanguageModel, discount: float) -> DataFrame:
+def _weights(counts: DataFrame, model: LanguageModel, discount: float, tables: str) -> DataFrame:
     """The terms of the model's logarithm, as a ``weight`` for an n-gram. One that is also a context has two."""
     shorter = counts.where("length = 1").select("w0", "n", model.word_probability(F.col("n")).alias("p"))
     own_weight = F.when(F.col("w0") != START_KEY, F.log10("p"))
@@ -182,8 +189,8 @@ def _weights(counts: DataFrame, model: LanguageModel, discount: float) -> DataFr
         discounted = F.col("n") - discount
 
         given = ngrams.groupBy(context).agg(F.sum(discounted).alias("given"))
-        contexts = lookup(given, shorter, context, "inner").selectExpr(*context, "n AS total", "n - given AS reserve")
-        contexts = store(contexts, "contexts")
+        contexts = given.join(shorter, context).selectExpr(*context, "n AS total", "n - given AS reserve")
+        contexts = store(contexts, f"contexts-{length}", tables)
         terms.append(contexts.selectExpr(*context, f"{length - 1} AS length", "log10(reserve / total) AS weight"))
 
         endings = shorter.select(*context, "p").toDF(*ending, "p_ending")
@@ -192,7 +199,7 @@ def _weights(counts: DataFrame, model: LanguageModel, discount: float) -> DataFr
         figures = [F.log10(1 + discounted / backed_off).cast("float").alias("weight")]
         if length < model.order:
             figures += [F.col("n"), ((discounted + backed_off) / F.col("total")).alias("p")]
-        shorter = store(joined.select(*words, *figures), "smoothed")
+        shorter = store(joined.select(*words, *figures), f"smoothed-{length}", tables)
         terms.append(shorter.select(*words, F.lit(length).alias("length"), "weight"))
     return union_all(terms)
 
@@ -212,15 +219,16 @@ def _write_tries(weights: DataFrame, model: LanguageModel) -> None:
 
 
 def _requests(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parcels of the words that follow each place of the texts, with the texts' ``ids`` and their shares of it."""
+    """Parcels of the words that follow each place of the texts. ``senders`` lists the texts' ids and shares."""
     for batch in batches:
         for chunk in chunks(batch["text"]):
             tokens, rows = Tokens.of(batch["text"][chunk], model.order, model.common_words), []
-            positions, senders = tokens.beginnings(1), batch["id"][chunk].to_numpy().repeat(tokens.sizes + 2)
-            destinations = model.shard_of(*tokens.keys_at(positions, 2))
+            positions, ids = tokens.beginnings(1), batch["id"][chunk].to_numpy().repeat(tokens.sizes + 2)
+            name, destinations = uuid.uuid4().hex, model.shard_of(*tokens.keys_at(positions, 2))
             for shard, chosen, parcel in tokens.parcels(positions, model.order, destinations):
-                ids, sizes = np.unique(senders[chosen], return_counts=True)
-                rows.append({"shard": shard, "size": len(chosen), "parcel": parcel, "ids": ids, "sizes": sizes})
+                runs = runs_of(ids[chosen])
+                senders = np.column_stack([ids[chosen[runs[:-1]]], np.diff(runs)]).tobytes()
+                rows.append({"chunk": name, "shard": shard, "size": len(chosen), "parcel": parcel, "senders": senders})
             yield pa.RecordBatch.from_pylist(rows)
 
 
@@ -228,27 +236,35 @@ def _answers(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterato
     """Look up requests that arrive in the order of their shards, several at a time."""
     for batch in batches:
         shards = batch["shard"].to_numpy()
-        bounds = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
-        for first, end in zip(bounds, bounds[1:]):
+        for first, end in pairwise(runs_of(shards)):
             trie, requests = Trie.mapped(model.shard_file(shards[first])), batch[first:end]
             for some in slices_within(requests["size"].to_numpy(), _LOOKUPS_AT_ONCE):
                 yield _look_up(model, trie, requests[some])
 
 
 def _look_up(model: LanguageModel, trie: Trie, requests: pa.RecordBatch) -> pa.RecordBatch:
-    """Each sending text's sums over its places in these requests."""
+    """One answer per request, with the `_SUMS` of each of its senders."""
     keys, words = unpack(requests["parcel"])
-    paths = trie.word_numbers(keys)[words].reshape(-1, model.order)
-    is_token = keys[words[:: model.order]] != START_KEY
+    paths = trie.word_numbers(keys).take(words).reshape(-1, model.order)
+    is_token = keys.take(words[:: model.order]) != START_KEY
 
-    firsts, first = np.unique(paths[:, 0], return_inverse=True)
+    firsts, first = ranked(paths[:, 0] - ABSENT)
+    firsts += ABSENT
     known, counts = firsts != ABSENT, np.zeros(len(firsts))
     counts[known] = trie.word_counts(firsts[known])
     base = np.log10(model.word_probability(counts))
     quanta = np.rint(base / QUANTUM).astype(np.int64)
     quanta[known] = trie.levels[0].weights[firsts[known]]
-
     per_place = [is_token, is_token & known[first], is_token * base[first], quanta[first] + trie.path_weights(paths)]
-    offsets = offsets_of(ragged(requests["sizes"])[0])
-    sums = [reduce_segments(figure, offsets) for figure in per_place]
-    return pa.record_batch([requests["ids"].flatten(), *sums], ["id", "n_tokens", "n_known", "base_score", "quanta"])
+
+    senders, bounds = bytes_of(requests["senders"])
+    ids, sizes = senders.view(np.int64).reshape(-1, 2).T
+    sums = np.rec.fromarrays([ids, *(reduce_segments(figure, offsets_of(sizes)) for figure in per_place)], _SUMS)
+    answers = [part.tobytes() for part in np.split(sums, bounds[1:-1] // (2 * ids.itemsize))]
+    return pa.record_batch({"chunk": requests["chunk"], "sums": answers})
+
+
+def _add_up_answers(answers: pa.Table) -> pa.Table:
+    sums = bytes_of(answers["sums"].combine_chunks())[0].view(_SUMS)
+    by_id = pa.table({name: sums[name] for name in _SUMS.names}).group_by("id", use_threads=False)
+    return by_id.aggregate([(name, "sum") for name in _SUMS.names[1:]]).rename_columns(_SUMS.names)

@@ -11,12 +11,12 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 
-from loadproof.llm.arrays import mix, offsets_of, ranges
+from loadproof.llm.arrays import mix, offsets_of, ranges, reduce_segments, runs_of, sorting_order
 from loadproof.llm.words import SPACE, bytes_of, cut_bytes, hash_strings, split_words
 
 # The marks before a text, after it, and beyond that. Being white space, they cannot be words. They take the
@@ -63,22 +63,22 @@ class Tokens(NamedTuple):
 
     def keys_at(self, positions: np.ndarray, length: int) -> list[np.ndarray]:
         """The keys of the n-grams' first words, of their second words, and so on."""
-        return [self.keys[self.codes[positions + shift]] for shift in range(length)]
+        return [self.keys.take(self.codes[shift:][positions]) for shift in range(length)]
 
     def parcels(
         self, positions: np.ndarray, length: int, destinations: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray, list[bytes]]]:
         """For each destination, which of the n-grams go there, and their parcel."""
-        order = np.argsort(destinations.astype(np.min_scalar_type(destinations.max(initial=0))), kind="stable")
-        codes = self.codes[positions[order, None] + np.arange(length)].ravel()
-        places = self.places[codes]
+        order = sorting_order(destinations)
+        codes = sliding_window_view(self.codes, length).take(positions[order], axis=0).ravel()
+        places = self.places.take(codes)
         rare = np.flatnonzero(places == PLACES)
         spelled, offsets = bytes_of(self.spelled.take(codes[rare]))
         # The low and the high bytes of the places compress better apart.
         planes = np.ascontiguousarray(places.view(np.uint8).reshape(-1, 2).T)
         compress = zstandard.ZstdCompressor(1).compress
 
-        bounds = np.flatnonzero(np.diff(destinations[order], prepend=-1, append=-1))
+        bounds = runs_of(destinations[order])
         cuts = offsets[np.searchsorted(rare, bounds * length)]
         for first, end, cut, next_cut in zip(bounds, bounds[1:], cuts, cuts[1:]):
             parts = [*planes[:, first * length : end * length], spelled[cut:next_cut]]
@@ -99,10 +99,10 @@ def tally(keys: list[np.ndarray], counts: np.ndarray | None = None) -> tuple[np.
     hashes = np.uint64(1)
     for column in keys:
         hashes = mix(hashes + column.view(np.uint64))
-    numbers, distinct = pd.factorize(hashes)
-    examples = np.empty(len(distinct), np.int64)
-    examples[numbers] = np.arange(len(numbers))
-    return examples, np.bincount(numbers, counts).astype(np.int64), distinct
+    order = sorting_order(hashes)
+    runs = runs_of(hashes[order])
+    examples = order[runs[:-1]]
+    return examples, np.diff(runs) if counts is None else reduce_segments(counts[order], runs), hashes[examples]
 
 
 def _keys(places: np.ndarray, rare: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from loadproof.llm.arrays import offsets_of, reduce_segments
+from loadproof.llm.arrays import offsets_of, ranked, reduce_segments
 from loadproof.llm.elias_fano import EliasFano
 from loadproof.llm.task_files import map_file, write_file
 
@@ -30,7 +30,7 @@ class Level(NamedTuple):
 
     def find(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The node of each word among the successors of its context, or `ABSENT`."""
-        distinct, context = np.unique(contexts, return_inverse=True)
+        distinct, context = ranked(contexts)
         first, end = self.pointers.at(distinct), self.pointers.at(distinct + 1)
         base = np.zeros_like(first)
         base[first > 0] = self.words.at(first[first > 0] - 1) + 1
@@ -50,16 +50,16 @@ class Trie(NamedTuple):
 
         The weights and counts of a repeated n-gram add up. A word or prefix that is not listed gets zero.
         """
-        used = np.sort(np.concatenate([column[lengths > depth] for depth, column in enumerate(keys)]))
-        vocabulary = used[np.diff(used, prepend=-1) > 0]
-        nodes, size = np.searchsorted(vocabulary, keys[0]), len(vocabulary)
+        used = [column[lengths > depth] for depth, column in enumerate(keys)]
+        vocabulary, numbers = ranked(np.concatenate(used))
+        numbers = np.split(numbers, np.cumsum([len(column) for column in used[:-1]]))
+        nodes, size = numbers[0], len(vocabulary)
         word_counts = np.bincount(nodes[lengths == 1], counts[lengths == 1], size).astype(np.int64)
         pointers, stored, levels = np.array([0, size]), vocabulary, []
-        for depth, column in enumerate(keys):
+        for depth, column in enumerate(numbers):
             if depth:
                 deep = lengths > depth
-                edges = nodes[deep] * len(vocabulary) + np.searchsorted(vocabulary, column[deep])
-                edges, nodes[deep] = np.unique(edges, return_inverse=True)
+                edges, nodes[deep] = ranked(nodes[deep] * len(vocabulary) + column)
                 contexts, words = np.divmod(edges, max(len(vocabulary), 1))
                 pointers, size = offsets_of(np.bincount(contexts, minlength=size)), len(edges)
                 stored = offsets_of(reduce_segments(words + 1, pointers, np.maximum))[contexts] + words
@@ -97,11 +97,9 @@ class Trie(NamedTuple):
 
     def word_numbers(self, keys: np.ndarray) -> np.ndarray:
         """The number of each word, or `ABSENT`."""
-        order = np.argsort(keys)
-        positions, equal = self.levels[0].words.successor(keys[order])
-        numbers = np.empty(len(keys), np.int64)
-        numbers[order] = np.where(equal, positions, ABSENT)
-        return numbers
+        distinct, ranks = ranked(keys)
+        positions, equal = self.levels[0].words.successor(distinct)
+        return np.where(equal, positions, ABSENT)[ranks]
 
     def word_counts(self, numbers: np.ndarray) -> np.ndarray:
         """The counts of words that are present."""
@@ -110,12 +108,12 @@ class Trie(NamedTuple):
     def path_weights(self, paths: np.ndarray) -> np.ndarray:
         """For each row of word numbers, the summed weights of its stored prefixes of two words or more, in quanta."""
         totals = np.zeros(len(paths), np.int64)
-        rows, nodes = np.arange(len(paths)), paths[:, 0]
+        rows, nodes, radix = np.arange(len(paths)), paths[:, 0], len(self.levels[0].weights)
         for level, words in zip(self.levels[1:], paths.T[1:]):
             alive = (nodes != ABSENT) & (words[rows] != ABSENT)
             rows = rows[alive]
             # Each distinct step is taken once, and in the order of the level.
-            steps, step = np.unique(nodes[alive] << 32 | words[rows], return_inverse=True)
-            nodes = level.find(steps >> 32, steps & 0xFFFFFFFF)[step]
+            steps, step = ranked(nodes[alive] * radix + words[rows])
+            nodes = level.find(*np.divmod(steps, radix))[step]
             totals[rows[nodes != ABSENT]] += level.weights[nodes[nodes != ABSENT]]
         return totals

@@ -10,13 +10,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from loadproof.llm.arrays import GOLDEN, offsets_of, owners, reduce_segments, slices_within
+from loadproof.llm.arrays import GOLDEN, mix, offsets_of, owners, reduce_segments, slices_within
 
 # How much text a task works on at a time, which bounds its memory.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 3 << 20
 
 SPACE = ord(" ")
 
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 # Unicode files these under punctuation, but running prose has little use for them.
 _MARKUP = "#%&*/@\\_{}"
 
@@ -58,9 +60,15 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    """An unsigned 64-bit hash of each string's bytes."""
-    raw = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
+    """An unsigned 64-bit hash of each string's bytes. Strings of up to 16 bytes are hashed all at once."""
+    data, offsets = bytes_of(strings)
+    starts, sizes = offsets[:-1], np.diff(offsets)
+    eight_from = np.ndarray(len(data) + 9, "<u8", np.append(data, np.zeros(16, np.uint8)), strides=1)
+    first, second = (eight_from[starts + skip] & _LOW_BYTES.take(sizes - skip, mode="clip") for skip in (0, 8))
+    hashes = mix(mix(mix(first + GOLDEN) + second) + sizes.view(np.uint64))
+    longer = cut_bytes(data, offsets).filter(sizes > 16).to_numpy(zero_copy_only=False)
+    hashes[sizes > 16] = np.fromiter(map(xxhash.xxh3_64_intdigest, longer), np.uint64, len(longer))
+    return hashes
 
 
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
