@@ -13,6 +13,7 @@ context. Each term can then be looked up by itself. All n-grams that begin at on
 shard, so a text sends one request per place, and the shards' sums are added up.
 """
 
+import json
 import math
 import string
 import uuid
@@ -25,7 +26,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadproof.llm.arrays import offsets_of, ranked, reduce_segments, runs_of, slices_within
@@ -34,7 +35,7 @@ from loadproof.llm.ngram_parcels import MARKS, PLACES, START_KEY, Tokens, tally,
 from loadproof.llm.ngram_trie import ABSENT, QUANTUM, Trie
 from loadproof.llm.words import bytes_of, chunks
 from loadproof.operators.joins import lookup, union_all
-from loadproof.sources.storage import child, qualified, scratch_folder, temporary_folder
+from loadproof.sources.storage import child, qualified, read_text, scratch_folder, temporary_folder, write_text
 
 Numbers = TypeVar("Numbers", Column, np.ndarray)
 
@@ -43,6 +44,7 @@ _COUNTED_BYTES = 6 << 20
 
 _LOOKUPS_AT_ONCE = 200_000
 _FEWEST_SHARDS = 4
+_DESCRIPTION_FILE = "model.json"
 
 # What a shard finds for one of the texts in a request.
 _SUMS = np.dtype([("id", "<i8"), ("n_tokens", "<i8"), ("n_known", "<i8"), ("base_score", "<f8"), ("quanta", "<i8")])
@@ -59,6 +61,13 @@ class LanguageModel:
     distinct_tokens: int
     common_words: pa.Array
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that `train_language_model` left in a folder."""
+        described = json.loads(read_text(spark, child(folder, _DESCRIPTION_FILE)))
+        common_words = pa.array(described["common_words"], pa.string())
+        return cls(**described | {"folder": qualified(spark, folder), "common_words": common_words})
+
     def word_probability(self, count: Numbers) -> Numbers:
         """The probability of a token without context."""
         return (count + 0.5) / (self.tokens + 0.5 * (self.distinct_tokens + 1))
@@ -83,7 +92,7 @@ def train_language_model(
     folder: str | None = None,
     shard_ngrams: int = 400_000,
 ) -> LanguageModel:
-    """Count every n-gram of up to ``order`` tokens in every row, and write the tries to ``folder``.
+    """Count every n-gram of up to ``order`` tokens in every row, and write the model to ``folder``.
 
     An n-gram whose count does not exceed ``discount`` has no probability of its own, so it needs no storage.
     A null or blank text is one end mark, and a repeated row counts as often as it occurs. Without any rows
@@ -95,15 +104,17 @@ def train_language_model(
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     common_words = _commonest_words(texts.where(uniform_draw("words", "text") * size < _COUNTED_BYTES))
     counts = _count_ngrams(texts, order, common_words, discount, _FEWEST_SHARDS + size // _COUNTED_BYTES)
-    location = qualified(spark, folder or scratch_folder(spark, "language-model"))
+    place = folder or scratch_folder(spark, "language-model")
 
     with temporary_folder(spark, "ngram-tables") as tables:
         counts = store(counts, "counts", tables)
         token_count = F.expr(f"if(length = 1 AND w0 != {START_KEY}, n, NULL)")
         tokens, distinct, stored = counts.agg(F.sum(token_count), F.count(token_count), F.count("*")).first()
         shards = max(_FEWEST_SHARDS, math.ceil(stored / shard_ngrams))
-        model = LanguageModel(location, shards, order, tokens or 0, distinct, common_words)
+        model = LanguageModel(qualified(spark, place), shards, order, tokens or 0, distinct, common_words)
         _write_tries(_weights(counts, model, discount, tables), model)
+    described = vars(model) | {"common_words": common_words.to_pylist()}
+    write_text(spark, child(place, _DESCRIPTION_FILE), json.dumps(described))
     return model
 
 
@@ -112,9 +123,10 @@ def score_texts(
 ) -> DataFrame:
     """One row per id: ``n_tokens``, the ``n_known`` of them that training saw, and two log10 probabilities.
 
-    ``score`` is the model's, exact to half of `QUANTUM` per weight. ``base_score`` is that of the tokens without
-    context, from their exact counts. A null or blank text is one end mark. Rows without an id are left out, and
-    the figures of rows that share one add up.
+    ``score`` is the model's, whose weights are rounded down to a `QUANTUM`. ``base_score`` is that of the tokens
+    without context, from their exact counts. A null or blank text is one end mark. Rows without an id are left
+    out, and the figures of rows that share one add up. Long texts count whole, other columns are ignored, and
+    no rows give no rows.
     """
     requests = texts_by_id(documents, id_column, text_column).mapInArrow(
         partial(_requests, model), "chunk string, shard long, size long, parcel array<binary>, senders binary"
@@ -253,7 +265,7 @@ def _look_up(model: LanguageModel, trie: Trie, requests: pa.RecordBatch) -> pa.R
     known, counts = firsts != ABSENT, np.zeros(len(firsts))
     counts[known] = trie.word_counts(firsts[known])
     base = np.log10(model.word_probability(counts))
-    quanta = np.rint(base / QUANTUM).astype(np.int64)
+    quanta = np.floor(base / QUANTUM).astype(np.int64)
     quanta[known] = trie.levels[0].weights[firsts[known]]
     per_place = [is_token, is_token & known[first], is_token * base[first], quanta[first] + trie.path_weights(paths)]
 

@@ -15,7 +15,8 @@ from loadproof.llm.arrays import offsets_of, ranked, reduce_segments
 from loadproof.llm.elias_fano import EliasFano
 from loadproof.llm.task_files import map_file, write_file
 
-# Weights are decimal logarithms, kept in 16 bits as multiples of this.
+# Weights are decimal logarithms, kept in 16 bits as multiples of this. They are rounded down, so that no text,
+# however predictable, gets a probability above one.
 QUANTUM = 1 / 1024
 
 ABSENT = -1
@@ -64,7 +65,7 @@ class Trie(NamedTuple):
                 pointers, size = offsets_of(np.bincount(contexts, minlength=size)), len(edges)
                 stored = offsets_of(reduce_segments(words + 1, pointers, np.maximum))[contexts] + words
             ends_here = lengths == depth + 1
-            quantised = np.rint(np.bincount(nodes[ends_here], weights[ends_here], size) / QUANTUM).astype(np.int16)
+            quantised = np.floor(np.bincount(nodes[ends_here], weights[ends_here], size) / QUANTUM).astype(np.int16)
             levels.append(Level(EliasFano.encode(pointers), EliasFano.encode(stored), quantised))
         return cls(levels, EliasFano.encode(offsets_of(word_counts)))
 

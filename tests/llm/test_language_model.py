@@ -14,7 +14,7 @@ from loadproof.llm import language_model
 from loadproof.llm import words as chunking
 from loadproof.llm.elias_fano import EliasFano
 from loadproof.llm.jobs import document_likelihoods
-from loadproof.llm.language_model import score_texts, train_language_model
+from loadproof.llm.language_model import LanguageModel, score_texts, train_language_model
 from loadproof.llm.ngram_trie import ABSENT, QUANTUM, Trie
 from loadproof.sql_forms import sql_form
 from tests.llm.corpus import DOCUMENTS, with_clashing_columns
@@ -79,7 +79,7 @@ def test_a_mapped_trie_finds_exactly_its_ngrams_in_a_few_bytes_each(tmp_path):
 
 
 @pytest.mark.parametrize(("order", "discount"), [(3, 1.0), (4, 0.6)])
-def test_scores_are_those_of_the_smoothed_model_up_to_quantisation(spark, monkeypatch, order, discount):
+def test_scores_are_those_of_the_smoothed_model_up_to_quantisation(spark, monkeypatch, output, order, discount):
     monkeypatch.setattr(chunking, "CHUNK_BYTES", 3000)
     # Only ten words are common, so that most are spelled out as in a real corpus.
     monkeypatch.setattr(language_model, "PLACES", 13)
@@ -91,10 +91,10 @@ def test_scores_are_those_of_the_smoothed_model_up_to_quantisation(spark, monkey
     training = [text(rng.randrange(40), 50) for _ in range(200)] + [None, "", "the same " * 5000, "É é", "É é"]
     texts = [*training[190:], *(text(20, 80).lower() for _ in range(30)), "\t\n", "a\xa0b"]
     documents = with_clashing_columns(frame(spark, DOCUMENTS, [(None, text) for text in training]))
-    model = train_language_model(documents, order, discount, shard_ngrams=500)
-    plain = PlainModel(training, order, discount)
+    train_language_model(documents, order, discount, folder=output, shard_ngrams=500)
+    model, plain = LanguageModel.load(spark, output), PlainModel(training, order, discount)
     assert sum(plain.probability(b"w1", b"w2", word) for word in [*plain.vocabulary, "unseen"]) == pytest.approx(1)
-    assert len(list(Path(model.folder.removeprefix("file:")).iterdir())) == model.shards > 1
+    assert len(list(Path(output).glob("trie-*"))) == model.shards > 1
 
     asked = with_clashing_columns(frame(spark, DOCUMENTS, [*enumerate(texts), (None, "no id"), (99, ""), (99, "")]))
     *scored, repeated = sorted(rows_of(score_texts(asked, model)))
@@ -103,7 +103,7 @@ def test_scores_are_those_of_the_smoothed_model_up_to_quantisation(spark, monkey
         tokens = tokens_of(text)[1:]
         assert (n_tokens, n_known) == (len(tokens), sum(plain.counts[token,] > 0 for token in tokens))
         assert base_score == pytest.approx(plain.score(text, 1))
-        assert score == pytest.approx(plain.score(text, order), abs=(n_tokens * order + 1) * QUANTUM / 2)
+        assert 0 <= plain.score(text, order) - score <= (n_tokens * order + 1) * QUANTUM
 
 
 def test_empty_tables(spark):
