@@ -4,6 +4,7 @@ Ids are kept as little-endian unsigned 32-bit integers in binary values, which S
 """
 
 import re
+from codecs import charmap_decode
 from collections.abc import Iterator
 from pathlib import Path
 from struct import pack
@@ -24,6 +25,9 @@ _MEMO_ENTRY_BYTES = 120
 # No UTF-8 text holds this byte, so as a segment it can stand for the end of a text.
 _END_BYTE = 0xFF
 
+# A word of the letters from A to ÿ in UTF-8, with the space before it.
+_LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[^\x97\xb7])+")
+
 
 class TextEncoder:
     """Gives the ids that the tokenizer gives for whole texts, but encodes each distinct word only once.
@@ -36,7 +40,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
+        self._model, self._alphabet = self._tokenizer.model, _byte_alphabet()
         self._by_words = _is_plain_byte_level(self._tokenizer)
         self._end = {bytes([_END_BYTE]): pack("<I", end_id)}
         self._memo, self._memo_bytes = dict(self._end), 0
@@ -58,9 +62,9 @@ class TextEncoder:
         return cut_bytes(ids, id_offsets[np.searchsorted(cuts, offsets)]).cast(pa.binary())
 
     def _learn(self, segment: bytes) -> bytes:
-        if self._by_words and segment.removeprefix(b" ").isalpha():
-            # An ASCII word needs no splitting. Byte-level vocabularies spell a space as this letter.
-            ids = [token.id for token in self._model.tokenize(segment.decode().replace(" ", "Ġ"))]
+        if self._by_words and _LATIN_WORD.fullmatch(segment):
+            # Such a word needs no splitting, so it can go straight to the merges.
+            ids = [token.id for token in self._model.tokenize(charmap_decode(segment, "strict", self._alphabet)[0])]
         else:
             ids = self._tokenizer.encode(segment.decode(), add_special_tokens=False).ids
         self._memo[segment] = packed = pack(f"<{len(ids)}I", *ids)
@@ -93,15 +97,22 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _byte_alphabet() -> str:
+    """How a byte-level vocabulary spells each byte: a printable one as itself, the others in turn from U+0100."""
+    own, stand_ins = set(pre_tokenizers.ByteLevel.alphabet()), iter(range(0x100, 0x200))
+    return "".join(chr(byte if chr(byte) in own else next(stand_ins)) for byte in range(256))
+
+
 def _word_edges(data: np.ndarray) -> np.ndarray:
     """For each gap between bytes, whether a byte-level tokenizer splits there whatever lies further off.
 
     That is so before a space or a line feed that follows a visible ASCII character, before a space that is
-    followed by one, and between an ASCII letter and a comma or a full stop.
+    followed by one, after a line feed between two, and between an ASCII letter and a comma or a full stop.
     """
     visible, letter = (data > SPACE) & (data < 0x7F), (data | 0x20) - np.uint8(ord("a")) < 26
-    space, stop = data == SPACE, (data == ord(",")) | (data == ord("."))
+    space, line_feed, stop = data == SPACE, data == ord("\n"), (data == ord(",")) | (data == ord("."))
     edges = np.zeros(len(data) + 1, bool)
-    edges[1:-1] = visible[:-1] & (space | (data == ord("\n")))[1:] | letter[:-1] & stop[1:]
+    edges[1:-1] = visible[:-1] & (space | line_feed)[1:] | letter[:-1] & stop[1:]
+    edges[2:-1] |= visible[:-2] & line_feed[1:-1] & visible[2:]
     edges[:-2] |= space[:-1] & visible[1:]
     return edges
