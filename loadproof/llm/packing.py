@@ -30,16 +30,13 @@ def pack_documents(
     at ``offset`` in the sequence ``sequence_id``, whose pieces follow each other without gaps. ``depth`` is the
     most pieces that a planned sequence combines.
 
-    Every text ends with ``end_id``, so a null or empty one is that single token. Every row is packed, even if
-    its id is null or repeated.
+    Every text ends with ``end_id``, so a null or empty one is that single token. Every row is packed whole, even
+    if it is very long or its id is null or repeated. Other columns are ignored, and no rows give no pieces.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), as_text(text_column).alias("text"))
-    tokens = tokenize(texts, tokenizer_file, end_id).selectExpr(
-        "monotonically_increasing_id() AS row", "id", f"length(ids) div {ID_BYTES} AS doc_tokens", "ids"
-    )
+    tokens = tokenize(texts, tokenizer_file, end_id, window).withColumn("row", F.monotonically_increasing_id())
     tokens = store(tokens, "tokens")
-    starts = tokens.selectExpr("row", "id", "doc_tokens", f"explode(sequence(0, doc_tokens - 1, {window})) AS start")
-    pieces = starts.selectExpr("row", "id", "start", f"least({window}, doc_tokens - start) AS length")
+    pieces = tokens.select("row", "id", "start", "length")
 
     # Both the histogram and the plan have at most a few rows for each possible length.
     runs = plan_packing(dict(pieces.groupBy("length").count().collect()), window, depth)
@@ -48,18 +45,18 @@ def pack_documents(
         _ranked(pieces)
         .join(F.broadcast(documents.sparkSession.createDataFrame(plan)), "length")
         .where("rank >= first_rank AND rank < end_rank")
-        .selectExpr("row", "start", "length", "position + (rank - first_rank) * stride AS position")
+        .selectExpr("row", "length", "position + (rank - first_rank) * stride AS position")
     )
     earlier = Window.partitionBy("sequence_id").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     layout = _cut_at_sequence_ends(placed, window).withColumn("offset", F.nvl(F.sum("length").over(earlier), F.lit(0)))
-    return lookup(never_broadcast(layout), tokens, "row", "inner").select(
+    return lookup(never_broadcast(layout), tokens.drop("length"), "row", "inner").select(
         F.col("id").alias(id_column),
-        "start",
+        F.expr("start + skipped AS start"),
         "length",
         "doc_tokens",
         "sequence_id",
         "offset",
-        F.expr(f"substring(ids, start * {ID_BYTES} + 1, length * {ID_BYTES}) AS ids"),
+        F.expr(f"substring(ids, skipped * {ID_BYTES} + 1, length * {ID_BYTES}) AS ids"),
     )
 
 
@@ -88,8 +85,8 @@ def _ranked(pieces: DataFrame) -> DataFrame:
 
 
 def _cut_at_sequence_ends(placed: DataFrame, window: int) -> DataFrame:
-    """Split each piece that straddles two sequences, and add the ``sequence_id``."""
-    halves = "stack(2, start, head, position, start + head, length - head, position + head)"
+    """Split each piece that straddles two sequences. A part has its ``sequence_id`` and the tokens ``skipped``."""
+    halves = "stack(2, 0L, head, position, head, length - head, position + head)"
     with_head = placed.withColumn("head", F.expr(f"least(length, {window} - position % {window})"))
-    parts = with_head.selectExpr("row", f"{halves} AS (start, length, position)")
+    parts = with_head.selectExpr("row", f"{halves} AS (skipped, length, position)")
     return parts.where("length > 0").withColumn("sequence_id", F.expr(f"position div {window}"))

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
+from loadproof.llm.arrays import offsets_of, owners, ranges
 from loadproof.llm.words import SPACE, bytes_of, chunks, cut_bytes
 
 ID_BYTES = 4
@@ -72,8 +73,12 @@ class TextEncoder:
         return packed
 
 
-def tokenize(texts: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """Each row's ``id``, with the ``ids`` of its ``text`` and then ``end_id``. Only this process reads the file."""
+def tokenize(texts: DataFrame, tokenizer_file: str, end_id: int, window: int) -> DataFrame:
+    """Encode each row's ``text``, add ``end_id``, and cut the result into whole windows and a remainder.
+
+    A piece has its row's ``id``, and the ``length`` token ``ids`` that follow the first ``start`` of all
+    ``doc_tokens``. So no row is large, however long the text. Only this process reads the tokenizer's file.
+    """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,9 +86,21 @@ def tokenize(texts: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         for batch in batches:
             encoder = encoder or TextEncoder(definition, end_id)
             for chunk in chunks(batch["text"]):
-                yield pa.record_batch({"id": batch["id"][chunk], "ids": encoder.encode(batch["text"][chunk])})
+                yield _cut_into_pieces(batch["id"][chunk], encoder.encode(batch["text"][chunk]), window)
+
+    return texts.mapInArrow(encode, "id long, doc_tokens long, start long, length long, ids binary")
 
-    return texts.select("id", "text").mapInArrow(encode, "id long, ids binary")
+
+def _cut_into_pieces(text_ids: pa.Array, encoded: pa.Array, window: int) -> pa.RecordBatch:
+    data, offsets = bytes_of(encoded)
+    tokens = np.diff(offsets) // ID_BYTES
+    counts = -(-tokens // window)
+    text, starts = owners(counts), ranges(np.zeros_like(counts), counts) * window
+    lengths = np.minimum(window, tokens[text] - starts)
+    ids = cut_bytes(data, offsets_of(lengths) * ID_BYTES).cast(pa.binary())
+    return pa.record_batch(
+        {"id": text_ids.take(text), "doc_tokens": tokens[text], "start": starts, "length": lengths, "ids": ids}
+    )
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
