@@ -58,7 +58,8 @@ def convert_arc_files(
 
     The result has each WARC ``path`` with its ``arc_path`` and its number of records by type. Where an ARC file
     is malformed, the records before that point are converted and ``problem`` says what is wrong. A file that
-    cannot be read or decompressed fails the job. Null paths are ignored.
+    cannot be read or decompressed fails the job. Null paths and other columns are ignored, and no files
+    give no rows.
     """
     folder = qualified(files.sparkSession, output)
     paths = store(files.select("path").dropna().distinct(), "arc-files")
@@ -88,12 +89,12 @@ def read_warc_files(files: DataFrame) -> DataFrame:
     A revisit's payload is empty; ``refers_to`` is the ``record_id`` that holds it. A malformed record, or one that
     does not match its digest, fails the job. Null paths are ignored, and a repeated one is read once.
     """
-    records = _read_each(files.select("path").dropna().distinct(), _records, _RECORDS)
+    records = _read_each(files, _records, _RECORDS)
     return records.withColumn("date", F.try_to_timestamp("date"))
 
 
-def _read_each(paths: DataFrame, read: Callable[[str], Iterator[tuple]], schema: str) -> DataFrame:
-    """The rows that ``read`` gives for each path, the files spread over many tasks."""
+def _read_each(files: DataFrame, read: Callable[[str], Iterator[tuple]], schema: str) -> DataFrame:
+    """The rows that ``read`` gives for each distinct path, the files spread over many tasks."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +102,7 @@ def _read_each(paths: DataFrame, read: Callable[[str], Iterator[tuple]], schema:
         for some in _in_batches(rows):
             yield pa.record_batch([list(column) for column in zip(*some)], schema=arrow_schema)
 
-    return spread_out(paths, "path").mapInArrow(read_all, schema)
+    return spread_out(files.select("path").dropna(), "path").distinct().mapInArrow(read_all, schema)
 
 
 def _in_batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
@@ -122,7 +123,8 @@ def _captures(path: str) -> Iterator[tuple]:
         for record in read_arc(stream):
             if record.is_http:
                 head, payload = split_http(record.content)
-                yield path, record.offset, record.url, record.date, head.decode("latin-1"), digest(payload), len(payload)
+                capture = path, record.offset, record.url, record.date
+                yield *capture, head.decode("latin-1"), digest(payload), len(payload)
 
 
 def _records(path: str) -> Iterator[tuple]:
