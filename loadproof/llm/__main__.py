@@ -1,11 +1,13 @@
-"""Run a corpus job over a folder of Parquet tables, and store its result as Parquet."""
+"""Run a corpus job over a folder of Parquet tables, or convert a folder of ARC files to WARC."""
 
 import argparse
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from loadproof.llm import jobs
+from loadproof.llm.web_archives import convert_arc_files, list_archives
 from loadproof.session import build_session
 
 JOBS = {
@@ -24,14 +26,39 @@ JOBS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m loadproof.llm", description=__doc__)
-    parser.add_argument("job", choices=JOBS)
-    parser.add_argument("--input", required=True, help="the folder of the corpus, with each table as <name>.parquet")
-    parser.add_argument("--output", required=True, help="the folder of the result, which must not exist yet")
-    args = parser.parse_args(argv)
-    JOBS[args.job](SparkSession.getActiveSession() or build_session(), args.input).write.parquet(args.output)
+    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+
+    def command(name: str, purpose: str, reads: str, writes: str) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=purpose.replace("%", "%%"), description=purpose)
+        options.add_argument("--input", required=True, help=f"the folder of {reads}")
+        options.add_argument("--output", required=True, help=f"a new folder for {writes}, as Parquet")
+        return options
+
+    for name, job in JOBS.items():
+        command(name, job.__doc__.splitlines()[0], "the corpus, with each table as <name>.parquet", "the result")
+
+    purpose = "Convert ARC files to WARC, with repeated payloads as revisits. Exit status 1 if a file is malformed."
+    convert = command("convert_archives", purpose, "the ARC files, subfolders included", "the account of each file")
+    convert.add_argument("--archives", required=True, help="the folder for the WARC files")
+    convert.add_argument("--min-revisit-bytes", type=int, default=0, help="smaller payloads are stored every time")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = build_parser().parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    if args.job in JOBS:
+        JOBS[args.job](spark, args.input).write.parquet(args.output)
+        return 0
+
+    account = convert_arc_files(list_archives(spark, args.input), args.archives, args.min_revisit_bytes)
+    account.write.parquet(args.output)
+    if malformed := account.where("problem IS NOT NULL").count():
+        print(f"Files converted only in part: {malformed}. See the column 'problem' in {args.output}", file=sys.stderr)
+    return 1 if malformed else 0
 
 
 if __name__ == "__main__":
-    main()
+    sys.exit(main())

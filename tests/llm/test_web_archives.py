@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from loadproof.llm.__main__ import main
 from loadproof.llm.archive_records import ArchiveError, read_arc, read_warc, warc_record
 from loadproof.llm.web_archives import convert_arc_files, list_archives, read_warc_files
 from tests.llm.corpus import with_clashing_columns
@@ -95,5 +96,18 @@ def test_conversion_keeps_every_payload_once_and_points_repeats_at_the_earliest(
     assert {path: path.read_bytes() for path in Path(output).iterdir()} == written
 
 
+@pytest.mark.parametrize(("tail", "status", "problem"), [(b"", 0, None), (b"junk", 1, "'junk' is not a length")])
+def test_the_command_converts_a_folder_and_fails_if_a_file_is_malformed(spark, tmp_path, output, tail, status, problem):
+    captures = [(f"http://{host}.example/", "20010102030405", HEAD + b"same") for host in "ab"]
+    crawl, archives = tmp_path / "crawl", str(tmp_path / "converted")
+    crawl.mkdir()
+    (crawl / "old.arc").write_bytes(arc(1, *captures) + tail)
+
+    assert main(["convert_archives", "--input", str(crawl), "--archives", archives, "--output", output]) == status
+    assert_rows(spark.read.parquet(output).select("response", "revisit", "problem"), [(1, 1, problem)])
+    records = read_warc_files(list_archives(spark, archives, "*.warc.gz"))
+    assert_rows(records.select("record_type"), [("warcinfo",), ("response",), ("revisit",)])
+
+
 def test_no_files_give_no_records(spark, output):
     assert_rows(read_warc_files(convert_arc_files(frame(spark, "path string", []), output)), [])
