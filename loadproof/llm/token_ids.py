@@ -4,6 +4,7 @@ Ids are kept as little-endian unsigned 32-bit integers in binary values, which S
 """
 
 import re
+import string
 from codecs import charmap_decode
 from collections.abc import Iterator
 from pathlib import Path
@@ -29,6 +30,12 @@ _END_BYTE = 0xFF
 # A word of the letters from A to ÿ in UTF-8, with the space before it.
 _LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[^\x97\xb7])+")
 
+# The first of the two bytes of every character from À to ÿ.
+_ACCENTED_LEAD = 0xC3
+
+# For each byte, whether it is punctuation that cannot follow a letter inside a special token such as <|end_of_text|>.
+_ENDS_A_WORD = bytes(chr(byte) in string.punctuation and chr(byte) not in "|/_>" for byte in range(256))
+
 
 class TextEncoder:
     """Gives the ids that the tokenizer gives for whole texts, but encodes each distinct word only once.
@@ -123,13 +130,17 @@ def _byte_alphabet() -> str:
 def _word_edges(data: np.ndarray) -> np.ndarray:
     """For each gap between bytes, whether a byte-level tokenizer splits there whatever lies further off.
 
-    That is so before a space or a line feed that follows a visible ASCII character, before a space that is
-    followed by one, after a line feed between two, and between an ASCII letter and a comma or a full stop.
+    That is so before a space or a line feed that follows a visible character, before a space that is followed by
+    one, after a line feed between two, and between a letter and punctuation. Only ASCII and À to ÿ are considered.
     """
     visible, letter = (data > SPACE) & (data < 0x7F), (data | 0x20) - np.uint8(ord("a")) < 26
-    space, line_feed, stop = data == SPACE, data == ord("\n"), (data == ord(",")) | (data == ord("."))
+    leads = np.flatnonzero(data == _ACCENTED_LEAD)
+    visible[leads] = visible[leads + 1] = True
+    letter[leads + 1] = ~np.isin(data[leads + 1], list("×÷".encode()))
+    space, line_feed = data == SPACE, data == ord("\n")
+    punctuation = np.frombuffer(data.tobytes().translate(_ENDS_A_WORD), bool)
     edges = np.zeros(len(data) + 1, bool)
-    edges[1:-1] = visible[:-1] & (space | line_feed)[1:] | letter[:-1] & stop[1:]
+    edges[1:-1] = visible[:-1] & (space | line_feed)[1:] | letter[:-1] & punctuation[1:]
     edges[2:-1] |= visible[:-2] & line_feed[1:-1] & visible[2:]
     edges[:-2] |= space[:-1] & visible[1:]
     return edges

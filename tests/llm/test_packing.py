@@ -2,7 +2,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, product
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +21,7 @@ from tests.support import assert_rows, frame
 
 # Fragments made up to put a cut next to everything that a tokenizer treats specially.
 FRAGMENTS = [" ", "  ", "\n", "\r", "\t", "\xa0", " ", "\x1c", "\0", "'", "'s", "'ll", ".", ",", "!", "the", "A", "7"]
-FRAGMENTS += ["é", "é", "語", "😀", "<|endoftext|>", "<|", "[", "`", "@"]
+FRAGMENTS += ["é", "é", "語", "😀", "<|endoftext|>", "<|", "[", "`", "@", "ß", "×", "÷", "À", "$$", "_", "|", ">"]
 
 
 def ids_in(packed):
@@ -42,6 +42,13 @@ def test_encoding_by_segments_gives_the_ids_of_whole_texts(encoders, texts):
     assert list(map(ids_in, encoder.encode(pa.array(texts)).to_pylist())) == expected
 
 
+def test_every_three_fragments_in_a_row_are_encoded_as_the_tokenizer_does(encoders):
+    encoder, tokenizer = encoders
+    texts = list(map("".join, product(FRAGMENTS, repeat=3)))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids + [1] for text in texts]
+    assert list(map(ids_in, encoder.encode(pa.array(texts)).to_pylist())) == expected
+
+
 def test_all_shallow_combinations_are_listed_once():
     sizes = [1, 2, 3, 5, 6, 7, 11, 12]
     expected = [c for n in (1, 2, 3) for c in combinations_with_replacement(sizes, n) if sum(c) == 12]
