@@ -87,14 +87,15 @@ class LanguageModel:
 def train_language_model(
     documents: DataFrame,
     order: int = 3,
-    discount: float = 1.0,
+    discount: float = 0.6,
     text_column: str = "text",
     folder: str | None = None,
     shard_ngrams: int = 400_000,
 ) -> LanguageModel:
     """Count every n-gram of up to ``order`` tokens in every row, and write the model to ``folder``.
 
-    An n-gram whose count does not exceed ``discount`` has no probability of its own, so it needs no storage.
+    With a ``discount`` below one, as by default, every n-gram is stored, also one that was seen only once. A larger
+    discount leaves the n-grams whose counts do not exceed it without a probability of their own.
     A null or blank text is one end mark, and a repeated row counts as often as it occurs. Without any rows
     every token is the unseen word, which then has probability one. The default folder is a scratch folder.
     """

@@ -106,6 +106,18 @@ def test_scores_are_those_of_the_smoothed_model_up_to_quantisation(spark, monkey
         assert 0 <= plain.score(text, order) - score <= (n_tokens * order + 1) * QUANTUM
 
 
+def test_the_job_credits_a_copy_of_a_passage_that_training_saw_once(spark, tmp_path):
+    passage = [f"w{n}" for n in range(40)]
+    texts = [" ".join(passage), " ".join(passage), " ".join(reversed(passage))]
+    held_out = [n for n in range(50) if zlib.crc32(str(n).encode()) % 5 == 1]
+    ids = [min(set(range(50)) - set(held_out)), *held_out[:2]]
+    folder = write_tables(tmp_path, {"documents": DOCUMENTS}, {"documents": list(zip(ids, texts))})
+
+    scores = dict(rows_of(document_likelihoods(spark, folder).where("held_out").select("doc_id", "score")))
+    assert scores[ids[1]] - scores[ids[2]] > len(passage)
+    assert scores[ids[1]] == pytest.approx(PlainModel(texts[:1], 3, 0.6).score(texts[1], 3), abs=124 * QUANTUM)
+
+
 def test_empty_tables(spark):
     nothing = frame(spark, DOCUMENTS, [])
     model = train_language_model(nothing)
