@@ -16,7 +16,6 @@ shard, so a text sends one request per place, and the shards' sums are added up.
 import json
 import math
 import string
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -25,30 +24,25 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadproof.llm.arrays import offsets_of, ranked, reduce_segments, runs_of, slices_within
+from loadproof.llm.arrays import ranked, reduce_segments, runs_of
 from loadproof.llm.frames import as_text, store, texts_by_id, uniform_draw
-from loadproof.llm.ngram_parcels import MARKS, PLACES, START_KEY, Tokens, tally, unpack
+from loadproof.llm.ngram_keys import MARKS, PLACES, START_KEY, Tokens, tally
 from loadproof.llm.ngram_trie import ABSENT, QUANTUM, Trie
-from loadproof.llm.words import bytes_of, chunks
+from loadproof.llm.words import chunks
 from loadproof.operators.joins import lookup, union_all
 from loadproof.sources.storage import child, qualified, read_text, scratch_folder, temporary_folder, write_text
 
 Numbers = TypeVar("Numbers", Column, np.ndarray)
 
-# One task counts its share of the n-grams of so much text. The common words are picked from as much.
-_COUNTED_BYTES = 6 << 20
+# The common words are picked from about so much text.
+_SAMPLED_BYTES = 6 << 20
 
-_LOOKUPS_AT_ONCE = 200_000
 _FEWEST_SHARDS = 4
 _DESCRIPTION_FILE = "model.json"
 
-# What a shard finds for one of the texts in a request.
-_SUMS = np.dtype([("id", "<i8"), ("n_tokens", "<i8"), ("n_known", "<i8"), ("base_score", "<f8"), ("quanta", "<i8")])
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -103,8 +97,8 @@ def train_language_model(
         raise ValueError("the order must be at least 2, and the discount positive")
     spark, texts = documents.sparkSession, documents.select(as_text(text_column).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    common_words = _commonest_words(texts.where(uniform_draw("words", "text") * size < _COUNTED_BYTES))
-    counts = _count_ngrams(texts, order, common_words, discount, _FEWEST_SHARDS + size // _COUNTED_BYTES)
+    common_words = _commonest_words(texts.where(uniform_draw("words", "text") * size < _SAMPLED_BYTES))
+    counts = _count_ngrams(texts, order, common_words, discount)
     place = folder or scratch_folder(spark, "language-model")
 
     with temporary_folder(spark, "ngram-tables") as tables:
@@ -129,15 +123,12 @@ def score_texts(
     out, and the figures of rows that share one add up. Long texts count whole, other columns are ignored, and
     no rows give no rows.
     """
-    requests = texts_by_id(documents, id_column, text_column).mapInArrow(
-        partial(_requests, model), "chunk string, shard long, size long, parcel array<binary>, senders binary"
-    )
+    schema = ", ".join(f"{name} long" for name in _request_columns(model.order))
+    requests = texts_by_id(documents, id_column, text_column).mapInArrow(partial(_requests, model), schema)
     # Any task can open any shard, so adaptive execution is free to split a busy shard over many.
     in_order = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
-    # A repeated task names its chunks anew, so the answers are stored before they are dealt out by chunk.
-    answers = store(in_order.mapInArrow(partial(_answers, model), "chunk string, sums binary"), "answers")
-    sums = answers.groupBy("chunk").applyInArrow(
-        _add_up_answers, "id long, n_tokens long, n_known long, base_score double, quanta long"
+    sums = in_order.mapInArrow(
+        partial(_answers, model), "id long, n_tokens long, n_known long, base_score double, quanta long"
     )
     totals = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score")]
     return sums.groupBy(F.col("id").alias(id_column)).agg(*totals, (F.sum("quanta") * QUANTUM).alias("score"))
@@ -147,6 +138,10 @@ def _word_columns(length: int) -> list[str]:
     return [f"w{place}" for place in range(length)]
 
 
+def _request_columns(order: int) -> list[str]:
+    return ["id", "shard", *_word_columns(order)]
+
+
 def _commonest_words(texts: DataFrame) -> pa.Array:
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     counts = texts.select(F.explode(F.split(lowered, r"\s+")).alias("word")).groupBy("word").count()
@@ -156,38 +151,23 @@ def _commonest_words(texts: DataFrame) -> pa.Array:
     return listed["word"].combine_chunks().cast(pa.string())
 
 
-def _count_ngrams(texts: DataFrame, order: int, common_words: pa.Array, discount: float, parts: int) -> DataFrame:
+def _count_ngrams(texts: DataFrame, order: int, common_words: pa.Array, discount: float) -> DataFrame:
     """The ``length``, the word keys and the count ``n`` of every word, and of every n-gram above the discount."""
-    columns = ["length", "n", *_word_columns(order)]
+    words = _word_columns(order)
+    columns = ["length", "n", *words]
 
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch["text"]):
-                tokens, rows = Tokens.of(batch["text"][chunk], order, common_words), []
+                tokens = Tokens.of(batch["text"][chunk], order, common_words)
                 for length in range(1, order + 1):
-                    positions = tokens.beginnings(length)
-                    examples, counts, hashes = tally(tokens.keys_at(positions, length))
-                    destinations = (hashes >> 32) * parts >> 32
-                    for part, chosen, parcel in tokens.parcels(positions[examples], length, destinations):
-                        packed = zstandard.compress(counts[chosen].astype("<u4"), 1)
-                        rows.append({"part": part, "length": length, "parcel": parcel, "counts": packed})
-                yield pa.RecordBatch.from_pylist(rows)
-
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        length = key[1].as_py()
-        ngrams, counts = np.zeros((length, 0), np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            keys, words = unpack(batch["parcel"])
-            more = np.frombuffer(b"".join(map(zstandard.decompress, batch["counts"].to_pylist())), "<u4")
-            ngrams = np.hstack([ngrams, keys.take(words.reshape(-1, length).T)])
-            examples, counts, _ = tally(list(ngrams), np.append(counts, more))
-            ngrams = ngrams.take(examples, axis=1)
-        kept = counts > (discount if length > 1 else 0)
-        padded = np.pad(ngrams[:, kept], [(0, order - length), (0, 0)])
-        yield pa.record_batch([np.full(kept.sum(), length), counts[kept], *padded], names=columns)
+                    keys, counts = tally(tokens.keys_at(tokens.beginnings(length), length))
+                    padding = [np.zeros_like(counts)] * (order - length)
+                    yield pa.record_batch([np.full_like(counts, length), counts, *keys, *padding], names=columns)
 
-    parcels = texts.mapInArrow(count_chunks, "part long, length long, parcel array<binary>, counts binary")
-    return parcels.groupBy("part", "length").applyInArrow(add_up, ", ".join(f"{name} long" for name in columns))
+    by_chunk = texts.mapInArrow(count_chunks, ", ".join(f"{name} long" for name in columns))
+    counts = by_chunk.groupBy("length", *words).agg(F.sum("n").alias("n"))
+    return counts.where((F.col("length") == 1) | (F.col("n") > discount))
 
 
 def _weights(counts: DataFrame, model: LanguageModel, discount: float, tables: str) -> DataFrame:
@@ -232,34 +212,31 @@ def _write_tries(weights: DataFrame, model: LanguageModel) -> None:
 
 
 def _requests(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parcels of the words that follow each place of the texts. ``senders`` lists the texts' ids and shares."""
+    """A row for each place of the texts: the text's id, the shard to ask, and the words that begin there."""
     for batch in batches:
         for chunk in chunks(batch["text"]):
-            tokens, rows = Tokens.of(batch["text"][chunk], model.order, model.common_words), []
-            positions, ids = tokens.beginnings(1), batch["id"][chunk].to_numpy().repeat(tokens.sizes + 2)
-            name, destinations = uuid.uuid4().hex, model.shard_of(*tokens.keys_at(positions, 2))
-            for shard, chosen, parcel in tokens.parcels(positions, model.order, destinations):
-                runs = runs_of(ids[chosen])
-                senders = np.column_stack([ids[chosen[runs[:-1]]], np.diff(runs)]).tobytes()
-                rows.append({"chunk": name, "shard": shard, "size": len(chosen), "parcel": parcel, "senders": senders})
-            yield pa.RecordBatch.from_pylist(rows)
+            tokens = Tokens.of(batch["text"][chunk], model.order, model.common_words)
+            ids = batch["id"][chunk].to_numpy().repeat(tokens.sizes + 2)
+            keys = tokens.keys_at(tokens.beginnings(1), model.order)
+            yield pa.record_batch([ids, model.shard_of(*keys[:2]), *keys], names=_request_columns(model.order))
 
 
 def _answers(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Look up requests that arrive in the order of their shards, several at a time."""
+    """Look up requests that arrive in the order of their shards, opening each shard once."""
+    shard = trie = None
     for batch in batches:
         shards = batch["shard"].to_numpy()
         for first, end in pairwise(runs_of(shards)):
-            trie, requests = Trie.mapped(model.shard_file(shards[first])), batch[first:end]
-            for some in slices_within(requests["size"].to_numpy(), _LOOKUPS_AT_ONCE):
-                yield _look_up(model, trie, requests[some])
+            if shards[first] != shard:
+                shard, trie = shards[first], Trie.mapped(model.shard_file(shards[first]))
+            yield _look_up(model, trie, batch[first:end])
 
 
 def _look_up(model: LanguageModel, trie: Trie, requests: pa.RecordBatch) -> pa.RecordBatch:
-    """One answer per request, with the `_SUMS` of each of its senders."""
-    keys, words = unpack(requests["parcel"])
-    paths = trie.word_numbers(keys).take(words).reshape(-1, model.order)
-    is_token = keys.take(words[:: model.order]) != START_KEY
+    """A row of partial sums for each run of requests from one text."""
+    keys = np.column_stack([requests[name].to_numpy() for name in _word_columns(model.order)])
+    paths = trie.word_numbers(keys.ravel()).reshape(keys.shape)
+    is_token = keys[:, 0] != START_KEY
 
     firsts, first = ranked(paths[:, 0] - ABSENT)
     firsts += ABSENT
@@ -270,14 +247,7 @@ def _look_up(model: LanguageModel, trie: Trie, requests: pa.RecordBatch) -> pa.R
     quanta[known] = trie.levels[0].weights[firsts[known]]
     per_place = [is_token, is_token & known[first], is_token * base[first], quanta[first] + trie.path_weights(paths)]
 
-    senders, bounds = bytes_of(requests["senders"])
-    ids, sizes = senders.view(np.int64).reshape(-1, 2).T
-    sums = np.rec.fromarrays([ids, *(reduce_segments(figure, offsets_of(sizes)) for figure in per_place)], _SUMS)
-    answers = [part.tobytes() for part in np.split(sums, bounds[1:-1] // (2 * ids.itemsize))]
-    return pa.record_batch({"chunk": requests["chunk"], "sums": answers})
-
-
-def _add_up_answers(answers: pa.Table) -> pa.Table:
-    sums = bytes_of(answers["sums"].combine_chunks())[0].view(_SUMS)
-    by_id = pa.table({name: sums[name] for name in _SUMS.names}).group_by("id", use_threads=False)
-    return by_id.aggregate([(name, "sum") for name in _SUMS.names[1:]]).rename_columns(_SUMS.names)
+    ids = requests["id"].to_numpy()
+    runs = runs_of(ids)
+    sums = [reduce_segments(figure, runs) for figure in per_place]
+    return pa.record_batch([ids[runs[:-1]], *sums], names=["id", "n_tokens", "n_known", "base_score", "quanta"])

@@ -81,7 +81,7 @@ def test_a_mapped_trie_finds_exactly_its_ngrams_in_a_few_bytes_each(tmp_path):
 @pytest.mark.parametrize(("order", "discount"), [(3, 1.0), (4, 0.6)])
 def test_scores_are_those_of_the_smoothed_model_up_to_quantisation(spark, monkeypatch, output, order, discount):
     monkeypatch.setattr(chunking, "CHUNK_BYTES", 3000)
-    # Only ten words are common, so that most are spelled out as in a real corpus.
+    # Only ten words are common, so that most are hashed as in a real corpus.
     monkeypatch.setattr(language_model, "PLACES", 13)
     rng = random.Random(2)
 
@@ -118,6 +118,19 @@ def test_the_job_credits_a_copy_of_a_passage_that_training_saw_once(spark, tmp_p
     assert scores[ids[1]] == pytest.approx(PlainModel(texts[:1], 3, 0.6).score(texts[1], 3), abs=124 * QUANTUM)
 
 
+def test_counts_requests_and_partial_sums_reach_spark_as_rows_of_numbers(spark, monkeypatch):
+    documents, emitted = frame(spark, DOCUMENTS, [(1, "a b a b")]), []
+    map_in_arrow = type(documents).mapInArrow
+    monkeypatch.setattr(type(documents), "mapInArrow", lambda *args: emitted.append(map_in_arrow(*args)) or emitted[-1])
+    score_texts(documents, train_language_model(documents))
+
+    assert {kind for rows in emitted for _, kind in rows.dtypes} == {"bigint", "double"}
+    counts, requests, sums = emitted
+    assert_rows(counts.groupBy("length").sum("n"), [(1, 6), (2, 5), (3, 4)])
+    assert requests.count() == 6
+    assert_rows(sums.groupBy("id").sum("n_tokens", "n_known"), [(1, 5, 5)])
+
+
 def test_empty_tables(spark):
     nothing = frame(spark, DOCUMENTS, [])
     model = train_language_model(nothing)
