@@ -16,7 +16,7 @@ from loadproof.llm.near_duplicates import drop_near_duplicates
 from loadproof.llm.packing import pack_documents
 from loadproof.llm.quality import drop_low_quality, train_quality_model
 
-# Repeating documents would undo the deduplication, so the languages are evened out by thinning the large ones.
+# Repeating documents would undo the deduplication, so the sources are evened out by thinning the large ones.
 MIX = MixTargets(temperature=1.5, size=0.65, max_rate=1)
 
 
@@ -40,8 +40,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin the corpus to the language weights of `MIX`. Rows without an id go, and rows that share one fare alike."""
-    return apply_mixture(docs, fit_mixture(docs, train_domain_classifier(docs, "lang"), MIX))
+    """Thin the corpus to the source weights of `MIX`. Rows without an id go, and rows that share one fare alike."""
+    return apply_mixture(docs, fit_mixture(docs, train_domain_classifier(docs, "source"), MIX, domain_column="source"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

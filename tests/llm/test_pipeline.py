@@ -12,7 +12,7 @@ COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
 def test_each_stage_takes_effect_on_what_the_one_before_it_kept(spark):
     rng = random.Random(1)
-    clean = [(n, prose(rng, 120, language), language) for n, language in enumerate(["aa"] * 240 + ["bb"] * 60)]
+    clean = [(n, prose(rng, 120, lang), lang, f"site-{lang}") for n, lang in enumerate(["aa"] * 240 + ["bb"] * 60)]
     clean += [(300, prose(rng, 120), None), (301, prose(rng, 3000), "aa")]
     # Made-up spam, and prose-like text in a script that neither language has.
     junk = [(400 + n, " ".join(f"BUY{n}{k}!! $$$" for k in range(30)), "aa") for n in range(20)] + [(420, None, None)]
@@ -36,5 +36,12 @@ def test_each_stage_takes_effect_on_what_the_one_before_it_kept(spark):
     assert_rows(whole.select("doc_id"), kept["mixing"])
 
 
+def test_mixing_thins_a_hot_source_that_reads_like_the_others(spark):
+    text = prose(random.Random(1), 20)
+    docs = frame(spark, COLUMNS, [(n, text, "aa", source) for n, source in enumerate(["hot"] * 800 + ["a", "b"] * 100)])
+    mixed = dict(rows_of(corpus_pipeline.mix(spark, docs, "").groupBy("source").count()))
+    assert mixed == {"hot": pytest.approx(400, rel=0.15), "a": 100, "b": 100}
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, write_tables(tmp_path, {"documents": COLUMNS}, {})), [])
