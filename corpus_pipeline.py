@@ -16,8 +16,9 @@ from loadproof.llm.near_duplicates import drop_near_duplicates
 from loadproof.llm.packing import pack_documents
 from loadproof.llm.quality import drop_low_quality, train_quality_model
 
-# Repeating documents would undo the deduplication, so the sources are evened out by thinning the large ones.
-MIX = MixTargets(temperature=1.5, size=0.65, max_rate=1)
+# Repeating documents would undo the deduplication, so the sources are evened out by thinning the large ones,
+# and no further than the weights require.
+MIX = MixTargets(temperature=1.5, size=None, max_rate=1)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

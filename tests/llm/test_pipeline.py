@@ -43,5 +43,12 @@ def test_mixing_thins_a_hot_source_that_reads_like_the_others(spark):
     assert mixed == {"hot": pytest.approx(400, rel=0.15), "a": 100, "b": 100}
 
 
+@pytest.mark.parametrize("sources", [["a"], ["a", "b"], [None]])
+def test_mixing_keeps_every_document_of_a_corpus_that_is_on_target(spark, sources):
+    rng = random.Random(1)
+    docs = frame(spark, COLUMNS, [(n, prose(rng, 20), "aa", source) for n, source in enumerate(sources * 50)])
+    assert_rows(corpus_pipeline.mix(spark, docs, ""), rows_of(docs))
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, write_tables(tmp_path, {"documents": COLUMNS}, {})), [])
