@@ -126,23 +126,32 @@ def train_domain_classifier(
     return DomainClassifier(list(totals), table)
 
 
-def domain_posteriors(texts: DataFrame, classifier: DomainClassifier) -> DataFrame:
+def domain_posteriors(texts: DataFrame, classifier: DomainClassifier, doubt: float = 0.0) -> DataFrame:
     """Each ``id``, its number of words ``n_tokens``, and its ``posterior`` as an array in the order of the domains.
 
     A text's prior is even over the domains that the ``label`` of its rows names, or over all if it names none.
+    With some ``doubt`` in the label, the other domains share that much of the prior. Each of them counts only by
+    how much better than the label it explains the words, so domains that read alike do not blur into each other.
     """
+    if not 0 <= doubt < 1:
+        raise ValueError("the doubt must be at least 0 and below 1")
     place = F.array_position(F.lit(classifier.domains), F.col("label")).cast("int")
     bit = "if(place > 0, shiftleft(1L, place - 1), 0L) AS named"
     marked = texts.withColumn("place", place).selectExpr("id", "text", bit)
     # A text's words stay together, so partial aggregation leaves one row per text to shuffle.
     words = _hashed_words(marked).join(F.broadcast(classifier.table), "bucket", "left")
-    sums = ", ".join(
-        f"if(bit_or(named) = 0 OR bit_get(bit_or(named), {i}) = 1, ifnull(sum(log_{i}), 0), double('-inf'))"
-        for i in range(len(classifier.domains))
+    sums = ", ".join(f"ifnull(sum(log_{i}), 0)" for i in range(len(classifier.domains)))
+    scored = words.groupBy("id").agg(
+        F.count("bucket").alias("n_tokens"), F.bit_or("named").alias("named"), F.expr(f"array({sums}) AS logs")
     )
-    scored = words.groupBy("id").agg(F.count("bucket").alias("n_tokens"), F.expr(f"array({sums}) AS logs"))
     # The words of a text are far from independent, so certainty grows only with the root of their number.
-    odds = "transform(logs, x -> exp((x - array_max(logs)) / sqrt(greatest(n_tokens, 1)))) AS odds"
+    root, is_named = "sqrt(greatest(n_tokens, 1))", "named = 0 OR bit_get(named, i) = 1"
+    others = f"greatest({len(classifier.domains)} - bit_count(named), 1)"
+    prior_odds = f"double('{doubt / (1 - doubt)}') * bit_count(named) / {others}"
+    rival = f"ifnull(x + {root} * ln({prior_odds} * -expm1(least(own - x, 0) / {root})), double('-inf'))"
+    scored = scored.withColumn("own", F.expr(f"array_max(filter(logs, (x, i) -> {is_named}))"))
+    scored = scored.withColumn("logs", F.expr(f"transform(logs, (x, i) -> if({is_named}, x, {rival}))"))
+    odds = f"transform(logs, x -> exp((x - array_max(logs)) / {root})) AS odds"
     posterior = "aggregate(odds, 0D, (total, x) -> total + x, total -> transform(odds, x -> x / total)) AS posterior"
     return scored.selectExpr("id", "n_tokens", odds).selectExpr("id", "n_tokens", posterior)
 
@@ -154,17 +163,19 @@ def fit_mixture(
     id_column: str = "doc_id",
     text_column: str = "text",
     domain_column: str | None = None,
+    doubt: float = 0.0,
 ) -> Mixture:
     """Classify every text and fit its rate. Tokens are the words between white space.
 
     A row whose ``domain_column`` names one of the classifier's domains has all its prior there, so domains that
-    read alike are still mixed rightly. The words decide for all other rows.
+    read alike are still mixed rightly. The words decide for all other rows. Where that column may be wrong, ``doubt``
+    is the prior chance of it, and a text then moves toward the domains that its words fit better than its own.
 
     A null or blank text has no tokens and keeps its prior. Rows without an id are left out, and rows that share
     one are a single text. Long texts count whole, other columns are ignored, and no rows give no rates.
     """
     label = (F.col(domain_column) if domain_column else F.lit(None)).cast("string").alias("label")
-    posteriors = domain_posteriors(texts_by_id(documents, id_column, text_column, label), classifier)
+    posteriors = domain_posteriors(texts_by_id(documents, id_column, text_column, label), classifier, doubt)
     mixture = fit_rates(store(posteriors, "posteriors"), classifier.domains, targets)
     return mixture._replace(rates=mixture.rates.withColumnRenamed("id", id_column))
 

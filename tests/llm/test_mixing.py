@@ -107,3 +107,23 @@ def test_the_words_decide_only_among_the_domains_that_a_text_may_have(spark):
     classifier = train_domain_classifier(labelled, "source")
     rates = fit_mixture(frame(spark, LABELLED, rows), classifier, domain_column="source").rates
     assert_rows(rates.selectExpr("doc_id", "round(posterior.aa, 3)"), [(1, 0), (2, 1), (3, 1), (4, 1), (5, 0)])
+
+
+def test_the_job_rates_a_misfiled_document_as_the_source_that_it_reads_like(spark, tmp_path):
+    # Made-up prose in two invented languages. The last text is deliberately filed under the wrong one.
+    rng, sources = random.Random(1), ["aa"] * 160 + ["bb"] * 40
+    rows = [(n, prose(rng, 300, source), source) for n, source in enumerate(sources)]
+    folder = write_tables(tmp_path, {"documents": LABELLED}, {"documents": [*rows, (200, prose(rng, 300, "bb"), "aa")]})
+    _, domains, rates = zip(*sorted(rows_of(mixing_rates(spark, folder).select("doc_id", "domain", "rate"))))
+    assert list(domains) == [*sources, "bb"]
+    unit = 201 / (160**0.5 + 41**0.5)
+    assert rates == pytest.approx([unit / 160**0.5] * 160 + [unit / 41**0.5] * 41)
+
+
+def test_a_doubted_label_yields_by_how_much_better_another_domain_explains_the_words(spark):
+    table = spark.range(mixing.BUCKETS).selectExpr("id AS bucket", "ln(1) AS log_0", "ln(5) AS log_1")
+    rows = [(1, "word", "aa"), (2, "word " * 4, "aa"), (3, "word", "bb"), (4, "", "aa"), (5, "word", None)]
+    texts = frame(spark, "id long, text string, label string", rows)
+    posteriors = mixing.domain_posteriors(texts, mixing.DomainClassifier(["aa", "bb"], table), doubt=0.2)
+    shares = [share for _, share in sorted(rows_of(posteriors.selectExpr("id", "posterior[0]")))]
+    assert shares == pytest.approx([1 / 2, 1 / 7, 0, 1, 1 / 6], abs=1e-6)
