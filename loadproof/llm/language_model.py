@@ -9,8 +9,13 @@ one more for all unseen words, has its count plus a half.
 
 The model grows with the corpus, so no process holds it. Its logarithm is rewritten as a sum with one weight per
 stored n-gram of a text: the n-gram's smoothed probability relative to backing off, times its own back-off as a
-context. Each term can then be looked up by itself. All n-grams that begin at one place of a text live in one
-shard, so a text sends one request per place, and the shards' sums are added up.
+context. Each term can then be looked up by itself. The shorter n-grams that end at one place of a text, and the
+longest one that goes one word further, are one path in one shard. So a text sends one request per place, and the
+shards' sums are added up.
+
+The longest n-grams are nearly as many as the tokens, and take several times the corpus's space as rows. They are
+therefore never stored as a table, but smoothed in the shard that keeps them. Both they and the requests are shuffled
+in a few passes, each of which frees its shuffle before the next begins.
 """
 
 import json
@@ -24,15 +29,17 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadproof.llm.arrays import ranked, reduce_segments, runs_of
+from loadproof.llm.arrays import ranked, reduce_segments, runs_of, sorting_order
 from loadproof.llm.frames import as_text, store, texts_by_id, uniform_draw
-from loadproof.llm.ngram_keys import MARKS, PLACES, START_KEY, Tokens, tally
+from loadproof.llm.ngram_keys import MARKS, PLACE_SHIFT, PLACES, START_KEY, Tokens, ngram_hashes, tally
 from loadproof.llm.ngram_trie import ABSENT, QUANTUM, Trie
-from loadproof.llm.words import chunks
+from loadproof.llm.words import CHUNK_BYTES, chunks
 from loadproof.operators.joins import lookup, union_all
+from loadproof.session import default_settings
 from loadproof.sources.storage import child, qualified, read_text, scratch_folder, temporary_folder, write_text
 
 Numbers = TypeVar("Numbers", Column, np.ndarray)
@@ -43,17 +50,71 @@ _SAMPLED_BYTES = 6 << 20
 _FEWEST_SHARDS = 4
 _DESCRIPTION_FILE = "model.json"
 
+# Shards are laid out before anything is counted, as if a token took so many bytes of text.
+_TOKEN_BYTES = 6
+
+# A frequent word is split into lanes that each fill at most this part of a shard.
+_LANE_SHARE = 1 / 3
+
+# There is a pass for every so much text. Each scans the corpus, so their number is bounded.
+_PASS_BYTES, _MOST_PASSES = 24 << 20, 8
+
+# Each training pass is so much of the one before, which leaves room for the tries that are already written.
+_PASS_DECAY = 5 / 6
+
+# A task adds up the rows that it holds whenever so many more have arrived.
+_PENDING_ROWS = 1 << 19
+
+# A batch is held several times over on its way to Python, so it has many rows of numbers, but two chunks of text.
+_BATCH_ROWS = 1 << 16
+_BATCHING = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": str(_BATCH_ROWS),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(int(1.95 * CHUNK_BYTES)),
+}
+
+# The ``length`` of a row whose ``weight`` is the probability that the longest n-grams with its words back off to.
+_ENDING = 0
+
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """The ``shards`` trie files in a ``folder``, and the number of training ``tokens``, all and distinct."""
+class Layout:
+    """Where n-grams live. ``lanes`` says over how many shards each mark and each of the commonest words spreads."""
 
-    folder: str
     shards: int
     order: int
+    common_words: pa.Array
+    lanes: list[int]
+
+    @property
+    def tabled(self) -> int:
+        """The greatest length of the n-grams that training keeps in tables."""
+        return max(2, self.order - 1)
+
+    @property
+    def path(self) -> list[int]:
+        """How far from a place of a text the words of its path lie."""
+        return [*range(0, -self.tabled, -1), 1][: self.order]
+
+    def lanes_of(self, word: Numbers) -> Numbers:
+        """The number of shards with paths that begin with this key."""
+        lanes, last = [*self.lanes, 1], len(self.lanes)
+        if isinstance(word, Column):
+            place = F.least(F.shiftright(word, PLACE_SHIFT) + word % 2 * last, F.lit(last))
+            return F.expr(f"array({', '.join(map(str, lanes))})")[place.cast("int")]
+        return np.take(lanes, (word >> PLACE_SHIFT) + (word & 1) * last, mode="clip")
+
+    def shard_of(self, word: Numbers, before: Numbers) -> Numbers:
+        """The shard of a path, from the keys of its place's word and of the one before, which picks the lane."""
+        return (word % 1_000_000_007 + before % 998_244_353 % self.lanes_of(word)) % self.shards
+
+
+@dataclass(frozen=True)
+class LanguageModel(Layout):
+    """The ``shards`` trie files in a ``folder``, and the number of training ``tokens``, all and distinct."""
+
+    folder: str
     tokens: int
     distinct_tokens: int
-    common_words: pa.Array
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
@@ -66,14 +127,6 @@ class LanguageModel:
         """The probability of a token without context."""
         return (count + 0.5) / (self.tokens + 0.5 * (self.distinct_tokens + 1))
 
-    def shard_of(self, first: Numbers, second: Numbers) -> Numbers:
-        """The shard of the n-grams that begin with these keys.
-
-        The second counts only after a common word, whose many successors thus spread over all shards. For
-        that reason, every shard holds the common words themselves.
-        """
-        return (first % 1_000_000_007 + (1 - first % 2) * (second % 998_244_353)) % self.shards
-
     def shard_file(self, shard: int) -> str:
         return child(self.folder, f"trie-{shard:06}.arrow")
 
@@ -96,19 +149,24 @@ def train_language_model(
     if order < 2 or discount <= 0:
         raise ValueError("the order must be at least 2, and the discount positive")
     spark, texts = documents.sparkSession, documents.select(as_text(text_column).alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    common_words = _commonest_words(texts.where(uniform_draw("words", "text") * size < _SAMPLED_BYTES))
-    counts = _count_ngrams(texts, order, common_words, discount)
+    size, rows = texts.selectExpr("ifnull(sum(octet_length(text)), 0)", "count(*)").first()
+    layout = _lay_out(texts, size, rows, order, shard_ngrams)
+    parts = _parts(layout.shards, _passes(size))
+    tallies = [_tally_chunks(texts, layout, part) for part in parts]
     place = folder or scratch_folder(spark, "language-model")
 
-    with temporary_folder(spark, "ngram-tables") as tables:
-        counts = store(counts, "counts", tables)
-        token_count = F.expr(f"if(length = 1 AND w0 != {START_KEY}, n, NULL)")
-        tokens, distinct, stored = counts.agg(F.sum(token_count), F.count(token_count), F.count("*")).first()
-        shards = max(_FEWEST_SHARDS, math.ceil(stored / shard_ngrams))
-        model = LanguageModel(qualified(spark, place), shards, order, tokens or 0, distinct, common_words)
-        _write_tries(_weights(counts, model, discount, tables), model)
-    described = vars(model) | {"common_words": common_words.to_pylist()}
+    with default_settings(spark, _BATCHING), temporary_folder(spark, "ngram-tables") as tables:
+        with temporary_folder(spark, "ngram-counts") as counted:
+            counts = _count_tabled(tallies[0], layout, discount, counted)
+            words = counts.where(f"length = 1 AND w0 != {START_KEY}")
+            tokens, distinct = words.selectExpr("ifnull(sum(n), 0)", "count(*)").first()
+            model = LanguageModel(*vars(layout).values(), qualified(spark, place), tokens, distinct)
+            terms = _tabled_terms(counts, model, discount, tables)
+        for part, tallied in zip(parts, tallies):
+            longest = tallied.where(F.col("length") > model.tabled)
+            in_part = terms.where(F.col("shard").between(part[0], part[-1]))
+            _write_tries(union_all([in_part, longest]), model, discount)
+    described = vars(model) | {"common_words": model.common_words.to_pylist()}
     write_text(spark, child(place, _DESCRIPTION_FILE), json.dumps(described))
     return model
 
@@ -121,17 +179,23 @@ def score_texts(
     ``score`` is the model's, whose weights are rounded down to a `QUANTUM`. ``base_score`` is that of the tokens
     without context, from their exact counts. A null or blank text is one end mark. Rows without an id are left
     out, and the figures of rows that share one add up. Long texts count whole, other columns are ignored, and
-    no rows give no rows.
+    no rows give no rows. The scores are computed by this call, and kept in scratch tables.
     """
-    schema = ", ".join(f"{name} long" for name in _request_columns(model.order))
-    requests = texts_by_id(documents, id_column, text_column).mapInArrow(partial(_requests, model), schema)
-    # Any task can open any shard, so adaptive execution is free to split a busy shard over many.
-    in_order = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
-    sums = in_order.mapInArrow(
-        partial(_answers, model), "id long, n_tokens long, n_known long, base_score double, quanta long"
-    )
-    totals = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score")]
-    return sums.groupBy(F.col("id").alias(id_column)).agg(*totals, (F.sum("quanta") * QUANTUM).alias("score"))
+    texts = texts_by_id(documents, id_column, text_column)
+    passes = _passes(documents.agg(F.sum(F.octet_length(F.col(text_column).cast("string")))).first()[0] or 0)
+    parts = [texts.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == part) for part in range(passes)]
+    with default_settings(documents.sparkSession, _BATCHING):
+        return union_all([store(_score(part, model), "scores") for part in parts]).withColumnRenamed("id", id_column)
+
+
+def _passes(text_bytes: int) -> int:
+    return min(_MOST_PASSES, text_bytes // _PASS_BYTES + 1)
+
+
+def _parts(shards: int, passes: int) -> list[range]:
+    """The shards that each training pass builds."""
+    done = 1 - _PASS_DECAY ** np.arange(passes + 1)
+    return [range(*ends) for ends in pairwise(np.unique(np.rint(shards * done / done[-1]).astype(int)))]
 
 
 def _word_columns(length: int) -> list[str]:
@@ -142,94 +206,239 @@ def _request_columns(order: int) -> list[str]:
     return ["id", "shard", *_word_columns(order)]
 
 
-def _commonest_words(texts: DataFrame) -> pa.Array:
+def _lay_out(texts: DataFrame, size: int, rows: int, order: int, shard_ngrams: int) -> Layout:
+    """Enough shards for ``rows`` texts of ``size`` bytes in all, and lanes for the frequent words of a sample."""
+    places = size / _TOKEN_BYTES + rows + 1
+    shards = max(_FEWEST_SHARDS, math.ceil(places / shard_ngrams))
+    words, counts = _commonest_words(texts.where(uniform_draw("words", "text") * size < _SAMPLED_BYTES))
+    shares = np.append([rows / places] * len(MARKS), counts / counts.sum())
+    lanes = np.ceil(shares * shards / _LANE_SHARE).clip(1, shards).astype(int)
+    return Layout(shards, order, words, (np.trim_zeros(lanes - 1, "b") + 1).tolist())
+
+
+def _commonest_words(texts: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """The words and their counts, commonest first."""
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     counts = texts.select(F.explode(F.split(lowered, r"\s+")).alias("word")).groupBy("word").count()
     commonest = counts.where("length(word) BETWEEN 1 AND 100").orderBy(F.desc("count"), "word")
     # Storing the list first makes one task merge the partitions' lists, instead of this process.
     listed = store(commonest.limit(PLACES - len(MARKS)), "common-words").toArrow()
-    return listed["word"].combine_chunks().cast(pa.string())
+    listed = listed.sort_by([("count", "descending"), ("word", "ascending")])
+    return listed["word"].combine_chunks().cast(pa.string()), listed["count"].to_numpy()
 
 
-def _count_ngrams(texts: DataFrame, order: int, common_words: pa.Array, discount: float) -> DataFrame:
-    """The ``length``, the word keys and the count ``n`` of every word, and of every n-gram above the discount."""
-    words = _word_columns(order)
-    columns = ["length", "n", *words]
+def _tally_chunks(texts: DataFrame, layout: Layout, part: range) -> DataFrame:
+    """Per chunk, the count ``n`` of the paths of the longest n-grams in a part of the shards.
+
+    The first part also has all tabled n-grams, last word first. For the longest of those, ``shard`` is that of the
+    n-gram which they end.
+    """
+    columns = ["length", "n", "shard", *_word_columns(layout.order)]
+
+    def tallied(shards: np.ndarray, keys: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        distinct, counts = tally([shards, *keys])
+        padding = [np.zeros_like(counts)] * (layout.order - len(keys))
+        rows = pa.record_batch([np.full_like(counts, len(keys)), counts, *distinct, *padding], names=columns)
+        # Rows compress better beside those with the same word.
+        order = sorting_order(distinct[1] >> 32)
+        return (rows.take(order[first : first + _BATCH_ROWS]) for first in range(0, len(order), _BATCH_ROWS))
 
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch["text"]):
-                tokens = Tokens.of(batch["text"][chunk], order, common_words)
-                for length in range(1, order + 1):
-                    keys, counts = tally(tokens.keys_at(tokens.beginnings(length), length))
-                    padding = [np.zeros_like(counts)] * (order - length)
-                    yield pa.record_batch([np.full_like(counts, length), counts, *keys, *padding], names=columns)
-
-    by_chunk = texts.mapInArrow(count_chunks, ", ".join(f"{name} long" for name in columns))
-    counts = by_chunk.groupBy("length", *words).agg(F.sum("n").alias("n"))
-    return counts.where((F.col("length") == 1) | (F.col("n") > discount))
-
-
-def _weights(counts: DataFrame, model: LanguageModel, discount: float, tables: str) -> DataFrame:
-    """The terms of the model's logarithm, as a ``weight`` for an n-gram. One that is also a context has two."""
+                tokens = Tokens.of(batch["text"][chunk], layout.order, layout.common_words)
+                shards = _shards_of(tokens, layout)
+                if 0 in part:
+                    for length in range(1, layout.tabled + 1):
+                        ends = tokens.beginnings(length) + length - 1
+                        asking = shards[ends - 1] * (length == layout.tabled)
+                        yield from tallied(asking, tokens.keys_at(ends, layout.path[:length]))
+                if layout.order > layout.tabled:
+                    places = tokens.beginnings(layout.order) + layout.tabled - 1
+                    places = places[((shards >= part.start) & (shards < part.stop))[places]]
+                    yield from tallied(shards[places], tokens.keys_at(places, layout.path))
+
+    return texts.mapInArrow(count_chunks, ", ".join(f"{name} long" for name in columns))
+
+
+def _shards_of(tokens: Tokens, layout: Layout) -> np.ndarray:
+    """The shard of every position. It is worked out once per distinct word, unless the word has several lanes."""
+    shards = layout.shard_of(tokens.keys, tokens.keys).take(tokens.codes)
+    split = np.flatnonzero((layout.lanes_of(tokens.keys) > 1).take(tokens.codes))
+    shards[split] = layout.shard_of(*tokens.keys_at(split, layout.path[:2]))
+    return shards
+
+
+def _count_tabled(tallies: DataFrame, layout: Layout, discount: float, folder: str) -> DataFrame:
+    """The count ``n`` of every word and of every tabled n-gram above the discount, and the ``shards`` that need it."""
+    ngram = ["length", *_word_columns(layout.tabled)]
+    by_shard = tallies.where(F.col("length") <= layout.tabled).groupBy(*ngram, "shard").agg(F.sum("n").alias("n"))
+    by_shard = store(by_shard, "counts", folder)
+    is_split = (F.col("length") == layout.tabled) & (layout.lanes_of(F.col("w1")) > 1)
+    merged = by_shard.where(is_split).groupBy(ngram).agg(F.sum("n").alias("n"), F.collect_list("shard").alias("shards"))
+    whole = by_shard.where(~is_split).select(*ngram, "n", F.array("shard").alias("shards"))
+    return whole.union(store(merged, "merged", folder)).where((F.col("length") == 1) | (F.col("n") > discount))
+
+
+def _tabled_terms(counts: DataFrame, model: LanguageModel, discount: float, tables: str) -> DataFrame:
+    """By ``shard``, the endings that it needs, and a ``weight`` for a tabled n-gram. A context has another."""
     shorter = counts.where("length = 1").select("w0", "n", model.word_probability(F.col("n")).alias("p"))
+    shorter = store(shorter, "words", tables)
     own_weight = F.when(F.col("w0") != START_KEY, F.log10("p"))
-    terms = [shorter.select("w0", "n", F.lit(1).alias("length"), own_weight.alias("weight"))]
-    for length in range(2, model.order + 1):
+    # A weightless start mark gives every shard a file, even if there was nothing to count.
+    start = counts.sparkSession.range(0, 1, 1, 1).selectExpr(f"{START_KEY}L AS w0")
+    terms = [_placed(start, 1, model), _placed(shorter.select("w0", "n", own_weight.alias("weight")), 1, model)]
+    for length in range(2, model.tabled + 1):
         words = _word_columns(length)
-        context, ending = words[:-1], words[1:]
-        ngrams = counts.where(F.col("length") == length).select(*words, "n")
+        ending, context = words[:-1], words[1:]
+        ngrams = counts.where(F.col("length") == length).select(*words, "n", "shards")
         discounted = F.col("n") - discount
 
-        given = ngrams.groupBy(context).agg(F.sum(discounted).alias("given"))
-        contexts = given.join(shorter, context).selectExpr(*context, "n AS total", "n - given AS reserve")
+        given = ngrams.groupBy(context).agg(F.sum(discounted)).toDF(*ending, "given")
+        contexts = given.join(shorter, ending).selectExpr(*ending, "n AS total", "n - given AS reserve")
         contexts = store(contexts, f"contexts-{length}", tables)
-        terms.append(contexts.selectExpr(*context, f"{length - 1} AS length", "log10(reserve / total) AS weight"))
-
-        endings = shorter.select(*context, "p").toDF(*ending, "p_ending")
-        joined = lookup(lookup(ngrams, contexts, context, "inner"), endings, ending, "inner")
+        terms.append(_placed(contexts.selectExpr(*ending, "log10(reserve / total) AS weight"), length - 1, model))
+
+        endings = shorter.selectExpr(*ending, "p AS p_ending")
+        # The joined figures have few distinct values, so they take less space than what is worked out from them.
+        joined = union_all(
+            store(union_all(_joined_parts(part, endings, ending)), f"joined-{length}-{number}", tables)
+            for number, part in enumerate(_joined_parts(ngrams, contexts.toDF(*context, "total", "reserve"), context))
+        )
         backed_off = F.col("reserve") * F.col("p_ending")
-        figures = [F.log10(1 + discounted / backed_off).cast("float").alias("weight")]
-        if length < model.order:
-            figures += [F.col("n"), ((discounted + backed_off) / F.col("total")).alias("p")]
-        shorter = store(joined.select(*words, *figures), f"smoothed-{length}", tables)
-        terms.append(shorter.select(*words, F.lit(length).alias("length"), "weight"))
+        shorter = joined.withColumn("p", (discounted + backed_off) / F.col("total"))
+        weight = F.log10(1 + discounted / backed_off).cast("float").alias("weight")
+        terms.append(_placed(joined.select(*words, weight), length, model))
+
+    if model.order > model.tabled:
+        last, *earlier = _word_columns(model.tabled)
+        endings = shorter.where(F.col(earlier[-1]) != START_KEY)
+        endings = endings.select(*earlier, last, F.lit(_ENDING), "p", F.explode("shards"))
+        terms.append(endings.toDF(*_word_columns(len(earlier)), f"w{model.tabled}", "length", "weight", "shard"))
     return union_all(terms)
 
 
-def _write_tries(weights: DataFrame, model: LanguageModel) -> None:
-    def write(key: tuple[pa.Scalar, ...], terms: pa.Table) -> pa.Table:
-        keys = [terms[name].to_numpy() for name in _word_columns(model.order)]
-        trie = Trie.build(keys, *(terms[name].to_numpy() for name in ("length", "weight", "n")))
-        return pa.table({"bytes": [trie.save(model.shard_file(key[0].as_py()))]})
+def _joined_parts(ngrams: DataFrame, figures: DataFrame, words: list[str]) -> list[DataFrame]:
+    """The parts of a join on some of the words. The common words are a bounded list, so theirs needs no shuffle."""
+    if len(words) > 1:
+        return [lookup(ngrams, figures, words, "inner")]
+    # Spark's hash table for a long key ignores its highest bits, in which alone the common words' keys differ.
+    is_common, place = F.col(words[0]) % 2 == 0, F.shiftright(words[0], PLACE_SHIFT)
+    listed = F.broadcast(figures.where(is_common).withColumn("place", place).drop(*words))
+    common = ngrams.where(is_common).withColumn("place", place).join(listed, "place").drop("place")
+    return [ngrams.where(~is_common).join(figures.where(~is_common), words), common]
 
-    # A weightless start mark gives every shard a file, even if there was nothing to count.
-    start = weights.sparkSession.range(1).selectExpr(f"{START_KEY}L AS w0", "1 AS length")
-    home = F.array(model.shard_of(F.col("w0"), F.col("w1")))
-    shards = F.when(F.expr("length = 1 AND w0 % 2 = 0"), F.expr(f"sequence(0L, {model.shards - 1})")).otherwise(home)
-    placed = union_all([weights, start]).fillna(0).withColumn("shard", F.explode(shards))
-    store(placed.groupBy("shard").applyInArrow(write, "bytes long"), "trie-sizes")
+
+def _placed(terms: DataFrame, length: int, model: LanguageModel) -> DataFrame:
+    """Add the ``length`` and the ``shard``. A word goes to all its lanes, and the start mark to all shards."""
+    word, terms = F.col("w0"), terms.withColumn("length", F.lit(length))
+    if length > 1:
+        return terms.withColumn("shard", model.shard_of(word, F.col("w1")))
+    lanes = F.when(word == START_KEY, model.shards).otherwise(model.lanes_of(word))
+    by_lane = terms.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return by_lane.withColumn("shard", (model.shard_of(word, F.lit(0)) + F.col("lane")) % model.shards).drop("lane")
+
+
+def _write_tries(rows: DataFrame, model: LanguageModel, discount: float) -> None:
+    """Build a trie for each shard, from its tabled terms and the chunks' counts of its longest n-grams."""
+    words = _word_columns(model.order)
+
+    def columns(batches: list[pa.RecordBatch], *names: str) -> list[np.ndarray]:
+        return [np.concatenate([batch[name].to_numpy() for batch in batches]) for name in names]
+
+    def added_up(counts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        keys, totals = tally(columns(counts, *words), *columns(counts, "n"))
+        return pa.record_batch([*keys, totals], names=[*words, "n"])
+
+    def write(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, endings, counts = [], [], []
+        for batch in batches:
+            lengths = batch["length"].to_numpy()
+            terms.append(batch.filter((lengths != _ENDING) & (lengths <= model.tabled)))
+            endings.append(batch.filter(lengths == _ENDING))
+            counts.append(batch.filter(lengths > model.tabled))
+            if sum(map(len, counts[1:])) > _PENDING_ROWS:
+                counts = [added_up(counts)]
+        if model.order > model.tabled:
+            terms.append(_smooth_longest(added_up(counts), pa.Table.from_batches(endings), discount))
+        trie = Trie.build(columns(terms, *words), *columns(terms, "length", "weight", "n"))
+        yield pa.record_batch({"bytes": [trie.save(model.shard_file(key[0].as_py()))]})
+
+    store(rows.fillna(0).groupBy("shard").applyInArrow(write, "bytes long"), "trie-sizes")
+
+
+def _smooth_longest(ngrams: pa.RecordBatch, endings: pa.Table, discount: float) -> pa.RecordBatch:
+    """The terms of a shard's longest n-grams and of their contexts, all of whose successors are in the shard."""
+    *words, _ = ngrams.column_names
+    *keys, counts = (column.to_numpy() for column in ngrams.columns)
+    context, discounted = ranked(ngram_hashes(keys[:-1]))[1], np.maximum(counts - discount, 0)
+    totals = np.bincount(context, counts)
+    reserves, kept = totals - np.bincount(context, discounted), np.flatnonzero(discounted)
+
+    # The last but one word of a path is the n-gram's first, which its ending lacks.
+    ending = [*words[:-2], words[-1]]
+    offered, needed = (ngram_hashes([rows[name].to_numpy() for name in ending]) for rows in (endings, ngrams))
+    p_ending = endings["weight"].take(pc.index_in(needed[kept], pa.array(offered))).to_numpy()
+    weights = np.log10(1 + discounted[kept] / (reserves[context[kept]] * p_ending)).astype(np.float32)
+
+    successor = np.full(len(totals), ABSENT)
+    successor[context[kept]] = kept
+    giving = np.flatnonzero(successor != ABSENT)
+    rows = np.append(kept, successor[giving])
+    figures = {
+        "length": np.repeat([len(words), len(words) - 1], [len(kept), len(giving)]),
+        "weight": np.append(weights, np.log10(reserves[giving] / totals[giving])),
+        "n": np.zeros_like(rows),
+    }
+    return pa.record_batch({name: column[rows] for name, column in zip(words, keys)} | figures)
+
+
+def _score(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    schema = ", ".join(f"{name} long" for name in _request_columns(model.order))
+    requests = texts.mapInArrow(partial(_requests, model), schema)
+    # Any task can open any shard, so adaptive execution is free to split a busy shard over many.
+    in_order = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
+    sums = in_order.mapInArrow(
+        partial(_answers, model), "id long, n_tokens long, n_known long, base_score double, quanta long"
+    )
+    totals = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score")]
+    return sums.groupBy("id").agg(*totals, (F.sum("quanta") * QUANTUM).alias("score"))
 
 
 def _requests(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each place of the texts: the text's id, the shard to ask, and the words that begin there."""
+    """A row for each place of the texts: the text's id, the shard to ask, and the place's path."""
     for batch in batches:
         for chunk in chunks(batch["text"]):
             tokens = Tokens.of(batch["text"][chunk], model.order, model.common_words)
-            ids = batch["id"][chunk].to_numpy().repeat(tokens.sizes + 2)
-            keys = tokens.keys_at(tokens.beginnings(1), model.order)
-            yield pa.record_batch([ids, model.shard_of(*keys[:2]), *keys], names=_request_columns(model.order))
+            ids, places = batch["id"][chunk].to_numpy().repeat(tokens.sizes + 2), tokens.beginnings(1)
+            shards = _shards_of(tokens, model)
+            # Every shard has the start mark, so it goes along with the first token.
+            shards[tokens.starts] = shards[tokens.starts + 1]
+            keys = tokens.keys_at(places, model.path)
+            yield pa.record_batch([ids, shards[places], *keys], names=_request_columns(model.order))
 
 
 def _answers(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Look up requests that arrive in the order of their shards, opening each shard once."""
-    shard = trie = None
+    """Look up requests that arrive in the order of their shards, and add up each text's sums over many shards."""
+    shard, trie, sums = None, None, []
     for batch in batches:
         shards = batch["shard"].to_numpy()
         for first, end in pairwise(runs_of(shards)):
             if shards[first] != shard:
                 shard, trie = shards[first], Trie.mapped(model.shard_file(shards[first]))
-            yield _look_up(model, trie, batch[first:end])
+            sums.append(_look_up(model, trie, batch[first:end]))
+        if sum(map(len, sums)) > _PENDING_ROWS:
+            yield _sums_by_id(pa.concat_batches(sums))
+            sums = []
+    if sums:
+        yield _sums_by_id(pa.concat_batches(sums))
+
+
+def _sums_by_id(sums: pa.RecordBatch) -> pa.RecordBatch:
+    ids, *figures = (column.to_numpy() for column in sums.columns)
+    distinct, text = ranked(ids.view(np.uint64))
+    totals = [np.bincount(text, figure).astype(figure.dtype) for figure in figures]
+    return pa.record_batch([distinct.view(np.int64), *totals], schema=sums.schema)
 
 
 def _look_up(model: LanguageModel, trie: Trie, requests: pa.RecordBatch) -> pa.RecordBatch:

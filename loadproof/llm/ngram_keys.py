@@ -5,13 +5,14 @@ every task. Such a word has an even key, made from its place in the list, and an
 affects only how n-grams are spread over shards, never a result.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from loadproof.llm.arrays import mix, offsets_of, ranges, runs_of, sorting_order
+from loadproof.llm.arrays import mix, offsets_of, ranges, reduce_segments, runs_of, sorting_order
 from loadproof.llm.words import hash_strings, split_words
 
 # The marks before a text, after it, and beyond that. Being white space, they cannot be words. They take the
@@ -19,7 +20,7 @@ from loadproof.llm.words import hash_strings, split_words
 MARKS = ["\t", "\n", "\r"]
 START_KEY = 0
 
-PLACES = 1 << 15
+PLACES, PLACE_SHIFT = 1 << 15, 48
 
 
 class Tokens(NamedTuple):
@@ -46,24 +47,31 @@ class Tokens(NamedTuple):
         vocabulary = pa.concat_arrays([words.vocabulary, marks])
         places = pc.index_in(vocabulary, pa.concat_arrays([marks, common_words])).fill_null(PLACES).to_numpy()
         hashes = hash_strings(pc.binary_join_element_wise(vocabulary, "", " "))
-        keys = np.where(places < PLACES, places.astype(np.int64) << 48, (hashes >> 1 | 1).view(np.int64))
+        keys = np.where(places < PLACES, places.astype(np.int64) << PLACE_SHIFT, (hashes >> 1 | 1).view(np.int64))
         return cls(keys, codes, starts, words.sizes)
 
     def beginnings(self, length: int) -> np.ndarray:
         """The positions at which an n-gram of that length begins."""
         return ranges(self.starts, np.maximum(self.sizes + 3 - length, 0))
 
-    def keys_at(self, positions: np.ndarray, length: int) -> list[np.ndarray]:
-        """The keys of the n-grams' first words, of their second words, and so on."""
-        return [self.keys.take(self.codes[shift:][positions]) for shift in range(length)]
+    def keys_at(self, positions: np.ndarray, shifts: Iterable[int]) -> list[np.ndarray]:
+        """For each shift, the keys of the words that far from the positions. Room also lies before every text."""
+        return [self.keys.take(self.codes.take(positions + shift)) for shift in shifts]
 
 
-def tally(keys: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
-    """The keys of the distinct n-grams, and how often each occurs."""
+def ngram_hashes(keys: list[np.ndarray]) -> np.ndarray:
+    """A 64-bit hash of each n-gram."""
     hashes = np.uint64(1)
     for column in keys:
         hashes = mix(hashes + column.view(np.uint64))
+    return hashes
+
+
+def tally(keys: list[np.ndarray], counts: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
+    """The keys of the distinct n-grams, and how often each occurs, or the sum of its ``counts``."""
+    hashes = ngram_hashes(keys)
     order = sorting_order(hashes)
     runs = runs_of(hashes[order])
     examples = order[runs[:-1]]
-    return [column[examples] for column in keys], np.diff(runs)
+    totals = np.diff(runs) if counts is None else reduce_segments(counts[order], runs)
+    return [column[examples] for column in keys], totals

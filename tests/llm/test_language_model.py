@@ -150,3 +150,34 @@ def test_the_job_has_the_base_that_its_sql_states_and_beats_it_on_held_out_docum
     assert [row[5] for row in scored] == pytest.approx([row[5] for row in expected])
     base_score, score = np.sum([row[5:] for row in scored if row[1]], axis=0)
     assert base_score < score < 0
+
+
+def test_passes_change_no_score_and_only_tries_ever_hold_the_longest_ngrams(spark, monkeypatch):
+    # Made-up texts of few words, one of them very frequent, so that trigrams far outnumber bigrams.
+    rng, vocabulary = random.Random(3), ["the"] * 8 + [f"w{n}" for n in range(25)]
+    texts = [" ".join(rng.choices(vocabulary, k=300)) for _ in range(60)]
+    documents, plain = frame(spark, DOCUMENTS, list(enumerate(texts, -30))), PlainModel(texts, 3, 0.6)
+    stored, store = [], language_model.store
+
+    def counting_store(rows, purpose, *folder):
+        table = store(rows, purpose, *folder)
+        stored.append((purpose, table.count()))
+        return table
+
+    monkeypatch.setattr(language_model, "store", counting_store)
+    at_once = sorted(rows_of(score_texts(documents, train_language_model(documents)).drop("base_score")))
+    assert max(rows for _, rows in stored) < sum(len(ngram) == 3 for ngram in plain.counts) / 4
+
+    stored.clear()
+    monkeypatch.setattr(language_model, "_PASS_BYTES", 25_000)
+    assert_rows(score_texts(documents, train_language_model(documents, shard_ngrams=1000)).drop("base_score"), at_once)
+    assert [rows for purpose, rows in stored if purpose == "trie-sizes"] == [5, 4, 3]
+    assert max(rows for purpose, rows in stored if purpose == "scores") < len(texts) / 2
+    assert [row[3] for row in at_once] == pytest.approx([plain.score(text, 3) for text in texts], abs=904 * QUANTUM)
+
+
+def test_a_bigram_model_has_the_scores_of_its_definition(spark):
+    texts = ["a b a c", "b a", None, "c c c a b"]
+    documents, plain = frame(spark, DOCUMENTS, list(enumerate(texts))), PlainModel(texts[:3], 2, 0.6)
+    scored = sorted(rows_of(score_texts(documents, train_language_model(documents.where("doc_id < 3"), order=2))))
+    assert [row[4] for row in scored] == pytest.approx([plain.score(text, 2) for text in texts], abs=13 * QUANTUM)
