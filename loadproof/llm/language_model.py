@@ -16,6 +16,9 @@ shards' sums are added up.
 The longest n-grams are nearly as many as the tokens, and take several times the corpus's space as rows. They are
 therefore never stored as a table, but smoothed in the shard that keeps them. Both they and the requests are shuffled
 in a few passes, each of which frees its shuffle before the next begins.
+
+A task answers one tile of the requests: those of a block of the texts to a band of the shards. More text makes more
+blocks, so a text has one partial sum per band, however many tasks there are.
 """
 
 import json
@@ -30,13 +33,15 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadproof.llm.arrays import ranked, reduce_segments, runs_of, sorting_order
 from loadproof.llm.frames import as_text, store, texts_by_id, uniform_draw
-from loadproof.llm.ngram_keys import MARKS, PLACE_SHIFT, PLACES, START_KEY, Tokens, ngram_hashes, tally
+from loadproof.llm.ngram_keys import MARKS, PLACE_SHIFT, PLACES, START_KEY, Tokens, common_index, ngram_hashes, tally
 from loadproof.llm.ngram_trie import ABSENT, QUANTUM, Trie
+from loadproof.llm.word_figures import WordFigures, flag_listed, most_frequent
 from loadproof.llm.words import CHUNK_BYTES, chunks
 from loadproof.operators.joins import lookup, union_all
 from loadproof.session import default_settings
@@ -62,6 +67,12 @@ _PASS_BYTES, _MOST_PASSES = 24 << 20, 8
 # Each training pass is so much of the one before, which leaves room for the tries that are already written.
 _PASS_DECAY = 5 / 6
 
+# There are so many bands of shards, and more only if a task would otherwise have to open more than so many tries.
+_BANDS, _BAND_SHARDS = 16, 1024
+
+# A tile has about so many requests at most, if the texts ask the bands evenly.
+_TILE_REQUESTS = 3_000_000
+
 # A task adds up the rows that it holds whenever so many more have arrived.
 _PENDING_ROWS = 1 << 19
 
@@ -152,20 +163,24 @@ def train_language_model(
     size, rows = texts.selectExpr("ifnull(sum(octet_length(text)), 0)", "count(*)").first()
     layout = _lay_out(texts, size, rows, order, shard_ngrams)
     parts = _parts(layout.shards, _passes(size))
-    tallies = [_tally_chunks(texts, layout, part) for part in parts]
+    # Where there are several passes, the tabled n-grams get a scan of their own, so that they are tallied only once.
+    scans = parts if len(parts) == 1 else [range(0), *parts]
+    tallies = {part: _tally_chunks(texts, layout, part, with_tabled=part == scans[0]) for part in scans}
     place = folder or scratch_folder(spark, "language-model")
 
     with default_settings(spark, _BATCHING), temporary_folder(spark, "ngram-tables") as tables:
         with temporary_folder(spark, "ngram-counts") as counted:
-            counts = _count_tabled(tallies[0], layout, discount, counted)
+            counts = _count_tabled(tallies[scans[0]], layout, discount, counted)
             words = counts.where(f"length = 1 AND w0 != {START_KEY}")
             tokens, distinct = words.selectExpr("ifnull(sum(n), 0)", "count(*)").first()
             model = LanguageModel(*vars(layout).values(), qualified(spark, place), tokens, distinct)
-            terms = _tabled_terms(counts, model, discount, tables)
-        for part, tallied in zip(parts, tallies):
-            longest = tallied.where(F.col("length") > model.tabled)
+            terms, listed = _tabled_terms(counts, model, discount, tables)
+        figures = spark.sparkContext.broadcast(WordFigures.of(listed))
+        for part in parts:
+            longest = tallies[part].where(F.col("length") > model.tabled)
             in_part = terms.where(F.col("shard").between(part[0], part[-1]))
-            _write_tries(union_all([in_part, longest]), model, discount)
+            _write_tries(union_all([in_part, longest]), model, discount, figures)
+        figures.destroy()
     described = vars(model) | {"common_words": model.common_words.to_pylist()}
     write_text(spark, child(place, _DESCRIPTION_FILE), json.dumps(described))
     return model
@@ -182,10 +197,18 @@ def score_texts(
     no rows give no rows. The scores are computed by this call, and kept in scratch tables.
     """
     texts = texts_by_id(documents, id_column, text_column)
-    passes = _passes(documents.agg(F.sum(F.octet_length(F.col(text_column).cast("string")))).first()[0] or 0)
+    sizes = F.octet_length(F.col(text_column).cast("string"))
+    size, rows = documents.agg(F.ifnull(F.sum(sizes), F.lit(0)), F.count("*")).first()
+    passes = _passes(size)
     parts = [texts.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == part) for part in range(passes)]
     with default_settings(documents.sparkSession, _BATCHING):
-        return union_all([store(_score(part, model), "scores") for part in parts]).withColumnRenamed("id", id_column)
+        scores = [store(_score(part, model, _places(size, rows) / passes), "scores") for part in parts]
+    return union_all(scores).withColumnRenamed("id", id_column)
+
+
+def _places(text_bytes: int, rows: int) -> float:
+    """About how many places the texts have."""
+    return text_bytes / _TOKEN_BYTES + rows + 1
 
 
 def _passes(text_bytes: int) -> int:
@@ -208,7 +231,7 @@ def _request_columns(order: int) -> list[str]:
 
 def _lay_out(texts: DataFrame, size: int, rows: int, order: int, shard_ngrams: int) -> Layout:
     """Enough shards for ``rows`` texts of ``size`` bytes in all, and lanes for the frequent words of a sample."""
-    places = size / _TOKEN_BYTES + rows + 1
+    places = _places(size, rows)
     shards = max(_FEWEST_SHARDS, math.ceil(places / shard_ngrams))
     words, counts = _commonest_words(texts.where(uniform_draw("words", "text") * size < _SAMPLED_BYTES))
     shares = np.append([rows / places] * len(MARKS), counts / counts.sum())
@@ -227,10 +250,10 @@ def _commonest_words(texts: DataFrame) -> tuple[pa.Array, np.ndarray]:
     return listed["word"].combine_chunks().cast(pa.string()), listed["count"].to_numpy()
 
 
-def _tally_chunks(texts: DataFrame, layout: Layout, part: range) -> DataFrame:
+def _tally_chunks(texts: DataFrame, layout: Layout, part: range, with_tabled: bool) -> DataFrame:
     """Per chunk, the count ``n`` of the paths of the longest n-grams in a part of the shards.
 
-    The first part also has all tabled n-grams, last word first. For the longest of those, ``shard`` is that of the
+    ``with_tabled`` adds all tabled n-grams, last word first. For the longest of those, ``shard`` is that of the
     n-gram which they end.
     """
     columns = ["length", "n", "shard", *_word_columns(layout.order)]
@@ -239,21 +262,22 @@ def _tally_chunks(texts: DataFrame, layout: Layout, part: range) -> DataFrame:
         distinct, counts = tally([shards, *keys])
         padding = [np.zeros_like(counts)] * (layout.order - len(keys))
         rows = pa.record_batch([np.full_like(counts, len(keys)), counts, *distinct, *padding], names=columns)
-        # Rows compress better beside those with the same word.
-        order = sorting_order(distinct[1] >> 32)
+        # Rows compress better, and are sorted sooner, beside those with the same shard and word.
+        order = sorting_order(distinct[0] << 20 | distinct[1] >> 43)
         return (rows.take(order[first : first + _BATCH_ROWS]) for first in range(0, len(order), _BATCH_ROWS))
 
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = common_index(layout.common_words)
         for batch in batches:
             for chunk in chunks(batch["text"]):
-                tokens = Tokens.of(batch["text"][chunk], layout.order, layout.common_words)
+                tokens = Tokens.of(batch["text"][chunk], layout.order, common)
                 shards = _shards_of(tokens, layout)
-                if 0 in part:
+                if with_tabled:
                     for length in range(1, layout.tabled + 1):
                         ends = tokens.beginnings(length) + length - 1
                         asking = shards[ends - 1] * (length == layout.tabled)
                         yield from tallied(asking, tokens.keys_at(ends, layout.path[:length]))
-                if layout.order > layout.tabled:
+                if part and layout.order > layout.tabled:
                     places = tokens.beginnings(layout.order) + layout.tabled - 1
                     places = places[((shards >= part.start) & (shards < part.stop))[places]]
                     yield from tallied(shards[places], tokens.keys_at(places, layout.path))
@@ -262,11 +286,9 @@ def _tally_chunks(texts: DataFrame, layout: Layout, part: range) -> DataFrame:
 
 
 def _shards_of(tokens: Tokens, layout: Layout) -> np.ndarray:
-    """The shard of every position. It is worked out once per distinct word, unless the word has several lanes."""
-    shards = layout.shard_of(tokens.keys, tokens.keys).take(tokens.codes)
-    split = np.flatnonzero((layout.lanes_of(tokens.keys) > 1).take(tokens.codes))
-    shards[split] = layout.shard_of(*tokens.keys_at(split, layout.path[:2]))
-    return shards
+    """The shard of every position, worked out for as many at a time as the processor's cache holds."""
+    pieces = (np.array_split(keys, (len(keys) >> 14) + 1) for keys in (tokens.keys, np.roll(tokens.keys, 1)))
+    return np.concatenate(list(map(layout.shard_of, *pieces)))
 
 
 def _count_tabled(tallies: DataFrame, layout: Layout, discount: float, folder: str) -> DataFrame:
@@ -280,8 +302,11 @@ def _count_tabled(tallies: DataFrame, layout: Layout, discount: float, folder: s
     return whole.union(store(merged, "merged", folder)).where((F.col("length") == 1) | (F.col("n") > discount))
 
 
-def _tabled_terms(counts: DataFrame, model: LanguageModel, discount: float, tables: str) -> DataFrame:
-    """By ``shard``, the endings that it needs, and a ``weight`` for a tabled n-gram. A context has another."""
+def _tabled_terms(counts: DataFrame, model: LanguageModel, discount: float, tables: str) -> tuple[DataFrame, DataFrame]:
+    """By ``shard``, the endings that it needs, and a ``weight`` for a tabled n-gram. A context has another.
+
+    The second table has the listed words. What the shards can work out from those is left out of the first.
+    """
     shorter = counts.where("length = 1").select("w0", "n", model.word_probability(F.col("n")).alias("p"))
     shorter = store(shorter, "words", tables)
     own_weight = F.when(F.col("w0") != START_KEY, F.log10("p"))
@@ -299,6 +324,13 @@ def _tabled_terms(counts: DataFrame, model: LanguageModel, discount: float, tabl
         contexts = store(contexts, f"contexts-{length}", tables)
         terms.append(_placed(contexts.selectExpr(*ending, "log10(reserve / total) AS weight"), length - 1, model))
 
+        if model.order == 3:
+            listed = most_frequent(contexts)
+            # No one lane of a word has the whole count of a bigram that begins with it.
+            ngrams = flag_listed(ngrams, listed).where(~F.col("listed") | (model.lanes_of(F.col("w1")) > 1))
+        else:
+            listed, ngrams = contexts.limit(0), ngrams.withColumn("listed", F.lit(False))
+
         endings = shorter.selectExpr(*ending, "p AS p_ending")
         # The joined figures have few distinct values, so they take less space than what is worked out from them.
         joined = union_all(
@@ -308,14 +340,14 @@ def _tabled_terms(counts: DataFrame, model: LanguageModel, discount: float, tabl
         backed_off = F.col("reserve") * F.col("p_ending")
         shorter = joined.withColumn("p", (discounted + backed_off) / F.col("total"))
         weight = F.log10(1 + discounted / backed_off).cast("float").alias("weight")
-        terms.append(_placed(joined.select(*words, weight), length, model))
+        terms.append(_placed(joined.where("NOT listed").select(*words, weight), length, model))
 
     if model.order > model.tabled:
         last, *earlier = _word_columns(model.tabled)
         endings = shorter.where(F.col(earlier[-1]) != START_KEY)
         endings = endings.select(*earlier, last, F.lit(_ENDING), "p", F.explode("shards"))
         terms.append(endings.toDF(*_word_columns(len(earlier)), f"w{model.tabled}", "length", "weight", "shard"))
-    return union_all(terms)
+    return union_all(terms), listed
 
 
 def _joined_parts(ngrams: DataFrame, figures: DataFrame, words: list[str]) -> list[DataFrame]:
@@ -339,7 +371,7 @@ def _placed(terms: DataFrame, length: int, model: LanguageModel) -> DataFrame:
     return by_lane.withColumn("shard", (model.shard_of(word, F.lit(0)) + F.col("lane")) % model.shards).drop("lane")
 
 
-def _write_tries(rows: DataFrame, model: LanguageModel, discount: float) -> None:
+def _write_tries(rows: DataFrame, model: LanguageModel, discount: float, listed: Broadcast[WordFigures]) -> None:
     """Build a trie for each shard, from its tabled terms and the chunks' counts of its longest n-grams."""
     words = _word_columns(model.order)
 
@@ -360,14 +392,17 @@ def _write_tries(rows: DataFrame, model: LanguageModel, discount: float) -> None
             if sum(map(len, counts[1:])) > _PENDING_ROWS:
                 counts = [added_up(counts)]
         if model.order > model.tabled:
-            terms.append(_smooth_longest(added_up(counts), pa.Table.from_batches(endings), discount))
+            offered = pa.Table.from_batches(endings)
+            terms.append(_smooth_longest(added_up(counts), offered, listed.value, model, discount))
         trie = Trie.build(columns(terms, *words), *columns(terms, "length", "weight", "n"))
         yield pa.record_batch({"bytes": [trie.save(model.shard_file(key[0].as_py()))]})
 
     store(rows.fillna(0).groupBy("shard").applyInArrow(write, "bytes long"), "trie-sizes")
 
 
-def _smooth_longest(ngrams: pa.RecordBatch, endings: pa.Table, discount: float) -> pa.RecordBatch:
+def _smooth_longest(
+    ngrams: pa.RecordBatch, endings: pa.Table, listed: WordFigures, model: LanguageModel, discount: float
+) -> pa.RecordBatch:
     """The terms of a shard's longest n-grams and of their contexts, all of whose successors are in the shard."""
     *words, _ = ngrams.column_names
     *keys, counts = (column.to_numpy() for column in ngrams.columns)
@@ -375,29 +410,48 @@ def _smooth_longest(ngrams: pa.RecordBatch, endings: pa.Table, discount: float)
     totals = np.bincount(context, counts)
     reserves, kept = totals - np.bincount(context, discounted), np.flatnonzero(discounted)
 
+    def backed_off(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return listed.reserves[first] * model.word_probability(listed.totals[last])
+
     # The last but one word of a path is the n-gram's first, which its ending lacks.
-    ending = [*words[:-2], words[-1]]
-    offered, needed = (ngram_hashes([rows[name].to_numpy() for name in ending]) for rows in (endings, ngrams))
-    p_ending = endings["weight"].take(pc.index_in(needed[kept], pa.array(offered))).to_numpy()
+    names = [*words[:-2], words[-1]]
+    offered, needed = (ngram_hashes([rows[name].to_numpy() for name in names]) for rows in (endings, ngrams))
+    needed, ending = ranked(needed)
+    sent = endings["weight"].take(pc.index_in(needed, pa.array(offered))).to_numpy()
+    first, last = (listed.entries(column[_examples(ending)]) for column in (keys[0], keys[-1]))
+    worked_out = (np.bincount(ending, counts) - discount + backed_off(first, last)) / listed.totals[first]
+    p_ending = np.where(np.isnan(sent), worked_out, sent)[ending[kept]]
     weights = np.log10(1 + discounted[kept] / (reserves[context[kept]] * p_ending)).astype(np.float32)
 
-    successor = np.full(len(totals), ABSENT)
-    successor[context[kept]] = kept
-    giving = np.flatnonzero(successor != ABSENT)
-    rows = np.append(kept, successor[giving])
+    # A context of two listed words gets its own weight here, along with its back-off.
+    successor = _examples(context)
+    first, last = (listed.entries(column[successor]) for column in (keys[1], keys[0]))
+    own = np.nan_to_num(np.log10(1 + np.maximum(totals - discount, 0) / backed_off(first, last))).astype(np.float32)
+    weighted = np.flatnonzero((reserves < totals) | (own > 0))
+    rows = np.append(kept, successor[weighted])
     figures = {
-        "length": np.repeat([len(words), len(words) - 1], [len(kept), len(giving)]),
-        "weight": np.append(weights, np.log10(reserves[giving] / totals[giving])),
+        "length": np.repeat([len(words), len(words) - 1], [len(kept), len(weighted)]),
+        "weight": np.append(weights, (own + np.log10(reserves / totals))[weighted]),
         "n": np.zeros_like(rows),
     }
     return pa.record_batch({name: column[rows] for name, column in zip(words, keys)} | figures)
 
 
-def _score(texts: DataFrame, model: LanguageModel) -> DataFrame:
+def _examples(ranks: np.ndarray) -> np.ndarray:
+    """For each rank, the position of one value that has it."""
+    positions = np.empty(ranks.max(initial=-1) + 1, np.int64)
+    positions[ranks] = np.arange(len(ranks))
+    return positions
+
+
+def _score(texts: DataFrame, model: LanguageModel, places: float) -> DataFrame:
     schema = ", ".join(f"{name} long" for name in _request_columns(model.order))
     requests = texts.mapInArrow(partial(_requests, model), schema)
-    # Any task can open any shard, so adaptive execution is free to split a busy shard over many.
-    in_order = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
+    bands = min(model.shards, max(_BANDS, math.ceil(model.shards / _BAND_SHARDS)))
+    blocks = math.ceil(places / bands / _TILE_REQUESTS)
+    # Any task can open any shard, so a busy shard is shared by the tiles of all blocks.
+    tile = F.floor(uniform_draw("block") * blocks) * bands + F.col("shard") % bands
+    in_order = requests.repartitionById(blocks * bands, tile.cast("int")).sortWithinPartitions("shard")
     sums = in_order.mapInArrow(
         partial(_answers, model), "id long, n_tokens long, n_known long, base_score double, quanta long"
     )
@@ -407,19 +461,23 @@ def _score(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _requests(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each place of the texts: the text's id, the shard to ask, and the place's path."""
+    common = common_index(model.common_words)
     for batch in batches:
         for chunk in chunks(batch["text"]):
-            tokens = Tokens.of(batch["text"][chunk], model.order, model.common_words)
+            tokens = Tokens.of(batch["text"][chunk], model.order, common)
             ids, places = batch["id"][chunk].to_numpy().repeat(tokens.sizes + 2), tokens.beginnings(1)
             shards = _shards_of(tokens, model)
             # Every shard has the start mark, so it goes along with the first token.
             shards[tokens.starts] = shards[tokens.starts + 1]
+            # Spark writes and sorts rows faster when those of a shard lie together.
+            order = sorting_order(shards[places])
+            ids, places = ids[order], places[order]
             keys = tokens.keys_at(places, model.path)
             yield pa.record_batch([ids, shards[places], *keys], names=_request_columns(model.order))
 
 
 def _answers(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Look up requests that arrive in the order of their shards, and add up each text's sums over many shards."""
+    """Look up requests that arrive in the order of their shards, and add up each text's sums over all of them."""
     shard, trie, sums = None, None, []
     for batch in batches:
         shards = batch["shard"].to_numpy()
@@ -427,9 +485,11 @@ def _answers(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterato
             if shards[first] != shard:
                 shard, trie = shards[first], Trie.mapped(model.shard_file(shards[first]))
             sums.append(_look_up(model, trie, batch[first:end]))
-        if sum(map(len, sums)) > _PENDING_ROWS:
-            yield _sums_by_id(pa.concat_batches(sums))
-            sums = []
+        if sum(map(len, sums[1:])) > _PENDING_ROWS:
+            sums = [_sums_by_id(pa.concat_batches(sums))]
+            # Only a tile of very short texts has this many, and holding on to them would save few rows.
+            if len(sums[0]) > _PENDING_ROWS:
+                yield sums.pop()
     if sums:
         yield _sums_by_id(pa.concat_batches(sums))
 

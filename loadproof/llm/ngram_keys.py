@@ -9,11 +9,12 @@ from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from loadproof.llm.arrays import mix, offsets_of, ranges, reduce_segments, runs_of, sorting_order
-from loadproof.llm.words import hash_strings, split_words
+from loadproof.llm.words import SPACE, bytes_of, hash_spans, hash_strings
 
 # The marks before a text, after it, and beyond that. Being white space, they cannot be words. They take the
 # first places of the list.
@@ -26,29 +27,32 @@ PLACES, PLACE_SHIFT = 1 << 15, 48
 class Tokens(NamedTuple):
     """A chunk's texts end to end, each between its start and end marks and followed by room for an n-gram.
 
-    ``codes`` index the ``keys`` of the distinct words. Text ``i`` has ``sizes[i]`` words, and its start mark lies
-    at ``starts[i]``.
+    There is one of the ``keys`` for each position. Text ``i`` has ``sizes[i]`` words, and its start mark lies at
+    ``starts[i]``.
     """
 
     keys: np.ndarray
-    codes: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, order: int, common_words: pa.Array) -> "Tokens":
-        words, marks = split_words(pc.ascii_lower(texts)), pa.array(MARKS)
-        start, end, beyond = len(words.vocabulary) + np.arange(3)
-        offsets = offsets_of(words.sizes + order + 1)
-        codes, starts = np.full(offsets[-1], beyond, np.int32), offsets[:-1]
-        codes[starts], codes[starts + words.sizes + 1] = start, end
-        codes[ranges(starts + 1, words.sizes)] = words.codes
-
-        vocabulary = pa.concat_arrays([words.vocabulary, marks])
-        places = pc.index_in(vocabulary, pa.concat_arrays([marks, common_words])).fill_null(PLACES).to_numpy()
-        hashes = hash_strings(pc.binary_join_element_wise(vocabulary, "", " "))
-        keys = np.where(places < PLACES, places.astype(np.int64) << PLACE_SHIFT, (hashes >> 1 | 1).view(np.int64))
-        return cls(keys, codes, starts, words.sizes)
+    def of(cls, texts: pa.Array, order: int, common: pd.Index) -> "Tokens":
+        """Words are hashed where they lie in the texts, and then looked up in the `common_index`."""
+        data, offsets = bytes_of(_with_space(pc.ascii_lower(texts)))
+        data = data.copy()
+        data[(data >= ord("\t")) & (data <= ord("\r"))] = SPACE
+        edges = np.flatnonzero(np.diff(data == SPACE, prepend=True))
+        firsts, sizes = edges[::2], np.diff(np.searchsorted(edges, offsets)) // 2
+        hashes = hash_spans(data, firsts, edges[1::2] + 1 - firsts)
+        places = common.get_indexer(hashes)
+
+        start, end, beyond = np.arange(len(MARKS)) << PLACE_SHIFT
+        offsets = offsets_of(sizes + order + 1)
+        keys, starts = np.full(offsets[-1], beyond), offsets[:-1]
+        keys[starts], keys[starts + sizes + 1] = start, end
+        words = np.where(places < 0, (hashes >> 1 | 1).view(np.int64), places + len(MARKS) << PLACE_SHIFT)
+        keys[ranges(starts + 1, sizes)] = words
+        return cls(keys, starts, sizes)
 
     def beginnings(self, length: int) -> np.ndarray:
         """The positions at which an n-gram of that length begins."""
@@ -56,7 +60,16 @@ class Tokens(NamedTuple):
 
     def keys_at(self, positions: np.ndarray, shifts: Iterable[int]) -> list[np.ndarray]:
         """For each shift, the keys of the words that far from the positions. Room also lies before every text."""
-        return [self.keys.take(self.codes.take(positions + shift)) for shift in shifts]
+        return [self.keys.take(positions + shift) for shift in shifts]
+
+
+def common_index(common_words: pa.Array) -> pd.Index:
+    """The hashes of the common words, which a task indexes once for all its chunks."""
+    return pd.Index(hash_strings(_with_space(common_words))).unique()
+
+
+def _with_space(strings: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(strings.cast(pa.string()), "", " ")
 
 
 def ngram_hashes(keys: list[np.ndarray]) -> np.ndarray:

@@ -19,6 +19,9 @@ SPACE = ord(" ")
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+# So many words' intermediate values stay in the processor's cache.
+_HASHED_AT_ONCE = 1 << 14
+
 # Unicode files these under punctuation, but running prose has little use for them.
 _MARKUP = "#%&*/@\\_{}"
 
@@ -60,14 +63,23 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    """An unsigned 64-bit hash of each string's bytes. Strings of up to 16 bytes are hashed all at once."""
+    """An unsigned 64-bit hash of each string's bytes."""
     data, offsets = bytes_of(strings)
-    starts, sizes = offsets[:-1], np.diff(offsets)
+    return hash_spans(data, offsets[:-1], np.diff(offsets))
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """`hash_strings` for ascending, disjoint spans of bytes. Those of up to 16 bytes are hashed many at once."""
     eight_from = np.ndarray(len(data) + 9, "<u8", np.append(data, np.zeros(16, np.uint8)), strides=1)
-    first, second = (eight_from[starts + skip] & _LOW_BYTES.take(sizes - skip, mode="clip") for skip in (0, 8))
-    hashes = mix(mix(mix(first + GOLDEN) + second) + sizes.view(np.uint64))
-    longer = cut_bytes(data, offsets).filter(sizes > 16).to_numpy(zero_copy_only=False)
-    hashes[sizes > 16] = np.fromiter(map(xxhash.xxh3_64_intdigest, longer), np.uint64, len(longer))
+    hashes = np.empty(len(starts), np.uint64)
+    for done in range(0, len(starts), _HASHED_AT_ONCE):
+        start, size, hashed = (values[done : done + _HASHED_AT_ONCE] for values in (starts, sizes, hashes))
+        first, second = (eight_from[start + skip] & _LOW_BYTES.take(size - skip, mode="clip") for skip in (0, 8))
+        hashed[:] = mix(mix(mix(first + GOLDEN) + second) + size.view(np.uint64))
+    longer = np.flatnonzero(sizes > 16)
+    edges = np.column_stack([starts[longer], starts[longer] + sizes[longer]])
+    spans = cut_bytes(data, np.append(edges, len(data))).take(2 * np.arange(len(longer)))
+    hashes[longer] = np.fromiter(map(xxhash.xxh3_64_intdigest, spans.to_numpy(zero_copy_only=False)), np.uint64)
     return hashes
 
 

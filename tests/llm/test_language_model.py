@@ -5,17 +5,20 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loadproof.llm import language_model
+from loadproof.llm import language_model, word_figures
 from loadproof.llm import words as chunking
 from loadproof.llm.elias_fano import EliasFano
 from loadproof.llm.jobs import document_likelihoods
 from loadproof.llm.language_model import LanguageModel, score_texts, train_language_model
+from loadproof.llm.ngram_keys import PLACE_SHIFT, Tokens, common_index
 from loadproof.llm.ngram_trie import ABSENT, QUANTUM, Trie
+from loadproof.session import default_settings
 from loadproof.sql_forms import sql_form
 from tests.llm.corpus import DOCUMENTS, with_clashing_columns
 from tests.support import assert_rows, frame, rows_of, run_sql, write_tables
@@ -181,3 +184,62 @@ def test_a_bigram_model_has_the_scores_of_its_definition(spark):
     documents, plain = frame(spark, DOCUMENTS, list(enumerate(texts))), PlainModel(texts[:3], 2, 0.6)
     scored = sorted(rows_of(score_texts(documents, train_language_model(documents.where("doc_id < 3"), order=2))))
     assert [row[4] for row in scored] == pytest.approx([plain.score(text, 2) for text in texts], abs=13 * QUANTUM)
+
+
+def test_a_text_has_one_partial_sum_per_band_however_many_shards_and_tasks_there_are(spark, monkeypatch):
+    # Made-up texts that are long enough to ask nearly every shard.
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(500)}" for _ in range(200)) for _ in range(20)]
+    documents, plain = frame(spark, DOCUMENTS, list(enumerate(texts))), PlainModel(texts, 3, 0.6)
+    model, emitted = train_language_model(documents, shard_ngrams=70), []
+    map_in_arrow = type(documents).mapInArrow
+    monkeypatch.setattr(type(documents), "mapInArrow", lambda *args: emitted.append(map_in_arrow(*args)) or emitted[-1])
+    monkeypatch.setattr(language_model, "_TILE_REQUESTS", 100)
+
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 48)
+    try:
+        with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            scored = sorted(rows_of(score_texts(documents, model)))
+            sums = rows_of(emitted[-1].selectExpr("id", "spark_partition_id()"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+    assert max(Counter(text for text, _ in sums).values()) == 16 < model.shards / 2
+    assert len({task for _, task in sums}) == 3 * 16
+    assert [row[4] for row in scored] == pytest.approx([plain.score(text, 3) for text in texts], abs=604 * QUANTUM)
+
+
+def test_bigrams_of_listed_words_are_not_sent_to_the_shards_and_the_tries_stay_the_same(spark, monkeypatch, tmp_path):
+    # Made-up texts with frequent and rare words, and one so frequent that it has several lanes.
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(200 ** rng.random())}" for _ in range(100)) for _ in range(40)] + [None, "w1"]
+    documents, write_tries = frame(spark, DOCUMENTS, list(enumerate(texts))), language_model._write_tries
+    sent, tries = [], []
+
+    def counting_write(rows, *arguments):
+        sent.append(rows.where("length IN (0, 2)").count())
+        write_tries(rows, *arguments)
+
+    monkeypatch.setattr(language_model, "_write_tries", counting_write)
+    for most in (0, 150):
+        monkeypatch.setattr(word_figures, "MOST_LISTED", most)
+        assert max(train_language_model(documents, folder=str(tmp_path / str(most))).lanes) > 1
+        tries.append([file.read_bytes() for file in sorted(tmp_path.glob(f"{most}/trie-*"))])
+
+    assert 0 < sent[1] < sent[0] / 2
+    assert tries[0] == tries[1] != []
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from([*"aAbé \t\n\v\f\r\x00\x08\x0e\x1f\x85\xa0", "x" * 7])).map("".join)))
+def test_words_that_are_hashed_in_place_get_the_keys_of_their_strings(texts):
+    listed = ["start", "end", "beyond", b"a", b"x" * 21]
+
+    def key(token):
+        if token in listed:
+            return listed.index(token) << PLACE_SHIFT
+        return int(chunking.hash_strings(pa.array([token + b" "]))[0]) >> 1 | 1
+
+    tokens = Tokens.of(pa.array(["skipped", *texts])[1:], 2, common_index(pa.array(["a", "x" * 21])))
+    assert tokens.keys.tolist() == [key(token) for text in texts for token in [*tokens_of(text), "beyond"]]
