@@ -10,6 +10,19 @@ from loadproof.llm.arrays import offsets_of
 _SET_BITS = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable").astype(np.uint8)
 
 
+class Decoded(NamedTuple):
+    """The ``values`` of an `EliasFano` sequence, which answer the same questions."""
+
+    values: np.ndarray
+
+    def at(self, positions: np.ndarray) -> np.ndarray:
+        return self.values[positions]
+
+    def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        positions = np.searchsorted(self.values, values)
+        return positions, np.append(self.values, -1)[positions] == values
+
+
 class EliasFano(NamedTuple):
     """``n`` ascending values below ``u`` in about ``2 + log2(u / n)`` bits each, and a directory of one more.
 
@@ -31,15 +44,25 @@ class EliasFano(NamedTuple):
         buckets, numbers = (largest >> width) + 1, np.arange(len(values))
 
         lows = np.zeros(len(values) * width // 64 + 2, np.uint64)
-        low, (word, shift) = (values & (1 << width) - 1).astype(np.uint64), _word_and_shift(numbers * width)
-        np.add.at(lows, word, low << shift)
-        np.add.at(lows, word + 1, low >> 1 >> 63 - shift)
-
-        highs = np.zeros((len(values) + buckets + 1) // 64 + 1, np.uint64)
-        word, shift = _word_and_shift((values >> width) + numbers + 1)
-        np.add.at(highs, word, np.uint64(1) << shift)
+        if width:
+            low, (word, shift) = (values & (1 << width) - 1).astype(np.uint64), _word_and_shift(numbers * width)
+            np.add.at(lows, word, low << shift)
+            np.add.at(lows[1:], word, low >> 1 >> 63 - shift)
+
+        bits = np.zeros(((len(values) + buckets + 1) // 64 + 1) * 64, bool)
+        bits[(values >> width) + numbers + 1] = True
+        highs = np.packbits(bits, bitorder="little").view(np.uint64)
         return cls(np.array([width, buckets]), lows, highs, offsets_of(np.bitwise_count(highs)).astype(np.uint32))
 
+    def decoded(self) -> Decoded:
+        """All values, in one sweep. That takes far less time for each than a search does."""
+        places = np.flatnonzero(np.unpackbits(self.highs.view(np.uint8), bitorder="little").view(bool))
+        values, width = places - np.arange(1, len(places) + 1), int(self.header[0])
+        if width:
+            values <<= width
+            values |= self._first_lows(len(values))
+        return Decoded(values)
+
     def at(self, positions: np.ndarray) -> np.ndarray:
         """The values at these positions."""
         return (self._select(positions, ones=True) - positions - 1) << int(self.header[0]) | self._low(positions)
@@ -65,6 +88,16 @@ class EliasFano(NamedTuple):
         word, shift = _word_and_shift(positions * width)
         return ((self.lows[word] >> shift | self.lows[word + 1] << 1 << 63 - shift) & (1 << width) - 1).view(np.int64)
 
+    def _first_lows(self, count: int) -> np.ndarray:
+        """Eight values fill whole bytes, so every eighth one lies at the same bit of a strided view."""
+        width, lows = int(self.header[0]), np.empty(count, np.int64)
+        if width + 7 > 64:
+            return self._low(np.arange(count))
+        for first in range(min(8, count)):
+            (byte, bit), part = divmod(first * width, 8), lows[first::8]
+            np.right_shift(np.ndarray(len(part), "<i8", self.lows, byte, width), bit, out=part)
+        return np.bitwise_and(lows, (1 << width) - 1, out=lows)
+
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
         """The place in ``highs`` of the one, or the zero, that has ``rank`` others before it."""
         before = self.ones_before.astype(np.int64)

@@ -17,6 +17,10 @@ The longest n-grams are nearly as many as the tokens, and take several times the
 therefore never stored as a table, but smoothed in the shard that keeps them. Both they and the requests are shuffled
 in a few passes, each of which frees its shuffle before the next begins.
 
+A trigram model, the usual kind, needs hardly any other rows. Its shards first keep their counts, from which they add
+up those of their bigrams and words. Once all words are counted, each shard gets the figures that it lacks and is
+smoothed. Other orders count and smooth their shorter n-grams in tables.
+
 A task answers one tile of the requests: those of a block of the texts to a band of the shards. More text makes more
 blocks, so a text has one partial sum per band, however many tasks there are.
 """
@@ -24,24 +28,38 @@ blocks, so a text has one partial sum per band, however many tasks there are.
 import json
 import math
 import string
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 from typing import TypeVar
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadproof.llm.arrays import ranked, reduce_segments, runs_of, sorting_order
+from loadproof.llm.arrays import owners, ranked, runs_of, sorting_order
 from loadproof.llm.frames import as_text, store, texts_by_id, uniform_draw
-from loadproof.llm.ngram_keys import MARKS, PLACE_SHIFT, PLACES, START_KEY, Tokens, common_index, ngram_hashes, tally
-from loadproof.llm.ngram_trie import ABSENT, QUANTUM, Trie
-from loadproof.llm.word_figures import WordFigures, flag_listed, most_frequent
+from loadproof.llm.ngram_keys import (
+    BEYOND_KEY,
+    END_KEY,
+    MARKS,
+    PLACE_SHIFT,
+    PLACES,
+    START_KEY,
+    Tokens,
+    common_index,
+    ngram_hashes,
+    tally,
+)
+from loadproof.llm.ngram_trie import ABSENT, QUANTUM, Trie, divided, ranked_words
+from loadproof.llm.trigram_counts import Figures, TrigramCounts
+from loadproof.llm.word_figures import WordFigures, most_frequent
 from loadproof.llm.words import CHUNK_BYTES, chunks
 from loadproof.operators.joins import lookup, union_all
 from loadproof.session import default_settings
@@ -61,9 +79,15 @@ _TOKEN_BYTES = 6
 # A frequent word is split into lanes that each fill at most this part of a shard.
 _LANE_SHARE = 1 / 3
 
+# The remainders of keys by these pick a word's first shard and a path's lane.
+_WORD_PRIME, _LANE_PRIME = 1_000_000_007, 998_244_353
+
 # There is a pass for every so much text. Each scans the corpus, so their number is bounded.
 _PASS_BYTES, _MOST_PASSES = 24 << 20, 8
 
+# Trigram counts and requests are narrow rows with little else on disk beside them, so they need fewer passes.
+_MOST_COUNTING_PASSES, _MOST_SMOOTHING_PASSES, _MOST_SCORING_PASSES = 2, 3, 3
+
 # Each training pass is so much of the one before, which leaves room for the tries that are already written.
 _PASS_DECAY = 5 / 6
 
@@ -73,17 +97,25 @@ _BANDS, _BAND_SHARDS = 16, 1024
 # A tile has about so many requests at most, if the texts ask the bands evenly.
 _TILE_REQUESTS = 3_000_000
 
+# A task holds so many requests at most before it answers them, which leaves room for a tile with more than its share.
+_HELD_REQUESTS = 3_500_000
+
+# A lookup takes several times the memory of its requests, so a busy shard answers so many at a time.
+_LOOKED_UP_AT_ONCE = 1 << 18
+
+# A task counts the trigrams of so many shards at most.
+_TASK_SHARDS = 4
+
 # A task adds up the rows that it holds whenever so many more have arrived.
 _PENDING_ROWS = 1 << 19
 
-# A batch is held several times over on its way to Python, so it has many rows of numbers, but two chunks of text.
-_BATCH_ROWS = 1 << 16
-_BATCHING = {
-    "spark.sql.execution.arrow.maxRecordsPerBatch": str(_BATCH_ROWS),
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(int(1.95 * CHUNK_BYTES)),
-}
+# A batch is held several times over on its way to Python, so it has many rows of numbers, but few chunks of text.
+_BATCH_ROWS, _BATCH_BYTES = 1 << 16, 10 * CHUNK_BYTES
+
+# Texts are measured in runs of so many rows, to find how many of them fit in a batch.
+_RUN_ROWS = 1024
 
-# The ``length`` of a row whose ``weight`` is the probability that the longest n-grams with its words back off to.
+# The ``length`` of a row about an ending, which is what the longest n-grams with its words back off to.
 _ENDING = 0
 
 
@@ -106,6 +138,16 @@ class Layout:
         """How far from a place of a text the words of its path lie."""
         return [*range(0, -self.tabled, -1), 1][: self.order]
 
+    @property
+    def spread_keys(self) -> np.ndarray:
+        """The keys of the marks and of the words with several lanes. No one shard has all paths of those."""
+        return np.arange(max(len(MARKS), len(self.lanes))) << PLACE_SHIFT
+
+    def is_spread(self, word: Numbers) -> Numbers:
+        """Whether this is one of the `spread_keys`."""
+        is_hashed = word % 2 if isinstance(word, Column) else word & 1
+        return (is_hashed == 0) & (word <= int(self.spread_keys[-1]))
+
     def lanes_of(self, word: Numbers) -> Numbers:
         """The number of shards with paths that begin with this key."""
         lanes, last = [*self.lanes, 1], len(self.lanes)
@@ -116,7 +158,11 @@ class Layout:
 
     def shard_of(self, word: Numbers, before: Numbers) -> Numbers:
         """The shard of a path, from the keys of its place's word and of the one before, which picks the lane."""
-        return (word % 1_000_000_007 + before % 998_244_353 % self.lanes_of(word)) % self.shards
+        if isinstance(word, Column):
+            return (word % _WORD_PRIME + before % _LANE_PRIME % self.lanes_of(word)) % self.shards
+        shards, spread = divided(word, _WORD_PRIME)[1], np.flatnonzero(word <= self.spread_keys[-1])
+        shards[spread] += divided(before[spread], _LANE_PRIME)[1] % self.lanes_of(word[spread])
+        return divided(shards, self.shards)[1]
 
 
 @dataclass(frozen=True)
@@ -139,7 +185,7 @@ class LanguageModel(Layout):
         return (count + 0.5) / (self.tokens + 0.5 * (self.distinct_tokens + 1))
 
     def shard_file(self, shard: int) -> str:
-        return child(self.folder, f"trie-{shard:06}.arrow")
+        return _shard_file(self.folder, shard)
 
 
 def train_language_model(
@@ -160,27 +206,12 @@ def train_language_model(
     if order < 2 or discount <= 0:
         raise ValueError("the order must be at least 2, and the discount positive")
     spark, texts = documents.sparkSession, documents.select(as_text(text_column).alias("text"))
-    size, rows = texts.selectExpr("ifnull(sum(octet_length(text)), 0)", "count(*)").first()
+    size, rows, batching = _measure(documents, text_column)
     layout = _lay_out(texts, size, rows, order, shard_ngrams)
-    parts = _parts(layout.shards, _passes(size))
-    # Where there are several passes, the tabled n-grams get a scan of their own, so that they are tallied only once.
-    scans = parts if len(parts) == 1 else [range(0), *parts]
-    tallies = {part: _tally_chunks(texts, layout, part, with_tabled=part == scans[0]) for part in scans}
     place = folder or scratch_folder(spark, "language-model")
-
-    with default_settings(spark, _BATCHING), temporary_folder(spark, "ngram-tables") as tables:
-        with temporary_folder(spark, "ngram-counts") as counted:
-            counts = _count_tabled(tallies[scans[0]], layout, discount, counted)
-            words = counts.where(f"length = 1 AND w0 != {START_KEY}")
-            tokens, distinct = words.selectExpr("ifnull(sum(n), 0)", "count(*)").first()
-            model = LanguageModel(*vars(layout).values(), qualified(spark, place), tokens, distinct)
-            terms, listed = _tabled_terms(counts, model, discount, tables)
-        figures = spark.sparkContext.broadcast(WordFigures.of(listed))
-        for part in parts:
-            longest = tallies[part].where(F.col("length") > model.tabled)
-            in_part = terms.where(F.col("shard").between(part[0], part[-1]))
-            _write_tries(union_all([in_part, longest]), model, discount, figures)
-        figures.destroy()
+    train = _train_in_shards if order == 3 else _train_in_tables
+    with default_settings(spark, batching), temporary_folder(spark, "ngram-tables") as tables:
+        model = train(texts, size, layout, discount, qualified(spark, place), tables)
     described = vars(model) | {"common_words": model.common_words.to_pylist()}
     write_text(spark, child(place, _DESCRIPTION_FILE), json.dumps(described))
     return model
@@ -197,22 +228,40 @@ def score_texts(
     no rows give no rows. The scores are computed by this call, and kept in scratch tables.
     """
     texts = texts_by_id(documents, id_column, text_column)
-    sizes = F.octet_length(F.col(text_column).cast("string"))
-    size, rows = documents.agg(F.ifnull(F.sum(sizes), F.lit(0)), F.count("*")).first()
-    passes = _passes(size)
+    size, rows, batching = _measure(documents, text_column)
+    passes = _passes(size, _MOST_SCORING_PASSES)
     parts = [texts.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == part) for part in range(passes)]
-    with default_settings(documents.sparkSession, _BATCHING):
+    with default_settings(documents.sparkSession, batching):
         scores = [store(_score(part, model, _places(size, rows) / passes), "scores") for part in parts]
     return union_all(scores).withColumnRenamed("id", id_column)
 
 
+def _measure(documents: DataFrame, text_column: str) -> tuple[int, int, dict[str, str]]:
+    """The bytes and the rows of the texts, and settings that bound their batches.
+
+    Given a limit in bytes, Spark measures a batch after each row, which takes longer than sending a row of numbers.
+    So batches are bounded by their rows, unless the texts are somewhere too long for that.
+    """
+    sizes = F.ifnull(F.octet_length(F.col(text_column).cast("string")), F.lit(0))
+    numbered = documents.select(F.monotonically_increasing_id().alias("row"), sizes.alias("size"))
+    runs = numbered.groupBy(F.expr(f"row DIV {_RUN_ROWS}")).agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+    size, rows, largest = (figure or 0 for figure in runs.selectExpr("sum(size)", "sum(n)", "max(size)").first())
+    fitting = min(_BATCH_ROWS, _BATCH_BYTES // max(largest, 1) * _RUN_ROWS)
+    most_rows, most_bytes = (fitting, np.iinfo(np.int32).max) if fitting else (_BATCH_ROWS, int(1.95 * CHUNK_BYTES))
+    settings = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(most_rows),
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(most_bytes),
+    }
+    return size, rows, settings
+
+
 def _places(text_bytes: int, rows: int) -> float:
     """About how many places the texts have."""
     return text_bytes / _TOKEN_BYTES + rows + 1
 
 
-def _passes(text_bytes: int) -> int:
-    return min(_MOST_PASSES, text_bytes // _PASS_BYTES + 1)
+def _passes(text_bytes: int, most: int) -> int:
+    return min(most, text_bytes // _PASS_BYTES + 1)
 
 
 def _parts(shards: int, passes: int) -> list[range]:
@@ -226,7 +275,11 @@ def _word_columns(length: int) -> list[str]:
 
 
 def _request_columns(order: int) -> list[str]:
-    return ["id", "shard", *_word_columns(order)]
+    return ["id", *_word_columns(order)]
+
+
+def _shard_file(folder: str, shard: int) -> str:
+    return child(folder, f"trie-{shard:06}.arrow")
 
 
 def _lay_out(texts: DataFrame, size: int, rows: int, order: int, shard_ngrams: int) -> Layout:
@@ -253,18 +306,30 @@ def _commonest_words(texts: DataFrame) -> tuple[pa.Array, np.ndarray]:
 def _tally_chunks(texts: DataFrame, layout: Layout, part: range, with_tabled: bool) -> DataFrame:
     """Per chunk, the count ``n`` of the paths of the longest n-grams in a part of the shards.
 
-    ``with_tabled`` adds all tabled n-grams, last word first. For the longest of those, ``shard`` is that of the
-    n-gram which they end.
+    ``with_tabled`` adds the tabled n-grams, last word first. For the longest of those, ``shard`` is that of the
+    n-gram which they end. A trigram model adds only those of the part that no shard can add up from its trigrams: the
+    spread words, the bigrams that begin with one, and those that close a text.
     """
-    columns = ["length", "n", "shard", *_word_columns(layout.order)]
-
-    def tallied(shards: np.ndarray, keys: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        distinct, counts = tally([shards, *keys])
-        padding = [np.zeros_like(counts)] * (layout.order - len(keys))
-        rows = pa.record_batch([np.full_like(counts, len(keys)), counts, *distinct, *padding], names=columns)
-        # Rows compress better, and are sorted sooner, beside those with the same shard and word.
-        order = sorting_order(distinct[0] << 20 | distinct[1] >> 43)
-        return (rows.take(order[first : first + _BATCH_ROWS]) for first in range(0, len(order), _BATCH_ROWS))
+    words = _word_columns(layout.order)
+    columns = ["length", "n", "shard", *words]
+
+    def tallied(keys: list[np.ndarray], *shards: np.ndarray) -> list[pa.RecordBatch]:
+        distinct, counts = tally([*keys, *shards])
+        rows = dict.fromkeys(columns, np.zeros_like(counts)) | dict(zip([*words[: len(keys)], "shard"], distinct))
+        return pa.table(rows | {"length": np.full_like(counts, len(keys)), "n": counts}).to_batches(_BATCH_ROWS)
+
+    def in_part(shards: np.ndarray) -> np.ndarray:
+        return (shards >= part.start) & (shards < part.stop)
+
+    def tabled_ends(tokens: Tokens, shards: np.ndarray) -> list[np.ndarray]:
+        if layout.order != 3:
+            return [tokens.beginnings(length) + length - 1 for length in range(1, layout.tabled + 1)]
+        in_text = tokens.keys != BEYOND_KEY
+        is_spread = layout.is_spread(tokens.keys) & in_text
+        spread = np.flatnonzero(is_spread)
+        first_lanes = layout.shard_of(layout.spread_keys, np.zeros_like(layout.spread_keys))
+        ends_bigram = (np.roll(is_spread, 1) | (tokens.keys == END_KEY)) & in_text & in_part(shards)
+        return [spread.compress(in_part(first_lanes)[tokens.keys[spread] >> PLACE_SHIFT]), np.flatnonzero(ends_bigram)]
 
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = common_index(layout.common_words)
@@ -273,14 +338,12 @@ def _tally_chunks(texts: DataFrame, layout: Layout, part: range, with_tabled: bo
                 tokens = Tokens.of(batch["text"][chunk], layout.order, common)
                 shards = _shards_of(tokens, layout)
                 if with_tabled:
-                    for length in range(1, layout.tabled + 1):
-                        ends = tokens.beginnings(length) + length - 1
-                        asking = shards[ends - 1] * (length == layout.tabled)
-                        yield from tallied(asking, tokens.keys_at(ends, layout.path[:length]))
+                    for length, ends in enumerate(tabled_ends(tokens, shards), 1):
+                        asking = [shards[ends - 1]] if length == layout.tabled else []
+                        yield from tallied(tokens.keys_at(ends, layout.path[:length]), *asking)
                 if part and layout.order > layout.tabled:
                     places = tokens.beginnings(layout.order) + layout.tabled - 1
-                    places = places[((shards >= part.start) & (shards < part.stop))[places]]
-                    yield from tallied(shards[places], tokens.keys_at(places, layout.path))
+                    yield from tallied(tokens.keys_at(places.compress(in_part(shards)[places]), layout.path))
 
     return texts.mapInArrow(count_chunks, ", ".join(f"{name} long" for name in columns))
 
@@ -291,6 +354,204 @@ def _shards_of(tokens: Tokens, layout: Layout) -> np.ndarray:
     return np.concatenate(list(map(layout.shard_of, *pieces)))
 
 
+def _gathered(batches: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Join batches, each an array of columns, until they have enough rows to be worth working on."""
+    held, rows = [], 0
+    for columns in batches:
+        held.append(columns)
+        rows += columns.shape[1]
+        if rows >= _BATCH_ROWS:
+            yield np.hstack(held)
+            held, rows = [], 0
+    if rows:
+        yield np.hstack(held)
+
+
+def _by_shard(columns: np.ndarray, shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard of a batch, and its part of the columns. That is cheaper than having Spark sort the rows."""
+    order = sorting_order(shards)
+    shards, columns = shards[order], columns.take(order, axis=1)
+    return ((int(shards[first]), columns[:, first:end]) for first, end in pairwise(runs_of(shards)))
+
+
+def _counted_model(layout: Layout, folder: str, words: DataFrame, count_column: str) -> LanguageModel:
+    totals = words.where(f"w0 != {START_KEY}").selectExpr(f"ifnull(sum({count_column}), 0)", "count(*)")
+    return LanguageModel(*vars(layout).values(), folder, *totals.first())
+
+
+def _write_tries(rows: DataFrame, model: LanguageModel, build: Callable[[int, Iterator[pa.RecordBatch]], Trie]) -> None:
+    """Build a trie for each ``shard`` from its rows."""
+
+    def write(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = key[0].as_py()
+        yield pa.record_batch({"bytes": [build(shard, batches).save(model.shard_file(shard))]})
+
+    store(rows.groupBy("shard").applyInArrow(write, "bytes long"), "trie-sizes")
+
+
+def _train_in_shards(
+    texts: DataFrame, size: int, layout: Layout, discount: float, folder: str, tables: str
+) -> LanguageModel:
+    """Count a trigram model in its shards, give each the figures that it lacks, and smooth it there."""
+    spark = texts.sparkSession
+    draft = qualified(spark, child(tables, "trigram-counts"))
+    counts = union_all(
+        store(_count_in_shards(texts, layout, part, discount, draft), f"counts-{part.start}", tables)
+        for part in _parts(layout.shards, _passes(size, _MOST_COUNTING_PASSES))
+    )
+    split, words = counts.where("length = 2"), counts.where("length = 1").selectExpr("w0", "n AS total", "reserve")
+    shares = union_all([words.where(layout.is_spread(F.col("w0"))), split.selectExpr("w1 AS w0", "reserve")])
+    summed = shares.groupBy("w0").agg(F.sum("total").alias("total"), F.sum("reserve").alias("reserve"))
+    # Nothing follows the end mark, so it keeps its whole count.
+    summed = summed.selectExpr("w0", "total", f"if(w0 = {END_KEY}, total, reserve) AS reserve")
+    words = store(words.where(~layout.is_spread(F.col("w0"))).union(summed), "words", tables)
+    # The spread words are among the common ones, so they are a bounded list.
+    spread = WordFigures.of(words.where(layout.is_spread(F.col("w0"))))
+    model, listed = _counted_model(layout, folder, words, "total"), WordFigures.of(most_frequent(words))
+
+    # Spark takes what is made from a range of shards to be as small as that, and would broadcast it without the hint.
+    unlisted = words.where(F.col("total") < float(listed.totals[:-1].min(initial=np.inf))).hint("merge")
+    endings = split.where(f"w1 != {START_KEY}").selectExpr("shard", f"{_ENDING} AS length", "w0", "w1", "n AS figure")
+    figure = F.when(F.col("length") == _ENDING, F.col("total")).otherwise(F.col("reserve")).alias("figure")
+    figures = spark.sparkContext.broadcast(listed)
+    for part in _parts(layout.shards, _passes(size, _MOST_SMOOTHING_PASSES)):
+        shards = spark.range(part.start, part.stop, 1, _tasks(spark, part)).toDF("shard")
+        lacking = shards.mapInPandas(partial(_lacking, draft, figures), "shard int, length int, node int, w0 long")
+        found = lacking.join(unlisted, "w0").select("shard", "length", "node", figure)
+        rows = union_all([shards.coalesce(1), found, endings.where(F.col("shard").between(part[0], part[-1]))])
+        # A shard takes much work however few its rows are, so the number of tasks must not follow their size.
+        rows = rows.repartition(_tasks(spark, part), "shard")
+        _write_tries(rows, model, partial(_smooth_shard, draft, figures, spread, model, discount))
+    figures.destroy()
+    return model
+
+
+def _tasks(spark: SparkSession, part: range) -> int:
+    return min(len(part), max(math.ceil(len(part) / _TASK_SHARDS), spark.sparkContext.defaultParallelism))
+
+
+def _count_in_shards(texts: DataFrame, layout: Layout, part: range, discount: float, draft: str) -> DataFrame:
+    """Send the chunks' counts to the shards of a part, and give the rows of `_count_shard` for each."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = defaultdict(list)
+        for values in _gathered(batch.to_numpy().T for batch in batches):
+            for shard, piece in _by_shard(values, layout.shard_of(*values[1:3])):
+                held[shard].append(piece)
+                if sum(pending.shape[1] for pending in held[shard][1:]) > _PENDING_ROWS:
+                    counts, *keys = np.hstack(held[shard])
+                    keys, counts = tally(keys, counts)
+                    held[shard] = [np.stack([counts, *keys])]
+                    # The other shards' pieces are views, which would keep the rows that were just added up.
+                    held.update({other: [np.hstack(pieces)] for other, pieces in held.items()})
+        for shard in sorted(held):
+            yield from _count_shard(np.hstack(held.pop(shard)), layout, discount, _shard_file(draft, shard))
+
+    # Each column of these many rows costs time. Keys are never negative, so a shorter n-gram's last one is free.
+    last = F.when(F.col("length") == 3, F.col("w2")).otherwise(-F.col("length") - F.col("shard"))
+    rows = _tally_chunks(texts, layout, part, with_tabled=True).select("n", "w0", "w1", last.alias("w2"))
+    # A path without a count gives every shard a file, even if there was nothing to count.
+    blanks = texts.sparkSession.range(part.start, part.stop, 1, 1).selectExpr("0L", "id", "0L", "0L")
+    tasks = _tasks(texts.sparkSession, part)
+    dealt = rows.union(blanks).repartitionById(tasks, (layout.shard_of(F.col("w0"), F.col("w1")) % tasks).cast("int"))
+    return dealt.mapInPandas(count, "length int, shard int, w0 long, w1 long, n long, reserve double")
+
+
+def _count_shard(rows: np.ndarray, layout: Layout, discount: float, file: str) -> Iterator[pd.DataFrame]:
+    """Write a shard's `TrigramCounts`, and give the whole counts ``n`` of its words and of its tabled bigrams.
+
+    ``rows`` holds counts and the three keys of their paths. In place of the last key, a word has -1, and a bigram has
+    -2 less a shard in which it is an ending. It gets a row for each such ``shard``. The ``reserve`` of a spread word
+    is the sum of those in the rows of the bigrams that it begins.
+    """
+    counts, *keys = rows.compress((rows[3] < 0) & layout.is_spread(rows[2]), axis=1)
+    (last, first, kinds), counts = tally(keys, counts)
+    is_bigram = kinds < -1
+    # A word is padded with the key of the start mark, so only its kind tells it from a text's first bigram.
+    ngram = ranked(ngram_hashes([last, first, is_bigram.astype(np.int64)]))[1]
+    whole, reserves = np.bincount(ngram, counts).astype(np.int64), np.zeros(len(ngram))
+    reserves[_examples(ngram)] = np.minimum(whole, discount)
+    figures = {"n": whole[ngram], "reserve": reserves * is_bigram}
+    yield pd.DataFrame({"length": 1 + is_bigram, "shard": -2 - kinds, "w0": last, "w1": first} | figures)
+
+    rows[3, (rows[1] == END_KEY) & (rows[3] < -1)] = BEYOND_KEY
+    rows = rows.compress((rows[0] > 0) & (rows[3] >= 0), axis=1)
+    counted = TrigramCounts.of(rows[1:], rows[0], layout.spread_keys)
+    counted.save(file)
+    pairs, ending = counted.endings()
+    totals, reserves = counted.word_figures(pairs, np.bincount(ending, counted.counts), discount)
+    own = np.flatnonzero((totals > 0) & ~layout.is_spread(counted.keys))
+    figures = {"n": totals[own], "reserve": reserves[own]}
+    yield pd.DataFrame({"length": 1, "shard": -1, "w0": counted.keys[own], "w1": 0} | figures)
+
+
+def _lacking(draft: str, listed: Broadcast[WordFigures], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A row for each context of the shards that begins with an unlisted word ``w0``, and each ending that ends in one.
+
+    ``node`` is the bigram's number among the shard's contexts, or that of one trigram which has the ending.
+    """
+    for shard in (shard for batch in batches for shard in batch["shard"]):
+        counted = TrigramCounts.load(_shard_file(draft, shard))
+        is_unlisted = listed.value.entries(counted.keys) < 0
+        contexts, trigrams = np.flatnonzero(is_unlisted[counted.before]), np.flatnonzero(is_unlisted[counted.after])
+        trigrams = trigrams[_examples(counted.endings(trigrams)[1])]
+        for length, nodes, words in ((2, contexts, counted.before), (_ENDING, trigrams, counted.after)):
+            yield pd.DataFrame({"shard": shard, "length": length, "node": nodes, "w0": counted.keys[words[nodes]]})
+
+
+def _smooth_shard(
+    draft: str,
+    listed: Broadcast[WordFigures],
+    spread: WordFigures,
+    model: LanguageModel,
+    discount: float,
+    shard: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Trie:
+    """A shard's trie, given a ``figure`` for each `_lacking` row, and for a spread word's ending its count."""
+    counted, sent = TrigramCounts.load(_shard_file(draft, shard)), pa.Table.from_batches(batches)
+    keys, entries, (pairs, ending) = counted.keys, listed.value.entries(counted.keys), counted.endings()
+    (first, last), ending_counts = divided(pairs, len(keys)), np.bincount(ending, counted.counts)
+
+    def rows_with(*names: str) -> list[np.ndarray]:
+        return [column.to_numpy() for column in sent.select(names).drop_null().columns]
+
+    totals, reserves = counted.word_figures(pairs, ending_counts, discount)
+    numbers = np.searchsorted(keys, spread.keys[:-1])
+    totals[numbers], reserves[numbers] = spread.totals[:-1], spread.reserves[:-1]
+    *words, counts = rows_with("w1", "w0", "figure")
+    ending_counts[np.searchsorted(pairs, counted.pair(*np.searchsorted(keys, words)))] = counts
+
+    lengths, nodes, figures = rows_with("length", "node", "figure")
+    first_reserves, last_totals = listed.value.reserves[entries][counted.before], listed.value.totals[entries][last]
+    first_reserves[nodes[lengths == 2]] = figures[lengths == 2]
+    last_totals[ending[nodes[lengths == _ENDING]]] = figures[lengths == _ENDING]
+
+    p_word = model.word_probability(totals)
+    p_ending = (ending_counts - discount + reserves[first] * model.word_probability(last_totals)) / totals[first]
+    backed_off = first_reserves * p_word[counted.middle]
+    return counted.smoothed(Figures(totals, reserves, p_word, backed_off, p_ending[ending]), discount)
+
+
+def _train_in_tables(
+    texts: DataFrame, size: int, layout: Layout, discount: float, folder: str, tables: str
+) -> LanguageModel:
+    """Count and smooth the shorter n-grams with joins, and send them to the shards along with the longest."""
+    parts = _parts(layout.shards, _passes(size, _MOST_PASSES))
+    # Where there are several passes, the tabled n-grams get a scan of their own, so that they are tallied only once.
+    scans = parts if len(parts) == 1 else [range(0), *parts]
+    tallies = {part: _tally_chunks(texts, layout, part, with_tabled=part == scans[0]) for part in scans}
+    with temporary_folder(texts.sparkSession, "ngram-counts") as counted:
+        counts = _count_tabled(tallies[scans[0]], layout, discount, counted)
+        model = _counted_model(layout, folder, counts.where("length = 1"), "n")
+        terms = _tabled_terms(counts, model, discount, tables)
+    for part in parts:
+        longest = _placed(tallies[part].where(F.col("length") > model.tabled), model.order, model)
+        rows = union_all([terms.where(F.col("shard").between(part[0], part[-1])), longest]).fillna(0)
+        _write_tries(rows, model, partial(_trie_from_terms, model, discount))
+    return model
+
+
 def _count_tabled(tallies: DataFrame, layout: Layout, discount: float, folder: str) -> DataFrame:
     """The count ``n`` of every word and of every tabled n-gram above the discount, and the ``shards`` that need it."""
     ngram = ["length", *_word_columns(layout.tabled)]
@@ -302,10 +563,10 @@ def _count_tabled(tallies: DataFrame, layout: Layout, discount: float, folder: s
     return whole.union(store(merged, "merged", folder)).where((F.col("length") == 1) | (F.col("n") > discount))
 
 
-def _tabled_terms(counts: DataFrame, model: LanguageModel, discount: float, tables: str) -> tuple[DataFrame, DataFrame]:
+def _tabled_terms(counts: DataFrame, model: LanguageModel, discount: float, tables: str) -> DataFrame:
     """By ``shard``, the endings that it needs, and a ``weight`` for a tabled n-gram. A context has another.
 
-    The second table has the listed words. What the shards can work out from those is left out of the first.
+    The ``weight`` of an ending is its probability.
     """
     shorter = counts.where("length = 1").select("w0", "n", model.word_probability(F.col("n")).alias("p"))
     shorter = store(shorter, "words", tables)
@@ -324,13 +585,6 @@ def _tabled_terms(counts: DataFrame, model: LanguageModel, discount: float, tabl
         contexts = store(contexts, f"contexts-{length}", tables)
         terms.append(_placed(contexts.selectExpr(*ending, "log10(reserve / total) AS weight"), length - 1, model))
 
-        if model.order == 3:
-            listed = most_frequent(contexts)
-            # No one lane of a word has the whole count of a bigram that begins with it.
-            ngrams = flag_listed(ngrams, listed).where(~F.col("listed") | (model.lanes_of(F.col("w1")) > 1))
-        else:
-            listed, ngrams = contexts.limit(0), ngrams.withColumn("listed", F.lit(False))
-
         endings = shorter.selectExpr(*ending, "p AS p_ending")
         # The joined figures have few distinct values, so they take less space than what is worked out from them.
         joined = union_all(
@@ -340,14 +594,14 @@ def _tabled_terms(counts: DataFrame, model: LanguageModel, discount: float, tabl
         backed_off = F.col("reserve") * F.col("p_ending")
         shorter = joined.withColumn("p", (discounted + backed_off) / F.col("total"))
         weight = F.log10(1 + discounted / backed_off).cast("float").alias("weight")
-        terms.append(_placed(joined.where("NOT listed").select(*words, weight), length, model))
+        terms.append(_placed(joined.select(*words, weight), length, model))
 
     if model.order > model.tabled:
         last, *earlier = _word_columns(model.tabled)
         endings = shorter.where(F.col(earlier[-1]) != START_KEY)
         endings = endings.select(*earlier, last, F.lit(_ENDING), "p", F.explode("shards"))
         terms.append(endings.toDF(*_word_columns(len(earlier)), f"w{model.tabled}", "length", "weight", "shard"))
-    return union_all(terms), listed
+    return union_all(terms)
 
 
 def _joined_parts(ngrams: DataFrame, figures: DataFrame, words: list[str]) -> list[DataFrame]:
@@ -371,8 +625,8 @@ def _placed(terms: DataFrame, length: int, model: LanguageModel) -> DataFrame:
     return by_lane.withColumn("shard", (model.shard_of(word, F.lit(0)) + F.col("lane")) % model.shards).drop("lane")
 
 
-def _write_tries(rows: DataFrame, model: LanguageModel, discount: float, listed: Broadcast[WordFigures]) -> None:
-    """Build a trie for each shard, from its tabled terms and the chunks' counts of its longest n-grams."""
+def _trie_from_terms(model: LanguageModel, discount: float, _: int, batches: Iterator[pa.RecordBatch]) -> Trie:
+    """A shard's trie, from its tabled terms and the chunks' counts of its longest n-grams."""
     words = _word_columns(model.order)
 
     def columns(batches: list[pa.RecordBatch], *names: str) -> list[np.ndarray]:
@@ -382,27 +636,20 @@ def _write_tries(rows: DataFrame, model: LanguageModel, discount: float, listed:
         keys, totals = tally(columns(counts, *words), *columns(counts, "n"))
         return pa.record_batch([*keys, totals], names=[*words, "n"])
 
-    def write(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, endings, counts = [], [], []
-        for batch in batches:
-            lengths = batch["length"].to_numpy()
-            terms.append(batch.filter((lengths != _ENDING) & (lengths <= model.tabled)))
-            endings.append(batch.filter(lengths == _ENDING))
-            counts.append(batch.filter(lengths > model.tabled))
-            if sum(map(len, counts[1:])) > _PENDING_ROWS:
-                counts = [added_up(counts)]
-        if model.order > model.tabled:
-            offered = pa.Table.from_batches(endings)
-            terms.append(_smooth_longest(added_up(counts), offered, listed.value, model, discount))
-        trie = Trie.build(columns(terms, *words), *columns(terms, "length", "weight", "n"))
-        yield pa.record_batch({"bytes": [trie.save(model.shard_file(key[0].as_py()))]})
-
-    store(rows.fillna(0).groupBy("shard").applyInArrow(write, "bytes long"), "trie-sizes")
-
-
-def _smooth_longest(
-    ngrams: pa.RecordBatch, endings: pa.Table, listed: WordFigures, model: LanguageModel, discount: float
-) -> pa.RecordBatch:
+    terms, endings, counts = [], [], []
+    for batch in batches:
+        lengths = batch["length"].to_numpy()
+        terms.append(batch.filter((lengths != _ENDING) & (lengths <= model.tabled)))
+        endings.append(batch.filter(lengths == _ENDING))
+        counts.append(batch.filter(lengths > model.tabled))
+        if sum(map(len, counts[1:])) > _PENDING_ROWS:
+            counts = [added_up(counts)]
+    if model.order > model.tabled:
+        terms.append(_smooth_longest(added_up(counts), pa.Table.from_batches(endings), discount))
+    return Trie.build(columns(terms, *words), *columns(terms, "length", "weight", "n"))
+
+
+def _smooth_longest(ngrams: pa.RecordBatch, endings: pa.Table, discount: float) -> pa.RecordBatch:
     """The terms of a shard's longest n-grams and of their contexts, all of whose successors are in the shard."""
     *words, _ = ngrams.column_names
     *keys, counts = (column.to_numpy() for column in ngrams.columns)
@@ -410,28 +657,17 @@ def _smooth_longest(
     totals = np.bincount(context, counts)
     reserves, kept = totals - np.bincount(context, discounted), np.flatnonzero(discounted)
 
-    def backed_off(first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        return listed.reserves[first] * model.word_probability(listed.totals[last])
-
     # The last but one word of a path is the n-gram's first, which its ending lacks.
     names = [*words[:-2], words[-1]]
     offered, needed = (ngram_hashes([rows[name].to_numpy() for name in names]) for rows in (endings, ngrams))
-    needed, ending = ranked(needed)
-    sent = endings["weight"].take(pc.index_in(needed, pa.array(offered))).to_numpy()
-    first, last = (listed.entries(column[_examples(ending)]) for column in (keys[0], keys[-1]))
-    worked_out = (np.bincount(ending, counts) - discount + backed_off(first, last)) / listed.totals[first]
-    p_ending = np.where(np.isnan(sent), worked_out, sent)[ending[kept]]
+    p_ending = endings["weight"].take(pc.index_in(needed[kept], pa.array(offered))).to_numpy()
     weights = np.log10(1 + discounted[kept] / (reserves[context[kept]] * p_ending)).astype(np.float32)
 
-    # A context of two listed words gets its own weight here, along with its back-off.
-    successor = _examples(context)
-    first, last = (listed.entries(column[successor]) for column in (keys[1], keys[0]))
-    own = np.nan_to_num(np.log10(1 + np.maximum(totals - discount, 0) / backed_off(first, last))).astype(np.float32)
-    weighted = np.flatnonzero((reserves < totals) | (own > 0))
+    successor, weighted = _examples(context), np.flatnonzero(reserves < totals)
     rows = np.append(kept, successor[weighted])
     figures = {
         "length": np.repeat([len(words), len(words) - 1], [len(kept), len(weighted)]),
-        "weight": np.append(weights, (own + np.log10(reserves / totals))[weighted]),
+        "weight": np.append(weights, np.log10(reserves / totals)[weighted]),
         "n": np.zeros_like(rows),
     }
     return pa.record_batch({name: column[rows] for name, column in zip(words, keys)} | figures)
@@ -450,73 +686,80 @@ def _score(texts: DataFrame, model: LanguageModel, places: float) -> DataFrame:
     bands = min(model.shards, max(_BANDS, math.ceil(model.shards / _BAND_SHARDS)))
     blocks = math.ceil(places / bands / _TILE_REQUESTS)
     # Any task can open any shard, so a busy shard is shared by the tiles of all blocks.
-    tile = F.floor(uniform_draw("block") * blocks) * bands + F.col("shard") % bands
-    in_order = requests.repartitionById(blocks * bands, tile.cast("int")).sortWithinPartitions("shard")
-    sums = in_order.mapInArrow(
+    tile = F.floor(uniform_draw("block") * blocks) * bands + _asked(model, *map(F.col, requests.columns[1:])) % bands
+    sums = requests.repartitionById(blocks * bands, tile.cast("int")).mapInArrow(
         partial(_answers, model), "id long, n_tokens long, n_known long, base_score double, quanta long"
     )
     totals = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score")]
     return sums.groupBy("id").agg(*totals, (F.sum("quanta") * QUANTUM).alias("score"))
 
 
+def _asked(model: LanguageModel, word: Numbers, before: Numbers, *others: Numbers) -> Numbers:
+    """The shard that a path is looked up in. Every shard has the start mark, so it goes along with the first token."""
+    *_, first = before, *others
+    if isinstance(word, Column):
+        return F.when(word == START_KEY, model.shard_of(first, word)).otherwise(model.shard_of(word, before))
+    shards, starts = model.shard_of(word, before), np.flatnonzero(word == START_KEY)
+    shards[starts] = model.shard_of(first[starts], word[starts])
+    return shards
+
+
 def _requests(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each place of the texts: the text's id, the shard to ask, and the place's path."""
+    """A row for each place of the texts: the text's id and the place's path."""
     common = common_index(model.common_words)
     for batch in batches:
         for chunk in chunks(batch["text"]):
             tokens = Tokens.of(batch["text"][chunk], model.order, common)
-            ids, places = batch["id"][chunk].to_numpy().repeat(tokens.sizes + 2), tokens.beginnings(1)
-            shards = _shards_of(tokens, model)
-            # Every shard has the start mark, so it goes along with the first token.
-            shards[tokens.starts] = shards[tokens.starts + 1]
-            # Spark writes and sorts rows faster when those of a shard lie together.
-            order = sorting_order(shards[places])
-            ids, places = ids[order], places[order]
-            keys = tokens.keys_at(places, model.path)
-            yield pa.record_batch([ids, shards[places], *keys], names=_request_columns(model.order))
+            ids = batch["id"][chunk].to_numpy().repeat(tokens.sizes + 2)
+            keys = tokens.keys_at(tokens.beginnings(1), model.path)
+            # No path goes on from a start mark, so it can end in the first token whatever the order is.
+            keys[-1][keys[0] == START_KEY] = tokens.keys[tokens.starts + 1]
+            yield from pa.table([ids, *keys], names=_request_columns(model.order)).to_batches(_BATCH_ROWS)
 
 
 def _answers(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Look up requests that arrive in the order of their shards, and add up each text's sums over all of them."""
-    shard, trie, sums = None, None, []
-    for batch in batches:
-        shards = batch["shard"].to_numpy()
-        for first, end in pairwise(runs_of(shards)):
-            if shards[first] != shard:
-                shard, trie = shards[first], Trie.mapped(model.shard_file(shards[first]))
-            sums.append(_look_up(model, trie, batch[first:end]))
-        if sum(map(len, sums[1:])) > _PENDING_ROWS:
-            sums = [_sums_by_id(pa.concat_batches(sums))]
-            # Only a tile of very short texts has this many, and holding on to them would save few rows.
-            if len(sums[0]) > _PENDING_ROWS:
-                yield sums.pop()
-    if sums:
-        yield _sums_by_id(pa.concat_batches(sums))
-
-
-def _sums_by_id(sums: pa.RecordBatch) -> pa.RecordBatch:
-    ids, *figures = (column.to_numpy() for column in sums.columns)
-    distinct, text = ranked(ids.view(np.uint64))
-    totals = [np.bincount(text, figure).astype(figure.dtype) for figure in figures]
-    return pa.record_batch([distinct.view(np.int64), *totals], schema=sums.schema)
-
-
-def _look_up(model: LanguageModel, trie: Trie, requests: pa.RecordBatch) -> pa.RecordBatch:
-    """A row of partial sums for each run of requests from one text."""
-    keys = np.column_stack([requests[name].to_numpy() for name in _word_columns(model.order)])
+    """Look up a tile's requests shard by shard, and add up each text's sums over all of them."""
+    held, ids, requests, runs = defaultdict(list), [], 0, 0
+    for columns in _gathered(np.array([column.to_numpy() for column in batch.columns]) for batch in batches):
+        # A text's requests arrive together, so they are held with the number of their run, and only runs have ids.
+        offsets = runs_of(columns[0])
+        ids.append(columns[0, offsets[:-1]])
+        columns[0] = owners(np.diff(offsets)) + runs
+        for shard, piece in _by_shard(columns, _asked(model, *columns[1:])):
+            held[shard].append(piece)
+        requests, runs = requests + columns.shape[1], runs + len(ids[-1])
+        if requests > _HELD_REQUESTS:
+            yield _sums_by_id(model, held, np.concatenate(ids))
+            ids, requests, runs = [], 0, 0
+    if requests:
+        yield _sums_by_id(model, held, np.concatenate(ids))
+
+
+def _sums_by_id(model: LanguageModel, held: dict[int, list[np.ndarray]], ids: np.ndarray) -> pa.RecordBatch:
+    """Take all requests out of ``held``, and give a row of partial sums for each text."""
+    distinct, text_of_run = ranked(ids.view(np.uint64))
+    kinds = {"n_tokens": np.int64, "n_known": np.int64, "base_score": float, "quanta": np.int64}
+    sums = {name: np.zeros(len(distinct), kind) for name, kind in kinds.items()}
+    for shard in sorted(held):
+        requests = np.hstack(held.pop(shard))
+        trie = Trie.mapped(model.shard_file(shard)).ready_for(requests.shape[1])
+        for piece in np.array_split(requests, math.ceil(requests.shape[1] / _LOOKED_UP_AT_ONCE), axis=1):
+            texts = text_of_run[piece[0]]
+            for total, figure in zip(sums.values(), _look_up(model, trie, piece[1:])):
+                np.add.at(total, texts, figure.astype(total.dtype, copy=False))
+    return pa.record_batch({"id": distinct.view(np.int64)} | sums)
+
+
+def _look_up(model: LanguageModel, trie: Trie, keys: np.ndarray) -> list[np.ndarray]:
+    """For each column of keys: whether its place is a token, whether that is known, its base score, and its quanta."""
     paths = trie.word_numbers(keys.ravel()).reshape(keys.shape)
-    is_token = keys[:, 0] != START_KEY
+    is_token = keys[0] != START_KEY
 
-    firsts, first = ranked(paths[:, 0] - ABSENT)
+    firsts, first = ranked_words(paths[0] - ABSENT)
     firsts += ABSENT
-    known, counts = firsts != ABSENT, np.zeros(len(firsts))
-    counts[known] = trie.word_counts(firsts[known])
-    base = np.log10(model.word_probability(counts))
+    present, counts = firsts != ABSENT, np.zeros(len(firsts))
+    counts[present] = trie.word_counts(firsts[present])
+    known, base = counts > 0, np.log10(model.word_probability(counts))
     quanta = np.floor(base / QUANTUM).astype(np.int64)
     quanta[known] = trie.levels[0].weights[firsts[known]]
-    per_place = [is_token, is_token & known[first], is_token * base[first], quanta[first] + trie.path_weights(paths)]
-
-    ids = requests["id"].to_numpy()
-    runs = runs_of(ids)
-    sums = [reduce_segments(figure, runs) for figure in per_place]
-    return pa.record_batch([ids[runs[:-1]], *sums], names=["id", "n_tokens", "n_known", "base_score", "quanta"])
+    return [is_token, is_token & known[first], is_token * base[first], quanta[first] + trie.path_weights(paths.T)]

@@ -19,9 +19,9 @@ from loadproof.llm.words import SPACE, bytes_of, hash_spans, hash_strings
 # The marks before a text, after it, and beyond that. Being white space, they cannot be words. They take the
 # first places of the list.
 MARKS = ["\t", "\n", "\r"]
-START_KEY = 0
 
 PLACES, PLACE_SHIFT = 1 << 15, 48
+START_KEY, END_KEY, BEYOND_KEY = (place << PLACE_SHIFT for place in range(len(MARKS)))
 
 
 class Tokens(NamedTuple):
@@ -40,16 +40,15 @@ class Tokens(NamedTuple):
         """Words are hashed where they lie in the texts, and then looked up in the `common_index`."""
         data, offsets = bytes_of(_with_space(pc.ascii_lower(texts)))
         data = data.copy()
-        data[(data >= ord("\t")) & (data <= ord("\r"))] = SPACE
+        data[np.flatnonzero((data >= ord("\t")) & (data <= ord("\r")))] = SPACE
         edges = np.flatnonzero(np.diff(data == SPACE, prepend=True))
         firsts, sizes = edges[::2], np.diff(np.searchsorted(edges, offsets)) // 2
         hashes = hash_spans(data, firsts, edges[1::2] + 1 - firsts)
         places = common.get_indexer(hashes)
 
-        start, end, beyond = np.arange(len(MARKS)) << PLACE_SHIFT
         offsets = offsets_of(sizes + order + 1)
-        keys, starts = np.full(offsets[-1], beyond), offsets[:-1]
-        keys[starts], keys[starts + sizes + 1] = start, end
+        keys, starts = np.full(offsets[-1], BEYOND_KEY), offsets[:-1]
+        keys[starts], keys[starts + sizes + 1] = START_KEY, END_KEY
         words = np.where(places < 0, (hashes >> 1 | 1).view(np.int64), places + len(MARKS) << PLACE_SHIFT)
         keys[ranges(starts + 1, sizes)] = words
         return cls(keys, starts, sizes)

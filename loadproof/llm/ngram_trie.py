@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
-from loadproof.llm.arrays import offsets_of, ranked, reduce_segments
-from loadproof.llm.elias_fano import EliasFano
+from loadproof.llm.arrays import offsets_of, owners, ranked, runs_of, sorting_order
+from loadproof.llm.elias_fano import Decoded, EliasFano
 from loadproof.llm.task_files import map_file, write_file
 
 # Weights are decimal logarithms, kept in 16 bits as multiples of this. They are rounded down, so that no text,
@@ -21,17 +22,57 @@ QUANTUM = 1 / 1024
 
 ABSENT = -1
 
+# Searching the coded sequences for one path takes about as long as decoding so many nodes.
+_NODES_PER_SEARCH = 32
+
+
+def quantised(weights: np.ndarray) -> np.ndarray:
+    return np.floor(weights / QUANTUM).astype(np.int16)
+
+
+def divided(values: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]:
+    """`numpy.divmod`, several times as fast: NumPy divides many integers at once, but takes remainders one by one."""
+    quotients = values // divisor
+    return quotients, values - quotients * divisor
+
+
+def ranked_words(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`ranked` for keys, which repeat so often that it pays to sort only the distinct ones."""
+    codes, distinct = pd.factorize(keys, size_hint=len(keys) // 3)
+    order, ranks = sorting_order(distinct), np.empty(len(distinct), np.int64)
+    ranks[order] = np.arange(len(order))
+    return distinct[order], ranks[codes]
+
 
 class Level(NamedTuple):
     """The n-grams of one length. Those that extend node ``i`` of the level above start at ``pointers[i]``."""
 
-    pointers: EliasFano
-    words: EliasFano
+    pointers: EliasFano | Decoded
+    words: EliasFano | Decoded
     weights: np.ndarray
 
+    @classmethod
+    def first(cls, keys: np.ndarray, weights: np.ndarray) -> "Level":
+        """The level of the words with these ascending keys."""
+        return cls(EliasFano.encode(np.array([0, len(keys)])), EliasFano.encode(keys), weights)
+
+    @classmethod
+    def of(cls, contexts: np.ndarray, words: np.ndarray, above: int, weights: np.ndarray) -> "Level":
+        """A deeper level, from the ascending pairs of one of the nodes ``above`` and a word's number."""
+        pointers = offsets_of(np.bincount(contexts, minlength=above))
+        spans = np.append(0, words + 1)[pointers[1:]] * (pointers[1:] > pointers[:-1])
+        return cls(EliasFano.encode(pointers), EliasFano.encode(offsets_of(spans)[contexts] + words), weights)
+
+    def edges(self) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that `of` was given."""
+        pointers, stored = self.pointers.decoded().values, self.words.decoded().values
+        contexts = owners(np.diff(pointers))
+        return contexts, stored - np.append(0, stored + 1)[pointers][contexts]
+
     def find(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The node of each word among the successors of its context, or `ABSENT`."""
-        distinct, context = ranked(contexts)
+        """The node of each word among the successors of its context, or `ABSENT`. Equal contexts should adjoin."""
+        is_new = np.diff(contexts, prepend=ABSENT) != 0
+        distinct, context = contexts[np.flatnonzero(is_new)], np.cumsum(is_new) - 1
         first, end = self.pointers.at(distinct), self.pointers.at(distinct + 1)
         base = np.zeros_like(first)
         base[first > 0] = self.words.at(first[first > 0] - 1) + 1
@@ -43,7 +84,7 @@ class Trie(NamedTuple):
     """The levels, and the running total of the counts of the first level's words."""
 
     levels: list[Level]
-    counts: EliasFano
+    counts: EliasFano | Decoded
 
     @classmethod
     def build(cls, keys: Sequence[np.ndarray], lengths: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> "Trie":
@@ -52,21 +93,20 @@ class Trie(NamedTuple):
         The weights and counts of a repeated n-gram add up. A word or prefix that is not listed gets zero.
         """
         used = [column[lengths > depth] for depth, column in enumerate(keys)]
-        vocabulary, numbers = ranked(np.concatenate(used))
+        vocabulary, numbers = ranked_words(np.concatenate(used))
         numbers = np.split(numbers, np.cumsum([len(column) for column in used[:-1]]))
         nodes, size = numbers[0], len(vocabulary)
         word_counts = np.bincount(nodes[lengths == 1], counts[lengths == 1], size).astype(np.int64)
-        pointers, stored, levels = np.array([0, size]), vocabulary, []
-        for depth, column in enumerate(numbers):
-            if depth:
-                deep = lengths > depth
-                edges, nodes[deep] = ranked(nodes[deep] * len(vocabulary) + column)
-                contexts, words = np.divmod(edges, max(len(vocabulary), 1))
-                pointers, size = offsets_of(np.bincount(contexts, minlength=size)), len(edges)
-                stored = offsets_of(reduce_segments(words + 1, pointers, np.maximum))[contexts] + words
-            ends_here = lengths == depth + 1
-            quantised = np.floor(np.bincount(nodes[ends_here], weights[ends_here], size) / QUANTUM).astype(np.int16)
-            levels.append(Level(EliasFano.encode(pointers), EliasFano.encode(stored), quantised))
+
+        def level_weights(length: int, size: int) -> np.ndarray:
+            return quantised(np.bincount(nodes[lengths == length], weights[lengths == length], size))
+
+        levels = [Level.first(vocabulary, level_weights(1, size))]
+        for length, column in enumerate(numbers[1:], 2):
+            deep = lengths >= length
+            edges, nodes[deep] = ranked(nodes[deep] * size + column)
+            contexts, words = divided(edges, size)
+            levels.append(Level.of(contexts, words, len(levels[-1].weights), level_weights(length, len(edges))))
         return cls(levels, EliasFano.encode(offsets_of(word_counts)))
 
     @classmethod
@@ -96,9 +136,16 @@ class Trie(NamedTuple):
         write_file(uri, [content])
         return content.size
 
+    def ready_for(self, paths: int) -> "Trie":
+        """The trie in the form that finds so many paths soonest: as it is for few, and decoded for many."""
+        if paths * _NODES_PER_SEARCH < sum(len(level.weights) for level in self.levels):
+            return self
+        levels = [Level(pointers.decoded(), words.decoded(), weights) for pointers, words, weights in self.levels]
+        return Trie(levels, self.counts.decoded())
+
     def word_numbers(self, keys: np.ndarray) -> np.ndarray:
         """The number of each word, or `ABSENT`."""
-        distinct, ranks = ranked(keys)
+        distinct, ranks = ranked_words(keys)
         positions, equal = self.levels[0].words.successor(distinct)
         return np.where(equal, positions, ABSENT)[ranks]
 
@@ -111,10 +158,14 @@ class Trie(NamedTuple):
         totals = np.zeros(len(paths), np.int64)
         rows, nodes, radix = np.arange(len(paths)), paths[:, 0], len(self.levels[0].weights)
         for level, words in zip(self.levels[1:], paths.T[1:]):
-            alive = (nodes != ABSENT) & (words[rows] != ABSENT)
-            rows = rows[alive]
+            words = words[rows]
+            alive = np.flatnonzero((nodes != ABSENT) & (words != ABSENT))
             # Each distinct step is taken once, and in the order of the level.
-            steps, step = ranked(nodes[alive] * radix + words[rows])
-            nodes = level.find(*np.divmod(steps, radix))[step]
-            totals[rows[nodes != ABSENT]] += level.weights[nodes[nodes != ABSENT]]
+            steps = (nodes * radix + words)[alive]
+            order = sorting_order(steps)
+            rows, steps = rows[alive][order], steps[order]
+            runs = runs_of(steps)
+            nodes = level.find(*divided(steps[runs[:-1]], radix)).repeat(np.diff(runs))
+            found = np.flatnonzero(nodes != ABSENT)
+            totals[rows[found]] += level.weights[nodes[found]]
         return totals

@@ -1,18 +1,16 @@
 """The counts and reserves of a language model's most frequent words, as a bounded list that every shard is given.
 
 A shard of a trigram model can add up the counts of bigrams from its own trigrams. To smooth them it lacks only the
-figures of their two words, so bigrams of listed words need be neither joined nor sent to it. The list affects only
-where a bigram is smoothed, never a result.
+figures of their words, so bigrams of listed words need be neither joined nor sent to it. The list affects only how a
+figure reaches a shard, never a result.
 """
 
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadproof.llm.arrays import ranked
-
 MOST_LISTED = 1 << 19
 
 
@@ -31,9 +29,8 @@ class WordFigures(NamedTuple):
 
     def entries(self, keys: np.ndarray) -> np.ndarray:
         """Where the figures of each word lie."""
-        distinct, ranks = ranked(keys)
-        entries = np.searchsorted(self.keys, distinct)
-        return np.where(self.keys[entries] == distinct, entries, -1)[ranks]
+        entries = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[entries] == keys, entries, -1)
 
 
 def most_frequent(words: DataFrame) -> DataFrame:
@@ -42,16 +39,3 @@ def most_frequent(words: DataFrame) -> DataFrame:
     histogram = sorted(words.groupBy(magnitude).count().collect(), reverse=True)
     so_far = np.cumsum([size for _, size in histogram])
     return words.where(magnitude.isin([power for (power, _), size in zip(histogram, so_far) if size <= MOST_LISTED]))
-
-
-def flag_listed(bigrams: DataFrame, listed: DataFrame) -> DataFrame:
-    """Add whether both words, ``w0`` and ``w1``, are ``listed``."""
-
-    def folded(word: str) -> Column:
-        # Spark's hash table for a long key ignores its highest bits, so they are folded into the lowest, one to one.
-        return F.col(word).bitwiseXOR(F.shiftright(word, 48))
-
-    keys, flagged = F.broadcast(listed.select(folded("w0"))), bigrams
-    for word, key in (("w0", "last"), ("w1", "first")):
-        flagged = flagged.join(keys.toDF(key), folded(word) == F.col(key), "left")
-    return flagged.select(*bigrams.columns, (F.isnotnull("last") & F.isnotnull("first")).alias("listed"))

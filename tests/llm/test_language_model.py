@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loadproof.llm import language_model, word_figures
+from loadproof.llm import language_model, ngram_trie, word_figures
 from loadproof.llm import words as chunking
 from loadproof.llm.elias_fano import EliasFano
 from loadproof.llm.jobs import document_likelihoods
@@ -243,3 +243,62 @@ def test_words_that_are_hashed_in_place_get_the_keys_of_their_strings(texts):
 
     tokens = Tokens.of(pa.array(["skipped", *texts])[1:], 2, common_index(pa.array(["a", "x" * 21])))
     assert tokens.keys.tolist() == [key(token) for text in texts for token in [*tokens_of(text), "beyond"]]
+
+
+def test_a_trigram_model_sends_hardly_any_rows_for_its_words_and_bigrams(spark, monkeypatch):
+    # Made-up texts in which no word is frequent.
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(900)}" for _ in range(200)) for _ in range(10)]
+    documents, emitted = frame(spark, DOCUMENTS, list(enumerate(texts))), []
+    map_in_arrow = type(documents).mapInArrow
+    monkeypatch.setattr(type(documents), "mapInArrow", lambda *args: emitted.append(map_in_arrow(*args)) or emitted[-1])
+    model = train_language_model(documents)
+
+    (counts,) = emitted
+    assert_rows(counts.groupBy("length").sum("n"), [(1, 20), (2, 20), (3, 2000)])
+    assert (model.tokens, model.distinct_tokens) == (2010, len(PlainModel(texts, 3, 0.6).vocabulary))
+
+
+def test_scores_hold_with_few_listed_words_and_with_tasks_that_hold_few_rows(spark, monkeypatch):
+    # Made-up texts with frequent and rare words.
+    rng = random.Random(7)
+    texts = [" ".join(f"w{int(300 ** rng.random())}" for _ in range(rng.randrange(60))) for _ in range(3000)]
+    documents, plain = frame(spark, DOCUMENTS, list(enumerate(texts))), PlainModel(texts[100:], 3, 0.6)
+    monkeypatch.setattr(word_figures, "MOST_LISTED", 5)
+    monkeypatch.setattr(language_model, "PLACES", 40)
+    model = train_language_model(documents.where("doc_id >= 100"), shard_ngrams=3000)
+
+    def scores():
+        requests = language_model._requests(model, [pa.record_batch({"id": range(len(texts)), "text": texts})])
+        sums = pa.Table.from_batches(language_model._answers(model, requests))
+        return len(sums), (np.bincount(sums["id"], sums["quanta"]) * QUANTUM).tolist()
+
+    rows, decoded = scores()
+    for text, score in zip(texts, decoded, strict=True):
+        assert 0 <= plain.score(text, 3) - score <= (3 * len(text.split()) + 4) * QUANTUM
+
+    monkeypatch.setattr(language_model, "_HELD_REQUESTS", 1000)
+    monkeypatch.setattr(language_model, "_LOOKED_UP_AT_ONCE", 700)
+    monkeypatch.setattr(ngram_trie, "_NODES_PER_SEARCH", 0)
+    more_rows, searched = scores()
+    assert more_rows > rows == len(texts)
+    assert searched == decoded
+
+
+def test_batches_are_bounded_by_rows_unless_the_texts_are_somewhere_too_long(spark, monkeypatch):
+    documents = spark.range(0, 5000, 1, 1).selectExpr("if(id = 0, NULL, repeat('x', if(id < 4096, 1, 100))) AS text")
+    monkeypatch.setattr(language_model, "_BATCH_BYTES", 200_000)
+    size, rows, by_rows = language_model._measure(documents, "text")
+    assert (size, rows) == (94_495, 5000)
+    assert list(map(int, by_rows.values())) == [2048, 2**31 - 1]
+
+    monkeypatch.setattr(language_model, "_BATCH_BYTES", 90_000)
+    by_bytes = language_model._measure(documents, "text")[2]
+    assert int(by_bytes["spark.sql.execution.arrow.maxBytesPerBatch"]) < 2 * chunking.CHUNK_BYTES
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 2**63 - 1), max_size=100), st.integers(0, 63))
+def test_an_elias_fano_sequence_decodes_to_its_values(values, dropped_bits):
+    values = sorted(value >> dropped_bits for value in values)
+    assert EliasFano.encode(np.array(values, np.int64)).decoded().values.tolist() == values
